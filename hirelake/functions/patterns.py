@@ -2,8 +2,8 @@ r"""Searching text for curated regular expressions, quickly and with the same re
 
 Two things make a plain ``rlike`` a poor fit for title rules and dictionary terms:
 
-* Most patterns miss most texts, and the JVM finds that out by trying every position. A substring test for
-  a piece of text that any match must hold rejects those texts about ten times sooner.
+* The JVM tries a pattern such as ``\b(py)?spark\b`` at every position of every text. A substring test for
+  "spark" rejects most texts ten times sooner, and a pattern that starts with "spark" skips through the others.
 * ``\b`` counts "ø" as a letter on Java 17 but not on Java 21, which would change results for Danish text.
 
 Both are dealt with only for patterns made of the everyday constructs in ``_PIECE``. Any other pattern, such
@@ -13,27 +13,36 @@ as one with inline flags, is run on every text just as it was written.
 import re
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LITERAL = r"\\[^A-Za-z0-9]|[^\\\[\](){}|?*+.^$]"
-_QUANTIFIER = r"[?*+]|\{\d+(?:,\d*)?\}"
-_CLASS = r"\\[bdDsSwW]|[.^$]|\[\^?(?:[^\\\[\]^]|\\[^A-Za-z0-9]|\\[dDsSwW])+\]"
-_GROUPING = r"\(\?(?:[:=!]|<[=!])|\((?!\?)|[)|]"
-_PIECE = re.compile(f"(?P<literal>{_LITERAL})|(?P<quantifier>{_QUANTIFIER})|{_CLASS}|{_GROUPING}")
+_CLASS = r"\\[dDsSwW]|\.|\[\^?(?:[^\\\[\]^]|\\[^A-Za-z0-9]|\\[dDsSwW])+\]"
+_QUANTIFIER = r"(?:[?*+]|\{[0-9]+(?:,[0-9]*)?\})[?+]?"
+_PIECE = re.compile(rf"(?:{_LITERAL}|{_CLASS}|\))(?:{_QUANTIFIER})?|\(\?(?:[:=!]|<[=!])|[(|^$]|\\b")
+
+# The pieces that may stand in a look-behind, because the JVM can tell how far back they reach.
+_SHORT_PIECE = re.compile(rf"(?:{_LITERAL}|\\[ds]|\))\??|\(\?:|[(|]|\\b")
 
 # Letters and digits of any script, and the underscore. The last member is a letter from beyond the basic
 # plane: with one in the pattern, the JVM looks behind by whole code points instead of UTF-16 units.
 _WORD = "[\\p{L}\\p{Nd}_\N{DESERET CAPITAL LETTER LONG I}]"
-_BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
-_ESCAPE = re.compile(r"(?P<boundary>\\b)(?P<initial>[a-z0-9](?![?*+{]))?|\\.", re.DOTALL)
+_WORD_START, _WORD_END = f"(?<!{_WORD})", f"(?!{_WORD})"
+_BOUNDARY = f"(?:(?<={_WORD}){_WORD_END}|{_WORD_START}(?={_WORD}))"
+
+
+class Search(NamedTuple):
+    """A ``regex`` that can be found only in a text that holds ``clue``. An empty clue rules out nothing."""
+
+    clue: str
+    regex: str
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` is found anywhere in ``text``; null for null."""
-    is_possible = reduce(or_, (text.contains(clue) for clue in clues(pattern)))
-    return is_possible & text.rlike(with_unicode_boundaries(pattern))
+    return reduce(or_, (text.contains(clue) & text.rlike(regex) for clue, regex in searches(pattern)))
 
 
 def is_valid_pattern(pattern: Column) -> Column:
@@ -41,36 +50,36 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-def clues(pattern: str) -> list[str]:
-    """Substrings of which every match holds at least one. The empty string rules out nothing."""
-    alternatives, depth = [[""]], 0
-    for piece in _pieces(pattern):
-        runs = alternatives[-1]
-        depth += piece[0].startswith("(") - (piece[0] == ")")
-        if depth == 0 and piece[0] == "|":
-            alternatives.append([""])
-        elif depth == 0 and piece["literal"]:
-            runs[-1] += piece[0][-1]
-        else:
-            if piece["quantifier"]:
-                runs[-1] = runs[-1][:-1]
-            runs.append("")
-    return sorted({max(runs, key=len) for runs in alternatives})
+def searches(pattern: str) -> list[Search]:
+    """One search per alternative of a valid pattern. The pattern is found just when one of them is."""
+    pieces = _PIECE.findall(pattern)
+    if "".join(pieces) != pattern:
+        return [Search("", pattern)]
+    outline = _outline(pieces)
+    alternatives = re.finditer(r"(?<![^|])[^|]*", outline)
+    return [_search(pieces[part.start() : part.end()], part[0]) for part in alternatives]
 
 
-def with_unicode_boundaries(pattern: str) -> str:
-    r"""``pattern`` with each ``\b`` spelled out, so that letters of all scripts are part of a word."""
+def _outline(pieces: list[str]) -> str:
+    """A mark per piece. Outside of groups, "a" is a plain character and "|" an alternation; all else is "-"."""
+    marks, depth = "", 0
+    for piece in pieces:
+        depth += piece.startswith("(") - piece.startswith(")")
+        marks += "-" if depth else "|" if piece == "|" else "a" if re.fullmatch(_LITERAL, piece) else "-"
+    return marks
 
-    def spell_out(escape: re.Match) -> str:
-        if initial := escape["initial"]:
-            # Testing the first letter before the boundary lets the search skip most positions at once.
-            return f"{initial}(?<!{_WORD}{initial})"
-        return _BOUNDARY if escape["boundary"] else escape[0]
 
-    return _ESCAPE.sub(spell_out, pattern) if _pieces(pattern) else pattern
+def _search(pieces: list[str], outline: str) -> Search:
+    """The longest run of plain characters is the clue. If possible, what stands before it is tested after it."""
+    start, end = max(re.finditer("a*", outline), key=lambda run: len(run[0])).span()
+    spelled = [_spell_out(*around) for around in zip(["", *pieces], pieces, [*pieces[1:], ""], strict=False)]
+    before, literal, after = ("".join(part) for part in (spelled[:start], spelled[start:end], spelled[end:]))
+    can_look_back = before and all(map(_SHORT_PIECE.fullmatch, pieces[:start]))
+    head = f"{literal}(?<={before}{literal})" if can_look_back else before + literal
+    return Search("".join(piece[-1] for piece in pieces[start:end]), head + after)
 
 
-def _pieces(pattern: str) -> list[re.Match]:
-    """The constructs of a pattern in order, or nothing if it has one that is not known here."""
-    pieces = list(_PIECE.finditer(pattern))
-    return pieces if "".join(piece[0] for piece in pieces) == pattern else []
+def _spell_out(previous: str, piece: str, following: str) -> str:
+    if piece != r"\b":
+        return piece
+    return _WORD_START if following.isalpha() else _WORD_END if previous.isalpha() else _BOUNDARY

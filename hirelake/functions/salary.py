@@ -36,6 +36,9 @@ RANGE_SHAPES = {
 # at every later digit, which takes quadratic time on a long run of digits.
 _START_OF_NUMBER = r"(?=[\d.,])(?<![\d.,])[.,]*+"
 
+# One test of a position's first character is cheaper than trying each currency there.
+_START_OF_CURRENCY = f"(?=[{''.join(written[0] for written in CURRENCIES)}])"
+
 
 def mentions_currency(text: Column) -> Column:
     return reduce(or_, (text.contains(currency) for currency in CURRENCIES))
@@ -44,7 +47,7 @@ def mentions_currency(text: Column) -> Column:
 def range_pattern(shape: str) -> str:
     """The pattern to search with for one shape. Its first group is the range."""
     pattern = RANGE_SHAPES[shape]
-    return f"{_START_OF_NUMBER if pattern.startswith(AMOUNT) else ''}({pattern})"
+    return f"{_START_OF_NUMBER if pattern.startswith(AMOUNT) else _START_OF_CURRENCY}({pattern})"
 
 
 def find_range(text: Column, shape: str) -> Column:

@@ -7,14 +7,14 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.patterns import clues, is_valid_pattern, with_unicode_boundaries
+from hirelake.functions.patterns import is_valid_pattern, searches
 from hirelake.operators.rows import string_array, with_column_once
 from hirelake.sources.scratch import materialize
 
 # The most terms that are sent to the executors at once.
 TERMS_PER_PASS = 10_000
 
-_TERMS_TYPE = "array<struct<name: string, pattern: string, clues: array<string>>>"
+_SEARCHES_TYPE = "array<struct<term: string, clue: string, regex: string>>"
 
 
 class InvalidPatternError(ValueError):
@@ -42,15 +42,12 @@ def with_matching_terms(
 def _matching(text: Column, terms: Sequence[Row]) -> Column:
     if invalid := [term.canonical_term for term in terms if not term.is_valid]:
         raise InvalidPatternError(f"Terms with an invalid pattern: {', '.join(sorted(invalid))}")
-    entries = [
-        {"name": name, "pattern": with_unicode_boundaries(pattern), "clues": clues(pattern)}
-        for name, pattern, _ in terms
-    ]
+    entries = [{"term": term, **search._asdict()} for term, pattern, _ in terms for search in searches(pattern)]
 
-    def is_found(term: Column) -> Column:
-        return F.exists(term["clues"], lambda clue: F.contains(text, clue)) & F.rlike(text, term["pattern"])
+    def is_found(search: Column) -> Column:
+        return F.contains(text, search["clue"]) & F.rlike(text, search["regex"])
 
-    return F.filter(F.from_json(F.lit(json.dumps(entries)), _TERMS_TYPE), is_found)["name"]
+    return F.filter(F.from_json(F.lit(json.dumps(entries)), _SEARCHES_TYPE), is_found)["term"]
 
 
 def _portions(terms: DataFrame, size: int) -> Iterator[list[Row]]:
