@@ -3,7 +3,7 @@ r"""Searching text for curated regular expressions, quickly and with the same re
 Two things make a plain ``rlike`` a poor fit for title rules and dictionary terms:
 
 * The JVM tries a pattern such as ``\b(py)?spark\b`` at every position of every text. A substring test for
-  "spark" rejects most texts ten times sooner, and a pattern that starts with "spark" skips through the others.
+  "spark" rejects most texts ten times sooner.
 * ``\b`` counts "ø" as a letter on Java 17 but not on Java 21, which would change results for Danish text.
 
 Both are dealt with only for patterns made of the everyday constructs in ``_PIECE``. Any other pattern, such
@@ -12,8 +12,8 @@ as one with inline flags, is run on every text just as it was written.
 
 import re
 from functools import reduce
+from itertools import groupby
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,26 +23,20 @@ _CLASS = r"\\[dDsSwW]|\.|\[\^?(?:[^\\\[\]^]|\\[^A-Za-z0-9]|\\[dDsSwW])+\]"
 _QUANTIFIER = r"(?:[?*+]|\{[0-9]+(?:,[0-9]*)?\})[?+]?"
 _PIECE = re.compile(rf"(?:{_LITERAL}|{_CLASS}|\))(?:{_QUANTIFIER})?|\(\?(?:[:=!]|<[=!])|[(|^$]|\\b")
 
-# The pieces that may stand in a look-behind, because the JVM can tell how far back they reach.
-_SHORT_PIECE = re.compile(rf"(?:{_LITERAL}|\\[ds]|\))\??|\(\?:|[(|]|\\b")
-
 # Letters and digits of any script, and the underscore. The last member is a letter from beyond the basic
 # plane: with one in the pattern, the JVM looks behind by whole code points instead of UTF-16 units.
 _WORD = "[\\p{L}\\p{Nd}_\N{DESERET CAPITAL LETTER LONG I}]"
-_WORD_START, _WORD_END = f"(?<!{_WORD})", f"(?!{_WORD})"
-_BOUNDARY = f"(?:(?<={_WORD}){_WORD_END}|{_WORD_START}(?={_WORD}))"
-
-
-class Search(NamedTuple):
-    """A ``regex`` that can be found only in a text that holds ``clue``. An empty clue rules out nothing."""
-
-    clue: str
-    regex: str
+_NO_WORD_BEFORE, _NO_WORD_AFTER = f"(?<!{_WORD})", f"(?!{_WORD})"
+_BOUNDARY = f"(?:(?<={_WORD}){_NO_WORD_AFTER}|{_NO_WORD_BEFORE}(?={_WORD}))"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` is found anywhere in ``text``; null for null."""
-    return reduce(or_, (text.contains(clue) & text.rlike(regex) for clue, regex in searches(pattern)))
+    """Whether a valid ``pattern`` is found anywhere in ``text``; null for null."""
+    searches = (
+        text.contains(_required_text(alternative)) & text.rlike(_with_unicode_boundaries(alternative))
+        for alternative in alternatives(pattern)
+    )
+    return reduce(or_, searches)
 
 
 def is_valid_pattern(pattern: Column) -> Column:
@@ -50,36 +44,59 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-def searches(pattern: str) -> list[Search]:
-    """One search per alternative of a valid pattern. The pattern is found just when one of them is."""
+def alternatives(pattern: str) -> list[str]:
+    """A pattern split at its outermost bars. It is found just when one of the parts is."""
+    parts = [""]
+    for unit in _units(pattern):
+        if unit == "|":
+            parts.append("")
+        else:
+            parts[-1] += unit
+    return parts
+
+
+def whole_word(pattern: str) -> str | None:
+    r"""The word of a pattern such as ``\bspark\b``, which is found just when ``whole_words`` has that word."""
+    bounded = re.fullmatch(r"\\b([a-z0-9_]+)\\b", pattern)
+    return bounded[1] if bounded else None
+
+
+def whole_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[a-z\p{L}\p{Nd}_]+"), 0)
+
+
+def _pieces(pattern: str) -> list[str]:
+    """The everyday constructs of a pattern, or the pattern as one piece if it has any other."""
     pieces = _PIECE.findall(pattern)
-    if "".join(pieces) != pattern:
-        return [Search("", pattern)]
-    outline = _outline(pieces)
-    alternatives = re.finditer(r"(?<![^|])[^|]*", outline)
-    return [_search(pieces[part.start() : part.end()], part[0]) for part in alternatives]
+    return pieces if "".join(pieces) == pattern else [pattern]
 
 
-def _outline(pieces: list[str]) -> str:
-    """A mark per piece. Outside of groups, "a" is a plain character and "|" an alternation; all else is "-"."""
-    marks, depth = "", 0
-    for piece in pieces:
+def _units(pattern: str) -> list[str]:
+    """The pieces of a pattern, with each outermost group as one."""
+    units, depth = [], 0
+    for piece in _pieces(pattern):
+        if depth:
+            units[-1] += piece
+        else:
+            units.append(piece)
         depth += piece.startswith("(") - piece.startswith(")")
-        marks += "-" if depth else "|" if piece == "|" else "a" if re.fullmatch(_LITERAL, piece) else "-"
-    return marks
+    return units
+
 
+def _required_text(alternative: str) -> str:
+    """The longest run of plain characters outside of groups, which every match must hold."""
+    runs = groupby(_units(alternative), key=lambda unit: re.fullmatch(_LITERAL, unit) is not None)
+    return max(("".join(unit[-1] for unit in run) for is_plain, run in runs if is_plain), key=len, default="")
 
-def _search(pieces: list[str], outline: str) -> Search:
-    """The longest run of plain characters is the clue. If possible, what stands before it is tested after it."""
-    start, end = max(re.finditer("a*", outline), key=lambda run: len(run[0])).span()
-    spelled = [_spell_out(*around) for around in zip(["", *pieces], pieces, [*pieces[1:], ""], strict=False)]
-    before, literal, after = ("".join(part) for part in (spelled[:start], spelled[start:end], spelled[end:]))
-    can_look_back = before and all(map(_SHORT_PIECE.fullmatch, pieces[:start]))
-    head = f"{literal}(?<={before}{literal})" if can_look_back else before + literal
-    return Search("".join(piece[-1] for piece in pieces[start:end]), head + after)
 
+def _with_unicode_boundaries(pattern: str) -> str:
+    def spell_out(previous: str, piece: str, following: str) -> str:
+        if piece != r"\b":
+            return piece
+        if following.isalpha():
+            # Testing for the letter first spares most positions the look behind.
+            return f"(?={following}){_NO_WORD_BEFORE}"
+        return _NO_WORD_AFTER if previous.isalpha() else _BOUNDARY
 
-def _spell_out(previous: str, piece: str, following: str) -> str:
-    if piece != r"\b":
-        return piece
-    return _WORD_START if following.isalpha() else _WORD_END if previous.isalpha() else _BOUNDARY
+    pieces = _pieces(pattern)
+    return "".join(map(spell_out, ["", *pieces], pieces, [*pieces[1:], ""]))

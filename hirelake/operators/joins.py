@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About this many members go into one tile.
+# About this many rows of each side go into one tile.
 TILE_SIZE = 500
 
 
@@ -25,21 +25,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "inner")
 
 
-def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Cut each group into tiles of a bounded size, for results that pair up the members of groups.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
+    """An inner join in which both sides can have many rows of one key.
 
-    There is one row per tile, with the keys and with a struct in place of ``member``. Join tiles instead of
-    members, then call ``unpack_tiles``.
+    Each side has the keys and one further column that is not null. Adaptive execution goes by the size of a
+    join's input, so it would leave such a key's much larger output to one task. Here the rows of each key are
+    counted first, and its matches are cut into a grid of bounded tiles that are spread over all tasks. A row
+    goes to one line of the grid, which for an ordinary key is a single tile.
     """
-    sized = with_group_totals(rows.select(*keys, member), keys, F.ceil(F.count("*") / tile_size).alias("_tiles"))
-    tiles = sized.groupBy(*keys, F.pmod(F.xxhash64(member), F.col("_tiles")).alias("number"))
-    return tiles.agg(F.collect_list(member).alias("members")).select(*keys, F.struct("number", "members").alias(member))
+    (a,), (b,) = (side.drop(*keys).columns for side in (left, right))
+    both = left.unionByName(right, allowMissingColumns=True)
+    grids = both.groupBy(*keys).agg(*(F.ceil(F.count(side) / tile_size).alias(f"_{side}_lines") for side in (a, b)))
+    placed = lookup(both, grids.where(f"_{a}_lines > 0 AND _{b}_lines > 0"), keys, "inner")
+    for side in (a, b):
+        lines = F.col(f"_{side}_lines")
+        own, every = F.array(F.pmod(F.xxhash64(side), lines)), F.sequence(F.lit(0), lines - 1)
+        placed = placed.withColumn(f"_{side}_line", F.explode(F.when(F.isnull(side), every).otherwise(own)))
 
-
-def unpack_tiles(tile_pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """The members of two joined tiles side by side. The pairs of a hot group are made by many tasks."""
-    others = [name for name in tile_pairs.columns if name not in (left, right)]
     # With a stated number of tasks, tiles are not merged again for having few bytes before they are unpacked.
-    tasks = int(tile_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tile_pairs.repartition(tasks, *others, f"{left}.number", f"{right}.number")
-    return spread.withColumn(left, F.explode(f"{left}.members")).withColumn(right, F.explode(f"{right}.members"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*keys, f"_{a}_line", f"_{b}_line"]
+    tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(*(F.collect_list(side).alias(side) for side in (a, b)))
+    return tiles.withColumn(a, F.explode(a)).withColumn(b, F.explode(b)).select(*keys, a, b)

@@ -1,20 +1,19 @@
 """Matching texts against a dictionary of regular expressions."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.patterns import is_valid_pattern, searches
+from hirelake.functions.patterns import alternatives, is_valid_pattern, matches, whole_word, whole_words
 from hirelake.operators.rows import string_array, with_column_once
 from hirelake.sources.scratch import materialize
 
 # The most terms that are sent to the executors at once.
-TERMS_PER_PASS = 10_000
-
-_SEARCHES_TYPE = "array<struct<term: string, clue: string, regex: string>>"
+TERMS_PER_PASS = 2_000
 
 
 class InvalidPatternError(ValueError):
@@ -34,20 +33,30 @@ def with_matching_terms(
     for index, portion in enumerate(_portions(terms, terms_per_pass)):
         if index > 0:
             tagged = materialize(tagged, "tagged")
-        found = F.array_union(name, _matching(F.col("_text"), portion))
-        tagged = with_column_once(tagged, name, F.sort_array(found))
+        found = F.flatten(F.array_compact(F.array(F.col(name), *_searches(F.col("_text"), portion))))
+        tagged = with_column_once(tagged, name, F.sort_array(F.array_distinct(found)))
     return tagged.drop("_text")
 
 
-def _matching(text: Column, terms: Sequence[Row]) -> Column:
+def _searches(text: Column, terms: Sequence[Row]) -> Iterator[Column]:
+    """Arrays of the terms found, or null. Most patterns are whole words, and one search serves all of those."""
     if invalid := [term.canonical_term for term in terms if not term.is_valid]:
         raise InvalidPatternError(f"Terms with an invalid pattern: {', '.join(sorted(invalid))}")
-    entries = [{"term": term, **search._asdict()} for term, pattern, _ in terms for search in searches(pattern)]
-
-    def is_found(search: Column) -> Column:
-        return F.contains(text, search["clue"]) & F.rlike(text, search["regex"])
-
-    return F.filter(F.from_json(F.lit(json.dumps(entries)), _SEARCHES_TYPE), is_found)["term"]
+    by_word, by_pattern = defaultdict(list), defaultdict(list)
+    for term in terms:
+        for alternative in alternatives(term.match_pattern):
+            word = whole_word(alternative)
+            (by_word[word] if word else by_pattern[alternative]).append(term.canonical_term)
+    if by_word:
+        yield _look_up_words(text, by_word)
+    for pattern, names in by_pattern.items():
+        yield F.when(matches(text, pattern), F.lit(names))
+
+
+def _look_up_words(text: Column, terms_by_word: Mapping[str, list[str]]) -> Column:
+    terms_of = F.from_json(F.lit(json.dumps(terms_by_word)), "map<string, array<string>>")
+    listed = F.filter(whole_words(text), lambda word: word.isin(*terms_by_word))
+    return F.flatten(F.transform(listed, lambda word: terms_of[word]))
 
 
 def _portions(terms: DataFrame, size: int) -> Iterator[list[Row]]:

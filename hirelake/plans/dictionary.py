@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.tagging import with_matching_terms
 from hirelake.plans.data_tests import DataTestError
-from hirelake.plans.marts import publish, with_tags
+from hirelake.plans.marts import TAGS, publish, with_tags
 from hirelake.plans.silver import read_silver
 from hirelake.plans.technologies import RECENT, split_by_period
 from hirelake.sources.dataset import read_table, read_terms
-from hirelake.sources.dictionary import OK, TERM_COLUMNS, check_lines, usable_terms
+from hirelake.sources.dictionary import OK, check_lines, usable_terms
 from hirelake.sources.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -41,21 +41,25 @@ def load_dictionary(lines: DataFrame, output_dir: str, strict: bool = True) -> D
 
 
 def compare_dictionaries(silver: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The postings whose tags differ between two dictionaries. A term that both share is searched only once."""
-    old, new = old.select(*TERM_COLUMNS), new.select(*TERM_COLUMNS)
-    editions = old.withColumn("edition", F.lit("old")).union(new.withColumn("edition", F.lit("new")))
-    only_in = F.when(F.min("edition") == F.max("edition"), F.min("edition")).otherwise("both")
-    terms = materialize(editions.groupBy(*TERM_COLUMNS).agg(only_in.alias("edition")), "editions")
+    """The postings whose tags differ between two dictionaries.
 
-    def with_tags_of(edition: str, postings: DataFrame) -> DataFrame:
-        return with_tags(postings, terms.where(F.col("edition") == edition), edition)
+    Each term is marked with its edition and both editions are applied together, so a text is split into words
+    once and a pattern that they share is searched once.
+    """
+
+    def marked(terms: DataFrame, mark: str) -> DataFrame:
+        return terms.select(F.concat(F.lit(mark), "canonical_term").alias("canonical_term"), "match_pattern")
+
+    def tags_marked(mark: str) -> Column:
+        return F.transform(F.filter(TAGS, lambda tag: tag.startswith(mark)), lambda tag: F.substr(tag, F.lit(2)))
 
-    changed = with_tags_of("new", with_tags_of("old", silver)).where(F.col("old") != F.col("new"))
-    return with_tags_of("both", changed).select(
+    before, after = tags_marked("-"), tags_marked("+")
+    changed = with_tags(silver, marked(old, "-").union(marked(new, "+"))).where(before != after)
+    return changed.select(
         "external_job_id",
-        F.array_except("new", "old").alias("added_terms"),
-        F.array_except("old", "new").alias("removed_terms"),
-        F.sort_array(F.array_union("both", "new")).alias("new_terms"),
+        F.array_except(after, before).alias("added_terms"),
+        F.array_except(before, after).alias("removed_terms"),
+        after.alias("new_terms"),
     )
 
 

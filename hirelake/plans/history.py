@@ -123,7 +123,9 @@ def measure_lifetimes(captures: DataFrame) -> DataFrame:
 
 def count_open_postings(captures: DataFrame) -> DataFrame:
     """Open postings per day as a running sum of openings and closings, so no posting is repeated per day."""
-    seen = captures.groupBy("external_job_id").agg(F.min("scraped_date").alias("first"), F.max("scraped_date").alias("last"))
+    seen = captures.groupBy("external_job_id").agg(
+        F.min("scraped_date").alias("first"), F.max("scraped_date").alias("last")
+    )
     postings = build_silver(captures).select("external_job_id", "job_category").join(seen.dropna(), "external_job_id")
     events = postings.unpivot("job_category", ["first", "last"], "event", "calendar_day")
     daily = events.groupBy("calendar_day", "job_category").agg(

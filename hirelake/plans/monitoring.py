@@ -1,5 +1,6 @@
 """Noticing that a source has gone stale, or that what it delivers has changed."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from hirelake.plans.silver import read_silver
 from hirelake.sources.dataset import read_bronze, read_captures
 from hirelake.sources.feeds import FEEDS
 
+logger = logging.getLogger(__name__)
+
 # A daily source is late after the first of these, and has missed two runs after the second.
 WARN_AFTER_HOURS = 26
 ERROR_AFTER_HOURS = 50
@@ -22,6 +25,10 @@ DRIFT_POINTS = 10
 BASELINE_WEEKS = 4
 
 
+class StaleSourceError(RuntimeError):
+    """A source has not uploaded anything for too long."""
+
+
 def check_freshness(bronze_by_platform: Mapping[str, DataFrame], clocks: Sequence[datetime]) -> DataFrame:
     """The age of each platform's newest upload at each of the given times. An empty table is an error."""
     newest = union_all(
@@ -34,6 +41,19 @@ def check_freshness(bronze_by_platform: Mapping[str, DataFrame], clocks: Sequenc
     return checked.withColumns({"age_seconds": age, "status": status.otherwise("error")})
 
 
+def raise_on_stale_sources(freshness: DataFrame) -> None:
+    """Log the warnings of a freshness report, and fail on its errors."""
+    errors = []
+    for source in freshness.where("status <> 'pass'").collect():
+        message = f"{source.source_platform} is stale: its last upload was {source.age_seconds} seconds ago"
+        if source.status == "warn":
+            logger.warning("%s", message)
+        else:
+            errors.append(message if source.latest_upload else f"{source.source_platform} has no uploads")
+    if errors:
+        raise StaleSourceError("; ".join(errors))
+
+
 def find_stale_periods(captures: DataFrame) -> DataFrame:
     """The gaps between a platform's uploads that were long enough for a warning.
 
@@ -67,9 +87,10 @@ def weekly_fault_rates(captures: DataFrame) -> DataFrame:
         "null_description": "description",
         "bad_date": "posted_date",
     }
+    fault_counts = [F.count_if(F.isnull(column)).alias(metric) for metric, column in faults.items()]
     weeks = (
         captures.groupBy(dates.week_start(F.col("scraped_date")).alias("week_start"))
-        .agg(F.count("*").alias("capture_count"), *(F.count_if(F.isnull(of)).alias(name) for name, of in faults.items()))
+        .agg(F.count("*").alias("capture_count"), *fault_counts)
         .where("week_start IS NOT NULL")
         .unpivot(["week_start", "capture_count"], list(faults), "metric", "fault_count")
     )

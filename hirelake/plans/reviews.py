@@ -7,6 +7,7 @@ from hirelake.functions.language import DANISH, DANISH_THRESHOLD, danish_markers
 from hirelake.functions.origins import capture_method, origin_site
 from hirelake.functions.salary import RANGE_SHAPES, find_range, mentions_currency
 from hirelake.functions.titles import is_relevant, job_category, rule_result
+from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import first_per_key
 from hirelake.plans.silver import latest_captures, read_silver
 from hirelake.sources.dataset import read_captures, read_table
@@ -31,13 +32,16 @@ def review_titles(captures: DataFrame) -> DataFrame:
 
 
 def review_origins(captures: DataFrame) -> DataFrame:
-    label = F.col("origin_site_raw")
-    per_posting = captures.groupBy(label, "external_job_id").count()
-    return per_posting.groupBy(origin_site(label).alias("origin_site"), capture_method(label).alias("capture_method")).agg(
-        F.sort_array(F.collect_set(label)).alias("raw_labels"),
-        F.sum("count").alias("capture_count"),
-        F.count_distinct("external_job_id").alias("posting_count"),
+    """Labels are gathered apart from the count of postings, which keeps the large aggregation a plain one."""
+    label, origin = F.col("origin_site_raw"), ["origin_site", "capture_method"]
+    normalized = {"origin_site": origin_site(label), "capture_method": capture_method(label)}
+    per_label = captures.groupBy(label).count().withColumns(normalized)
+    labels = per_label.groupBy(*origin).agg(
+        F.sort_array(F.collect_list(label)).alias("raw_labels"), F.sum("count").alias("capture_count")
     )
+    per_posting = captures.select(label, "external_job_id").distinct().withColumns(normalized)
+    postings = per_posting.groupBy(*origin).agg(F.count_distinct("external_job_id").alias("posting_count"))
+    return lookup(labels, postings, origin, "inner")
 
 
 def review_salaries(silver: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def yearly_pay() -> Column:
 
 def pay_bands(converted: DataFrame) -> DataFrame:
     group = ["job_category", "seniority"]
-    pay = converted.select("job_category", seniority(F.col("seniority_raw")).alias("seniority"), yearly_pay().alias("pay"))
+    pay = converted.withColumns({"seniority": seniority(F.col("seniority_raw")), "pay": yearly_pay()})
     quartiles = {"p25_dkk": 0.25, "median_dkk": 0.5, "p75_dkk": 0.75}
     bands = exact_quantiles(pay, group, "pay", quartiles)
     return bands.select(*group, F.col("count").alias("posting_count"), F.col("mean").alias("mean_dkk"), *quartiles)

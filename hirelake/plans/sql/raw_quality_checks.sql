@@ -1,6 +1,6 @@
-WITH cells AS (
-    SELECT column_name, value FROM portal_captures UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (id, title, company, description, url, source, date, location, level, portal_job_id))
+WITH null_counts AS (
+    SELECT column_name, n FROM (SELECT count(*) - count(COLUMNS(*)) FROM portal_captures) UNPIVOT (
+        n FOR column_name IN (id, title, company, description, url, source, date, location, level, portal_job_id))
 ), ids AS (
     SELECT count(*) AS n FROM portal_captures WHERE portal_job_id IS NOT NULL GROUP BY portal_job_id HAVING n > 1
 ), ids_in_file AS (
@@ -9,8 +9,7 @@ WITH cells AS (
 ), methods AS (
     SELECT regexp_extract_all(source, '\(([^)]+)\)', 1)[1] AS method FROM portal_captures
 )
-SELECT column_name, 'not_null' AS check_name, count(*) - count(value) AS failures, failures AS failing_rows
-FROM cells GROUP BY column_name
+SELECT column_name, 'not_null' AS check_name, n AS failures, n AS failing_rows FROM null_counts
 UNION ALL SELECT 'portal_job_id', 'unique', count(*), coalesce(sum(n), 0)::BIGINT FROM ids
 UNION ALL SELECT 'source_file,portal_job_id', 'unique', count(*), coalesce(sum(n), 0)::BIGINT FROM ids_in_file
 UNION ALL SELECT 'source_platform', 'accepted_values', count(DISTINCT source_platform), count(*)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelake.operators.rows import union_all
 from hirelake.sources.feeds import LINEAGE, Feed
+from hirelake.sources.files import Folder, file_stream
 from hirelake.sources.snapshots import UNTYPED, common_type
 from hirelake.sources.store import Table
 
@@ -21,23 +22,37 @@ _RESERVED_COLUMNS = {*LINEAGE.names, "reject_reason", "file_text"}
 
 
 class Bronze:
-    """A platform's captures, its quarantine and its reading progress, under ``<root>/<platform>``.
+    """A platform's captures, its quarantine and its reading progress, all in the folder ``root``.
 
     Every JSON field is stored as text, so a field that changes type loses no value and old files never need
-    rewriting. The types seen so far are kept with the schema and applied by ``read_typed``. ``history`` is
-    captures from before this table was started; they are read where they are and never copied.
+    rewriting. The types seen so far are kept with the schema and applied by ``read_typed``.
+
+    Captures from before the first ingestion can be brought along as plain Parquet. If ``history_dir``, which is
+    ``root`` by default, holds ``<platform>_captures.parquet``, that is read in place as part of Bronze.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, history: DataFrame | None = None):
-        folder = f"{root}/{quote(feed.platform, safe='').replace('.', '%2E')}"
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, history_dir: str | None = None):
+        self.spark = spark
         self.feed = feed
-        self.captures = Table(spark, f"{folder}/captures")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
-        self.progress_dir = f"{folder}/progress"
-        self._history = [] if history is None else [history]
+        self.captures = Table(spark, f"{root}/{feed.bronze_name}")
+        self.quarantine = Table(spark, f"{root}/{feed.platform}_quarantine")
+        self.progress_dir = f"{root}/progress/{feed.platform}"
+        # Given as a pattern, a single file is as good a source for a stream as a folder is.
+        folder, pattern = Folder(spark, history_dir or root), f"{feed.bronze_name}[.]parquet"
+        self._history = f"{folder.path}/{pattern}" if folder.find(pattern) else None
 
     def read(self) -> DataFrame:
-        return union_all([*self._history, self.captures.read()])
+        if self._history and not self.captures.exists():
+            return self._read_history()[0]
+        return union_all([*self._read_history(), self.captures.read()])
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The documented columns as a stream. A run sees the captures that were ingested before this call."""
+        paths = [self._history] if self._history else []
+        if not paths or self.captures.exists():
+            paths.append(self.captures.current_glob())
+        reader = file_stream(self.spark, files_per_batch).schema(self.feed.bronze_schema)
+        return union_all(map(reader.parquet, paths))
 
     def read_typed(self) -> DataFrame:
         """The captures with each undocumented field as its inferred type. Arrays and objects are variants."""
@@ -79,9 +94,12 @@ class Bronze:
     def files_from_elsewhere(self, stream_id: str) -> DataFrame | None:
         """The ``source_file`` of captures that a stream's own progress does not know about, if there are any."""
         commits = [commit for commit in self.captures.commits() if commit.label.split(".")[0] not in ("", stream_id)]
-        parts = [*self._history, self.captures.read_commits(commits)] if commits else self._history
+        parts = self._read_history() + ([self.captures.read_commits(commits)] if commits else [])
         return union_all(part.select("source_file") for part in parts).distinct() if parts else None
 
+    def _read_history(self) -> list[DataFrame]:
+        return [self.spark.read.schema(self.feed.bronze_schema).parquet(self._history)] if self._history else []
+
     def _columns(self, types: Mapping[str, str]) -> dict[str, str]:
         documented = {field: field for field in self.feed.fields}
         taken = _RESERVED_COLUMNS | {field.lower() for field in documented}

@@ -1,43 +1,51 @@
-"""A dataset folder: the input tables of the jobs, each a Parquet file or folder named ``<table>.parquet``."""
+"""A dataset folder: the input tables of the jobs.
+
+A table is either plain Parquet named ``<table>.parquet`` or one that this library keeps under ``<table>``. So
+the folder that ingestion writes to is a dataset too.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.sources.feeds import FEEDS, PORTAL, Feed
+from hirelake.operators.rows import union_all
+from hirelake.sources.bronze import Bronze
+from hirelake.sources.feeds import PORTAL, Feed
+from hirelake.sources.files import Folder
+from hirelake.sources.store import Table
+
+TERMS_TABLE = "technology_terms"
 
+# The tables beside Bronze, whose columns are given by the feeds.
 SCHEMAS = {
-    **{feed.bronze_name: feed.bronze_schema for feed in FEEDS},
     "landing_files": "source_file string, source_platform string, file_modification_time timestamp, content string",
     "staged_files": "staged_path string, size_bytes bigint, modified_at timestamp",
     "posting_reviews": (
         "review_id bigint, portal_job_id string, reviewed_at timestamp, "
         "language_label string, role_label string, states_pay boolean"
     ),
-    "technology_terms": "canonical_term string, match_pattern string",
+    TERMS_TABLE: "canonical_term string, match_pattern string",
     "dictionary_lines": "line_no bigint, line_text string",
     "exchange_rates": "currency string, rate_date date, dkk_per_unit double",
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    kept = Table(spark, f"{data_dir}/{name}")
+    if not kept.exists() and Folder(spark, data_dir).find(f"{name}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return kept.read()
 
 
 def read_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technology dictionary in use."""
-    return read_table(spark, data_dir, "technology_terms")
+    return read_table(spark, data_dir, TERMS_TABLE)
 
 
 def read_bronze(spark: SparkSession, data_dir: str, feed: Feed = PORTAL) -> DataFrame:
-    return spark.read.schema(feed.bronze_schema).parquet(table_path(data_dir, feed.bronze_name))
+    return Bronze(spark, data_dir, feed).read()
 
 
 def read_captures(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = (PORTAL,)) -> DataFrame:
     """The Bronze history of some feeds as one relation with the canonical columns."""
-    return reduce(DataFrame.unionByName, (feed.canonical(read_bronze(spark, data_dir, feed)) for feed in feeds))
+    return union_all(feed.canonical(read_bronze(spark, data_dir, feed)) for feed in feeds)

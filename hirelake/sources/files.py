@@ -1,8 +1,14 @@
-"""Small bookkeeping files, on any file system that the cluster's Hadoop configuration can reach."""
+"""Folders and small bookkeeping files, on any file system that the cluster's Hadoop configuration can reach."""
 
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for files of any age. By default Spark passes over one that is a week older than the newest."""
+    return spark.readStream.options(maxFileAge="365000d", maxFilesPerTrigger=files_per_batch)
 
 
 class Folder:

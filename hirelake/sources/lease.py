@@ -18,13 +18,13 @@ class AlreadyRunningError(RuntimeError):
 
 @contextmanager
 def exclusive_run(spark: SparkSession, path: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold a lease in the folder ``path``, or fail at once if another run has one.
+    """Hold the lease of the folder ``path``, or fail at once if another run has it.
 
     A run announces itself before it looks for others, so of two that start together at least one sees the
     other. A run that was killed stops renewing its marker, and so stops blocking. All times are the file
     system's own, which makes the clocks of the machines irrelevant.
     """
-    folder = Folder(spark, path)
+    folder = Folder(spark, f"{path}/runs")
     marker = folder.create_marker()
     finished = threading.Event()
 

@@ -5,7 +5,9 @@ Anything else is broken as a whole: Spark's own JSON source would accept trailin
 and could not tell an empty file from a broken one, so files are read as text and parsed here.
 """
 
+import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 # The type of a field that has only ever been null.
 UNTYPED = "void"
 
+# A value that no snapshot holds.
+_END_MARK = uuid4().hex
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
 
@@ -26,13 +31,13 @@ def parse_records(content: Column, fields: Sequence[str]) -> Column:
     """
     keys = "|".join(name for name in fields if name.isidentifier())
     exact = F.regexp_replace(content, rf'("(?:{keys})"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
-    return _parse(exact, content, StructType([StructField(name, StringType()) for name in fields]))
+    return _parse(exact, content, StructType([StructField(name, StringType()) for name in fields]), fields[0])
 
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Per ``source_platform`` and top-level ``field_name``, its ``data_type`` and non-null ``value_count``."""
     content = F.col("content")
-    parsed = _parse(content, content, MapType(StringType(), VariantType()))
+    parsed = _parse(content, content, MapType(StringType(), VariantType()), "end")
     records = files.select("source_platform", F.explode(parsed).alias("record"))
     fields = records.select("source_platform", F.inline(_last_of_each_key(F.col("record"))))
     typed = fields.select("source_platform", F.col("key").alias("field_name"), _type_of(F.col("value")).alias("type"))
@@ -56,18 +61,19 @@ def common_type(first: str, second: str) -> str:
     return "double" if types == {"bigint", "double"} else "string"
 
 
-def _parse(text: Column, original: Column, record: DataType) -> Column:
-    """The parser stops after one value, so the file is parsed inside an array that ends with an empty one.
+def _parse(text: Column, original: Column, record: DataType, any_field: str) -> Column:
+    """The parser stops after one value, so the file is parsed inside an array that ends with a mark.
 
-    Only if that last element is reached was the whole file a single, complete value.
+    Only if the mark is read as the second element was the whole file a single, complete value.
     """
     is_array = F.ltrim(original, F.lit(" \t\r\n")).startswith("[")
-    wrapped = F.concat(F.when(is_array, "[").otherwise("[["), text, F.when(is_array, ",[]]").otherwise("],[]]"))
+    opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, "").otherwise("]")
+    wrapped = F.concat(opening, text, closing, F.lit(f",[{json.dumps({any_field: _END_MARK})}]]"))
 
     def records_if_whole(parsed: Column) -> Column:
-        records = F.get(parsed, 0)
+        records, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[any_field].try_cast("string")
         all_objects = F.forall(records, lambda element: element.isNotNull())
-        return F.when((F.size(parsed) == 2) & all_objects & (is_array | (F.size(records) <= 1)), records)
+        return F.when((mark == _END_MARK) & all_objects & (is_array | (F.size(records) <= 1)), records)
 
     return F.transform(F.array(F.from_json(wrapped, ArrayType(ArrayType(record)), _STRICT)), records_if_whole)[0]
 

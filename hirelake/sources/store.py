@@ -70,6 +70,11 @@ class Table:
         reader = self.spark.read.schema(self._schema_of(commits[-1]))
         return reader.parquet(*(commit.path for commit in commits))
 
+    def current_glob(self) -> str:
+        """A path pattern for just the finished writes, so that a file stream never sees an unfinished one."""
+        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self._current())
+        return f"{self._folder.path}/{{{names}}}"
+
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         return self._commit(rows, rows.schema, _PART, label)
 
@@ -93,8 +98,8 @@ class Table:
 
     def _commit(self, rows: DataFrame | None, schema: StructType, kind: str, label: str) -> Commit:
         commits = self.commits()
-        if earlier := [commit for commit in commits if label and commit.label == label]:
-            return earlier[0]
+        if done := _with_label(commits, label):
+            return done
         number = _next_number(commits)
         path = f"{self._folder.path}/{number:010d}-{kind}-{uuid4().hex}-{quote(label, safe='')}"
         if rows is not None:
@@ -121,7 +126,9 @@ class KeyedTable(Table):
     def merge(self, changes: DataFrame, label: str = "") -> Commit:
         """Insert or update one row per key, or remove the key where ``IS_DELETED`` is given and true."""
         commits = self.commits()
-        if commits and len(self._current()) > self.compact_after:
+        if done := _with_label(commits, label):
+            return done
+        if len(_since_last_full(commits)) > self.compact_after:
             commits.append(self.replace(self.read()))
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
@@ -136,9 +143,13 @@ class KeyedTable(Table):
         unchanged = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(self._latest(changes, later))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``."""
-        return self._select(self._current(), wanted.select(*self.keys).distinct())
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which has some or all of the key columns."""
+        return self._select(self._current(), wanted)
+
+    def read_versions(self) -> DataFrame:
+        """The current rows together with those that they replaced since the last full copy. Nothing is shuffled."""
+        return self.read_commits(self._current()).drop(IS_DELETED, _VERSION)
 
     def changes(self, commit: Commit, *columns: str) -> DataFrame:
         """What a merge did: per key some columns ``before`` and ``after``, null where there is no row."""
@@ -148,8 +159,8 @@ class KeyedTable(Table):
         after = written.select(*self.keys, F.when(~F.col(IS_DELETED), row).alias("after"))
         return lookup(after, before.select(*self.keys, row.alias("before")), self.keys)
 
-    def _select(self, commits: Sequence[Commit], keys: DataFrame) -> DataFrame:
-        return self._latest(lookup(self.read_commits(commits), keys, self.keys, "left_semi"), commits)
+    def _select(self, commits: Sequence[Commit], wanted: DataFrame) -> DataFrame:
+        return self._latest(lookup(self.read_commits(commits), wanted, wanted.columns, "left_semi"), commits)
 
     def _latest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """The last version of each key among rows of ``commits``. A full copy has no bookkeeping columns."""
@@ -160,6 +171,10 @@ class KeyedTable(Table):
         return rows.drop(IS_DELETED, _VERSION)
 
 
+def _with_label(commits: Sequence[Commit], label: str) -> Commit | None:
+    return next((commit for commit in commits if label and commit.label == label), None)
+
+
 def _next_number(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 1
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import lookup
 from hirelake.sources.feeds import FEEDS
 from hirelake.sources.scratch import scratch_path
 from hirelake.sources.store import IS_DELETED, KeyedTable
@@ -13,7 +12,9 @@ from hirelake.streaming.batches import drain, replay_captures
 SPELL_GAP_DAYS = 30
 
 
-def monitor_ingestion(captures: DataFrame, state_dir: str, length: str = "24 hours", slide: str = "6 hours") -> KeyedTable:
+def monitor_ingestion(
+    captures: DataFrame, state_dir: str, length: str = "24 hours", slide: str = "6 hours"
+) -> KeyedTable:
     """Keep volume and fault counts per platform in sliding windows of upload time.
 
     There is no watermark, so a backfill still updates its old windows. That is affordable because the state
@@ -49,7 +50,7 @@ def follow_spells(captures: DataFrame, state_dir: str, gap_days: int = SPELL_GAP
             "false AS is_stored",
         )
         if spells.exists():
-            touched = lookup(spells.read(), batch.select("external_job_id").distinct(), ["external_job_id"], "left_semi")
+            touched = spells.read_matching(batch.select("external_job_id").distinct())
             pieces = pieces.unionByName(touched.withColumn("is_stored", F.lit(True)))
         spells.merge(_joined_spells(pieces, gap_days), label)
 
@@ -68,7 +69,8 @@ def _joined_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
     placed = pieces.withColumn("opening", F.when(opens_spell, F.col("spell_start")))
     placed = placed.withColumn("joined_start", F.max("opening").over(in_order))
 
-    starts = F.array_distinct(F.array_compact(F.array("joined_start", F.when(F.col("is_stored"), F.col("spell_start")))))
+    stored_start = F.when(F.col("is_stored"), F.col("spell_start"))
+    starts = F.array_distinct(F.array_compact(F.array("joined_start", stored_start)))
     belongs = F.col("spell_start") == F.col("joined_start")
     return (
         placed.withColumn("spell_start", F.explode(starts))

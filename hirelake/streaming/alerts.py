@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from hirelake.functions.titles import is_relevant
-from hirelake.operators.joins import in_tiles, lookup, unpack_tiles
+from hirelake.operators.joins import tiled_join
 from hirelake.plans.marts import TAGS, with_tags
 from hirelake.plans.matching import job_key
 from hirelake.sources.dataset import read_terms
@@ -59,32 +59,42 @@ def pair_sources(captures: DataFrame, state_dir: str, hours: int = PAIRING_HOURS
     def send(batch: DataFrame, label: str) -> None:
         seen = batch.where("job_key IS NOT NULL").groupBy("job_key", "period", "source_platform", "external_job_id")
         spans = seen.agg(F.min("_ingested_at").alias("first"), F.max("_ingested_at").alias("last"))
-        fresh = sightings.read_commits([sightings.append(spans, label)])
-        matches = _matches_near(sightings.read(), fresh, reach)
+        commit = sightings.append(spans, label)
+        fresh = sightings.read_commits([commit])
+        known = fresh.withColumn("is_fresh", F.lit(True))
+        if earlier := [other for other in sightings.commits() if other.number < commit.number]:
+            first, last = map(F.lit, fresh.agg(F.min("period") - 1, F.max("period") + 1).first())
+            nearby = sightings.read_commits(earlier).where(F.col("period").between(first, last))
+            known = known.union(nearby.withColumn("is_fresh", F.lit(False)))
+        matches = _fresh_matches(known, reach)
         _append_unsent(pairs, matches, matches.columns, label)
 
     drain(keyed, f"{state_dir}/progress", send)
     return pairs
 
 
-def _matches_near(sightings: DataFrame, fresh: DataFrame, reach: int) -> DataFrame:
-    """The matching postings in the periods of each job that fresh sightings can have changed."""
-    slot = ["job_key", "period"]
-    periods_around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))
-    touched = fresh.select("job_key", periods_around.alias("period")).distinct()
-
-    def tiles(side: DataFrame, name: str) -> DataFrame:
-        own = side.where(F.col("source_platform") == name).withColumn(name, F.struct("external_job_id", "first", "last"))
-        return in_tiles(lookup(own, touched, slot, "left_semi"), slot, name)
-
-    portal = tiles(sightings, PORTAL.platform)
-    network = tiles(sightings.withColumn("period", periods_around), NETWORK.platform)
+def _fresh_matches(sightings: DataFrame, reach: int) -> DataFrame:
+    """The postings with matching sightings of which at least one ``is_fresh``. Old ones have met already."""
+    span = F.struct("external_job_id", "first", "last")
+    slot = ["job_key", "period", "portal_is_fresh"]
+    portal = (
+        sightings.where(F.col("source_platform") == PORTAL.platform)
+        .withColumnRenamed("is_fresh", "portal_is_fresh")
+        .select(*slot, span.alias("portal"))
+    )
+    partners = F.when(F.col("is_fresh"), F.lit([True, False])).otherwise(F.lit([True]))
+    network = (
+        sightings.where(F.col("source_platform") == NETWORK.platform)
+        .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+        .withColumn("portal_is_fresh", F.explode(partners))
+        .select(*slot, span.alias("network"))
+    )
     distance = F.greatest(
         micros_between(F.col("portal.last"), F.col("network.first")),
         micros_between(F.col("network.last"), F.col("portal.first")),
     )
     return (
-        unpack_tiles(lookup(portal, network, slot, "inner"), "portal", "network")
+        tiled_join(portal, network, slot)
         .where(distance <= reach)
         .selectExpr("portal.external_job_id AS portal_job_id", "network.external_job_id AS network_job_id")
         .distinct()

@@ -1,4 +1,4 @@
-"""Running a stream batch by batch, and reading a stored Bronze table as one."""
+"""Running a stream batch by batch, and reading Bronze as one."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -6,12 +6,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.rows import union_all
-from hirelake.sources.dataset import read_bronze, table_path
+from hirelake.session import default_setting
+from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import PORTAL, Feed
 from hirelake.sources.scratch import scratch_path
 
+# Bronze is followed in batches of at most this many Parquet files, and replayed in about this many batches.
+BRONZE_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
+# Spark looks up the files of a batch with one task each unless this is set.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def drain(
     stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
@@ -21,29 +27,43 @@ def drain(
     A batch comes with a label, ``<stream id>.<batch number>``. After a failure Spark offers the same rows under
     the same label again, and a table skips a write whose label it has seen.
     """
+    spark = stream.sparkSession
 
     def with_label(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}.{number}")
+        handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}")
 
     writer = stream.writeStream.foreachBatch(with_label).outputMode(output_mode).trigger(availableNow=True)
-    writer.option("checkpointLocation", progress_dir).start().awaitTermination()
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        writer.option("checkpointLocation", progress_dir).start().awaitTermination()
+
+
+def follow_captures(spark: SparkSession, state_dir: str, feeds: Sequence[Feed] = (PORTAL,)) -> DataFrame:
+    """The Bronze tables that ingestion keeps in ``state_dir`` as one stream of canonical captures.
+
+    A job that reads it with the same progress folder each time gets only what has been ingested since.
+    """
+    tables = [Bronze(spark, state_dir, feed) for feed in feeds]
+    for bronze in tables:
+        # A stream must have the same sources in every run, also if its first comes before any ingestion.
+        bronze.create()
+    return union_all(bronze.feed.canonical(bronze.stream(BRONZE_FILES_PER_BATCH)) for bronze in tables)
 
 
 def replay_captures(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = (PORTAL,), batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """The Bronze history of some feeds as one stream of canonical captures, in about ``batches`` batches."""
-    return union_all(feed.canonical(_replay_bronze(spark, data_dir, feed, batches)) for feed in feeds)
+    """A dataset's Bronze history as one stream of canonical captures, in about ``batches`` batches."""
+    return union_all(feed.canonical(_replay(Bronze(spark, data_dir, feed), batches)) for feed in feeds)
 
 
-def _replay_bronze(spark: SparkSession, data_dir: str, feed: Feed, batches: int) -> DataFrame:
+def _replay(bronze: Bronze, batches: int) -> DataFrame:
     """A stream advances by whole files. A table with enough of them is read in place; any other is split first."""
-    path = table_path(data_dir, feed.bronze_name)
-    bronze = read_bronze(spark, data_dir, feed)
-    if len(bronze.inputFiles()) < max(batches, 2):
-        path = scratch_path(spark, "replay")
-        bronze.write.option("maxRecordsPerFile", math.ceil(bronze.count() / batches)).parquet(path)
-        bronze = spark.read.schema(feed.bronze_schema).parquet(path)
-    files_per_batch = math.ceil(len(bronze.inputFiles()) / batches)
-    return spark.readStream.schema(feed.bronze_schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    rows = bronze.read()
+    files = len(rows.inputFiles())
+    if files < batches:
+        folder = scratch_path(bronze.spark, "replay")
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(f"{folder}/{bronze.feed.bronze_name}.parquet")
+        bronze = Bronze(bronze.spark, folder, bronze.feed)
+        files = len(bronze.read().inputFiles())
+    return bronze.stream(math.ceil(files / batches))
