@@ -126,7 +126,7 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _poll(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give the feed's postings that were captured after a cursor, and print the next cursor."""
-    answer = questions.poll(read_published(spark, args.output)["evaluation_feed"], args.cursor)
+    answer = questions.poll(read_published(spark, args.output)["evaluation_feed"], args.cursor, args.inclusive)
     print(f"Next cursor: {answer.next_cursor()}")
     return answer.postings
 
@@ -142,7 +142,7 @@ def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
     query = catalog.choose_query(args.question)
     print(f"{query.title}. {catalog.RELATION_NOTES[query.relation]}")
     _register(spark, args)
-    return catalog.answer(args.question, read_terms(spark, args.state), args.now.date())
+    return catalog.answer([args.question], read_terms(spark, args.state), args.now.date())[args.question]
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
@@ -211,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
         "--watch": dict(nargs="+", default=[], metavar="TERM", help="the technologies to be alerted to"),
         "--cursor": dict(type=date.fromisoformat, help="what the last poll printed; without it, the whole feed"),
+        "--inclusive": dict(action="store_true", help="give the cursor's own day again"),
         "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"),
         "--to": dict(metavar="PATH", help="write the whole result to a new Parquet folder instead of showing it"),
         "--show": dict(type=int, default=20, metavar="ROWS", help="how many rows to show"),
@@ -236,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add("test", _test, "--state", "--output", *result)
     add("freshness", _freshness, "--state", "--platforms", "--now", *result)
     add("follow", _follow, "table", "--state", "--output", "--platforms", "--watch", *result)
-    add("poll", _poll, "--output", "--cursor", *result)
+    add("poll", _poll, "--output", "--cursor", "--inclusive", *result)
     add("sql", _sql, "statement", "--state", "--output", *result)
     add("ask", _ask, "question", "--state", "--output", "--now", *result)
     add("superseded", _superseded, "folder")

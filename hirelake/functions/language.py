@@ -19,4 +19,6 @@ def danish_markers(text: Column) -> Column:
 
 
 def guess_language(text: Column, threshold: int = DANISH_THRESHOLD) -> Column:
-    return F.when(danish_markers(text) >= threshold, DANISH).otherwise(ENGLISH)
+    """Each Danish letter takes two bytes, so a text with few bytes to spare is English without being searched."""
+    may_be_danish = F.octet_length(text) - F.length(text) >= threshold
+    return F.when(may_be_danish & (danish_markers(text) >= threshold), DANISH).otherwise(ENGLISH)

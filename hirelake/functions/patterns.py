@@ -2,17 +2,18 @@ r"""Searching text for curated regular expressions, quickly and with the same re
 
 Two things make a plain ``rlike`` a poor fit for title rules and dictionary terms:
 
-* The JVM tries a pattern such as ``\b(py)?spark\b`` at every position of every text. A substring test for
-  "spark" rejects most texts ten times sooner.
+* The JVM tries a pattern such as ``\b(py)?spark\b`` at every position of every text. Knowing that a match needs
+  the word "spark" or "pyspark" rules out most texts far sooner.
 * ``\b`` counts "ø" as a letter on Java 17 but not on Java 21, which would change results for Danish text.
 
 Both are dealt with only for patterns made of the everyday constructs in ``_PIECE``. Any other pattern, such
 as one with inline flags, is run on every text just as it was written.
 """
 
+import math
 import re
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, product, takewhile
 from operator import or_
 
 from pyspark.sql import Column
@@ -23,19 +24,22 @@ _CLASS = r"\\[dDsSwW]|\.|\[\^?(?:[^\\\[\]^]|\\[^A-Za-z0-9]|\\[dDsSwW])+\]"
 _QUANTIFIER = r"(?:[?*+]|\{[0-9]+(?:,[0-9]*)?\})[?+]?"
 _PIECE = re.compile(rf"(?:{_LITERAL}|{_CLASS}|\))(?:{_QUANTIFIER})?|\(\?(?:[:=!]|<[=!])|[(|^$]|\\b")
 
+# Pieces that may be left out, that are part of a word, and that stand between words.
+_OPTIONAL = re.compile(rf"({_LITERAL}|{_CLASS})\?|\(([a-z0-9]+)\)\?")
+_IN_WORD = re.compile("[a-z0-9_]")
+_BETWEEN_WORDS = re.compile(r"\\[bs.+]|[ /-]|\[(?:\\s|[ /-])+\]")
+
+_MAX_SPELLINGS = 16
+
 # Letters and digits of any script, and the underscore. The last member is a letter from beyond the basic
 # plane: with one in the pattern, the JVM looks behind by whole code points instead of UTF-16 units.
-_WORD = "[\\p{L}\\p{Nd}_\N{DESERET CAPITAL LETTER LONG I}]"
-_NO_WORD_BEFORE, _NO_WORD_AFTER = f"(?<!{_WORD})", f"(?!{_WORD})"
-_BOUNDARY = f"(?:(?<={_WORD}){_NO_WORD_AFTER}|{_NO_WORD_BEFORE}(?={_WORD}))"
+_WORD = "[\\p{javaLetterOrDigit}_\N{DESERET CAPITAL LETTER LONG I}]"
+_BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether a valid ``pattern`` is found anywhere in ``text``; null for null."""
-    searches = (
-        text.contains(_required_text(alternative)) & text.rlike(_with_unicode_boundaries(alternative))
-        for alternative in alternatives(pattern)
-    )
+    searches = (text.contains(_required_text(part)) & text.rlike(for_jvm(part)) for part in alternatives(pattern))
     return reduce(or_, searches)
 
 
@@ -44,6 +48,11 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
+def whole_words(text: Column) -> Column:
+    r"""What lies between the places of a text at which ``\b`` matches, without the gaps."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{javaLetterOrDigit}_]+"), 0)
+
+
 def alternatives(pattern: str) -> list[str]:
     """A pattern split at its outermost bars. It is found just when one of the parts is."""
     parts = [""]
@@ -55,14 +64,41 @@ def alternatives(pattern: str) -> list[str]:
     return parts
 
 
-def whole_word(pattern: str) -> str | None:
-    r"""The word of a pattern such as ``\bspark\b``, which is found just when ``whole_words`` has that word."""
-    bounded = re.fullmatch(r"\\b([a-z0-9_]+)\\b", pattern)
-    return bounded[1] if bounded else None
+def spellings(alternative: str) -> list[str]:
+    """An alternative with and without each of its optional pieces. It is found just when one of these is."""
+    choices = [
+        ("", optional[1] or optional[2]) if (optional := _OPTIONAL.fullmatch(unit)) else (unit,)
+        for unit in _units(alternative)
+    ]
+    return list(map("".join, product(*choices))) if math.prod(map(len, choices)) <= _MAX_SPELLINGS else [alternative]
 
 
-def whole_words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[a-z\p{L}\p{Nd}_]+"), 0)
+def required_word(alternative: str) -> str | None:
+    """A word that is among the ``whole_words`` of every text in which the alternative is found, if it has one."""
+    shape = "".join(
+        unit if _IN_WORD.fullmatch(unit) else " " if _BETWEEN_WORDS.fullmatch(unit) else "?"
+        for unit in _units(alternative)
+    )
+    # In names such as "data mesh" the last word tends to be the rarer one.
+    return next(reversed(re.findall(r"(?<= )\w+(?= )", shape)), None)
+
+
+def for_jvm(alternative: str) -> str:
+    r"""An alternative with ``\b`` spelled out.
+
+    The JVM skips through a text if a pattern starts with plain characters, so a leading boundary is tested
+    after them.
+    """
+    pieces, head = _pieces(alternative), ""
+    if pieces[:1] == [r"\b"] and (letters := "".join(takewhile(_IN_WORD.fullmatch, pieces[1:]))):
+        pieces, head = pieces[1 + len(letters) :], f"{letters}(?<!{_WORD}{letters})"
+    return head + "".join(_BOUNDARY if piece == r"\b" else piece for piece in pieces)
+
+
+def _required_text(alternative: str) -> str:
+    """The longest run of plain characters outside of groups, which every match must hold."""
+    runs = groupby(_units(alternative), key=lambda unit: re.fullmatch(_LITERAL, unit) is not None)
+    return max(("".join(unit[-1] for unit in run) for is_plain, run in runs if is_plain), key=len, default="")
 
 
 def _pieces(pattern: str) -> list[str]:
@@ -81,22 +117,3 @@ def _units(pattern: str) -> list[str]:
             units.append(piece)
         depth += piece.startswith("(") - piece.startswith(")")
     return units
-
-
-def _required_text(alternative: str) -> str:
-    """The longest run of plain characters outside of groups, which every match must hold."""
-    runs = groupby(_units(alternative), key=lambda unit: re.fullmatch(_LITERAL, unit) is not None)
-    return max(("".join(unit[-1] for unit in run) for is_plain, run in runs if is_plain), key=len, default="")
-
-
-def _with_unicode_boundaries(pattern: str) -> str:
-    def spell_out(previous: str, piece: str, following: str) -> str:
-        if piece != r"\b":
-            return piece
-        if following.isalpha():
-            # Testing for the letter first spares most positions the look behind.
-            return f"(?={following}){_NO_WORD_BEFORE}"
-        return _NO_WORD_AFTER if previous.isalpha() else _BOUNDARY
-
-    pieces = _pieces(pattern)
-    return "".join(map(spell_out, ["", *pieces], pieces, [*pieces[1:], ""]))

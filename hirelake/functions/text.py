@@ -4,15 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of letters and decimal digits of any script.
-WORD = r"[\p{L}\p{Nd}]+"
+WORD = r"\p{javaLetterOrDigit}+"
 
 # Legal forms that boards add to or leave off an employer's name.
 LEGAL_FORMS = ("a/s", "aps", "ab", "ltd")
 
 
 def fold(text: Column) -> Column:
-    """Lower case with single spaces and no padding."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    """Lower case with single spaces and no padding. The many spaces that are single already are not replaced."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s(?:\s+|(?<! ))", " "))
 
 
 def words(text: Column) -> Column:

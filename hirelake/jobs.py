@@ -9,6 +9,7 @@ from hirelake.models import classifiers, clusters, forecast, pay
 from hirelake.plans import (
     catalog,
     dictionary,
+    distinct_jobs,
     employers,
     estimates,
     history,
@@ -87,6 +88,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         history.posting_history,
         history.posting_lifetimes,
         history.open_postings_daily,
+        history.listing_survival,
+        history.lost_descriptions,
         history.late_snapshot_audit,
         history.feed_backfill,
         history.poll_missed_postings,
@@ -97,6 +100,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         matching.second_source_coverage,
         matching.duplicate_job_groups,
         matching.reworded_posting_pairs,
+        distinct_jobs.top_employers_by_jobs,
+        distinct_jobs.board_exclusivity,
     ),
     "Technologies": (
         technologies.term_frequency,
@@ -115,6 +120,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         employers.market_cube,
         salaries.salary_normalization,
         salaries.salary_bands,
+        salaries.technology_pay_premium,
     ),
     "Streams": (
         tables.stream_clean_postings,

@@ -1,12 +1,14 @@
 """Language, role and pay classifiers, learned from people's reviews.
 
-Postings whose review is older than a cutoff train a logistic regression. Those reviewed later are held out
-and marked ``test``, so that a model's accuracy can be read from its own output.
+Postings whose review is older than a cutoff train a linear model. Those reviewed later are held out and marked
+``test``, so that a model's accuracy can be read from its own output.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +35,11 @@ CONTEXT_WORDS = 5
 
 
 def predict_languages(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+    """Languages share few words, so naive Bayes does well, and it learns in a single pass."""
     texts = postings.where(F.length("description") >= MIN_LANGUAGE_LENGTH)
     examples = _labelled(texts, reviews, "language_label", cutoff)
-    return _classify(examples, [], words(F.col("description"))).withColumnRenamed("predicted", "predicted_language")
+    predicted = _classify(examples, NaiveBayes(smoothing=0.1), [words(F.col("description"))])
+    return predicted.withColumnRenamed("predicted", "predicted_language")
 
 
 def predict_roles(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -43,7 +47,7 @@ def predict_roles(postings: DataFrame, reviews: DataFrame, cutoff: datetime) ->
     title = F.coalesce("title", F.lit(""))
     examples = _labelled(postings, reviews, "role_label", cutoff).withColumn("rule_result", rule_result(title))
     tokens = [named("rule", F.array("rule_result")), named("title", words(title)), words(F.col("description"))]
-    return _classify(examples, ["rule_result"], *tokens).withColumnRenamed("predicted", "predicted_role")
+    return _classify(examples, _regression(), tokens, ["rule_result"]).withColumnRenamed("predicted", "predicted_role")
 
 
 def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -56,7 +60,7 @@ def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> Da
     after = F.transform(F.slice("between", 2, ranges), lambda text: F.slice(text, 1, CONTEXT_WORDS))
     tokens = [named("before", F.flatten(before)), named("after", F.flatten(after))]
 
-    scored = _classify(examples, ["salary_range_raw"], *tokens, min_labels=2)
+    scored = _classify(examples, _regression(), tokens, ["salary_range_raw"], min_labels=2)
     probability = F.when(F.col("predicted") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
     return scored.select(
         "external_job_id",
@@ -73,7 +77,13 @@ def _labelled(postings: DataFrame, reviews: DataFrame, label: str, cutoff: datet
     return examples.withColumns({"data_split": split, "label": F.col("label").cast("string")})
 
 
-def _classify(examples: DataFrame, details: list[str], *tokens: Column, min_labels: int = 1) -> DataFrame:
+def _regression() -> LogisticRegression:
+    return LogisticRegression(regParam=0.003, standardization=False, maxIter=25)
+
+
+def _classify(
+    examples: DataFrame, learner: Estimator, tokens: Sequence[Column], details: Sequence[str] = (), min_labels: int = 1
+) -> DataFrame:
     """Each example's ``predicted`` label and its ``confidence``; null if training has too few different labels."""
     columns = ["external_job_id", "data_split", *details]
     stored = store_examples(examples, [*columns, "label"], *tokens)
@@ -85,8 +95,8 @@ def _classify(examples: DataFrame, details: list[str], *tokens: Column, min_labe
         predicted, confidence = F.lit(labels[0]), F.lit(1.0)
     else:
         vectors = with_features(stored, min_examples=2)
-        learner = LogisticRegression(labelCol="label_index", regParam=0.003, standardization=False, maxIter=25)
-        stored = learner.fit(indexer.transform(training_part(vectors))).transform(vectors)
+        model = learner.setLabelCol("label_index").fit(indexer.transform(training_part(vectors)))
+        stored = model.transform(vectors)
         predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return stored.select(*columns, predicted.alias("predicted"), confidence.alias("confidence"))

@@ -8,7 +8,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.patterns import alternatives, is_valid_pattern, matches, whole_word, whole_words
+from hirelake.functions import patterns
 from hirelake.operators.rows import string_array, with_column_once
 from hirelake.sources.scratch import materialize
 
@@ -39,29 +39,39 @@ def with_matching_terms(
 
 
 def _searches(text: Column, terms: Sequence[Row]) -> Iterator[Column]:
-    """Arrays of the terms found, or null. Most patterns are whole words, and one search serves all of those."""
+    """Arrays of the terms found, or null.
+
+    Most patterns can match only where some whole word stands. Those are indexed by that word, so that a text is
+    split into words once however many they are. Each of the others is a search of its own.
+    """
     if invalid := [term.canonical_term for term in terms if not term.is_valid]:
         raise InvalidPatternError(f"Terms with an invalid pattern: {', '.join(sorted(invalid))}")
-    by_word, by_pattern = defaultdict(list), defaultdict(list)
-    for term in terms:
-        for alternative in alternatives(term.match_pattern):
-            word = whole_word(alternative)
-            (by_word[word] if word else by_pattern[alternative]).append(term.canonical_term)
-    if by_word:
-        yield _look_up_words(text, by_word)
-    for pattern, names in by_pattern.items():
-        yield F.when(matches(text, pattern), F.lit(names))
+    index, others = defaultdict(list), defaultdict(list)
+    for term, pattern, _ in terms:
+        for alternative in patterns.alternatives(pattern):
+            words = {spelling: patterns.required_word(spelling) for spelling in patterns.spellings(alternative)}
+            if not all(words.values()):
+                others[alternative].append(term)
+                continue
+            for spelling, word in words.items():
+                is_just_the_word = spelling == rf"\b{word}\b"
+                index[word].append({"term": term, "regex": None if is_just_the_word else patterns.for_jvm(spelling)})
+    if index:
+        yield _look_up_words(text, index)
+    for alternative, names in others.items():
+        yield F.when(patterns.matches(text, alternative), F.lit(names))
 
 
-def _look_up_words(text: Column, terms_by_word: Mapping[str, list[str]]) -> Column:
-    terms_of = F.from_json(F.lit(json.dumps(terms_by_word)), "map<string, array<string>>")
-    listed = F.filter(whole_words(text), lambda word: word.isin(*terms_by_word))
-    return F.flatten(F.transform(listed, lambda word: terms_of[word]))
+def _look_up_words(text: Column, index: Mapping[str, list[dict]]) -> Column:
+    entries = F.from_json(F.lit(json.dumps(index)), "map<string, array<struct<term: string, regex: string>>>")
+    listed = F.array_distinct(F.filter(patterns.whole_words(text), lambda word: word.isin(*index)))
+    candidates = F.flatten(F.transform(listed, lambda word: entries[word]))
+    return F.filter(candidates, lambda entry: entry["regex"].isNull() | F.rlike(text, entry["regex"]))["term"]
 
 
 def _portions(terms: DataFrame, size: int) -> Iterator[list[Row]]:
     usable = terms.select("canonical_term", "match_pattern").dropna()
-    checked = usable.withColumn("is_valid", is_valid_pattern(F.col("match_pattern")))
+    checked = usable.withColumn("is_valid", patterns.is_valid_pattern(F.col("match_pattern")))
     first = checked.take(size + 1)
     if len(first) <= size:
         yield first

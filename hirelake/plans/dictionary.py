@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 # A word of three or more characters that starts with a letter. One that starts with a digit is matched too,
 # but not captured, so that the search does not go on in the middle of it.
-_CANDIDATE_WORD = r"(\p{L}[\p{L}\p{Nd}]{2,}+)|[\p{L}\p{Nd}]++"
+_CANDIDATE_WORD = r"(\p{javaLetter}\p{javaLetterOrDigit}{2,})|\p{javaLetterOrDigit}+"
 
 
 def load_dictionary(lines: DataFrame, output_dir: str, strict: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from hirelake.functions.dates import month_start, shift_month, utc, utc_day
 from hirelake.functions.language import DANISH
 from hirelake.functions.text import fingerprint
 from hirelake.functions.titles import CATEGORIES, is_relevant
+from hirelake.operators.ranking import first_per_key
 from hirelake.operators.rows import grid, union_all
 from hirelake.plans.marts import publish
 from hirelake.plans.silver import build_silver, contenders, described, screened, winners
@@ -49,7 +50,9 @@ def build_history(captures: DataFrame) -> DataFrame:
 def _runs_within_days(captures: DataFrame) -> DataFrame:
     day = Window.partitionBy("external_job_id", "day").orderBy("_ingested_at")
     content = F.struct(*CONTENT_COLUMNS)
-    uploads = winners(contenders(captures), per=["_ingested_at"]).withColumn("day", utc_day(F.col("_ingested_at")))
+    # A join key that could be null would get a filter on one side, and the two would no longer share one scan.
+    upload_day = F.coalesce(utc_day(F.col("_ingested_at")), F.lit(date(1970, 1, 1)))
+    uploads = winners(contenders(captures), per=["_ingested_at"]).withColumn("day", upload_day)
     numbered = uploads.withColumns(
         {
             "upload_no": F.row_number().over(day),
@@ -121,13 +124,17 @@ def measure_lifetimes(captures: DataFrame) -> DataFrame:
     )
 
 
-def count_open_postings(captures: DataFrame) -> DataFrame:
-    """Open postings per day as a running sum of openings and closings, so no posting is repeated per day."""
+def _days_seen(captures: DataFrame) -> DataFrame:
+    """Each relevant posting's current category, with the ``first`` and ``last`` day on which it was captured."""
     seen = captures.groupBy("external_job_id").agg(
         F.min("scraped_date").alias("first"), F.max("scraped_date").alias("last")
     )
-    postings = build_silver(captures).select("external_job_id", "job_category").join(seen.dropna(), "external_job_id")
-    events = postings.unpivot("job_category", ["first", "last"], "event", "calendar_day")
+    return build_silver(captures).select("external_job_id", "job_category").join(seen.dropna(), "external_job_id")
+
+
+def count_open_postings(captures: DataFrame) -> DataFrame:
+    """Open postings per day as a running sum of openings and closings, so no posting is repeated per day."""
+    events = _days_seen(captures).unpivot("job_category", ["first", "last"], "event", "calendar_day")
     daily = events.groupBy("calendar_day", "job_category").agg(
         F.count_if(F.col("event") == "first").alias("opened_count"),
         F.count_if(F.col("event") == "last").alias("closed_count"),
@@ -148,6 +155,35 @@ def count_open_postings(captures: DataFrame) -> DataFrame:
     )
 
 
+def estimate_survival(captures: DataFrame, closed_before: date) -> DataFrame:
+    """Per category, the Kaplan-Meier estimate of the share of postings listed for more than ``days_listed``.
+
+    Only a posting last seen before ``closed_before`` is taken to have closed. Any other may still be up, so it
+    counts as listed for as long as it was seen and then leaves the estimate without closing.
+    """
+    durations = (
+        _days_seen(captures)
+        .groupBy("job_category", (F.datediff("last", "first") + 1).alias("days_listed"))
+        .agg(F.count("*").alias("postings"), F.count_if(F.col("last") < closed_before).alias("closed_count"))
+    )
+    category = Window.partitionBy("job_category")
+    still_listed = F.product(1 - F.col("closed_count") / F.col("listed_count")).over(category.orderBy("days_listed"))
+    return durations.withColumn("listed_count", F.sum("postings").over(category.orderBy(F.desc("days_listed")))).select(
+        "job_category", "days_listed", "listed_count", "closed_count", still_listed.alias("surviving_share")
+    )
+
+
+def find_lost_descriptions(captures: DataFrame) -> DataFrame:
+    """Silver postings whose description is missing or under half as long as that of another of their captures."""
+    lengths = contenders(captures).selectExpr(
+        "external_job_id", "description_length AS fullest_length", "source_file AS fullest_file"
+    )
+    fullest = first_per_key(lengths, ["external_job_id"], [F.desc("fullest_length"), F.desc("fullest_file")])
+    length = F.coalesce(F.length("description"), F.lit(0)).alias("description_length")
+    postings = build_silver(captures).select("external_job_id", "title", length, "source_file")
+    return postings.join(fullest, "external_job_id").where("description_length < fullest_length / 2")
+
+
 def audit_late_snapshots(captures: DataFrame) -> DataFrame:
     """Postings whose winner comes from an older snapshot than their newest capture does.
 
@@ -235,6 +271,16 @@ def open_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_open_postings(read_captures(spark, data_dir))
 
 
+def listing_survival(spark: SparkSession, data_dir: str, closed_before: date = date(2026, 8, 1)) -> DataFrame:
+    """How long postings of each category stay listed, allowing for those that may still be up."""
+    return estimate_survival(read_captures(spark, data_dir), closed_before)
+
+
+def lost_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose last capture has lost most of their text, with the snapshot that still holds it."""
+    return find_lost_descriptions(read_captures(spark, data_dir))
+
+
 def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings in which an old snapshot, uploaded late, has displaced a more recent capture."""
     return audit_late_snapshots(read_captures(spark, data_dir))

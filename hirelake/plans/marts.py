@@ -33,6 +33,9 @@ FEED_COLUMNS = (
     "scraped_date",
 )
 
+# The column that a table's readers filter by. With each file sorted by it, Parquet lets them skip the rest.
+_STORED_ORDER = {"evaluation_feed": "scraped_date"}
+
 
 def search_text() -> Column:
     """What terms are looked for in. It is null without a description, so such a posting gets no tags."""
@@ -83,6 +86,8 @@ def build_marts(silver: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
 
 def publish(name: str, rows: DataFrame, output_dir: str) -> DataFrame:
     """Replace the table ``<output_dir>/<name>`` in full and return what is stored."""
+    if name in _STORED_ORDER:
+        rows = rows.sortWithinPartitions(_STORED_ORDER[name])
     table = Table(rows.sparkSession, f"{output_dir}/{name}")
     return table.read_commits([table.replace(rows)])
 

@@ -27,9 +27,14 @@ class Poll:
         return self.postings.agg(F.max("scraped_date")).first()[0] or self.cursor
 
 
-def poll(feed: DataFrame, cursor: date | None) -> Poll:
-    """The feed rows captured after ``cursor``, or all of them for a consumer that has none yet."""
-    return Poll(feed if cursor is None else feed.where(F.col("scraped_date") > cursor), cursor)
+def poll(feed: DataFrame, cursor: date | None, inclusive: bool = False) -> Poll:
+    """The feed rows captured after ``cursor``, or all of them for a consumer that has none yet.
+
+    With ``inclusive`` the cursor's own day comes again, and with it whatever arrived later on that day.
+    """
+    if cursor is not None:
+        feed = feed.where(F.col("scraped_date") >= cursor if inclusive else F.col("scraped_date") > cursor)
+    return Poll(feed, cursor)
 
 
 def employer_totals(trends: DataFrame, month: date) -> DataFrame:

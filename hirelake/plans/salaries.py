@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.salary import range_amounts, range_currency
 from hirelake.functions.titles import seniority
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import lookup, with_group_totals
 from hirelake.operators.ranking import exact_quantiles
 from hirelake.operators.rows import with_column_once
-from hirelake.plans.marts import build_salaries
+from hirelake.plans.marts import TAGS, build_salaries, with_tags
 from hirelake.plans.silver import read_silver
-from hirelake.sources.dataset import read_table
+from hirelake.sources.dataset import read_table, read_terms
+from hirelake.sources.scratch import materialize
 
 HOME_CURRENCY = "DKK"
 
@@ -63,6 +64,28 @@ def pay_bands(converted: DataFrame) -> DataFrame:
     return bands.select(*group, F.col("count").alias("posting_count"), F.col("mean").alias("mean_dkk"), *quartiles)
 
 
+def pay_premiums(converted: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per term, how the pay of postings that mention it compares with the mean of their category and seniority.
+
+    Comparing with peers keeps a tool from looking well paid merely because senior jobs ask for it.
+    """
+    paid = converted.withColumns({"seniority": seniority(F.col("seniority_raw")), "pay": yearly_pay()})
+    peers = ["job_category", "seniority"]
+    tagged = materialize(with_tags(paid.where("pay IS NOT NULL"), terms).select(*peers, "pay", TAGS), "paid")
+    premium = F.col("pay") / F.col("peer_pay") - 1
+    return (
+        with_group_totals(tagged, peers, F.avg("pay").alias("peer_pay"))
+        .withColumn("canonical_term", F.explode(TAGS))
+        .groupBy("canonical_term")
+        .agg(
+            F.count("*").alias("posting_count"),
+            F.avg("pay").alias("mean_dkk"),
+            F.avg(premium).alias("premium"),
+            (F.stddev(premium) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )
+
+
 def _read_converted(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kroner(build_salaries(read_silver(spark, data_dir)), read_table(spark, data_dir, "exchange_rates"))
 
@@ -77,3 +100,8 @@ def salary_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and exact quartiles of disclosed yearly pay, by job category and seniority."""
     return pay_bands(_read_converted(spark, data_dir))
+
+
+def technology_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less than comparable jobs the postings that ask for each technology pay."""
+    return pay_premiums(_read_converted(spark, data_dir), read_terms(spark, data_dir))

@@ -26,13 +26,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a setting a value for a while, unless the session's owner has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting that Spark offers only for a whole session, and put it back afterwards."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

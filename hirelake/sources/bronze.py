@@ -3,7 +3,6 @@
 import hashlib
 import re
 from collections.abc import Mapping
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

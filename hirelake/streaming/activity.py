@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import temporary_setting
 from hirelake.sources.feeds import FEEDS
 from hirelake.sources.scratch import scratch_path
 from hirelake.sources.store import IS_DELETED, KeyedTable
@@ -11,6 +12,9 @@ from hirelake.streaming.batches import drain, replay_captures
 # A posting that is not captured for longer than this has been taken down.
 SPELL_GAP_DAYS = 30
 
+# Windows are counted before the shuffle, so a few state stores are enough on a cluster of any size.
+MONITOR_STATE_PARTITIONS = 2
+
 
 def monitor_ingestion(
     captures: DataFrame, state_dir: str, length: str = "24 hours", slide: str = "6 hours"
@@ -32,7 +36,8 @@ def monitor_ingestion(
     )
     # Spark saves its state only if a batch is read, so a replayed batch is merged again instead of skipped.
     # Its rows are totals, which makes that harmless.
-    drain(windows, f"{state_dir}/progress", lambda batch, _label: metrics.merge(batch), output_mode="update")
+    with temporary_setting(captures.sparkSession, "spark.sql.shuffle.partitions", MONITOR_STATE_PARTITIONS):
+        drain(windows, f"{state_dir}/progress", lambda batch, _label: metrics.merge(batch), output_mode="update")
     return metrics
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.rows import union_all
-from hirelake.session import default_setting
+from hirelake.session import temporary_setting
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import PORTAL, Feed
 from hirelake.sources.scratch import scratch_path
@@ -33,7 +33,8 @@ def drain(
         handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}")
 
     writer = stream.writeStream.foreachBatch(with_label).outputMode(output_mode).trigger(availableNow=True)
-    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    listing_tasks = spark.conf.get(_LISTING_TASKS, None) or spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, _LISTING_TASKS, listing_tasks):
         writer.option("checkpointLocation", progress_dir).start().awaitTermination()
 
 

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from hirelake.session import build_session
+from hirelake.session import build_session, temporary_setting
 from hirelake.sources.files import Folder
 from tests import datasets
 
@@ -49,19 +50,8 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: [changes.enter_context(temporary_setting(spark, *setting)) for setting in values.items()]
 
 
 @pytest.fixture

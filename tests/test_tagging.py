@@ -38,15 +38,15 @@ def test_a_pattern_is_split_only_where_that_is_safe(pattern, parts):
 @pytest.mark.parametrize("terms_per_pass", [1000, 70])
 def test_random_patterns_match_just_what_a_plain_search_does(spark, terms_per_pass):
     pick = random.Random(2)
-    pieces = ["a", "b", "ab", "ø", "1", "_", r"\b", r"\b", r"\s?", r"\.", r"\+"]
-    pieces += ["a?", "b{2}", "[ab]", r"(a|b\b)", "(ø)?"]
+    in_names = ["a", "b", "ab", "1", "_", "a?", "(ab)?", " ", "-?", r"\s?", r"[\s-]", r"\.", r"\+"]
+    pieces = [*in_names, "ø", r"\b", r"\b", "b{2}", "a??", "[ab]", r"(a|b\b)", "(ø)?", "(?!a)"]
 
     def alternative():
-        word = "".join(pick.choices("ab1_", k=pick.randint(1, 2)))
-        return pick.choice([rf"\b{word}\b", "".join(pick.choices(pieces, k=pick.randint(2, 5)))])
+        name = "".join(pick.choices(in_names, k=pick.randint(1, 3)))
+        return pick.choice([rf"\b{name}\b", "".join(pick.choices(pieces, k=pick.randint(2, 5)))])
 
     patterns = {f"t{number}": "|".join(alternative() for _ in range(pick.randint(1, 2))) for number in range(150)}
-    texts = ["".join(pick.choices("aabbø1_ .+🚀\N{GOTHIC LETTER AHSA}", k=7)) for _ in range(500)]
+    texts = ["".join(pick.choices("aaabbø1_  -.+🚀\N{GOTHIC LETTER AHSA}", k=7)) for _ in range(500)]
     expected = {text: sorted(term for term, pattern in patterns.items() if re.search(pattern, text)) for text in texts}
     assert tags_of(terms(spark, **patterns), texts, terms_per_pass=terms_per_pass) == expected
 
