@@ -20,4 +20,4 @@ def capture_method(label: Column) -> Column:
 
 def page_address(url: Column) -> Column:
     """A link without query, fragment and final slashes; null if nothing is left."""
-    return F.nullif(F.rtrim(F.regexp_extract(url, r"\A[^?#]*+", 0), F.lit("/")), F.lit(""))
+    return F.nullif(F.regexp_extract(url, r"\A[^?#]*[^?#/]", 0), F.lit(""))

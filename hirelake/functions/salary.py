@@ -73,6 +73,6 @@ def range_amounts(snippet: Column) -> Column:
 
 def _read_amount(amount: Column) -> Column:
     """A last dot or comma before just one or two digits is the decimal mark; the others group thousands."""
-    figure = F.rtrim(F.regexp_extract(amount, r"[\d.,]+", 0), F.lit(".,"))
+    figure = F.regexp_extract(amount, r"[\d.,]*\d", 0)
     number = F.translate(F.regexp_replace(figure, r"[.,](?!\d{1,2}\z)", ""), ",", ".").cast("double")
     return number * F.when(amount.rlike("[Kk]"), 1000).otherwise(1)

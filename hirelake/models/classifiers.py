@@ -1,14 +1,14 @@
 """Language, role and pay classifiers, learned from people's reviews.
 
-Postings whose review is older than a cutoff train a linear model. Those reviewed later are held out and marked
-``test``, so that a model's accuracy can be read from its own output.
+Postings whose review is older than a cutoff train a naive Bayes model, which takes a single pass over them.
+Those reviewed later are held out and marked ``test``, so that a model's accuracy can be read from its own output.
+The probabilities rank postings well, but lie nearer to 0 and 1 than the true chances do.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,21 +33,24 @@ MIN_LANGUAGE_LENGTH = 100
 # How many words on either side of a money range count as saying what the money is for.
 CONTEXT_WORDS = 5
 
+VOCABULARY_SIZE = 2**16
+
 
 def predict_languages(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """Languages share few words, so naive Bayes does well, and it learns in a single pass."""
     texts = postings.where(F.length("description") >= MIN_LANGUAGE_LENGTH)
     examples = _labelled(texts, reviews, "language_label", cutoff)
-    predicted = _classify(examples, NaiveBayes(smoothing=0.1), [words(F.col("description"))])
-    return predicted.withColumnRenamed("predicted", "predicted_language")
+    return _classify(examples, [words(F.col("description"))]).withColumnRenamed("predicted", "predicted_language")
 
 
 def predict_roles(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """The title rules' own result is a feature, so the model has only their mistakes to learn."""
+    """The features are the title's words and the rules' own result, so the model has only their mistakes to learn.
+
+    The description is left out, since its many words drown out the few of a title.
+    """
     title = F.coalesce("title", F.lit(""))
     examples = _labelled(postings, reviews, "role_label", cutoff).withColumn("rule_result", rule_result(title))
-    tokens = [named("rule", F.array("rule_result")), named("title", words(title)), words(F.col("description"))]
-    return _classify(examples, _regression(), tokens, ["rule_result"]).withColumnRenamed("predicted", "predicted_role")
+    tokens = [named("rule", F.array("rule_result")), words(title)]
+    return _classify(examples, tokens, ["rule_result"]).withColumnRenamed("predicted", "predicted_role")
 
 
 def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -60,7 +63,7 @@ def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> Da
     after = F.transform(F.slice("between", 2, ranges), lambda text: F.slice(text, 1, CONTEXT_WORDS))
     tokens = [named("before", F.flatten(before)), named("after", F.flatten(after))]
 
-    scored = _classify(examples, _regression(), tokens, ["salary_range_raw"], min_labels=2)
+    scored = _classify(examples, tokens, ["salary_range_raw"], min_labels=2)
     probability = F.when(F.col("predicted") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
     return scored.select(
         "external_job_id",
@@ -77,16 +80,12 @@ def _labelled(postings: DataFrame, reviews: DataFrame, label: str, cutoff: datet
     return examples.withColumns({"data_split": split, "label": F.col("label").cast("string")})
 
 
-def _regression() -> LogisticRegression:
-    return LogisticRegression(regParam=0.003, standardization=False, maxIter=25)
-
-
 def _classify(
-    examples: DataFrame, learner: Estimator, tokens: Sequence[Column], details: Sequence[str] = (), min_labels: int = 1
+    examples: DataFrame, tokens: Sequence[Column], details: Sequence[str] = (), min_labels: int = 1
 ) -> DataFrame:
     """Each example's ``predicted`` label and its ``confidence``; null if training has too few different labels."""
     columns = ["external_job_id", "data_split", *details]
-    stored = store_examples(examples, [*columns, "label"], *tokens)
+    stored = store_examples(examples, [*columns, "label"], *map(F.array_distinct, tokens))
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(training_part(stored))
     labels = indexer.labels
     if len(labels) < min_labels:
@@ -94,8 +93,8 @@ def _classify(
     elif len(labels) == 1:
         predicted, confidence = F.lit(labels[0]), F.lit(1.0)
     else:
-        vectors = with_features(stored, min_examples=2)
-        model = learner.setLabelCol("label_index").fit(indexer.transform(training_part(vectors)))
+        vectors = with_features(stored, VOCABULARY_SIZE)
+        model = NaiveBayes(labelCol="label_index", smoothing=0.1).fit(indexer.transform(training_part(vectors)))
         stored = model.transform(vectors)
         predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))

@@ -8,9 +8,6 @@ from hirelake.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# A model has a weight for at most this many of the commonest tokens, so its size does not grow with the data.
-VOCABULARY_SIZE = 2**15
-
 # Every example holds this token, so that the vocabulary is never empty.
 _CONSTANT = "*"
 
@@ -21,17 +18,19 @@ def named(prefix: str, tokens: Column) -> Column:
 
 
 def store_examples(examples: DataFrame, columns: list[str], *token_arrays: Column) -> DataFrame:
-    """Tokenize once, and store the ``tokens`` with some columns for both training and prediction."""
+    """Tokenize once, and store the ``tokens`` that are not null with some columns for training and prediction."""
     arrays = F.array_compact(F.array(F.array(F.lit(_CONSTANT)), *token_arrays))
-    tokens = F.array_compact(F.array_distinct(F.flatten(arrays)))
-    return materialize(examples.select(*columns, tokens.alias("tokens")), "examples")
+    return materialize(examples.select(*columns, F.array_compact(F.flatten(arrays)).alias("tokens")), "examples")
 
 
 def training_part(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("data_split") == TRAIN)
 
 
-def with_features(examples: DataFrame, min_examples: int) -> DataFrame:
-    """Add ``features``: which tokens an example has, of those that ``min_examples`` training examples have."""
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_examples, vocabSize=VOCABULARY_SIZE)
+def with_features(examples: DataFrame, vocabulary_size: int, min_examples: int = 1) -> DataFrame:
+    """Add ``features``: how often an example has each of the commonest tokens of the training examples.
+
+    The vocabulary's size is the model's, which therefore does not grow with the data.
+    """
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_examples, vocabSize=vocabulary_size)
     return vectorizer.fit(training_part(examples)).transform(examples)

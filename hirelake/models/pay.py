@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +13,23 @@ from hirelake.plans.marts import with_salary_range
 from hirelake.plans.salaries import YEARLY_PAY, with_kroner, yearly_pay
 from hirelake.plans.silver import read_silver
 from hirelake.sources.dataset import read_table
+from hirelake.sources.scratch import materialize
 
-# The ridge penalty weighs as much as this many postings, so it matters for rare tokens and fades for common ones.
-PRIOR_POSTINGS = 5
+VOCABULARY_SIZE = 1024
+
+# The ridge penalty stays the same as postings are added, so it matters for rare tokens and fades for common ones.
+PENALTY = 3
+
+# Category and seniority explain most of the pay. Counting them several times lets the penalty shrink them less.
+MAIN_TOKEN_COUNT = 4
+
+# Some ranges are budgets and not pay. A posting whose log pay is further off than this loses weight in a refit.
+OUTLIER_DISTANCE = 0.08
+REFITS = 2
 
 
 def estimate_pay(silver: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
-    """A ridge regression of log pay on title words, category, seniority, place and employer.
+    """A robust ridge regression of log pay on title words, category, seniority, place and employer.
 
     The description is never a feature, since the pay is read from it. Postings published from ``cutoff`` on
     are held out.
@@ -31,9 +41,9 @@ def estimate_pay(silver: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame
     examples = store_examples(
         postings.withColumn("data_split", split),
         columns,
-        words(F.col("title")),
-        named("category", F.array("job_category")),
-        named("seniority", F.array(seniority(F.col("seniority_raw")))),
+        F.array_distinct(words(F.col("title"))),
+        named("category", F.array_repeat("job_category", MAIN_TOKEN_COUNT)),
+        named("seniority", F.array_repeat(seniority(F.col("seniority_raw")), MAIN_TOKEN_COUNT)),
         named("place", F.array(fold(F.col("location")))),
         named("employer", F.array(employer_base(F.col("employer")))),
     ).withColumn("label", F.log(pay))
@@ -41,11 +51,22 @@ def estimate_pay(silver: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame
     known = training_part(examples).count()
     if not known:
         return examples.select(*columns, F.lit(None).cast("double").alias("estimated_dkk"))
-    vectors = with_features(examples, min_examples=min(known, 3))
-    learner = LinearRegression(regParam=PRIOR_POSTINGS / known, standardization=False, solver="l-bfgs", maxIter=20)
+    vectors = with_features(examples, VOCABULARY_SIZE, min_examples=min(known, 3))
+    model = _fit(materialize(training_part(vectors).select("features", "label"), "training"), known)
     lowest, highest = map(F.lit, YEARLY_PAY)
     estimate = F.least(F.greatest(F.exp("prediction"), lowest), highest)
-    return learner.fit(training_part(vectors)).transform(vectors).select(*columns, estimate.alias("estimated_dkk"))
+    return model.transform(vectors).select(*columns, estimate.alias("estimated_dkk"))
+
+
+def _fit(training: DataFrame, postings: int) -> LinearRegressionModel:
+    """Huber regression by reweighted least squares, which takes far fewer passes than descending to it does."""
+    learner = LinearRegression(regParam=PENALTY / postings, standardization=False, solver="normal", weightCol="weight")
+    model = learner.fit(training.withColumn("weight", F.lit(1.0)))
+    distance = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(OUTLIER_DISTANCE))
+    for _ in range(REFITS):
+        weighted = model.transform(training).withColumn("weight", OUTLIER_DISTANCE / distance)
+        model = learner.fit(weighted.drop("prediction"))
+    return model
 
 
 def salary_estimates(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 6, 1)) -> DataFrame:

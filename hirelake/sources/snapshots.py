@@ -66,7 +66,7 @@ def _parse(text: Column, original: Column, record: DataType, any_field: str) ->
 
     Only if the mark is read as the second element was the whole file a single, complete value.
     """
-    is_array = F.ltrim(original, F.lit(" \t\r\n")).startswith("[")
+    is_array = original.rlike(r"\A\s*+\[")
     opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, "").otherwise("]")
     wrapped = F.concat(opening, text, closing, F.lit(f",[{json.dumps({any_field: _END_MARK})}]]"))
 
