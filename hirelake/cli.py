@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import jobs
 from hirelake.operators.tagging import InvalidPatternError
-from hirelake.plans import catalog, questions
+from hirelake.plans import catalog, questions, saved_queries
 from hirelake.plans.data_tests import DataTestError, raise_on_failures, run_data_tests
 from hirelake.plans.dictionary import load_dictionary
 from hirelake.plans.marts import publish
@@ -48,7 +48,7 @@ _EXPECTED_FAILURES = (
     InvalidPatternError,
     StaleSourceError,
     UsageError,
-    catalog.UnknownQuestionError,
+    saved_queries.UnknownQuestionError,
 )
 
 
@@ -83,7 +83,8 @@ def _load_dictionary(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the daily job: ingest, rebuild Silver and the marts, and test them."""
     landing, terms = LandingZone(spark, args.landing), read_terms(spark, args.state)
-    return refresh(landing, args.state, args.output, terms, feeds=_feeds(args.platforms), evolve=args.evolve).summary()
+    options = {"feeds": _feeds(args.platforms), "evolve": args.evolve, "database": args.database}
+    return refresh(landing, args.state, args.output, terms, **options).summary()
 
 
 def _test(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -139,10 +140,10 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a question in plain language with the saved query that fits it."""
-    query = catalog.choose_query(args.question)
+    query = saved_queries.choose_query(args.question)
     print(f"{query.title}. {catalog.RELATION_NOTES[query.relation]}")
     _register(spark, args)
-    return catalog.answer([args.question], read_terms(spark, args.state), args.now.date())[args.question]
+    return saved_queries.answer([args.question], read_terms(spark, args.state), args.now.date())[args.question]
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
@@ -207,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         "--dry-run": dict(action="store_true", help="only list the files"),
         "--gate": dict(action="store_true", help="quarantine captures that lack a key, title, employer or date"),
         "--evolve": dict(action="store_true", help="add a column for each new JSON field"),
+        "--database": dict(help="also publish Silver and the marts as views in this database of the metastore"),
         "--csv": dict(help="a file headed canonical_term,match_pattern; without it, the starter dictionary"),
         "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
         "--watch": dict(nargs="+", default=[], metavar="TERM", help="the technologies to be alerted to"),
@@ -233,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add("infer-schema", _infer_schema, "--landing", "--state", *result)
     add("ingest", _ingest, "--landing", "--state", "--platform", "--gate", "--evolve", *result)
     add("load-dictionary", _load_dictionary, "--state", "--csv", *result)
-    add("refresh", _refresh, "--landing", "--state", "--output", "--platforms", "--evolve", *result)
+    add("refresh", _refresh, "--landing", "--state", "--output", "--platforms", "--evolve", "--database", *result)
     add("test", _test, "--state", "--output", *result)
     add("freshness", _freshness, "--state", "--platforms", "--now", *result)
     add("follow", _follow, "table", "--state", "--output", "--platforms", "--watch", *result)

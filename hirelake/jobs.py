@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from hirelake.models import classifiers, clusters, forecast, pay
 from hirelake.plans import (
-    catalog,
     dictionary,
     distinct_jobs,
     employers,
@@ -22,10 +21,12 @@ from hirelake.plans import (
     refresh,
     reviews,
     salaries,
+    saved_queries,
     seekers,
     silver,
     snapshots,
     technologies,
+    versions,
 )
 from hirelake.streaming import activity, alerts, archive, tables
 
@@ -60,7 +61,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         questions.postings_with_terms,
         questions.postings_since,
         questions.latest_postings,
-        catalog.natural_language_questions,
+        saved_queries.natural_language_questions,
     ),
     "Quality and monitoring": (
         quality.quality_gate,
@@ -85,7 +86,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         dictionary.term_candidates,
     ),
     "History": (
-        history.posting_history,
+        versions.posting_history,
         history.posting_lifetimes,
         history.open_postings_daily,
         history.listing_survival,

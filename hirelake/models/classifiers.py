@@ -22,7 +22,7 @@ from hirelake.models.features import TEST, TRAIN, UNLABELLED, named, store_examp
 from hirelake.operators.rows import with_column_once
 from hirelake.plans.marts import build_salaries
 from hirelake.plans.reviews import latest_labels
-from hirelake.plans.silver import latest_captures, read_silver
+from hirelake.plans.silver import latest_captures, latest_titles, read_silver
 from hirelake.sources.dataset import read_captures, read_table
 
 REVIEW_CUTOFF = utc(2026, 6, 1)
@@ -112,7 +112,7 @@ def language_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = R
 
 def role_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF) -> DataFrame:
     """Each posting's role, to recover relevant jobs that the title rules drop or file under ``other``."""
-    return predict_roles(latest_captures(read_captures(spark, data_dir)), _read_reviews(spark, data_dir), cutoff)
+    return predict_roles(latest_titles(read_captures(spark, data_dir)), _read_reviews(spark, data_dir), cutoff)
 
 
 def pay_range_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF) -> DataFrame:

@@ -92,5 +92,8 @@ def _nearest(clusters: list[Cluster]) -> Column:
 
 
 def technology_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Postings segmented by the technologies that they ask for, to see kinds of job that titles do not reveal."""
+    """Postings segmented by the technologies that they ask for, to see kinds of job that titles do not reveal.
+
+    One row per tagged posting. Postings with the same tags are in the same cluster.
+    """
     return cluster_postings(read_tagged(spark, data_dir), k)

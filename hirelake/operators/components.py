@@ -1,6 +1,10 @@
 """Grouping things that are connected by chains of links of any length."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import lookup
@@ -24,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a, b``, each ``node`` that has a neighbour, with one node of its group as ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each step every node takes the name of the first among itself and its neighbours, in an order that
-    changes from step to step. The graph never grows, finished groups drop out of it, and even a long chain is
-    gone after a logarithmic number of steps. The renamings are then composed from the last to the first.
+    2020). In each step every node takes the name of the first node within its reach, in an order that changes
+    from step to step. The graph never grows, finished groups drop out of it, and even a long chain is gone
+    after a logarithmic number of steps. The renamings are then composed from the last to the first.
     """
     remaining = _stored_edges(edges)
     renamings = []
@@ -42,13 +46,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_names(edges: DataFrame, step: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        # The first step goes by the names themselves, which collapses any star around its smallest node.
-        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+    """A node reaches its neighbours, and beyond them as far as the edges in one batch of rows lead."""
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
+            ranks, found_at, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+            nodes, ends = np.concatenate([a, b])[found_at], ends.reshape(2, -1)
+            first, settled = np.arange(len(nodes)), None
+            while not np.array_equal(first, settled):
+                settled = first.copy()
+                np.minimum.at(first, settled[ends].max(axis=0), settled[ends].min(axis=0))
+                first = first[first]
+            yield pa.record_batch({"node": nodes, "component": nodes[first], "rank": ranks[first]})
 
-    first = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"))
+    # Hashing one 64-bit number under a seed never gives two nodes the same rank.
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"rank_{end}") for end in "ab"))
+    offers = ranked.mapInArrow(reach, "node long, component long, rank long")
+    return offers.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.rows import spread
+
 # About this many rows of each side go into one tile.
 TILE_SIZE = 500
 
@@ -42,8 +44,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size
         own, every = F.array(F.pmod(F.xxhash64(side), lines)), F.sequence(F.lit(0), lines - 1)
         placed = placed.withColumn(f"_{side}_line", F.explode(F.when(F.isnull(side), every).otherwise(own)))
 
-    # With a stated number of tasks, tiles are not merged again for having few bytes before they are unpacked.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, f"_{a}_line", f"_{b}_line"]
-    tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(*(F.collect_list(side).alias(side) for side in (a, b)))
+    tiles = spread(placed, tile).groupBy(*tile).agg(*(F.collect_list(side).alias(side) for side in (a, b)))
     return tiles.withColumn(a, F.explode(a)).withColumn(b, F.explode(b)).select(*keys, a, b)

@@ -17,6 +17,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Share out rows that are small but much work. Spark would merge them into few tasks by their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def each_and_total(values: Column) -> Column:
     """A row per element and one more with null, to count elements and their parent rows in one pass."""
     return F.explode(F.concat(values, F.array(F.lit(None))))

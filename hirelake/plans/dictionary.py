@@ -91,17 +91,28 @@ def suggest_terms(
 
 
 def dictionary_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the next edition of the dictionary, and give the status of each of its lines."""
+    """Load the next edition of the dictionary, and give the status of each of its lines.
+
+    Only lines that are ``ok`` are published. The others are malformed, lack a field, repeat a term or have an
+    invalid pattern.
+    """
     lines = read_table(spark, data_dir, "dictionary_lines")
     return load_dictionary(lines, output_dir or scratch_path(spark, "dictionary"), strict=False)
 
 
 def dictionary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that each posting would gain or lose under the next edition of the dictionary."""
+    """The tags that each posting would gain or lose under the next edition of the dictionary.
+
+    One row per posting whose tags would change, to be read before the edition is put to use. A term on a faulty
+    line counts as dropped.
+    """
     edition = usable_terms(check_lines(read_table(spark, data_dir, "dictionary_lines")))
     return compare_dictionaries(read_silver(spark, data_dir), read_terms(spark, data_dir), edition)
 
 
 def term_candidates(spark: SparkSession, data_dir: str, recent: Sequence[date] = RECENT) -> DataFrame:
-    """Words that may belong in the dictionary, because recent postings use them much more than earlier ones."""
+    """Words that may belong in the dictionary, because recent postings use them much more than earlier ones.
+
+    A word must be in five recent postings, have doubled its share and be matched by no pattern yet.
+    """
     return suggest_terms(read_silver(spark, data_dir), read_terms(spark, data_dir), recent)

@@ -10,6 +10,7 @@ from hirelake.functions.language import DANISH
 from hirelake.functions.text import employer_base, wide_hash
 from hirelake.operators.components import group_by_shared_links
 from hirelake.operators.joins import lookup, with_group_totals
+from hirelake.operators.rows import spread
 from hirelake.plans.marts import TAGS, build_trends, read_tagged, with_salary_range
 from hirelake.plans.silver import read_silver
 from hirelake.sources.scratch import materialize
@@ -110,7 +111,7 @@ def summarize_market(silver: DataFrame) -> DataFrame:
 def merge_spellings(silver: DataFrame) -> DataFrame:
     """Group the names that are equal but for case, spacing, legal form or single-letter slips."""
     names = silver.where("employer IS NOT NULL").groupBy("employer").agg(F.count("*").alias("posting_count"))
-    linked = names.withColumn("links", _spelling_links(employer_base(F.col("employer"))))
+    linked = spread(names).withColumn("links", _spelling_links(employer_base(F.col("employer"))))
     return with_group_totals(
         group_by_shared_links(linked, "links"),
         ["component"],
@@ -145,15 +146,25 @@ def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_momentum(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 9, 1), last_month: date = date(2026, 8, 1)
 ) -> DataFrame:
-    """Month by month which employers are hiring more or less, including the months in which they went quiet."""
+    """Month by month which employers are hiring more or less, including the months in which they went quiet.
+
+    ``trailing_count`` covers the month and the two before. Employers with equal counts share a rank.
+    """
     return track_momentum(build_trends(read_silver(spark, data_dir)), first_month, last_month)
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings, employers and pay disclosure for every combination of category, site, language and month."""
+    """Postings, employers and pay disclosure for every combination of category, site, language and month.
+
+    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row sums over, which tells its nulls from real
+    ones.
+    """
     return summarize_market(read_silver(spark, data_dir))
 
 
 def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an employer with its commonest one, so that rankings need not split an employer."""
+    """Each spelling of an employer with its commonest one, so that rankings need not split an employer.
+
+    Names are merged along chains of differences in case, spacing, legal form or, if long enough, one letter.
+    """
     return merge_spellings(read_silver(spark, data_dir))

@@ -73,17 +73,26 @@ def find_dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int =
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct postings and employers per origin site and month of capture, with totals."""
+    """Estimated distinct postings and employers per origin site and month of capture, with totals.
+
+    A null site or month marks a total, in which a value counts once. Captures that lack either are left out.
+    """
     return estimate_distinct(read_captures(spark, data_dir))
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long postings take from publication to their first upload, per origin site."""
+    """How long postings take from publication to their first upload, per origin site.
+
+    The median and the 90th and 99th percentile are estimates, in hours. A date in the future gives a negative lag.
+    """
     return estimate_capture_lag(read_captures(spark, data_dir))
 
 
 def approx_dominant_values(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("portal_job_id", "company", "title", "location")
 ) -> DataFrame:
-    """The ids, employers, titles and places that dominate raw captures, such as promoted postings and agencies."""
+    """The ids, employers, titles and places that dominate raw captures, such as promoted postings and agencies.
+
+    A value is listed if it fills a hundredth of all rows. These are the keys that would skew a careless join.
+    """
     return find_dominant_values(read_bronze(spark, data_dir), columns)

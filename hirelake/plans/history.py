@@ -6,103 +6,22 @@ one row per posting and day or month, so no window over a posting is longer than
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start, shift_month, utc, utc_day
 from hirelake.functions.language import DANISH
-from hirelake.functions.text import fingerprint
 from hirelake.functions.titles import CATEGORIES, is_relevant
 from hirelake.operators.ranking import first_per_key
 from hirelake.operators.rows import grid, union_all
-from hirelake.plans.marts import publish
-from hirelake.plans.silver import build_silver, contenders, described, screened, winners
+from hirelake.plans.silver import contenders, described, latest_titles, screened, winners
+from hirelake.plans.versions import content_digest
 from hirelake.sources.dataset import read_captures
-from hirelake.sources.scratch import materialize, scratch_path
-
-# A posting has changed if any of these has.
-CONTENT_COLUMNS = ("title", "employer", "description", "location")
-
-
-def _content_digest() -> Column:
-    return fingerprint(*map(F.col, CONTENT_COLUMNS))
-
-
-def build_history(captures: DataFrame) -> DataFrame:
-    """One row per version of a posting, with its period of validity.
-
-    Runs of equal content are found within each day of upload. The days are then stitched together from
-    one-row summaries, which tell each run its numbers and whether it only continues the day before.
-    """
-    runs = _runs_within_days(captures)
-    stitched = runs.join(_stitch_days(runs), ["external_job_id", "day"])
-    ends_before = F.coalesce(F.col("uploads_before") + F.col("next_run.upload_no"), "next_upload_no")
-    return stitched.where("run_no > 1 OR NOT continues").select(
-        "external_job_id",
-        (F.col("version_offset") + F.col("run_no")).cast("int").alias("version_no"),
-        F.col("start.uploaded_at").alias("valid_from"),
-        F.coalesce("next_run.uploaded_at", "next_uploaded_at").alias("valid_to"),
-        (ends_before - F.col("uploads_before") - F.col("start.upload_no")).alias("upload_count"),
-        *CONTENT_COLUMNS,
-    )
-
-
-def _runs_within_days(captures: DataFrame) -> DataFrame:
-    day = Window.partitionBy("external_job_id", "day").orderBy("_ingested_at")
-    content = F.struct(*CONTENT_COLUMNS)
-    # A join key that could be null would get a filter on one side, and the two would no longer share one scan.
-    upload_day = F.coalesce(utc_day(F.col("_ingested_at")), F.lit(date(1970, 1, 1)))
-    uploads = winners(contenders(captures), per=["_ingested_at"]).withColumn("day", upload_day)
-    numbered = uploads.withColumns(
-        {
-            "upload_no": F.row_number().over(day),
-            "uploads": F.count("*").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "is_unchanged": content.eqNullSafe(F.lag(content).over(day)),
-        }
-    )
-    start = F.struct(F.col("_ingested_at").alias("uploaded_at"), "upload_no")
-    return numbered.where("NOT is_unchanged").withColumns(
-        {"start": start, "run_no": F.row_number().over(day), "next_run": F.lead(start).over(day)}
-    )
-
-
-def _stitch_days(runs: DataFrame) -> DataFrame:
-    days = (
-        runs.withColumn("digest", _content_digest())
-        .groupBy("external_job_id", "day")
-        .agg(
-            F.count("*").alias("runs"),
-            F.max("uploads").alias("uploads"),
-            F.min_by("digest", "run_no").alias("first_digest"),
-            F.max_by("digest", "run_no").alias("last_digest"),
-            F.min("start").alias("first_start"),
-            F.min("next_run").alias("second_start"),
-        )
-    )
-    so_far = Window.partitionBy("external_job_id").orderBy("day")
-    later = Window.partitionBy("external_job_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    linked = days.withColumns(
-        {
-            "continues": F.col("first_digest").eqNullSafe(F.lag("last_digest").over(so_far)),
-            "uploads_before": F.sum("uploads").over(so_far) - F.col("uploads"),
-        }
-    )
-    first_version = F.when(F.col("continues"), F.col("second_start")).otherwise(F.col("first_start"))
-    return linked.select(
-        "external_job_id",
-        "day",
-        "continues",
-        "uploads_before",
-        (F.sum(F.col("runs") - F.col("continues").cast("int")).over(so_far) - F.col("runs")).alias("version_offset"),
-        F.min(first_version["uploaded_at"]).over(later).alias("next_uploaded_at"),
-        F.coalesce(
-            F.min(F.col("uploads_before") + first_version["upload_no"]).over(later),
-            F.sum("uploads").over(Window.partitionBy("external_job_id")) + 1,
-        ).alias("next_upload_no"),
-    )
+from hirelake.sources.scratch import materialize
 
 
 def measure_lifetimes(captures: DataFrame) -> DataFrame:
+    """One row per posting, from its captures counted per day."""
     days = (
         captures.where("external_job_id IS NOT NULL")
         .groupBy("external_job_id", "scraped_date")
@@ -129,7 +48,8 @@ def _days_seen(captures: DataFrame) -> DataFrame:
     seen = captures.groupBy("external_job_id").agg(
         F.min("scraped_date").alias("first"), F.max("scraped_date").alias("last")
     )
-    return build_silver(captures).select("external_job_id", "job_category").join(seen.dropna(), "external_job_id")
+    categories = latest_titles(captures).select("external_job_id", "job_category")
+    return categories.dropna().join(seen.dropna(), "external_job_id")
 
 
 def count_open_postings(captures: DataFrame) -> DataFrame:
@@ -179,8 +99,8 @@ def find_lost_descriptions(captures: DataFrame) -> DataFrame:
         "external_job_id", "description_length AS fullest_length", "source_file AS fullest_file"
     )
     fullest = first_per_key(lengths, ["external_job_id"], [F.desc("fullest_length"), F.desc("fullest_file")])
-    length = F.coalesce(F.length("description"), F.lit(0)).alias("description_length")
-    postings = build_silver(captures).select("external_job_id", "title", length, "source_file")
+    relevant = latest_titles(captures).where("job_category IS NOT NULL").fillna({"description_length": 0})
+    postings = relevant.select("external_job_id", "title", "description_length", "source_file")
     return postings.join(fullest, "external_job_id").where("description_length < fullest_length / 2")
 
 
@@ -194,7 +114,7 @@ def audit_late_snapshots(captures: DataFrame) -> DataFrame:
     daily = winners(contenders(captures), per=["scraped_date"]).select(
         "external_job_id",
         F.struct(*recency).alias("recency"),
-        F.struct("scraped_date", "title", _content_digest().alias("digest")).alias("capture"),
+        F.struct("scraped_date", "title", content_digest().alias("digest")).alias("capture"),
     )
     postings = daily.groupBy("external_job_id").agg(
         F.max_by("capture", "recency").alias("winner"), F.max("capture").alias("newest")
@@ -239,11 +159,8 @@ def backfill_feed(captures: DataFrame, first_month: date, months: int) -> DataFr
 
 def find_missed_by_poll(captures: DataFrame, polled_at: datetime) -> DataFrame:
     """Postings that entered the feed after a consumer read all of it, and that its next poll will not return."""
-    staged = screened(captures).withColumn("is_later", F.col("_ingested_at") >= polled_at)
-    both_feeds = winners(staged, per=["is_later"]).select(
-        "external_job_id", "is_later", "job_category", "title", "scraped_date", "_ingested_at"
-    )
-    both_feeds = materialize(both_feeds.where("job_category IS NOT NULL"), "feeds")
+    staged = captures.withColumn("is_later", F.col("_ingested_at") >= polled_at)
+    both_feeds = materialize(latest_titles(staged, per=["is_later"]).where("job_category IS NOT NULL"), "feeds")
     earlier = both_feeds.where("NOT is_later")
     entered = both_feeds.where("is_later").join(earlier, "external_job_id", "left_anti")
     day, cursor = F.col("scraped_date"), F.col("cursor")
@@ -255,44 +172,62 @@ def find_missed_by_poll(captures: DataFrame, polled_at: datetime) -> DataFrame:
     )
 
 
-def posting_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the versions of every posting with their periods of validity."""
-    history = build_history(read_captures(spark, data_dir))
-    return publish("posting_history", history, output_dir or scratch_path(spark, "history"))
-
-
 def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each posting was first and last seen, and how often and how regularly it was recaptured."""
+    """When each posting was first and last seen, and how often and how regularly it was recaptured.
+
+    Days are those in the snapshots' paths, whenever these were uploaded. Irrelevant postings count too.
+    """
     return measure_lifetimes(read_captures(spark, data_dir))
 
 
 def open_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relevant postings that were open, newly seen and last seen on each day, by category."""
+    """The relevant postings that were open, newly seen and last seen on each day, by category.
+
+    A posting is open from its first to its last day of capture. Days without snapshots have their rows too.
+    """
     return count_open_postings(read_captures(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str, closed_before: date = date(2026, 8, 1)) -> DataFrame:
-    """How long postings of each category stay listed, allowing for those that may still be up."""
+    """How long postings of each category stay listed, allowing for those that may still be up.
+
+    One row per category and number of days that some posting was listed for, with how many were still listed then,
+    how many closed then, and the share expected to last longer.
+    """
     return estimate_survival(read_captures(spark, data_dir), closed_before)
 
 
 def lost_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings whose last capture has lost most of their text, with the snapshot that still holds it."""
+    """Postings whose last capture has lost most of their text, with the snapshot that still holds it.
+
+    The last upload wins even if the scraper got only a stub, which costs such a posting its tags and salary.
+    """
     return find_lost_descriptions(read_captures(spark, data_dir))
 
 
 def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings in which an old snapshot, uploaded late, has displaced a more recent capture."""
+    """Postings in which an old snapshot, uploaded late, has displaced a more recent capture.
+
+    Each row says how many days behind the winner is, whether the content differs, and whether the posting is
+    missing from Silver because of it.
+    """
     return audit_late_snapshots(read_captures(spark, data_dir))
 
 
 def feed_backfill(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 10, 1), months: int = 12
 ) -> DataFrame:
-    """The size of the feed by category as it stood at the start of each of some past months."""
+    """The size of the feed by category as it stood at the start of each of some past months.
+
+    Only what had been uploaded by then counts, so a posting has the title and relevance that it had then.
+    """
     return backfill_feed(read_captures(spark, data_dir), first_month, months)
 
 
 def poll_missed_postings(spark: SparkSession, data_dir: str, polled_at: datetime = utc(2026, 7, 15, 10)) -> DataFrame:
-    """Feed postings that a consumer's date cursor skips because they came late or without a capture day."""
+    """Feed postings that a consumer's date cursor skips because they came late or without a capture day.
+
+    The consumer is taken to have read the whole feed at ``polled_at``. ``reason`` is ``undated``, ``same_day`` or
+    ``backfill``.
+    """
     return find_missed_by_poll(read_captures(spark, data_dir), polled_at)

@@ -80,6 +80,7 @@ def build_trends(silver: DataFrame) -> DataFrame:
 
 
 def build_marts(silver: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by name."""
     marts = (build_feed(silver), build_salaries(silver), build_technologies(silver, terms), build_trends(silver))
     return dict(zip(MARTS, marts, strict=True))
 
@@ -105,21 +106,34 @@ def read_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the relevant postings for a downstream consumer."""
+    """Publish the relevant postings for a downstream consumer.
+
+    One row per Silver posting, without the lineage columns. A posting that has left Silver leaves the feed.
+    """
     return publish_and_test("evaluation_feed", build_feed(read_silver(spark, data_dir)), output_dir)
 
 
 def salary_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the postings that disclose a money range."""
+    """Publish the postings that disclose a money range.
+
+    ``salary_range_raw`` is the matched text as it stands. A range of turnover matches as well as one of pay.
+    """
     return publish_and_test("salary_postings", build_salaries(read_silver(spark, data_dir)), output_dir)
 
 
 def posting_technologies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the technologies that each posting mentions."""
+    """Publish the technologies that each posting mentions.
+
+    One row per posting with at least one term. The count is of different terms, not of their occurrences.
+    """
     mart = build_technologies(read_silver(spark, data_dir), read_terms(spark, data_dir))
     return publish_and_test("posting_technologies", mart, output_dir)
 
 
 def employer_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the monthly posting counts of each employer."""
+    """Publish the monthly posting counts of each employer.
+
+    One row per employer, month of publication and category. Undated postings are left out. A null employer stays
+    and fails a data test, so that the gap is noticed.
+    """
     return publish_and_test("employer_trends", build_trends(read_silver(spark, data_dir)), output_dir)

@@ -156,22 +156,35 @@ def source_freshness(
     data_dir: str,
     clocks: Sequence[datetime] = (dates.utc(2026, 8, 31, 3), dates.utc(2026, 9, 1, 3), dates.utc(2026, 9, 2, 3)),
 ) -> DataFrame:
-    """Whether each source's newest upload is recent enough at the given run times."""
+    """Whether each source's newest upload is recent enough at the given run times.
+
+    One row per source and time, with ``pass``, ``warn`` or ``error``. A source without uploads is an error.
+    """
     return check_freshness({feed.platform: read_bronze(spark, data_dir, feed) for feed in FEEDS}, clocks)
 
 
 def staleness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past periods in which a source had gone stale."""
+    """The past periods in which a source had gone stale.
+
+    One row per two neighbouring uploads that lie over 26 hours apart, with when the warning and the error began.
+    """
     return find_stale_periods(read_captures(spark, data_dir, FEEDS))
 
 
 def quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly fault rates of raw captures, with the weeks flagged in which a scraper broke or recovered."""
+    """Weekly fault rates of raw captures, with the weeks flagged in which a scraper broke or recovered.
+
+    One row per week of capture and kind of fault. A week is flagged if its rate is more than ``DRIFT_POINTS`` from
+    that of the ``BASELINE_WEEKS`` before it.
+    """
     return weekly_fault_rates(read_captures(spark, data_dir))
 
 
 def distribution_drift(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("job_category", "language_guess", "origin_site")
 ) -> DataFrame:
-    """How much the mix of categories, languages and origin sites shifts from month to month."""
+    """How much the mix of categories, languages and origin sites shifts from month to month.
+
+    One row per column and month of capture that follows a month with postings. The index is 0 for an unchanged mix.
+    """
     return monthly_stability(read_silver(spark, data_dir), columns)

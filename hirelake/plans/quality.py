@@ -23,6 +23,7 @@ RAW_CHECKS = (
 
 
 def check_bronze(bronze: DataFrame) -> DataFrame:
+    """The results of ``RAW_CHECKS`` on the main source's Bronze rows."""
     checked = bronze.withColumn("capture_method", capture_method(F.col("source")))
     return run_checks({"bronze": checked}, {"bronze": RAW_CHECKS}).drop("relation")
 
@@ -47,7 +48,10 @@ def count_layers(bronze: DataFrame, tagged: DataFrame) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Build Silver and the marts and run all data tests. If ``strict``, a failure raises ``DataTestError``."""
+    """Build Silver and the marts and run all data tests. If ``strict``, a failure raises ``DataTestError``.
+
+    One row per test, with its number of failures: null rows, repeated values or values outside a list.
+    """
     silver, terms = materialize(read_silver(spark, data_dir), "silver"), read_terms(spark, data_dir)
     report = run_data_tests({SILVER_VIEW: silver, **build_marts(silver, terms), "technology_terms": terms})
     if strict:
@@ -57,7 +61,11 @@ def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 
 def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, repeated keys and unknown labels in raw Bronze: the faults that Silver hides."""
+    """Nulls, repeated keys and unknown labels in raw Bronze: the faults that Silver hides.
+
+    One row per check. ``failures`` counts offending values, or rows for a null check, and ``failing_rows`` the rows
+    that hold them.
+    """
     return check_bronze(read_bronze(spark, data_dir))
 
 

@@ -44,10 +44,12 @@ def employer_totals(trends: DataFrame, month: date) -> DataFrame:
 
 
 def top_employers(trends: DataFrame, month: date, k: int) -> DataFrame:
+    """The ``k`` employers with most postings in a month of the trend mart."""
     return employer_totals(trends, month).orderBy(*_busiest_first()).limit(k)
 
 
 def rank_employers(trends: DataFrame, month: date) -> DataFrame:
+    """All employers of a month of the trend mart with their ``position``, without sorting them in one task."""
     return numbered(employer_totals(trends, month), [], _busiest_first(), "position")
 
 
@@ -56,6 +58,7 @@ def _busiest_first() -> list[Column]:
 
 
 def newest_postings(feed: DataFrame, k: int) -> DataFrame:
+    """The ``k`` feed rows published last, with their ``position``. Undated ones come after all others."""
     newest = top(feed, [F.desc_nulls_last("posted_date"), F.asc("external_job_id")], k)
     return newest.select(
         "position", "external_job_id", "title", "employer", "location", "url", "job_category", "posted_date"
@@ -82,19 +85,28 @@ def find_in_silver(silver: DataFrame, terms: DataFrame, required: Sequence[str])
 def top_employers_last_month(
     spark: SparkSession, data_dir: str, today: date = date(2026, 8, 30), k: int = 10
 ) -> DataFrame:
-    """The ``k`` employers that posted the most relevant jobs in the calendar month before ``today``."""
+    """The ``k`` employers that posted the most relevant jobs in the calendar month before ``today``.
+
+    Names are compared exactly, and ties go to the first in the alphabet.
+    """
     return top_employers(build_trends(read_silver(spark, data_dir)), shift_month(today, -1), k)
 
 
 def employer_ranking(spark: SparkSession, data_dir: str, month: date = date(2026, 8, 1)) -> DataFrame:
-    """All employers of a month, numbered by the relevant jobs that they posted in it."""
+    """All employers of a month, numbered by the relevant jobs that they posted in it.
+
+    Positions are never shared: ties go to the first name in the alphabet, and a null name comes last.
+    """
     return rank_employers(build_trends(read_silver(spark, data_dir)), month)
 
 
 def postings_with_terms(
     spark: SparkSession, data_dir: str, required: Sequence[str] = ("databricks", "python")
 ) -> DataFrame:
-    """The postings that mention all of the required technologies."""
+    """The postings that mention all of the required technologies.
+
+    Each comes with all of its tags. A required term that the dictionary lacks leaves no rows.
+    """
     return find_in_silver(read_silver(spark, data_dir), read_terms(spark, data_dir), required)
 
 
@@ -104,5 +116,8 @@ def postings_since(spark: SparkSession, data_dir: str, cursor: date | None = dat
 
 
 def latest_postings(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """The ``k`` newest jobs in the feed by day of publication."""
+    """The ``k`` newest jobs in the feed by day of publication.
+
+    Dates are taken as the boards gave them, so one in the future comes first.
+    """
     return newest_postings(build_feed(read_silver(spark, data_dir)), k)

@@ -9,7 +9,7 @@ from hirelake.functions.salary import RANGE_SHAPES, find_range, mentions_currenc
 from hirelake.functions.titles import is_relevant, job_category, rule_result
 from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import first_per_key
-from hirelake.plans.silver import latest_captures, read_silver
+from hirelake.plans.silver import latest_captures, latest_titles, read_silver
 from hirelake.sources.dataset import read_captures, read_table
 
 
@@ -20,9 +20,9 @@ def latest_labels(reviews: DataFrame, label: str) -> DataFrame:
     return latest.select(F.col("portal_job_id").alias("external_job_id"), F.col(label).alias("label"), "reviewed_at")
 
 
-def reviewed_postings(captures: DataFrame, reviews: DataFrame, label: str) -> DataFrame:
-    """The latest capture, relevant or not, of each posting that has this label."""
-    return latest_captures(captures).join(latest_labels(reviews, label), "external_job_id")
+def reviewed(postings: DataFrame, reviews: DataFrame, label: str) -> DataFrame:
+    """The postings that people have given this label, with the latest one as ``label``."""
+    return postings.join(latest_labels(reviews, label), "external_job_id")
 
 
 def review_titles(captures: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def review_origins(captures: DataFrame) -> DataFrame:
 
 
 def review_salaries(silver: DataFrame) -> DataFrame:
+    """Each range shape is searched on its own, so several can match and their matches may overlap."""
     description = F.col("description")
     found = silver.where(mentions_currency(description)).select(
         "external_job_id", *(find_range(description, shape).alias(f"{shape}_match") for shape in RANGE_SHAPES)
@@ -91,7 +92,10 @@ def compare_title_rules(examples: DataFrame) -> DataFrame:
 
 
 def title_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct raw title with its category and whether Silver keeps it."""
+    """Every distinct raw title with its category and whether Silver keeps it.
+
+    With the number of captures of each, to see where a change to the title rules would matter.
+    """
     return review_titles(read_captures(spark, data_dir))
 
 
@@ -101,17 +105,26 @@ def origin_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posting that mentions a currency, with what each range shape finds in it."""
+    """Every posting that mentions a currency, with what each range shape finds in it.
+
+    ``chosen_shape`` is the one that the salary mart takes. Rows with ``none`` are where to look for missed ranges.
+    """
     return review_salaries(read_silver(spark, data_dir))
 
 
 def language_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, false alarms and misses of the Danish guess on reviewed postings, at thresholds from 1 to 30."""
+    """Hits, false alarms and misses of the Danish guess on reviewed postings, at thresholds from 1 to 30.
+
+    A posting's latest review decides whether it is Danish. ``is_current`` marks the threshold that Silver uses.
+    """
     reviews = read_table(spark, data_dir, "posting_reviews")
-    return calibrate_language(reviewed_postings(read_captures(spark, data_dir), reviews, "language_label"))
+    return calibrate_language(reviewed(latest_captures(read_captures(spark, data_dir)), reviews, "language_label"))
 
 
 def title_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which roles the title rules misfile or drop, by the reviewed postings."""
+    """Which roles the title rules misfile or drop, by the reviewed postings.
+
+    One row per role that people gave and result that the rules gave, with its share of that role.
+    """
     reviews = read_table(spark, data_dir, "posting_reviews")
-    return compare_title_rules(reviewed_postings(read_captures(spark, data_dir), reviews, "role_label"))
+    return compare_title_rules(reviewed(latest_titles(read_captures(spark, data_dir)), reviews, "role_label"))

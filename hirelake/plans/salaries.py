@@ -57,6 +57,7 @@ def yearly_pay() -> Column:
 
 
 def pay_bands(converted: DataFrame) -> DataFrame:
+    """Quartiles of yearly pay per category and seniority, from rows that ``with_kroner`` has converted."""
     group = ["job_category", "seniority"]
     pay = converted.withColumns({"seniority": seniority(F.col("seniority_raw")), "pay": yearly_pay()})
     quartiles = {"p25_dkk": 0.25, "median_dkk": 0.5, "p75_dkk": 0.75}
@@ -91,17 +92,27 @@ def _read_converted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disclosed range as two amounts, in its own currency and in kroner."""
+    """Each disclosed range as two amounts, in its own currency and in kroner.
+
+    The rate is the last one known on the day of publication. Pay periods and words such as "million" are not read.
+    """
     return _read_converted(spark, data_dir).select(
         "external_job_id", "currency", "low_amount", "high_amount", "dkk_per_unit", "low_dkk", "high_dkk"
     )
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and exact quartiles of disclosed yearly pay, by job category and seniority."""
+    """The mean and exact quartiles of disclosed yearly pay, by job category and seniority.
+
+    A range counts by its midpoint, and only if that is plausible as a year's pay.
+    """
     return pay_bands(_read_converted(spark, data_dir))
 
 
 def technology_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more or less than comparable jobs the postings that ask for each technology pay."""
+    """How much more or less than comparable jobs the postings that ask for each technology pay.
+
+    A ``premium`` of 0.1 is a tenth above the mean of the same category and seniority. Only disclosed yearly pay
+    counts, so read it beside its standard error.
+    """
     return pay_premiums(_read_converted(spark, data_dir), read_terms(spark, data_dir))

@@ -1,0 +1,168 @@
+"""Answering questions in plain language with saved queries over Bronze, Silver and the marts.
+
+There is no language model and no free-form translation to SQL. A question is sent to the saved query whose
+keywords it shares most, and is searched for that query's parameters with the same title rules and dictionary
+that classify postings. The answer says which query was run, so that a misreading is plain to see.
+"""
+
+import calendar
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from hirelake.functions.dates import shift_month, utc
+from hirelake.functions.titles import OTHER, relevant_category
+from hirelake.operators.rows import grid, union_all
+from hirelake.operators.tagging import with_matching_terms
+from hirelake.plans.catalog import RELATION_NOTES, register
+from hirelake.plans.refresh import rebuild
+from hirelake.sources.dataset import read_bronze, read_terms
+from hirelake.sources.feeds import PORTAL
+from hirelake.sources.scratch import scratch_path
+
+
+@dataclass(frozen=True)
+class SavedQuery:
+    """SQL over one main relation. Its parameters are null, or empty, if the question does not mention them."""
+
+    title: str
+    relation: str
+    keywords: str
+    sql: str
+
+
+_IN_CATEGORY = "(:category IS NULL OR job_category = :category)"
+_IN_SCOPE = f"{_IN_CATEGORY} AND (:month IS NULL OR trunc(posted_date, 'month') = :month)"
+_TAGGED = "posting_technologies JOIN evaluation_feed USING (source_platform, external_job_id)"
+_HAS_TERMS = "size(array_except(:terms, mentioned_technologies)) = 0"
+
+SAVED_QUERIES = (
+    SavedQuery(
+        "Employers with the most postings",
+        "employer_trends",
+        "employer employers company companies hiring who",
+        f"""SELECT employer, sum(posting_count) AS postings FROM employer_trends
+        WHERE {_IN_CATEGORY} AND (:month_begins IS NULL OR posted_month = :month_begins)
+        GROUP BY employer ORDER BY postings DESC, employer NULLS LAST LIMIT :k""",
+    ),
+    SavedQuery(
+        "Postings that mention all of the given technologies",
+        "posting_technologies",
+        "mention mentions mentioning require requires requiring both",
+        f"""SELECT external_job_id, title, employer, mentioned_technologies FROM {_TAGGED}
+        WHERE {_IN_SCOPE} AND {_HAS_TERMS}""",
+    ),
+    SavedQuery(
+        "Most requested technologies",
+        "posting_technologies",
+        "technology technologies tool tools skill skills popular requested demand",
+        f"""SELECT term, count(*) AS postings FROM {_TAGGED}
+        LATERAL VIEW explode(array_except(mentioned_technologies, :terms)) AS term
+        WHERE {_IN_SCOPE} AND {_HAS_TERMS} GROUP BY term ORDER BY postings DESC, term LIMIT :k""",
+    ),
+    SavedQuery(
+        "Newest postings",
+        "evaluation_feed",
+        "latest newest recent",
+        f"""SELECT external_job_id, title, employer, url, posted_date FROM evaluation_feed
+        WHERE {_IN_SCOPE} ORDER BY posted_date DESC, external_job_id LIMIT :k""",
+    ),
+    SavedQuery(
+        "Postings that disclose a money range",
+        "salary_postings",
+        "salary salaries pay wage wages disclose",
+        f"SELECT external_job_id, title, employer, salary_range_raw FROM salary_postings WHERE {_IN_SCOPE}",
+    ),
+    SavedQuery(
+        "Number of postings by category and language",
+        "clean_postings",
+        "many number count language danish english",
+        f"""SELECT job_category, language_guess, count(*) AS postings FROM clean_postings
+        WHERE {_IN_SCOPE} GROUP BY job_category, language_guess""",
+    ),
+    SavedQuery(
+        "What has been ingested",
+        "bronze",
+        "raw captures snapshots files ingested upload uploaded",
+        """SELECT count(*) AS captures, count(DISTINCT source_file) AS snapshots,
+        max(file_modification_time) AS latest_upload FROM bronze""",
+    ),
+)
+
+EXAMPLE_QUESTIONS = (
+    "Who was hiring the most last month?",
+    "Show the jobs that require both Python and Databricks.",
+    "What are the 4 newest jobs?",
+    "Which 5 tools are most requested of data engineers?",
+    "Which data scientist jobs of June 2026 disclose a salary?",
+    "How many postings are in Danish?",
+    "How many raw captures and snapshots have been ingested?",
+)
+
+
+class UnknownQuestionError(ValueError):
+    """No saved query fits a question."""
+
+
+def choose_query(question: str) -> SavedQuery:
+    """The saved query that shares most keywords with a question; the first of them if several do."""
+    asked = set(re.findall(r"\w+", question.lower()))
+    best = max(SAVED_QUERIES, key=lambda query: len(asked.intersection(query.keywords.split())))
+    if asked.isdisjoint(best.keywords.split()):
+        known = "; ".join(query.title.lower() for query in SAVED_QUERIES)
+        raise UnknownQuestionError(f"No saved query fits {question!r}. There are queries for: {known}.")
+    return best
+
+
+def answer(questions: Sequence[str], terms: DataFrame, today: date) -> dict[str, DataFrame]:
+    """For each question, the result of the saved query that fits it, over the registered relations."""
+    spark, text = terms.sparkSession, F.lower("question")
+    roles = F.regexp_replace(text, r"(engineer|scientist|analyst)s\b", "$1")
+    asked = with_matching_terms(grid(spark, question=questions), text, terms, "terms")
+    readings = asked.withColumn("category", F.nullif(relevant_category(roles), F.lit(OTHER))).collect()
+    return {each.question: spark.sql(choose_query(each.question).sql, _arguments(each, today)) for each in readings}
+
+
+def _arguments(reading: Row, today: date) -> dict[str, object]:
+    text = reading.question.lower()
+    month, number = _month_in(text, today), re.search(r"(?<![\w-])\d{1,3}\b", text)
+    return {
+        "terms": F.lit(reading.terms),
+        "category": reading.category,
+        "month": month,
+        "month_begins": month and utc(month.year, month.month, 1),
+        "k": int(number[0]) if number else 10,
+    }
+
+
+def _month_in(text: str, today: date) -> date | None:
+    names = [name.lower() for name in calendar.month_name[1:]]
+    if named := re.search(rf"\b({'|'.join(names)}) ([1-9]\d{{3}})\b", text):
+        return date(int(named[2]), names.index(named[1]) + 1, 1)
+    if relative := re.search(r"\b(last|this) month\b", text):
+        return shift_month(today, -1 if relative[1] == "last" else 0)
+    return None
+
+
+def natural_language_questions(
+    spark: SparkSession, data_dir: str, questions: Sequence[str] = EXAMPLE_QUESTIONS, today: date = date(2026, 8, 30)
+) -> DataFrame:
+    """Build and register the relations, then answer questions: one row per row of an answer, given as JSON."""
+    bronze, terms = read_bronze(spark, data_dir), read_terms(spark, data_dir)
+    register({"bronze": bronze, **rebuild(PORTAL.canonical(bronze), terms, scratch_path(spark, "marts"))})
+
+    def rows_for(question: str, result: DataFrame) -> DataFrame:
+        query = choose_query(question)
+        return result.select(
+            F.lit(question).alias("question"),
+            F.lit(query.title).alias("understood_as"),
+            F.lit(query.relation).alias("relation"),
+            F.lit(RELATION_NOTES[query.relation]).alias("note"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("answer"),
+        )
+
+    return union_all(rows_for(*answered) for answered in answer(questions, terms, today).items())

@@ -72,5 +72,8 @@ def skill_match_shortlist(
 def skills_to_learn(
     spark: SparkSession, data_dir: str, known: Sequence[str] = ("python", "tarnql"), steps: int = 10
 ) -> DataFrame:
-    """Which technologies to learn next, in the order that opens up the most postings at each step."""
+    """Which technologies to learn next, in the order that opens up the most postings at each step.
+
+    A posting is opened up once the seeker knows every technology that it mentions.
+    """
     return plan_learning(read_tagged(spark, data_dir), read_terms(spark, data_dir), known, steps)

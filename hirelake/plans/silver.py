@@ -22,13 +22,13 @@ SILVER_COLUMNS = (*CAPTURE_COLUMNS, "job_category", "origin_site", "capture_meth
 _CONTENT = (*TEXT_COLUMNS, "posted_date")
 
 
-def capture_order() -> list[Column]:
+def capture_order(tie_breakers: Sequence[str] = _CONTENT) -> list[Column]:
     """Best first: the last upload, then the longest description.
 
     The remaining columns only make the choice the same however the rows are ordered or partitioned.
     """
     recency = ["_ingested_at", "description_length", "source_file"]
-    return [*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, _CONTENT)]
+    return [*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, tie_breakers)]
 
 
 def contenders(captures: DataFrame) -> DataFrame:
@@ -57,6 +57,16 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return winners(contenders(captures)).select(*CAPTURE_COLUMNS)
 
 
+def latest_titles(captures: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The title, ``job_category`` and lineage of the ``winners``, for reports that need no other text.
+
+    Captures that are still tied after their titles agree in all of these, so no description is shuffled.
+    """
+    best = first_per_key(contenders(captures), [*POSTING_KEY, *per], capture_order(["title"]))
+    undecided = [name for name in _CONTENT if name != "title"]
+    return best.drop(*undecided).withColumn("job_category", relevant_category(F.col("title")))
+
+
 def described(postings: DataFrame) -> DataFrame:
     """Derive what has no bearing on which capture wins, and so is needed only once per posting."""
     label = F.col("origin_site_raw")
@@ -71,6 +81,7 @@ def described(postings: DataFrame) -> DataFrame:
 
 
 def silver_rows(described_winners: DataFrame) -> DataFrame:
+    """The relevant ones among described winners, under Silver's 17 columns."""
     return described_winners.where("job_category IS NOT NULL").select(*SILVER_COLUMNS)
 
 
@@ -90,11 +101,15 @@ def create_silver_view(spark: SparkSession, feeds: Sequence[Feed] = (PORTAL,), n
 
 
 def read_silver(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = (PORTAL,)) -> DataFrame:
+    """Silver over a dataset's Bronze, not stored."""
     return build_silver(read_captures(spark, data_dir, feeds))
 
 
 def latest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last uploaded capture of every posting of the main source, under the canonical columns."""
+    """The last uploaded capture of every posting of the main source, under the canonical columns.
+
+    Irrelevant titles stay and null keys go. Dates that cannot be read are null.
+    """
     return latest_captures(read_captures(spark, data_dir))
 
 

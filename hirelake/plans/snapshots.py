@@ -72,11 +72,18 @@ def _read_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged snapshots that still have to be uploaded, so that none is copied twice or overwritten."""
+    """The staged snapshots that still have to be uploaded, so that none is copied twice or overwritten.
+
+    Files are compared by platform and name only. ``upload_order`` numbers each platform's files by name.
+    """
     staged, *arrived = _read_stages(spark, data_dir)
     return find_pending(staged, union_all(snapshots.select(*SNAPSHOT_KEY) for snapshots in arrived))
 
 
 def snapshot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot known in staging, landing or Bronze and how far it has come."""
+    """Every snapshot known in staging, landing or Bronze and how far it has come.
+
+    ``stage`` is ``staged``, ``landed`` or, once Bronze has a capture from the file, ``ingested``. A file that stays
+    at one stage shows a gap in the pipeline.
+    """
     return trace_snapshots(*_read_stages(spark, data_dir))

@@ -59,10 +59,12 @@ def _shares_of_all_terms(tagged: DataFrame, terms: DataFrame, keys: Sequence[str
 
 
 def count_terms(tagged: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per dictionary term, with the postings that mention it and their share."""
     return _shares_of_all_terms(tagged, terms, []).select("canonical_term", "posting_count", "posting_share")
 
 
 def monthly_shares(tagged: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per dictionary term and month of publication that has postings."""
     dated = tagged.where("posted_date IS NOT NULL").withColumn("month_start", month_start(F.col("posted_date")))
     months = Window.partitionBy("canonical_term").orderBy(F.year("month_start") * 12 + F.month("month_start"))
 
@@ -81,6 +83,7 @@ def monthly_shares(tagged: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def top_terms_by_role(tagged: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most mentioned terms of each category and seniority, with their ``position``."""
     group = ["job_category", "seniority"]
     counts = _mentions(tagged.withColumn("seniority", seniority(F.col("seniority_raw"))), group)
     share = F.col("posting_count") / F.max("posting_count").over(Window.partitionBy(*group))
@@ -154,7 +157,10 @@ def mine_stacks(tagged: DataFrame, one_in: int) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many postings mention each dictionary term, including the terms that nothing mentions."""
+    """How many postings mention each dictionary term, including the terms that nothing mentions.
+
+    The share is of all relevant postings, tagged or not.
+    """
     return count_terms(read_tagged(spark, data_dir), read_terms(spark, data_dir))
 
 
@@ -164,20 +170,32 @@ def technology_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_top_technologies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most requested terms for each job category and seniority."""
+    """The ``k`` most requested terms for each job category and seniority.
+
+    The share is of all postings of the group, tagged or not.
+    """
     return top_terms_by_role(read_tagged(spark, data_dir), k)
 
 
 def emerging_technologies(spark: SparkSession, data_dir: str, recent: Sequence[date] = RECENT) -> DataFrame:
-    """Terms ranked by how many established employers have recently begun to ask for them."""
+    """Terms ranked by how many established employers have recently begun to ask for them.
+
+    An employer counts once however much it posts, so that one agency cannot make a trend.
+    """
     return rank_by_adoption(read_tagged(spark, data_dir), read_terms(spark, data_dir), recent)
 
 
 def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms are asked for together, and how much more often than by chance."""
+    """Which terms are asked for together, and how much more often than by chance.
+
+    One row per two terms that share a posting. A lift of 1 is what chance would give among tagged postings.
+    """
     return count_term_pairs(read_tagged(spark, data_dir))
 
 
 def frequent_technology_stacks(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
-    """All combinations of terms, of any size, that employers commonly ask for together."""
+    """All combinations of terms, of any size, that employers commonly ask for together.
+
+    A stack must be in one of every ``one_in`` tagged postings. It is maximal if no larger stack holds it.
+    """
     return mine_stacks(read_tagged(spark, data_dir), one_in)

@@ -94,7 +94,7 @@ class Bronze:
         """The ``source_file`` of captures that a stream's own progress does not know about, if there are any."""
         commits = [commit for commit in self.captures.commits() if commit.label.split(".")[0] not in ("", stream_id)]
         parts = self._read_history() + ([self.captures.read_commits(commits)] if commits else [])
-        return union_all(part.select("source_file") for part in parts).distinct() if parts else None
+        return union_all(part.select("source_file") for part in parts) if parts else None
 
     def _read_history(self) -> list[DataFrame]:
         return [self.spark.read.schema(self.feed.bronze_schema).parquet(self._history)] if self._history else []

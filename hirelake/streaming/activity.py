@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.plans.silver import POSTING_KEY
 from hirelake.session import temporary_setting
 from hirelake.sources.feeds import FEEDS
 from hirelake.sources.scratch import scratch_path
@@ -43,23 +44,20 @@ def monitor_ingestion(
 
 def follow_spells(captures: DataFrame, state_dir: str, gap_days: int = SPELL_GAP_DAYS) -> KeyedTable:
     """Keep the spells in which each posting stays listed. A late snapshot can extend a spell or join two."""
-    spells = KeyedTable(captures.sparkSession, f"{state_dir}/spells", ["external_job_id", "spell_start"])
+    spells = KeyedTable(captures.sparkSession, f"{state_dir}/spells", [*POSTING_KEY, "spell_start"])
 
     def update(batch: DataFrame, label: str) -> None:
-        days = batch.groupBy("external_job_id", "scraped_date").agg(F.count("*").alias("capture_count"))
-        pieces = days.selectExpr(
-            "external_job_id",
-            "scraped_date AS spell_start",
-            "scraped_date AS spell_end",
-            "capture_count",
-            "false AS is_stored",
+        pieces = batch.groupBy(*POSTING_KEY, F.col("scraped_date").alias("spell_start")).agg(
+            F.max("scraped_date").alias("spell_end"),
+            F.count("*").alias("capture_count"),
+            F.lit(False).alias("is_stored"),
         )
         if spells.exists():
-            touched = spells.read_matching(batch.select("external_job_id").distinct())
+            touched = spells.read_matching(batch.select(*POSTING_KEY).distinct())
             pieces = pieces.unionByName(touched.withColumn("is_stored", F.lit(True)))
         spells.merge(_joined_spells(pieces, gap_days), label)
 
-    drain(captures.select("external_job_id", "scraped_date").dropna(), f"{state_dir}/progress", update)
+    drain(captures.select(*POSTING_KEY, "scraped_date").dropna(), f"{state_dir}/progress", update)
     return spells
 
 
@@ -68,7 +66,7 @@ def _joined_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
 
     A posting has at most two pieces per calendar day, however often it was captured.
     """
-    in_order = Window.partitionBy("external_job_id").orderBy("spell_start", "is_stored")
+    in_order = Window.partitionBy(*POSTING_KEY).orderBy("spell_start", "is_stored")
     listed_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_spell = F.coalesce(F.datediff("spell_start", listed_until) > gap_days, F.lit(True))
     placed = pieces.withColumn("opening", F.when(opens_spell, F.col("spell_start")))
@@ -79,7 +77,7 @@ def _joined_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
     belongs = F.col("spell_start") == F.col("joined_start")
     return (
         placed.withColumn("spell_start", F.explode(starts))
-        .groupBy("external_job_id", "spell_start")
+        .groupBy(*POSTING_KEY, "spell_start")
         .agg(
             F.max("spell_end").alias("spell_end"),
             F.sum("capture_count").alias("capture_count"),
@@ -89,10 +87,16 @@ def _joined_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and faults of both sources in one-day windows that start every six hours."""
+    """Volume and faults of both sources in one-day windows that start every six hours.
+
+    One row per source and window of upload time, with its captures and those that lack a key or a description.
+    """
     return monitor_ingestion(replay_captures(spark, data_dir, FEEDS), scratch_path(spark, "monitor")).read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posting's spells of being listed, open ones included, after Bronze has been streamed."""
-    return follow_spells(replay_captures(spark, data_dir), scratch_path(spark, "spells")).read()
+    """Every posting's spells of being listed, open ones included, after Bronze has been streamed.
+
+    A spell ends when the posting is not captured for over 30 days, so a second spell is a posting that came back.
+    """
+    return follow_spells(replay_captures(spark, data_dir), scratch_path(spark, "spells")).read().drop("source_platform")

@@ -14,6 +14,7 @@ from hirelake.functions.titles import is_relevant
 from hirelake.operators.joins import tiled_join
 from hirelake.plans.marts import TAGS, with_tags
 from hirelake.plans.matching import job_key
+from hirelake.plans.silver import POSTING_KEY
 from hirelake.sources.dataset import read_terms
 from hirelake.sources.feeds import FEEDS, NETWORK, PORTAL
 from hirelake.sources.scratch import scratch_path
@@ -28,10 +29,10 @@ def send_technology_alerts(captures: DataFrame, terms: DataFrame, watched: Seque
     """Append an alert for each posting and watched term, in the batch whose captures first mention it."""
     alerts = Table(captures.sparkSession, f"{state_dir}/alerts")
     tagged = with_tags(_relevant(captures), terms.where(F.col("canonical_term").isin(*watched)))
-    mentions = tagged.select("external_job_id", F.explode(TAGS).alias("canonical_term"), "source_file")
+    mentions = tagged.select(*POSTING_KEY, F.explode(TAGS).alias("canonical_term"), "source_file")
 
     def send(batch: DataFrame, label: str) -> None:
-        key = ["external_job_id", "canonical_term"]
+        key = [*POSTING_KEY, "canonical_term"]
         _append_unsent(alerts, batch.groupBy(*key).agg(F.min("source_file").alias("source_file")), key, label)
 
     drain(mentions, f"{state_dir}/progress", send)
@@ -114,9 +115,13 @@ def stream_technology_alerts(
 ) -> DataFrame:
     """The alerts sent while Bronze is streamed. An alert stands even if a later capture drops the term."""
     captures, terms = replay_captures(spark, data_dir), read_terms(spark, data_dir)
-    return send_technology_alerts(captures, terms, watched, scratch_path(spark, "alerts")).read()
+    alerts = send_technology_alerts(captures, terms, watched, scratch_path(spark, "alerts"))
+    return alerts.read().drop("source_platform")
 
 
 def stream_cross_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of postings found to be one job while both sources' Bronze tables are streamed."""
+    """The pairs of postings found to be one job while both sources' Bronze tables are streamed.
+
+    Any two captures make a pair if they agree in title, employer and place and were uploaded within 72 hours.
+    """
     return pair_sources(replay_captures(spark, data_dir, FEEDS), scratch_path(spark, "pairs")).read()

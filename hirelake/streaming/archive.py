@@ -29,7 +29,10 @@ def ingest_archive(
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze of the main source's landed snapshots: one row per captured posting, with file lineage."""
+    """Bronze of the main source's landed snapshots: one row per captured posting, with file lineage.
+
+    Nothing is validated or deduplicated. A broken file gives no rows and is kept in the quarantine.
+    """
     return ingest_archive(spark, data_dir, PORTAL).read()
 
 
@@ -39,7 +42,11 @@ def second_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest only usable captures, and count per file what was accepted and what was set aside and why."""
+    """Ingest only usable captures, and count per file what was accepted and what was set aside and why.
+
+    A capture's ``outcome`` is the first of its faults: no key, no title, no employer or an unreadable date. A
+    broken file counts as one record.
+    """
     bronze = ingest_archive(spark, data_dir, PORTAL, gate=usable_captures(PORTAL))
     outcomes = bronze.read().select("source_file", F.lit("accepted").alias("outcome"))
     if bronze.quarantine.exists():
@@ -68,7 +75,10 @@ def incremental_ingest(
 
 
 def schema_evolution_ingest(spark: SparkSession, data_dir: str, split: datetime = utc(2026, 9, 3)) -> DataFrame:
-    """Ingest the uploads before and after ``split`` in two runs that widen Bronze, and report on its fields."""
+    """Ingest the uploads before and after ``split`` in two runs that widen Bronze, and report on its fields.
+
+    One row per field, with the run that first saw it and in how many rows of the final table it is filled.
+    """
     landing = archived_landing_zone(spark, data_dir, PORTAL.platform)
     bronze = Bronze(spark, scratch_path(spark, "bronze"), PORTAL)
     uploaded = F.col("file_modification_time")
@@ -91,6 +101,10 @@ def schema_evolution_ingest(spark: SparkSession, data_dir: str, split: datetime
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
-    """The typed fields of each platform's landed snapshots, which are also saved for ingestion to use."""
+    """The typed fields of each platform's landed snapshots, which are also saved for ingestion to use.
+
+    One row per platform and top-level field, with how many records fill it. A field of mixed types or of only nulls
+    is a string, and strings are never read as numbers or dates.
+    """
     landing = archived_landing_zone(spark, data_dir).restore()
     return infer_schemas(landing, bronze_dir or scratch_path(spark, "bronze"))

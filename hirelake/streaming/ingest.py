@@ -32,6 +32,8 @@ def ingest(
     text. So does each capture for which ``gate`` gives a reason. With ``evolve``, new JSON fields become new
     columns; without it, only the fields of the saved schema are read.
     """
+    if not 0 < files_per_batch <= FILES_PER_BATCH:
+        raise ValueError(f"A batch has from 1 to {FILES_PER_BATCH} files.")
     bronze.create()
     before = bronze.captures.commits()
     snapshots = landing.stream(bronze.feed.platform, files_per_batch)
@@ -61,25 +63,31 @@ def infer_schemas(landing: LandingZone, bronze_dir: str, feeds: Sequence[Feed] =
 
 
 def _land(files: DataFrame, label: str, bronze: Bronze, gate: Column | None, evolve: bool) -> None:
-    held = bronze.files_from_elsewhere(stream_id=label.split(".")[0])
-    if held is not None:
-        files = files.join(held, "source_file", "left_anti")
+    """Parse a batch of files once, and append its rows to the captures or to the quarantine."""
     if evolve:
         bronze.widen(field_profile(files))
     schema, columns = bronze.schema(), bronze.columns()
-
     parsed = with_column_once(files, "records", parse_records(F.col("content"), list(columns)))
     parsed = parsed.withColumn("file_text", F.when(F.isnull("records"), F.col("content"))).drop("content").persist()
     try:
-        captures = parsed.select(F.inline("records"), *LINEAGE.names).toDF(*columns.values(), *LINEAGE.names)
+        unseen = _without_files(parsed, bronze.files_from_elsewhere(stream_id=label.split(".")[0]))
+        captures = unseen.select(F.inline("records"), *LINEAGE.names).toDF(*columns.values(), *LINEAGE.names)
         judged = captures.withColumn("reject_reason", F.lit(None).cast("string") if gate is None else gate)
-        broken = parsed.where("file_text IS NOT NULL").drop("records").withColumn("reject_reason", F.lit(BROKEN_FILE))
+        broken = unseen.where("file_text IS NOT NULL").drop("records").withColumn("reject_reason", F.lit(BROKEN_FILE))
         bronze.quarantine.append(union_all([judged.where("reject_reason IS NOT NULL"), broken]), label)
         bronze.captures.append(judged.where("reject_reason IS NULL").to(schema), label)
     finally:
         parsed.unpersist()
 
 
+def _without_files(batch: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Both broadcasts hold at most the batch's ``files_per_batch`` paths, so no file's content is shuffled."""
+    if held is None:
+        return batch
+    repeated = held.join(F.broadcast(batch.select("source_file")), "source_file", "left_semi").distinct()
+    return batch.join(F.broadcast(repeated), "source_file", "left_anti")
+
+
 def _appended_since(bronze: Bronze, before: Sequence[Commit]) -> DataFrame:
     added = bronze.captures.commits()[len(before) :]
     return bronze.captures.read_commits(added) if added else bronze.captures.read().limit(0)

@@ -55,7 +55,9 @@ def test_quantiles_are_exact(spark, many_partitions):
     }
 
 
-def test_groups_follow_long_chains_and_hot_links(spark):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_groups_follow_long_chains_and_hot_links(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = [(f"chain{number}", [f"c{number}", f"c{number + 1}"]) for number in range(60)]
     star = [(f"star{number}", ["hub", None]) for number in range(200)]
     alone = [("no links", []), ("null", [None]), ("null too", [None]), ("no array", None), ("own", ["x", "x"])]

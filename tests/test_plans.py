@@ -41,6 +41,11 @@ def test_reports_that_need_no_text_do_not_read_it(spark, sample_data, plan_of, n
     assert read and "description" not in read and "content" not in read
 
 
+def test_a_report_on_titles_shuffles_no_description(spark, sample_data, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(JOBS["title_rule_accuracy"](spark, sample_data)))
+    assert shuffled and "description#" not in " ".join(shuffled)
+
+
 def test_a_hot_group_is_split_when_it_looks_up_its_totals(spark, settings, plan_of):
     settings(
         {

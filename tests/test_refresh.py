@@ -1,3 +1,5 @@
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +19,7 @@ from tests.datasets import capture, record, terms, write_dataset, write_snapshot
 @pytest.fixture
 def run(spark, tmp_path):
     landing, dictionary = LandingZone(spark, str(tmp_path / "landing")), terms(spark, python="python")
-    return lambda: refresh(landing, str(tmp_path / "state"), str(tmp_path / "output"), dictionary)
+    return partial(refresh, landing, str(tmp_path / "state"), str(tmp_path / "output"), dictionary)
 
 
 @pytest.fixture(scope="module", params=["awkward_data", "sample_data", "empty_data"])
@@ -88,6 +90,14 @@ def test_a_failed_test_fails_the_run_and_leaves_the_marts_written(spark, tmp_pat
     assert values(read_published(spark, str(tmp_path / "output"))["employer_trends"], "employer") == [None]
 
 
+def test_the_views_of_a_database_follow_each_run(spark, tmp_path, run):
+    for day, expected in enumerate([["a"], ["a", "b"]]):
+        write_snapshot(tmp_path / f"landing/portal/{day}.json", [record(expected[-1])])
+        run(database="jobs")
+        assert values(spark.newSession().table("jobs.evaluation_feed"), "external_job_id") == expected
+    assert "Category 'other'" in spark.catalog.getTable("jobs.evaluation_feed").description
+
+
 def test_a_second_run_at_the_same_time_is_refused(spark, tmp_path, run):
     with exclusive_run(spark, str(tmp_path / "state")), pytest.raises(AlreadyRunningError):
         run()

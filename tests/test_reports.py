@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hirelake.functions.dates import utc
-from hirelake.plans import catalog, estimates
+from hirelake.plans import estimates, saved_queries
 from hirelake.plans.marts import build_feed, build_technologies
 from hirelake.plans.matching import reworded_posting_pairs
 from hirelake.plans.questions import find_in_marts
@@ -126,9 +126,9 @@ def test_published_marts_answer_the_term_question_as_silver_does(spark, awkward_
 
 def test_questions_in_plain_language_get_the_answers_of_the_jobs(spark, data_dir):
     answers = defaultdict(list)
-    for question, answer in rows(catalog.natural_language_questions(spark, data_dir), "question", "answer"):
+    for question, answer in rows(saved_queries.natural_language_questions(spark, data_dir), "question", "answer"):
         answers[question].append(json.loads(answer))
-    hiring, both_terms, newest, *_, counted, ingested = (answers[question] for question in catalog.EXAMPLE_QUESTIONS)
+    hiring, both_terms, newest, *_, counted, ingested = (answers[each] for each in saved_queries.EXAMPLE_QUESTIONS)
 
     def ids(postings):
         return sorted(posting["external_job_id"] for posting in postings)
@@ -143,5 +143,5 @@ def test_questions_in_plain_language_get_the_answers_of_the_jobs(spark, data_dir
 
 
 def test_a_question_that_no_saved_query_fits_is_refused():
-    with pytest.raises(catalog.UnknownQuestionError):
-        catalog.choose_query("Will it rain?")
+    with pytest.raises(saved_queries.UnknownQuestionError):
+        saved_queries.choose_query("Will it rain?")

@@ -61,10 +61,11 @@ def test_polling_moves_the_cursor_to_the_latest_capture_day(spark):
     bronze = captures(spark, capture("a"), capture("b", day=2), capture("undated", source_file="/latest.json"))
     feed = build_feed(build_silver(bronze))
 
-    def answer(cursor):
-        polled = poll(feed, cursor)
+    def answer(cursor, inclusive=False):
+        polled = poll(feed, cursor, inclusive)
         return values(polled.postings, "external_job_id"), polled.next_cursor()
 
     assert answer(None) == (["a", "b", "undated"], date(2026, 3, 11))
     assert answer(date(2026, 3, 9)) == (["b"], date(2026, 3, 11))
     assert answer(date(2026, 4, 1)) == ([], date(2026, 4, 1))
+    assert answer(date(2026, 3, 11), inclusive=True) == (["b"], date(2026, 3, 11))

@@ -25,15 +25,14 @@ def after(spark, tmp_path):
         for feed in FEEDS:
             if own := [row for row in arrivals if row["source_platform"] == feed.platform]:
                 Bronze(spark, str(tmp_path), feed).captures.append(table(spark, feed.bronze_name, own).coalesce(1))
-        feeds = FEEDS if job is pair_sources else [PORTAL]
-        return job(follow_captures(spark, str(tmp_path), feeds), str(tmp_path / "job")).read()
+        return job(follow_captures(spark, str(tmp_path), FEEDS), str(tmp_path / "job")).read()
 
     return run
 
 
 def assert_one_alert_per_trigger(alerts, data_dir):
     triggers = {tuple(row.values()) for row in run_sql("alert_triggers", data_dir).to_pylist()}
-    sent = rows(alerts)
+    sent = rows(alerts, "external_job_id", "canonical_term", "source_file")
     assert set(sent) <= triggers
     assert [alert[:2] for alert in sent] == sorted({trigger[:2] for trigger in triggers})
 
@@ -59,12 +58,16 @@ def test_a_late_snapshot_joins_two_spells(after):
     assert values(after(follow_spells, capture("a", 30), capture("a", -31)), "capture_count") == [1, 4]
 
 
+def test_one_id_on_two_platforms_has_two_spells(after):
+    assert values(after(follow_spells, capture("a"), card("a")), "source_platform") == ["network", "portal"]
+
+
 def test_an_alert_is_sent_once_and_never_withdrawn(spark, after):
     def job(captures, state_dir):
         return send_technology_alerts(captures, terms(spark, python="python", sql="sql"), ["python", "none"], state_dir)
 
     first = rows(after(job, capture("a", description="Python, SQL"), capture("b", title="Chef")))
-    assert first == [("a", "python", "/landing/portal/scan_2026-03-09.json")]
+    assert first == [("a", "portal", "python", "/landing/portal/scan_2026-03-09.json")]
     assert rows(after(job, capture("a", -1), capture("a", 1, description="Nothing"))) == first
 
 
@@ -106,7 +109,8 @@ def test_a_crash_and_restart_do_not_change_the_result(
     crash(crashing_table, after_commit=after_commit, on_write=2)
     with pytest.raises(StreamingQueryException, match="simulated"):
         job(captures, str(tmp_path))
-    assert_equals_sql(job(captures, str(tmp_path)).read(), statement, awkward_data)
+    stored = job(captures, str(tmp_path)).read()
+    assert_equals_sql(stored.drop("source_platform") if job is follow_spells else stored, statement, awkward_data)
 
 
 def test_a_restart_repeats_no_alert(spark, tmp_path, awkward_data, crash):
