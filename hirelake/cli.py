@@ -155,7 +155,9 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job on a dataset folder."""
     job = jobs.JOBS[args.job]
-    defaults, values = jobs.parameters(job), {}
+    defaults = jobs.parameters(job)
+    clock = {"today": args.now.date(), "clocks": (args.now,)}
+    values = {name: value for name, value in clock.items() if name in defaults}
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in defaults:
             raise UsageError(f"{args.job} has no parameter {name}. It takes: {', '.join(defaults) or 'none'}.")
@@ -188,47 +190,41 @@ def _parse_like(default: object, text: str) -> object:
     return {datetime: _instant, date: date.fromisoformat, int: int, float: float}.get(type(default), str)(text)
 
 
-def _job_list() -> str:
-    return "\n\n".join(
-        "\n".join([f"{topic}:", *(f"  {job.__name__:28}{jobs.purpose(job)}" for job in members)])
-        for topic, members in jobs.JOBS_BY_TOPIC.items()
-    )
+_PLATFORMS = [feed.platform for feed in FEEDS]
+_OPTIONS = {
+    "--staging": dict(required=True, help="the scrapers' folder, with a subfolder per platform"),
+    "--landing": dict(required=True, help="the landing folder, with a subfolder per platform"),
+    "--state": dict(required=True, help="the folder of Bronze, its progress and the dictionary"),
+    "--output": dict(required=True, help="the folder of Silver and the marts"),
+    "--data": dict(required=True, help="a dataset folder, such as the state folder"),
+    "--platform": dict(choices=_PLATFORMS, default=PORTAL.platform),
+    "--platforms": dict(choices=_PLATFORMS, default=[PORTAL.platform], nargs="+"),
+    "--dry-run": dict(action="store_true", help="only list the files"),
+    "--gate": dict(action="store_true", help="quarantine captures that lack a key, title, employer or date"),
+    "--evolve": dict(action="store_true", help="add a column for each new JSON field"),
+    "--database": dict(help="also publish Silver and the marts as views in this database of the metastore"),
+    "--csv": dict(help="a file headed canonical_term,match_pattern; without it, the starter dictionary"),
+    "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
+    "--watch": dict(nargs="+", default=[], metavar="TERM", help="the technologies to be alerted to"),
+    "--cursor": dict(type=date.fromisoformat, help="what the last poll printed; without it, the whole feed"),
+    "--inclusive": dict(action="store_true", help="give the cursor's own day again"),
+    "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"),
+    "--to": dict(metavar="PATH", help="write the whole result to a new Parquet folder instead of showing it"),
+    "--show": dict(type=int, default=20, metavar="ROWS", help="how many rows to show"),
+    "table": dict(choices=["silver", "trends", "alerts", "pairs", "monitor", "spells"]),
+    "job": dict(choices=jobs.JOBS, metavar="job", help="one of those that the jobs command lists"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
-    platforms = [feed.platform for feed in FEEDS]
-    options = {
-        "--staging": dict(required=True, help="the scrapers' folder, with a subfolder per platform"),
-        "--landing": dict(required=True, help="the landing folder, with a subfolder per platform"),
-        "--state": dict(required=True, help="the folder of Bronze, its progress and the dictionary"),
-        "--output": dict(required=True, help="the folder of Silver and the marts"),
-        "--data": dict(required=True, help="a dataset folder, such as the state folder"),
-        "--platform": dict(choices=platforms, default=PORTAL.platform),
-        "--platforms": dict(choices=platforms, default=[PORTAL.platform], nargs="+"),
-        "--dry-run": dict(action="store_true", help="only list the files"),
-        "--gate": dict(action="store_true", help="quarantine captures that lack a key, title, employer or date"),
-        "--evolve": dict(action="store_true", help="add a column for each new JSON field"),
-        "--database": dict(help="also publish Silver and the marts as views in this database of the metastore"),
-        "--csv": dict(help="a file headed canonical_term,match_pattern; without it, the starter dictionary"),
-        "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
-        "--watch": dict(nargs="+", default=[], metavar="TERM", help="the technologies to be alerted to"),
-        "--cursor": dict(type=date.fromisoformat, help="what the last poll printed; without it, the whole feed"),
-        "--inclusive": dict(action="store_true", help="give the cursor's own day again"),
-        "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"),
-        "--to": dict(metavar="PATH", help="write the whole result to a new Parquet folder instead of showing it"),
-        "--show": dict(type=int, default=20, metavar="ROWS", help="how many rows to show"),
-        "table": dict(choices=["silver", "trends", "alerts", "pairs", "monitor", "spells"]),
-        "job": dict(choices=jobs.JOBS, metavar="job", help="one of the jobs below"),
-    }
     parser = argparse.ArgumentParser(prog="hirelake", description="Job-posting analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, *names: str, epilog: str | None = None) -> None:
-        summary, layout = inspect.getdoc(command), argparse.RawDescriptionHelpFormatter
-        own = commands.add_parser(name, help=summary, description=summary, epilog=epilog, formatter_class=layout)
+    def add(name: str, command: Callable, *names: str) -> None:
+        own = commands.add_parser(name, help=inspect.getdoc(command), description=inspect.getdoc(command))
         own.set_defaults(command=command)
         for option in names:
-            own.add_argument(option, **options.get(option, {}))
+            own.add_argument(option, **_OPTIONS.get(option, {}))
 
     result = ("--to", "--show")
     add("upload", _upload, "--staging", "--landing", "--dry-run", *result)
@@ -243,13 +239,20 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, "statement", "--state", "--output", *result)
     add("ask", _ask, "question", "--state", "--output", "--now", *result)
     add("superseded", _superseded, "folder")
-    add("run", _run, "job", "--data", "--set", *result, epilog=_job_list())
+    add("run", _run, "job", "--data", "--set", "--now", *result)
+    listing = commands.add_parser("jobs", help="List the jobs, or describe one.")
+    listing.add_argument("job", nargs="?", **_OPTIONS["job"])
+    listing.set_defaults(command=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    if args.command is None:
+        print(jobs.describe(jobs.JOBS[args.job]) if args.job else jobs.overview())
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.command(spark, args)

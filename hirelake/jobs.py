@@ -151,3 +151,20 @@ def purpose(job: Job) -> str:
 def parameters(job: Job) -> dict[str, object]:
     """What a job takes beside the session and the dataset, with the defaults."""
     return {name: given.default for name, given in list(inspect.signature(job).parameters.items())[2:]}
+
+
+def describe(job: Job) -> str:
+    """What a job returns, and its parameters."""
+    lines = [f"  {name}={_written(default)}" for name, default in parameters(job).items()]
+    return "\n".join([inspect.getdoc(job), *(["", "Parameters and their defaults:", *lines] if lines else [])])
+
+
+def overview() -> str:
+    return "\n\n".join(
+        "\n".join([f"{topic}:", *(f"  {job.__name__:28}{purpose(job)}" for job in members)])
+        for topic, members in JOBS_BY_TOPIC.items()
+    )
+
+
+def _written(value: object) -> str:
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)

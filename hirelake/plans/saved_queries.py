@@ -40,21 +40,20 @@ _IN_SCOPE = f"{_IN_CATEGORY} AND (:month IS NULL OR trunc(posted_date, 'month')
 _TAGGED = "posting_technologies JOIN evaluation_feed USING (source_platform, external_job_id)"
 _HAS_TERMS = "size(array_except(:terms, mentioned_technologies)) = 0"
 
+# From the most specific to the most general, which is the order in which they win a tie.
 SAVED_QUERIES = (
     SavedQuery(
-        "Employers with the most postings",
-        "employer_trends",
-        "employer employers company companies hiring who",
-        f"""SELECT employer, sum(posting_count) AS postings FROM employer_trends
-        WHERE {_IN_CATEGORY} AND (:month_begins IS NULL OR posted_month = :month_begins)
-        GROUP BY employer ORDER BY postings DESC, employer NULLS LAST LIMIT :k""",
+        "What has been ingested",
+        "bronze",
+        "raw captures snapshots files ingested upload uploaded",
+        """SELECT count(*) AS captures, count(DISTINCT source_file) AS snapshots,
+        max(file_modification_time) AS latest_upload FROM bronze""",
     ),
     SavedQuery(
-        "Postings that mention all of the given technologies",
-        "posting_technologies",
-        "mention mentions mentioning require requires requiring both",
-        f"""SELECT external_job_id, title, employer, mentioned_technologies FROM {_TAGGED}
-        WHERE {_IN_SCOPE} AND {_HAS_TERMS}""",
+        "Postings that disclose a money range",
+        "salary_postings",
+        "salary salaries pay wage wages disclose",
+        f"SELECT external_job_id, title, employer, salary_range_raw FROM salary_postings WHERE {_IN_SCOPE}",
     ),
     SavedQuery(
         "Most requested technologies",
@@ -64,6 +63,21 @@ SAVED_QUERIES = (
         LATERAL VIEW explode(array_except(mentioned_technologies, :terms)) AS term
         WHERE {_IN_SCOPE} AND {_HAS_TERMS} GROUP BY term ORDER BY postings DESC, term LIMIT :k""",
     ),
+    SavedQuery(
+        "Postings that mention all of the given technologies",
+        "posting_technologies",
+        "mention mentions mentioning require requires requiring both",
+        f"""SELECT external_job_id, title, employer, mentioned_technologies FROM {_TAGGED}
+        WHERE {_IN_SCOPE} AND {_HAS_TERMS}""",
+    ),
+    SavedQuery(
+        "Employers with the most postings",
+        "employer_trends",
+        "employer employers company companies hiring who",
+        f"""SELECT employer, sum(posting_count) AS postings FROM employer_trends
+        WHERE {_IN_CATEGORY} AND (:month_begins IS NULL OR posted_month = :month_begins)
+        GROUP BY employer ORDER BY postings DESC, employer NULLS LAST LIMIT :k""",
+    ),
     SavedQuery(
         "Newest postings",
         "evaluation_feed",
@@ -71,12 +85,6 @@ SAVED_QUERIES = (
         f"""SELECT external_job_id, title, employer, url, posted_date FROM evaluation_feed
         WHERE {_IN_SCOPE} ORDER BY posted_date DESC, external_job_id LIMIT :k""",
     ),
-    SavedQuery(
-        "Postings that disclose a money range",
-        "salary_postings",
-        "salary salaries pay wage wages disclose",
-        f"SELECT external_job_id, title, employer, salary_range_raw FROM salary_postings WHERE {_IN_SCOPE}",
-    ),
     SavedQuery(
         "Number of postings by category and language",
         "clean_postings",
@@ -84,13 +92,6 @@ SAVED_QUERIES = (
         f"""SELECT job_category, language_guess, count(*) AS postings FROM clean_postings
         WHERE {_IN_SCOPE} GROUP BY job_category, language_guess""",
     ),
-    SavedQuery(
-        "What has been ingested",
-        "bronze",
-        "raw captures snapshots files ingested upload uploaded",
-        """SELECT count(*) AS captures, count(DISTINCT source_file) AS snapshots,
-        max(file_modification_time) AS latest_upload FROM bronze""",
-    ),
 )
 
 EXAMPLE_QUESTIONS = (

@@ -97,7 +97,7 @@ def create_silver_view(spark: SparkSession, feeds: Sequence[Feed] = (PORTAL,), n
     """Expose Silver under a name, over the Bronze tables that the catalog knows as ``<platform>_captures``."""
     silver = build_silver(union_all(feed.canonical(spark.table(feed.bronze_name)) for feed in feeds))
     silver.createOrReplaceTempView(name)
-    return spark.table(name)
+    return silver
 
 
 def read_silver(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = (PORTAL,)) -> DataFrame:

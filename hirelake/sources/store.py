@@ -7,6 +7,7 @@ label of an earlier one is skipped, which is what makes a replayed batch harmles
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -20,6 +21,8 @@ from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import first_per_key
 from hirelake.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 SCHEMA_FILE = "_schema.json"
 
 # The column of a merge that says whether a row removes its key.
@@ -105,6 +108,7 @@ class Table:
         if rows is not None:
             rows.write.parquet(path)
         Folder(self.spark, path).write_text(SCHEMA_FILE, schema.json())
+        logger.info("Wrote %s", path)
         return Commit(number, kind == _FULL, label, path)
 
     def _schema_of(self, commit: Commit) -> StructType:

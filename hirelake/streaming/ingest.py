@@ -74,14 +74,17 @@ def _land(files: DataFrame, label: str, bronze: Bronze, gate: Column | None, evo
         captures = unseen.select(F.inline("records"), *LINEAGE.names).toDF(*columns.values(), *LINEAGE.names)
         judged = captures.withColumn("reject_reason", F.lit(None).cast("string") if gate is None else gate)
         broken = unseen.where("file_text IS NOT NULL").drop("records").withColumn("reject_reason", F.lit(BROKEN_FILE))
-        bronze.quarantine.append(union_all([judged.where("reject_reason IS NOT NULL"), broken]), label)
-        bronze.captures.append(judged.where("reject_reason IS NULL").to(schema), label)
+        rejected = union_all([judged.where("reject_reason IS NOT NULL"), broken])
+        accepted = judged.where("reject_reason IS NULL").to(schema)
+        # Snapshots are small. Without rebalancing, Bronze would get a tiny file for every few dozen of them.
+        bronze.quarantine.append(rejected.hint("rebalance"), label)
+        bronze.captures.append(accepted.hint("rebalance"), label)
     finally:
         parsed.unpersist()
 
 
 def _without_files(batch: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Both broadcasts hold at most the batch's ``files_per_batch`` paths, so no file's content is shuffled."""
+    """Both broadcasts hold at most the batch's ``files_per_batch`` paths, however long the history is."""
     if held is None:
         return batch
     repeated = held.join(F.broadcast(batch.select("source_file")), "source_file", "left_semi").distinct()

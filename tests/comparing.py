@@ -27,7 +27,10 @@ def run_sql(name, data_dir):
 
 
 def assert_equals_sql(frame, name, data_dir):
-    actual, expected = frame.toArrow(), run_sql(name, data_dir)
+    assert_same_table(frame.toArrow(), run_sql(name, data_dir))
+
+
+def assert_same_table(actual, expected):
     assert _column_types(actual) == _column_types(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_in_order(actual), _in_order(expected), strict=True):

@@ -76,7 +76,15 @@ def test_jobs_run_on_the_state_folder_with_parameters(hirelake, home):
     assert run("colour=red") is None
 
 
-def test_help_lists_every_job(capsys):
-    with pytest.raises(SystemExit):
-        main(["run", "--help"])
+def test_last_month_goes_by_the_clock(hirelake, home):
+    def on(day):
+        return hirelake("run", "", "top_employers_last_month", f"--data={home / 'state'}", f"--now={day}")
+
+    assert (len(on("2026-04-30")), len(on("2026-05-01"))) == (1, 0)
+
+
+def test_jobs_are_listed_and_described(capsys):
+    assert main(["jobs"]) == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+    assert main(["jobs", "postings_with_terms"]) == 0
+    assert "required=databricks,python" in capsys.readouterr().out

@@ -69,6 +69,13 @@ def test_each_run_adds_only_unseen_files_whatever_their_age(folder, landing, bro
     assert keys(bronze.read()) == ["a", "old"]
 
 
+def test_many_small_snapshots_become_one_file(folder, landing, bronze):
+    for number in range(70):
+        write_snapshot(folder / f"portal/{number}.json", [record(str(number))])
+    added = ingest(landing, bronze)
+    assert (added.count(), len(added.inputFiles())) == (70, 1)
+
+
 def test_platforms_have_their_own_table_and_progress(spark, tmp_path, folder, landing, bronze):
     write_snapshot(folder / "portal/a.json", [record("a")])
     write_snapshot(folder / "network/a.json", [{"job_id": 7, "card_text": "one\ntwo"}])

@@ -142,6 +142,22 @@ def test_questions_in_plain_language_get_the_answers_of_the_jobs(spark, data_dir
     assert ingested[0]["captures"] == layers["raw_rows"]
 
 
+@pytest.mark.parametrize(
+    ("question", "title"),
+    [
+        ("Top 3 companies in July 2026", "Employers with the most postings"),
+        ("Which employers state a salary?", "Postings that disclose a money range"),
+        ("What skills do companies want?", "Most requested technologies"),
+        ("Which companies mention Kafka?", "Postings that mention all of the given technologies"),
+        ("When was the latest upload?", "What has been ingested"),
+        ("Show me the latest jobs", "Newest postings"),
+        ("How many postings does each employer have?", "Employers with the most postings"),
+    ],
+)
+def test_a_question_goes_to_the_most_specific_query_that_fits(question, title):
+    assert saved_queries.choose_query(question).title == title
+
+
 def test_a_question_that_no_saved_query_fits_is_refused():
     with pytest.raises(saved_queries.UnknownQuestionError):
         saved_queries.choose_query("Will it rain?")
