@@ -28,7 +28,7 @@ from hirelake.sources.scratch import materialize
 from hirelake.sources.starter_terms import starter_terms
 from hirelake.sources.store import Table
 from hirelake.streaming import activity, alerts, tables
-from hirelake.streaming.batches import follow_captures
+from hirelake.streaming.batches import stream_captures
 from hirelake.streaming.ingest import infer_schemas, ingest, usable_captures
 
 logger = logging.getLogger("hirelake")
@@ -83,8 +83,8 @@ def _load_dictionary(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the daily job: ingest, rebuild Silver and the marts, and test them."""
     landing, terms = LandingZone(spark, args.landing), read_terms(spark, args.state)
-    options = {"feeds": _feeds(args.platforms), "evolve": args.evolve, "database": args.database}
-    return refresh(landing, args.state, args.output, terms, **options).summary()
+    options = {"evolve": args.evolve, "incremental": args.incremental, "database": args.database}
+    return refresh(landing, args.state, args.output, terms, feeds=_feeds(args.platforms), **options).summary()
 
 
 def _test(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,7 +122,7 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     feeds = FEEDS if args.table == "pairs" else _feeds(args.platforms)
     folder = f"{args.output}/streams/{args.table}"
     with exclusive_run(spark, folder):
-        return update(follow_captures(spark, args.state, feeds), folder).read()
+        return update(stream_captures([Bronze(spark, args.state, feed) for feed in feeds]), folder).read()
 
 
 def _poll(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -202,6 +202,7 @@ _OPTIONS = {
     "--dry-run": dict(action="store_true", help="only list the files"),
     "--gate": dict(action="store_true", help="quarantine captures that lack a key, title, employer or date"),
     "--evolve": dict(action="store_true", help="add a column for each new JSON field"),
+    "--incremental": dict(action="store_true", help="merge new captures instead of rereading all of Bronze"),
     "--database": dict(help="also publish Silver and the marts as views in this database of the metastore"),
     "--csv": dict(help="a file headed canonical_term,match_pattern; without it, the starter dictionary"),
     "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
@@ -231,7 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     add("infer-schema", _infer_schema, "--landing", "--state", *result)
     add("ingest", _ingest, "--landing", "--state", "--platform", "--gate", "--evolve", *result)
     add("load-dictionary", _load_dictionary, "--state", "--csv", *result)
-    add("refresh", _refresh, "--landing", "--state", "--output", "--platforms", "--evolve", "--database", *result)
+    modes = ("--evolve", "--incremental", "--database")
+    add("refresh", _refresh, "--landing", "--state", "--output", "--platforms", *modes, *result)
     add("test", _test, "--state", "--output", *result)
     add("freshness", _freshness, "--state", "--platforms", "--now", *result)
     add("follow", _follow, "table", "--state", "--output", "--platforms", "--watch", *result)

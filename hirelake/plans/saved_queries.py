@@ -20,8 +20,8 @@ from hirelake.operators.rows import grid, union_all
 from hirelake.operators.tagging import with_matching_terms
 from hirelake.plans.catalog import RELATION_NOTES, register
 from hirelake.plans.refresh import rebuild
+from hirelake.plans.silver import read_silver
 from hirelake.sources.dataset import read_bronze, read_terms
-from hirelake.sources.feeds import PORTAL
 from hirelake.sources.scratch import scratch_path
 
 
@@ -154,7 +154,7 @@ def natural_language_questions(
 ) -> DataFrame:
     """Build and register the relations, then answer questions: one row per row of an answer, given as JSON."""
     bronze, terms = read_bronze(spark, data_dir), read_terms(spark, data_dir)
-    register({"bronze": bronze, **rebuild(PORTAL.canonical(bronze), terms, scratch_path(spark, "marts"))})
+    register({"bronze": bronze, **rebuild(read_silver(spark, data_dir), terms, scratch_path(spark, "marts"))})
 
     def rows_for(question: str, result: DataFrame) -> DataFrame:
         query = choose_query(question)

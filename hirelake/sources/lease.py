@@ -1,6 +1,7 @@
 """Letting only one run at a time write to a set of tables."""
 
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,11 +19,11 @@ class AlreadyRunningError(RuntimeError):
 
 @contextmanager
 def exclusive_run(spark: SparkSession, path: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the lease of the folder ``path``, or fail at once if another run has it.
+    """Hold the lease of the folder ``path``, or fail if a run that is alive has it.
 
     A run announces itself before it looks for others, so of two that start together at least one sees the
-    other. A run that was killed stops renewing its marker, and so stops blocking. All times are the file
-    system's own, which makes the clocks of the machines irrelevant.
+    other. A run that was killed stops renewing its marker, and the next one waits for that to lapse. All times
+    are the file system's own, which makes the clocks of the machines irrelevant.
     """
     folder = Folder(spark, f"{path}/runs")
     marker = folder.create_marker()
@@ -35,12 +36,18 @@ def exclusive_run(spark: SparkSession, path: str, lease_seconds: float = LEASE_S
     heartbeat = threading.Thread(target=keep_alive, daemon=True)
     heartbeat.start()
     try:
-        markers = folder.find("*")
-        now = markers.pop(marker.name)
-        if any(now - renewed < lease_seconds for renewed in markers.values()):
-            raise AlreadyRunningError(f"Another run has been active in {path} within {lease_seconds} seconds.")
+        _outlast_others(folder, marker.name, lease_seconds)
         yield
     finally:
         finished.set()
         heartbeat.join()
         marker.remove()
+
+
+def _outlast_others(folder: Folder, own: str, lease_seconds: float) -> None:
+    markers = at_first = folder.find("*")
+    while recent := [name for name in markers if name != own and markers[own] - markers[name] < lease_seconds]:
+        if any(markers[name] != at_first.get(name) for name in recent):
+            raise AlreadyRunningError(f"Another run is active. It renews its lease in {folder.path}")
+        time.sleep(1)
+        markers = folder.find("*")

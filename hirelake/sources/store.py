@@ -31,6 +31,9 @@ IS_DELETED = "_is_deleted"
 _FULL, _PART = "full", "part"
 _VERSION = "_version"
 
+# A write's folder is named by its number, its kind, a random part and its label.
+_WRITE_FOLDERS = f"[0-9]*-{{{_FULL},{_PART}}}-*"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -51,7 +54,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         commits = []
-        for schema_file in self._folder.find(f"*/{SCHEMA_FILE}"):
+        for schema_file in self._folder.find(f"{_WRITE_FOLDERS}/{SCHEMA_FILE}"):
             name = schema_file.split("/")[0]
             number, kind, _attempt, label = name.split("-", 3)
             commits.append(Commit(int(number), kind == _FULL, unquote(label), f"{self._folder.path}/{name}"))
@@ -89,9 +92,10 @@ class Table:
         self._commit(None, schema, _PART if self.exists() else _FULL, "")
 
     def superseded(self) -> list[str]:
-        """The folders that the current rows no longer depend on."""
+        """The folders that the current rows do not depend on, but for that of a write that may still be going on."""
         current = self._current()
-        return [commit.path for commit in self.commits() if commit.number < current[0].number]
+        begun = [name for name in self._folder.find(_WRITE_FOLDERS) if int(name.split("-")[0]) <= current[-1].number]
+        return sorted({f"{self._folder.path}/{name}" for name in begun} - {commit.path for commit in current})
 
     def _current(self) -> list[Commit]:
         commits = self.commits()

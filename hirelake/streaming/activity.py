@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.plans.silver import POSTING_KEY
-from hirelake.session import temporary_setting
 from hirelake.sources.feeds import FEEDS
 from hirelake.sources.scratch import scratch_path
 from hirelake.sources.store import IS_DELETED, KeyedTable
@@ -37,8 +36,7 @@ def monitor_ingestion(
     )
     # Spark saves its state only if a batch is read, so a replayed batch is merged again instead of skipped.
     # Its rows are totals, which makes that harmless.
-    with temporary_setting(captures.sparkSession, "spark.sql.shuffle.partitions", MONITOR_STATE_PARTITIONS):
-        drain(windows, f"{state_dir}/progress", lambda batch, _label: metrics.merge(batch), output_mode="update")
+    drain(windows, f"{state_dir}/progress", lambda batch, _label: metrics.merge(batch), MONITOR_STATE_PARTITIONS)
     return metrics
 
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.rows import union_all
 from hirelake.session import temporary_setting
@@ -15,35 +16,47 @@ from hirelake.sources.scratch import scratch_path
 BRONZE_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
+# A table that has to be split gets files of at most this many rows, so that a batch is read by many tasks.
+_ROWS_PER_SPLIT = 40_000
+
 # Spark looks up the files of a batch with one task each unless this is set.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def drain(
-    stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
+    stream: DataFrame,
+    progress_dir: str,
+    handle: Callable[[DataFrame, str], object],
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each batch that has arrived since the last run to ``handle``, then stop.
 
     A batch comes with a label, ``<stream id>.<batch number>``. After a failure Spark offers the same rows under
-    the same label again, and a table skips a write whose label it has seen.
+    the same label again, and a table skips a write whose label it has seen. For a stream that aggregates, give its
+    ``state_partitions``; a batch is then the groups that changed.
     """
     spark = stream.sparkSession
 
     def with_label(batch: DataFrame, number: int) -> None:
         handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}")
 
-    writer = stream.writeStream.foreachBatch(with_label).outputMode(output_mode).trigger(availableNow=True)
+    def start() -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(with_label).trigger(availableNow=True)
+        if state_partitions is None:
+            return writer.start(checkpointLocation=progress_dir)
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+            return writer.start(outputMode="update", checkpointLocation=progress_dir)
+
     listing_tasks = spark.conf.get(_LISTING_TASKS, None) or spark.sparkContext.defaultParallelism
     with temporary_setting(spark, _LISTING_TASKS, listing_tasks):
-        writer.option("checkpointLocation", progress_dir).start().awaitTermination()
+        start().awaitTermination()
 
 
-def follow_captures(spark: SparkSession, state_dir: str, feeds: Sequence[Feed] = (PORTAL,)) -> DataFrame:
-    """The Bronze tables that ingestion keeps in ``state_dir`` as one stream of canonical captures.
+def stream_captures(tables: Sequence[Bronze]) -> DataFrame:
+    """The Bronze tables that ingestion keeps, as one stream of canonical captures.
 
     A job that reads it with the same progress folder each time gets only what has been ingested since.
     """
-    tables = [Bronze(spark, state_dir, feed) for feed in feeds]
     for bronze in tables:
         # A stream must have the same sources in every run, also if its first comes before any ingestion.
         bronze.create()
@@ -63,7 +76,7 @@ def _replay(bronze: Bronze, batches: int) -> DataFrame:
     files = len(rows.inputFiles())
     if files < batches:
         folder = scratch_path(bronze.spark, "replay")
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer = rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / batches), _ROWS_PER_SPLIT))
         writer.parquet(f"{folder}/{bronze.feed.bronze_name}.parquet")
         bronze = Bronze(bronze.spark, folder, bronze.feed)
         files = len(bronze.read().inputFiles())

@@ -36,8 +36,8 @@ def ingest(
         raise ValueError(f"A batch has from 1 to {FILES_PER_BATCH} files.")
     bronze.create()
     before = bronze.captures.commits()
-    snapshots = landing.stream(bronze.feed.platform, files_per_batch)
-    drain(snapshots, bronze.progress_dir, lambda files, label: _land(files, label, bronze, gate, evolve))
+    files = landing.stream(bronze.feed.platform, files_per_batch)
+    drain(files, bronze.progress_dir, lambda batch, label: _land(landing.snapshots(batch), label, bronze, gate, evolve))
     return _appended_since(bronze, before)
 
 
@@ -56,7 +56,7 @@ def usable_captures(feed: Feed) -> Column:
 
 def infer_schemas(landing: LandingZone, bronze_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Profile the fields of all landed snapshots, and save each feed's as the schema of its Bronze table."""
-    profile = materialize(field_profile(landing.read()), "field-profile")
+    profile = materialize(field_profile(landing.snapshots(landing.files())), "field-profile")
     for feed in feeds:
         Bronze(landing.spark, bronze_dir, feed).widen(profile.where(F.col("source_platform") == feed.platform))
     return profile.replace(UNTYPED, "string", "data_type")

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,3 +89,8 @@ def test_jobs_are_listed_and_described(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
     assert main(["jobs", "postings_with_terms"]) == 0
     assert "required=databricks,python" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -90,6 +90,18 @@ def test_a_failed_test_fails_the_run_and_leaves_the_marts_written(spark, tmp_pat
     assert values(read_published(spark, str(tmp_path / "output"))["employer_trends"], "employer") == [None]
 
 
+def test_incremental_runs_give_the_tables_of_a_full_run(tmp_path, run):
+    days = [
+        [record("stays"), record("moves"), record("leaves", description="€1-2")],
+        [record("moves", company="Acme"), record("leaves", title="Chef"), record("new", description="$3-4 Python")],
+    ]
+    for day, records in enumerate(days):
+        write_snapshot(tmp_path / f"landing/portal/{day}.json", records)
+        merged = run(incremental=True).relations
+    assert values(merged["evaluation_feed"], "external_job_id") == ["moves", "new", "stays"]
+    assert all(rows(merged[name]) == rows(rebuilt) for name, rebuilt in run().relations.items())
+
+
 def test_the_views_of_a_database_follow_each_run(spark, tmp_path, run):
     for day, expected in enumerate([["a"], ["a", "b"]]):
         write_snapshot(tmp_path / f"landing/portal/{day}.json", [record(expected[-1])])
@@ -99,7 +111,7 @@ def test_the_views_of_a_database_follow_each_run(spark, tmp_path, run):
 
 
 def test_a_second_run_at_the_same_time_is_refused(spark, tmp_path, run):
-    with exclusive_run(spark, str(tmp_path / "state")), pytest.raises(AlreadyRunningError):
+    with exclusive_run(spark, str(tmp_path / "state"), lease_seconds=3), pytest.raises(AlreadyRunningError):
         run()
 
 

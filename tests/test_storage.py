@@ -1,4 +1,4 @@
-import os
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -23,7 +23,9 @@ def test_a_write_that_is_cut_short_is_never_seen(spark, tmp_path, crash):
     crash("numbers", after_commit=False)
     with pytest.raises(OSError, match="simulated"):
         table.replace(spark.range(5))
-    assert values(table.read(), "id") == [0]
+    assert (values(table.read(), "id"), table.superseded()) == ([0], [])
+    table.append(spark.range(1))
+    assert len(table.superseded()) == 1
 
 
 def test_replacing_does_not_disturb_a_reader(spark, tmp_path):
@@ -49,20 +51,19 @@ def test_merges_insert_update_and_delete_across_full_copies(spark, tmp_path):
 
 
 def test_only_one_run_holds_the_lease(spark, tmp_path):
-    with exclusive_run(spark, str(tmp_path)), pytest.raises(AlreadyRunningError):
+    with exclusive_run(spark, str(tmp_path), lease_seconds=3), pytest.raises(AlreadyRunningError):
         with exclusive_run(spark, str(tmp_path)):
             pass
     with exclusive_run(spark, str(tmp_path)):
         pass
 
 
-def test_a_killed_run_stops_blocking(spark, tmp_path):
+def test_a_restart_waits_for_the_lease_of_a_killed_run_to_lapse(spark, tmp_path):
     marker = tmp_path / "runs" / "killed"
     marker.parent.mkdir()
     marker.touch()
-    os.utime(marker, (0, 0))
-    with exclusive_run(spark, str(tmp_path)):
-        assert marker.exists()
+    with exclusive_run(spark, str(tmp_path), lease_seconds=1):
+        assert time.time() - marker.stat().st_mtime >= 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

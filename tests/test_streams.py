@@ -9,7 +9,7 @@ from hirelake.sources.dataset import read_terms
 from hirelake.sources.feeds import FEEDS, PORTAL
 from hirelake.streaming.activity import follow_spells, monitor_ingestion
 from hirelake.streaming.alerts import pair_sources, send_technology_alerts
-from hirelake.streaming.batches import drain, follow_captures, replay_captures
+from hirelake.streaming.batches import drain, replay_captures, stream_captures
 from hirelake.streaming.tables import maintain_silver, maintain_trends
 from tests.comparing import assert_equals_sql, rows, run_sql, values
 from tests.datasets import capture, card, table, terms
@@ -22,10 +22,11 @@ def after(spark, tmp_path):
     """Add rows to Bronze, run a streaming job once more and read its table."""
 
     def run(job, *arrivals):
-        for feed in FEEDS:
-            if own := [row for row in arrivals if row["source_platform"] == feed.platform]:
-                Bronze(spark, str(tmp_path), feed).captures.append(table(spark, feed.bronze_name, own).coalesce(1))
-        return job(follow_captures(spark, str(tmp_path), FEEDS), str(tmp_path / "job")).read()
+        tables = [Bronze(spark, str(tmp_path), feed) for feed in FEEDS]
+        for bronze in tables:
+            if own := [row for row in arrivals if row["source_platform"] == bronze.feed.platform]:
+                bronze.captures.append(table(spark, bronze.feed.bronze_name, own).coalesce(1))
+        return job(stream_captures(tables), str(tmp_path / "job")).read()
 
     return run
 
