@@ -15,6 +15,9 @@ from hirelake.sources.scratch import materialize
 # The most terms that are sent to the executors at once.
 TERMS_PER_PASS = 2_000
 
+# Up to this many terms are found sooner by a search each than by splitting the text into words.
+FEW_TERMS = 10
+
 
 class InvalidPatternError(ValueError):
     """A dictionary has a pattern that is not a regular expression."""
@@ -50,7 +53,7 @@ def _searches(text: Column, terms: Sequence[Row]) -> Iterator[Column]:
     for term, pattern, _ in terms:
         for alternative in patterns.alternatives(pattern):
             words = {spelling: patterns.required_word(spelling) for spelling in patterns.spellings(alternative)}
-            if not all(words.values()):
+            if len(terms) <= FEW_TERMS or not all(words.values()):
                 others[alternative].append(term)
                 continue
             for spelling, word in words.items():

@@ -19,7 +19,8 @@ UNTYPED = "void"
 # A value that no snapshot holds.
 _END_MARK = uuid4().hex
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Only standard JSON is accepted, and no field's name has a special meaning.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _END_MARK}
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
 
 

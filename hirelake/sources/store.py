@@ -89,7 +89,7 @@ class Table:
 
     def set_schema(self, schema: StructType) -> None:
         """Create the table empty, or add columns to it, without touching any rows."""
-        self._commit(None, schema, _PART if self.exists() else _FULL, "")
+        self._commit(None, schema, _PART, "")
 
     def superseded(self) -> list[str]:
         """The folders that the current rows do not depend on, but for that of a write that may still be going on."""

@@ -115,6 +115,8 @@ _PATTERNS = {
     "agent": r"\bagent\b",
     "z_plus_plus": r"\bz\+\+",
     "dot_orb": r"\.orb\b",
+    "revenue": r"\brevenue[\s-]of\b",
+    "yearly": r"\bper annum\b|\byears?\b",
     "unused": r"\bcobol\b",
 }
 _DICTIONARY_LINES = [

@@ -109,7 +109,7 @@ def test_a_restart_neither_loses_nor_repeats_anything(folder, landing, bronze, c
 def test_new_fields_become_columns_and_lose_no_value(folder, landing, bronze):
     write_snapshot(folder / "portal/1.json", [record("a", score=1, mixed=1)])
     ingest(landing, bronze, evolve=True)
-    odd_names = {"Title": "upper", "source_file": "own", "a.b c": [1]}
+    odd_names = {"Title": "upper", "source_file": "own", "a.b c": [1], "": "blank", "_corrupt_record": "fine"}
     write_snapshot(folder / "portal/2.json", [record("b", score=2.5, mixed="x", remote=True, **odd_names)])
     ingest(landing, bronze, evolve=True)
 
@@ -119,8 +119,8 @@ def test_new_fields_become_columns_and_lose_no_value(folder, landing, bronze):
     ]
     columns = [bronze.columns()[name] for name in odd_names]
     assert rows(bronze.read(), "title", *columns) == [
-        ("Data Engineer", "upper", "own", "[1]"),
-        ("Data Engineer", None, None, None),
+        ("Data Engineer", "upper", "own", "[1]", "blank", "fine"),
+        ("Data Engineer", None, None, None, None, None),
     ]
 
 
