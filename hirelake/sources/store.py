@@ -126,10 +126,11 @@ class KeyedTable(Table):
     have piled up. Null is a key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 24):
+    compact_after = 24
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = keys
-        self.compact_after = compact_after
 
     def merge(self, changes: DataFrame, label: str = "") -> Commit:
         """Insert or update one row per key, or remove the key where ``IS_DELETED`` is given and true."""

@@ -38,7 +38,8 @@ def test_replacing_does_not_disturb_a_reader(spark, tmp_path):
 
 
 def test_merges_insert_update_and_delete_across_full_copies(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    table.compact_after = 2
     for step in [{"a": 1, None: 2}, {"a": None, "b": 3}, {None: 4}, {"a": 5, "b": None, "never": None}, {"a": 6}]:
         changes = spark.createDataFrame(step.items(), "key string, v int").withColumn(IS_DELETED, F.isnull("v"))
         done = table.changes(table.merge(changes), "v")

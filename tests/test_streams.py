@@ -7,6 +7,7 @@ from hirelake.jobs import JOBS
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.dataset import read_terms
 from hirelake.sources.feeds import FEEDS, PORTAL
+from hirelake.sources.store import KeyedTable
 from hirelake.streaming.activity import follow_spells, monitor_ingestion
 from hirelake.streaming.alerts import pair_sources, send_technology_alerts
 from hirelake.streaming.batches import drain, replay_captures, stream_captures
@@ -114,6 +115,16 @@ def test_a_crash_and_restart_do_not_change_the_result(
     assert_equals_sql(stored.drop("source_platform") if job is follow_spells else stored, statement, awkward_data)
 
 
+def test_full_copies_between_batches_do_not_change_the_result(spark, tmp_path, awkward_data, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "compact_after", 1)
+    captures = replay_captures(spark, awkward_data, batches=5)
+    trends, spells = maintain_trends(captures, str(tmp_path / "a")), follow_spells(captures, str(tmp_path / "b"))
+    assert spells.superseded()
+    assert_equals_sql(trends.silver.read(), "clean_postings", awkward_data)
+    assert_equals_sql(trends.read(), "employer_trends", awkward_data)
+    assert_equals_sql(spells.read().drop("source_platform"), "stream_listing_spells", awkward_data)
+
+
 def test_a_restart_repeats_no_alert(spark, tmp_path, awkward_data, crash):
     arguments = replay_captures(spark, awkward_data), read_terms(spark, awkward_data), WATCHED, str(tmp_path)
     crash("alerts", after_commit=True, on_write=2)
