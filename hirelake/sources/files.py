@@ -1,5 +1,7 @@
 """Folders and small bookkeeping files, on any file system that the cluster's Hadoop configuration can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,9 @@ class Folder:
         found = self._files.globStatus(self._child("*")) or []
         return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
+    def holds(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._child(pattern)))
+
     def find(self, pattern: str) -> dict[str, float]:
         """The names that match a glob, in order, each with its modification time in seconds since 1970."""
         depth = pattern.count("/") + 1
@@ -66,6 +71,15 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like ``create_temporary``, but the subfolder goes away at the end of the block."""
+        path = self.create_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -1,6 +1,8 @@
 """Working space on shared storage, so that intermediate results outlive the executors that made them."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,10 +12,12 @@ from hirelake.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet. What is written there goes away when the application ends."""
-    root = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    root = _working_folder.get() or _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
     return f"{root}/{purpose}-{uuid4().hex}"
 
 
@@ -28,6 +32,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove at once whatever it put in scratch space on the way."""
+    path = scratch_path(spark, purpose)
+    with Folder(spark, path.rpartition("/")[0]).temporary(f"{purpose}-work") as folder:
+        outer = _working_folder.set(folder)
+        try:
+            rows = build()
+            rows.write.parquet(path)
+        finally:
+            _working_folder.reset(outer)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a session on one machine may do without."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
