@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm.arrays import flat_bytes, ranges, run_starts, shards
 from hirelake.llm.corpus import (
@@ -35,7 +36,7 @@ from hirelake.llm.corpus import (
 from hirelake.llm.fingerprints import BASES, RollingHash
 from hirelake.llm.suffix_index import SuffixIndex, in_suffix_order
 from hirelake.operators.rows import union_all, with_column_once
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, materialize_only
 
 MIN_BYTES = 400
 BATCHES = 4
@@ -56,11 +57,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = B
     A span is a maximal range of bytes covered by strings of ``min_bytes`` that also start at another place, be it
     in the same document and overlapping. Every occurrence counts, the first too. ``batches`` changes no result.
     """
-    texts = identified_texts(docs)
-    index = SuffixIndex(docs.sparkSession, min_bytes)
-    batch_number = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    matches = union_all([index.add(texts.where(batch_number == number)) for number in range(batches)])
-    return extend_matches(texts, matches, min_bytes)
+    spark, texts = docs.sparkSession, identified_texts(docs)
+
+    def scan_batches() -> DataFrame:
+        index, batch_number = SuffixIndex(spark, min_bytes), F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+        return union_all(index.add(texts.where(batch_number == own), own == batches - 1) for own in range(batches))
+
+    def find_spans() -> DataFrame:
+        return extend_matches(texts, materialize_only(spark, scan_batches, "matching-suffixes"), min_bytes)
+
+    # Spans grow with the corpus and take far more memory than their files, by which Spark would judge a broadcast.
+    return materialize_only(spark, find_spans, "spans").hint("merge")
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -104,8 +111,7 @@ def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> Data
         found = found[found["start"] >= 0]
         return pa.table(_spans_of(found["doc_id"], found["start"].astype(np.int64), min_bytes))
 
-    contexts = in_suffix_order(_contexts(texts, matches))
-    findings = contexts.mapInArrow(compare_nearby, "doc_id long, start long, end long, bucket long, strings binary")
+    findings = in_suffix_order(_contexts(texts, matches)).mapInArrow(compare_nearby, from_arrow_schema(FINDINGS))
     findings = materialize(findings, "repeats")
     release_shuffles(spark)
     buckets = findings.where("bucket IS NOT NULL").select("bucket", "strings").groupBy("bucket")
@@ -114,7 +120,7 @@ def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> Data
         buckets.applyInArrow(compare_bucket, "doc_id long, start long, end long"),
         matches.where("run_end IS NOT NULL").select("doc_id", "start", F.col("run_end").alias("end")),
     ]
-    return materialize(merge_spans(union_all(spans)), "spans")
+    return merge_spans(union_all(spans))
 
 
 def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     # Several scans can report one suffix, which must not be taken for its own twin.
     once = matches.repartition("doc_id").distinct()
     suffixes = once.groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "start", "length")).alias("suffixes"))
-    wanted = texts.join(suffixes, "doc_id")
+    wanted = texts.join(suffixes.hint("merge"), "doc_id")
     return wanted.mapInArrow(cut_out, "prefix binary, doc_id long, start long, context binary")
 
 

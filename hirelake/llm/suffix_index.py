@@ -55,14 +55,17 @@ class SuffixIndex:
         self.folder = folder or scratch_path(spark, "suffix-index")
         self.levels = list(levels)
 
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch, and return the suffixes, its own and earlier ones, at which it may have a long match."""
+    def add(self, batch: DataFrame, is_last: bool = False) -> DataFrame:
+        """Index a batch, and return the suffixes, its own and earlier ones, at which it may have a long match.
+
+        Merging levels only serves later batches, so it is left out after one that ``is_last``.
+        """
         fresh = self._write(sparse_suffix_arrays(identified_texts(batch), self.min_bytes), 1)
         levels = [*self.levels, fresh]
         runs = union_all(self._read(level).withColumn("is_new", F.lit(level == fresh)) for level in levels)
         matches = materialize(in_suffix_order(runs).mapInArrow(_scan_neighbours, SUFFIXES), "matching-suffixes")
 
-        while len(levels) > 1 and levels[-2].batches == levels[-1].batches:
+        while not is_last and len(levels) > 1 and levels[-2].batches == levels[-1].batches:
             levels[-2:] = [self._write(in_suffix_order(self._read(*levels[-2:])), 2 * levels[-1].batches)]
         self.levels = levels
         release_shuffles(self.spark)
