@@ -73,6 +73,8 @@ def shards(batches: Iterable[pa.RecordBatch], column: str, size: int = SHARD_BYT
             after = max(first + 1, np.searchsorted(bounds, bounds[first] + size, "right") - 1)
             yield batch.slice(first, after - first)
             first = after
+    # A Python worker outlives its task, and Arrow would keep all that the largest task ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

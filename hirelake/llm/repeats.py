@@ -15,10 +15,9 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,12 +34,12 @@ from hirelake.llm.corpus import (
 )
 from hirelake.llm.fingerprints import BASES, RollingHash
 from hirelake.llm.suffix_index import SuffixIndex, in_suffix_order
-from hirelake.operators.rows import union_all, with_column_once
+from hirelake.operators.rows import union_all
 from hirelake.sources.scratch import materialize, materialize_only
 
 MIN_BYTES = 400
 BATCHES = 4
-STRETCH_BYTES = 2 << 20
+STRETCH_BYTES = 1 << 20
 # At most about so many strings meet in a task for the second comparison.
 STRINGS_PER_BUCKET = 4_000_000
 
@@ -74,9 +73,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     """Per row ``doc_id``, ``n_bytes``, its repeated ``spans`` and the ``kept`` bytes. Other columns are ignored."""
     rows = identified_texts(docs).join(repeated_spans(docs, min_bytes, batches), "doc_id", "left")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    rows = rows.select("doc_id", data.alias("data"), spans_or_none_found().alias("spans"))
-    kept = _without(F.col("data"), F.col("spans"))
-    return rows.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    n_bytes = F.length(data).cast("long").alias("n_bytes")
+    return _without_spans(rows.select("doc_id", n_bytes, spans_or_none_found().alias("spans"), data.alias("kept")))
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -87,10 +85,10 @@ def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BAT
     packed = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
     rows = packed.join(repeated_spans(docs, min_bytes, batches), "doc_id", "left")
     is_cut = F.col("spans").isNotNull()
-    kept = _without(F.when(is_cut, F.col("doc.text").cast("binary")), F.col("spans"), whole_characters=True)
-    rows = with_column_once(rows, "kept", kept.cast("string")).where(~is_cut | F.col("kept").rlike(r"\S"))
-    doc = F.when(is_cut, with_text(F.col("doc"), F.col("kept"), docs.columns)).otherwise(F.col("doc"))
-    return rows.select(doc.alias("doc")).select("doc.*")
+    rows = _without_spans(rows.withColumn("kept", F.when(is_cut, F.col("doc.text").cast("binary"))), whole_characters=True)
+    kept = F.col("kept").cast("string")
+    doc = F.when(is_cut, with_text(F.col("doc"), kept, docs.columns)).otherwise(F.col("doc"))
+    return rows.where(~is_cut | kept.rlike(r"\S")).select(doc.alias("doc")).select("doc.*")
 
 
 def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> DataFrame:
@@ -189,20 +187,22 @@ def _findings(columns: dict) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in FINDINGS], schema=FINDINGS)
 
 
-def _without(data: Column, spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes outside the spans."""
+def _without_spans(rows: DataFrame, whole_characters: bool = False) -> DataFrame:
+    """Take each row's ``spans``, if it has any, out of its bytes ``kept``."""
 
-    def remainder(data: bytes | None, starts: np.ndarray, ends: np.ndarray) -> bytes | None:
-        if data is None:
-            return None
-        pieces = (data[begin:end] for begin, end in zip([0, *ends], [*starts, len(data)]))
+    def remainder(data: bytes | None, spans: list[dict] | None) -> bytes | None:
+        if not spans:
+            return data
+        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(data)]
+        pieces = (data[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
         return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
 
-    @F.pandas_udf("binary")
-    def remainders(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series(map(remainder, data, starts, ends), dtype=object)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, "kept"):
+            kept = pa.array(list(map(remainder, shard["kept"].to_pylist(), shard["spans"].to_pylist())), pa.binary())
+            yield shard.set_column(shard.schema.get_field_index("kept"), "kept", kept)
 
-    return remainders(data, spans["start"], spans["end"])
+    return rows.mapInArrow(cut, rows.schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

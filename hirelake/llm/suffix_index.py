@@ -76,7 +76,7 @@ class SuffixIndex:
 
     def _write(self, suffixes: DataFrame, batches: int) -> Level:
         level = Level(f"{self.folder}/level-{batches}-{uuid4().hex}", batches)
-        suffixes.write.parquet(level.path, compression="zstd")
+        suffixes.write.parquet(level.path)
         return level
 
 
