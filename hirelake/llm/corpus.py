@@ -36,6 +36,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with their columns as they are, that have an id and are not among the ``dropped``."""
+    return docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(docs["*"])
+
+
 def with_text(doc: Column, text: Column, columns: list[str]) -> Column:
     """A document, packed in a struct of ``columns``, with another text. ``n_chars`` follows if it is there."""
     changed = doc.withField("text", text)

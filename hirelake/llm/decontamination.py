@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import AT_PUNCTUATION, Words, bounds_of, ranges, run_starts, shards, split_words
-from hirelake.llm.corpus import covered, identified_texts, merge_spans, on_all_cores, read_corpus, spans_or_none_found
+from hirelake.llm.corpus import (
+    covered,
+    identified_texts,
+    merge_spans,
+    on_all_cores,
+    read_corpus,
+    spans_or_none_found,
+    without_documents,
+)
 from hirelake.llm.suffix_arrays import Narrowing, search_suffixes, suffix_array
 from hirelake.operators.ranking import first_per_key, running_total
 from hirelake.operators.rows import union_all
@@ -87,8 +95,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` does not call contaminated."""
     affected = find_contamination(docs, benchmark, **rule).where("contaminated").select("doc_id")
-    clean = docs.where("doc_id IS NOT NULL").join(materialize(affected, "contaminated"), "doc_id", "left_anti")
-    return clean.select(docs["*"])
+    return without_documents(docs, materialize(affected, "contaminated"))
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import bounds_of, shards
-from hirelake.llm.corpus import identified_texts, on_all_cores, read_corpus, release_shuffles
+from hirelake.llm.corpus import identified_texts, on_all_cores, read_corpus, release_shuffles, without_documents
 from hirelake.llm.minhash import (
     CirculantMinHash,
     Similarity,
@@ -34,7 +34,7 @@ from hirelake.llm.minhash import (
 )
 from hirelake.operators.components import connected_components
 from hirelake.operators.joins import lookup
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, materialize_only
 
 TILE_SIDE = 1000
 FIRST_ALLOWANCE = 8
@@ -84,9 +84,11 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is the least of its group."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(materialize(dropped, "duplicates"), "doc_id", "left_anti")
-    return kept.select(docs["*"])
+
+    def duplicates() -> DataFrame:
+        return near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+
+    return without_documents(docs, materialize_only(docs.sparkSession, duplicates, "duplicates"))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
