@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,13 @@ from hirelake.functions.dates import utc
 from hirelake.functions.salary import RANGE_SHAPES, range_pattern
 from hirelake.functions.text import words
 from hirelake.functions.titles import rule_result
-from hirelake.models.features import TEST, TRAIN, UNLABELLED, named, store_examples, training_part, with_features
+from hirelake.models.features import TEST, TRAIN, UNLABELLED, named, token_slots, training_part, with_features
 from hirelake.operators.rows import with_column_once
 from hirelake.plans.marts import build_salaries
 from hirelake.plans.reviews import latest_labels
-from hirelake.plans.silver import latest_captures, latest_titles, read_silver
+from hirelake.plans.silver import latest_captures, read_silver
 from hirelake.sources.dataset import read_captures, read_table
+from hirelake.sources.scratch import materialize
 
 REVIEW_CUTOFF = utc(2026, 6, 1)
 
@@ -33,24 +34,30 @@ MIN_LANGUAGE_LENGTH = 100
 # How many words on either side of a money range count as saying what the money is for.
 CONTEXT_WORDS = 5
 
-VOCABULARY_SIZE = 2**16
+# Beside a title, a description counts this much. Its many words say the same things over and over.
+DESCRIPTION_WEIGHT = 0.1
 
 
 def predict_languages(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
     texts = postings.where(F.length("description") >= MIN_LANGUAGE_LENGTH)
     examples = _labelled(texts, reviews, "language_label", cutoff)
-    return _classify(examples, [words(F.col("description"))]).withColumnRenamed("predicted", "predicted_language")
+    predicted = _classify(examples, [(words(F.col("description")), F.lit(1))])
+    return predicted.withColumnRenamed("predicted", "predicted_language")
 
 
 def predict_roles(postings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """The features are the title's words and the rules' own result, so the model has only their mistakes to learn.
+    """One model reads the title's words and the rules' own result, and another the description's words.
 
-    The description is left out, since its many words drown out the few of a title.
+    Where a posting has no title, the description decides alone.
     """
     title = F.coalesce("title", F.lit(""))
+    has_title = F.size(words(title)) > 0
     examples = _labelled(postings, reviews, "role_label", cutoff).withColumn("rule_result", rule_result(title))
-    tokens = [named("rule", F.array("rule_result")), words(title)]
-    return _classify(examples, tokens, ["rule_result"]).withColumnRenamed("predicted", "predicted_role")
+    evidence = [
+        (F.concat(named("rule", F.array("rule_result")), words(title)), has_title.cast("int")),
+        (words(F.col("description")), F.when(has_title, DESCRIPTION_WEIGHT).otherwise(1)),
+    ]
+    return _classify(examples, evidence, ["rule_result"]).withColumnRenamed("predicted", "predicted_role")
 
 
 def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -61,9 +68,9 @@ def predict_pay(salaries: DataFrame, reviews: DataFrame, cutoff: datetime) -> Da
     ranges = F.size("between") - 1
     before = F.transform(F.slice("between", 1, ranges), lambda text: F.slice(F.reverse(text), 1, CONTEXT_WORDS))
     after = F.transform(F.slice("between", 2, ranges), lambda text: F.slice(text, 1, CONTEXT_WORDS))
-    tokens = [named("before", F.flatten(before)), named("after", F.flatten(after))]
+    tokens = F.concat(named("before", F.flatten(before)), named("after", F.flatten(after)))
 
-    scored = _classify(examples, tokens, ["salary_range_raw"], min_labels=2)
+    scored = _classify(examples, [(tokens, F.lit(1))], ["salary_range_raw"], min_labels=2)
     probability = F.when(F.col("predicted") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
     return scored.select(
         "external_job_id",
@@ -81,11 +88,18 @@ def _labelled(postings: DataFrame, reviews: DataFrame, label: str, cutoff: datet
 
 
 def _classify(
-    examples: DataFrame, tokens: Sequence[Column], details: Sequence[str] = (), min_labels: int = 1
+    examples: DataFrame, evidence: Sequence[tuple[Column, Column]], details: Sequence[str] = (), min_labels: int = 1
 ) -> DataFrame:
-    """Each example's ``predicted`` label and its ``confidence``; null if training has too few different labels."""
+    """Each example's ``predicted`` label and its ``confidence``; null if training has too few different labels.
+
+    Each piece of evidence is an array of tokens and a weight. It has a model of its own, and the weighted
+    log-likelihoods of all are added to the labels' prior.
+    """
     columns = ["external_job_id", "data_split", *details]
-    stored = store_examples(examples, [*columns, "label"], *map(F.array_distinct, tokens))
+    inputs = {}
+    for number, (tokens, weight) in enumerate(evidence):
+        inputs |= {f"slots_{number}": token_slots(F.array_distinct(tokens)), f"weight_{number}": weight}
+    stored = materialize(examples.withColumns(inputs).select(*columns, "label", *inputs), "examples")
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(training_part(stored))
     labels = indexer.labels
     if len(labels) < min_labels:
@@ -93,14 +107,25 @@ def _classify(
     elif len(labels) == 1:
         predicted, confidence = F.lit(labels[0]), F.lit(1.0)
     else:
-        vectors = with_features(stored, VOCABULARY_SIZE)
-        model = NaiveBayes(labelCol="label_index", smoothing=0.1).fit(indexer.transform(training_part(vectors)))
-        stored = model.transform(vectors)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        for number in range(len(evidence)):
+            stored = _with_evidence(stored, indexer, number)
+        best = F.array_max("scores")
+        predicted = F.get(F.lit(labels), F.array_position("scores", best).cast("int") - 1)
+        confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
     return stored.select(*columns, predicted.alias("predicted"), confidence.alias("confidence"))
 
 
+def _with_evidence(examples: DataFrame, indexer: StringIndexerModel, number: int) -> DataFrame:
+    """Fit a model on one piece of evidence, and add what it says to each label's entry in ``scores``."""
+    vectors = with_features(examples, f"slots_{number}")
+    learner = NaiveBayes(labelCol="label_index", smoothing=0.1, predictionCol="", probabilityCol="")
+    model = learner.fit(indexer.transform(training_part(vectors)))
+    prior, weight = F.lit(model.pi.toArray().tolist()), F.col(f"weight_{number}")
+    gains = F.zip_with(vector_to_array(F.col("rawPrediction")), prior, lambda joint, base: weight * (joint - base))
+    scores = F.zip_with(F.col("scores") if number else prior, gains, lambda score, gain: score + gain)
+    return model.transform(vectors).withColumn("scores", scores).drop("features", "rawPrediction")
+
+
 def _read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posting_reviews")
 
@@ -112,7 +137,7 @@ def language_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = R
 
 def role_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF) -> DataFrame:
     """Each posting's role, to recover relevant jobs that the title rules drop or file under ``other``."""
-    return predict_roles(latest_titles(read_captures(spark, data_dir)), _read_reviews(spark, data_dir), cutoff)
+    return predict_roles(latest_captures(read_captures(spark, data_dir)), _read_reviews(spark, data_dir), cutoff)
 
 
 def pay_range_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF) -> DataFrame:

@@ -16,8 +16,6 @@ from hirelake.operators.rows import each_and_total
 from hirelake.plans.marts import TAGS, read_tagged
 from hirelake.sources.scratch import materialize
 
-MAX_PASSES = 20
-
 # Refining stops when a pass lowers the cost by less than this share.
 TOLERANCE = 0.005
 
@@ -39,7 +37,7 @@ def cluster_postings(tagged: DataFrame, k: int) -> DataFrame:
     postings = materialize(tagged.where(F.size(TAGS) > 0).select("external_job_id", "job_category", TAGS), "tagged")
     baskets = materialize(postings.groupBy("job_category", TAGS).count(), "baskets")
     clusters = sorted(_summarize(baskets, F.col("job_category")), key=lambda cluster: -cluster.size)[:k]
-    for _ in range(MAX_PASSES):
+    while True:
         cost = _cost(clusters)
         clusters = _summarize(baskets, _nearest(_split_until(k, clusters)))
         if _cost(clusters) >= cost * (1 - TOLERANCE):

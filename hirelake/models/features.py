@@ -4,11 +4,12 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.sources.scratch import materialize
-
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Every example holds this token, so that the vocabulary is never empty.
+# Every token counts, in one of so many slots by its hash. That bounds a model's size whatever the vocabulary.
+SLOTS = 2**20
+
+# Every example holds this token, so that some slot is always in use.
 _CONSTANT = "*"
 
 
@@ -17,20 +18,17 @@ def named(prefix: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat(F.lit(f"{prefix}:"), token))
 
 
-def store_examples(examples: DataFrame, columns: list[str], *token_arrays: Column) -> DataFrame:
-    """Tokenize once, and store the ``tokens`` that are not null with some columns for training and prediction."""
-    arrays = F.array_compact(F.array(F.array(F.lit(_CONSTANT)), *token_arrays))
-    return materialize(examples.select(*columns, F.array_compact(F.flatten(arrays)).alias("tokens")), "examples")
+def token_slots(*token_arrays: Column) -> Column:
+    """The slots of all tokens that are not null."""
+    tokens = F.array_compact(F.flatten(F.array_compact(F.array(F.array(F.lit(_CONSTANT)), *token_arrays))))
+    return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(SLOTS)).cast("string"))
 
 
 def training_part(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("data_split") == TRAIN)
 
 
-def with_features(examples: DataFrame, vocabulary_size: int, min_examples: int = 1) -> DataFrame:
-    """Add ``features``: how often an example has each of the commonest tokens of the training examples.
-
-    The vocabulary's size is the model's, which therefore does not grow with the data.
-    """
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_examples, vocabSize=vocabulary_size)
+def with_features(examples: DataFrame, slots: str) -> DataFrame:
+    """Add ``features``, the counts of an example's ``slots``. Vectors are as wide as the slots that training uses."""
+    vectorizer = CountVectorizer(inputCol=slots, outputCol="features", vocabSize=SLOTS)
     return vectorizer.fit(training_part(examples)).transform(examples)

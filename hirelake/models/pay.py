@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import employer_base, fold, words
 from hirelake.functions.titles import seniority
-from hirelake.models.features import TEST, TRAIN, UNLABELLED, named, store_examples, training_part, with_features
+from hirelake.models.features import TEST, TRAIN, UNLABELLED, named, token_slots, training_part, with_features
 from hirelake.plans.marts import with_salary_range
 from hirelake.plans.salaries import YEARLY_PAY, with_kroner, yearly_pay
 from hirelake.plans.silver import read_silver
 from hirelake.sources.dataset import read_table
 from hirelake.sources.scratch import materialize
 
-VOCABULARY_SIZE = 1024
+# Up to this many features the normal equations are the faster way to the same fit. Their size is its square.
+DIRECT_SOLVER_WIDTH = 1024
 
 # The ridge penalty stays the same as postings are added, so it matters for rare tokens and fades for common ones.
 PENALTY = 3
@@ -38,20 +39,20 @@ def estimate_pay(silver: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame
     split = F.when(pay.isNull(), UNLABELLED).when(F.col("posted_date") >= cutoff, TEST).otherwise(TRAIN)
     postings = with_kroner(with_salary_range(silver), rates).withColumn("disclosed_dkk", yearly_pay())
     columns = ["external_job_id", "data_split", "disclosed_dkk"]
-    examples = store_examples(
-        postings.withColumn("data_split", split),
-        columns,
+    slots = token_slots(
         F.array_distinct(words(F.col("title"))),
         named("category", F.array_repeat("job_category", MAIN_TOKEN_COUNT)),
         named("seniority", F.array_repeat(seniority(F.col("seniority_raw")), MAIN_TOKEN_COUNT)),
         named("place", F.array(fold(F.col("location")))),
         named("employer", F.array(employer_base(F.col("employer")))),
-    ).withColumn("label", F.log(pay))
+    )
+    examples = postings.withColumn("data_split", split).select(*columns, slots.alias("slots"))
+    examples = materialize(examples, "examples").withColumn("label", F.log(pay))
 
     known = training_part(examples).count()
     if not known:
         return examples.select(*columns, F.lit(None).cast("double").alias("estimated_dkk"))
-    vectors = with_features(examples, VOCABULARY_SIZE, min_examples=min(known, 3))
+    vectors = with_features(examples, "slots")
     model = _fit(materialize(training_part(vectors).select("features", "label"), "training"), known)
     lowest, highest = map(F.lit, YEARLY_PAY)
     estimate = F.least(F.greatest(F.exp("prediction"), lowest), highest)
@@ -60,7 +61,8 @@ def estimate_pay(silver: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame
 
 def _fit(training: DataFrame, postings: int) -> LinearRegressionModel:
     """Huber regression by reweighted least squares, which takes far fewer passes than descending to it does."""
-    learner = LinearRegression(regParam=PENALTY / postings, standardization=False, solver="normal", weightCol="weight")
+    solver = "normal" if training.first().features.size <= DIRECT_SOLVER_WIDTH else "l-bfgs"
+    learner = LinearRegression(regParam=PENALTY / postings, standardization=False, solver=solver, weightCol="weight")
     model = learner.fit(training.withColumn("weight", F.lit(1.0)))
     distance = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(OUTLIER_DISTANCE))
     for _ in range(REFITS):

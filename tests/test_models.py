@@ -10,11 +10,11 @@ from hirelake.jobs import JOBS_BY_TOPIC
 from hirelake.models import classifiers
 from hirelake.models.clusters import cluster_postings, technology_clusters
 from hirelake.models.forecast import forecast_volume, posting_volume_forecast
-from hirelake.models.pay import salary_estimates
+from hirelake.models.pay import estimate_pay, salary_estimates
 from hirelake.plans.marts import read_tagged
 from hirelake.plans.silver import build_silver
 from tests.comparing import rows, run_sql, values
-from tests.datasets import capture, captures, table
+from tests.datasets import START, capture, captures, table
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,31 @@ def test_the_role_model_beats_the_title_rules(spark, sample_data):
     assert (test.predicted_role == test.label).mean() >= max(0.85, (test.rule_result == test.label).mean())
 
 
+def test_the_description_decides_between_equal_or_missing_titles(spark):
+    duties = {"data_engineer": "build pipelines and warehouses for streams", "irrelevant": "cook soups or stews daily"}
+    known = [(f"{role}{number}", "Specialist", role) for role in duties for number in range(10)]
+    asked = [(f"{title}/{role}", title, role) for role in duties for title in ("Specialist", " ", None)]
+    postings = captures(
+        spark, *(capture(key, title=title, description=duties[role]) for key, title, role in known + asked)
+    )
+    reviews = [
+        {"review_id": 1, "portal_job_id": key, "role_label": role, "reviewed_at": START} for key, _, role in known
+    ]
+    found = classifiers.predict_roles(postings, table(spark, "posting_reviews", reviews), classifiers.REVIEW_CUTOFF)
+    assert dict(rows(found, "external_job_id", "predicted_role")) == {key: role for key, _, role in known + asked}
+
+
+def test_every_one_of_many_employers_shapes_its_own_estimate(spark):
+    def posting(key):
+        amount = 800 if key % 2 else 400
+        return capture(str(key), company=f"Firm {key % 1500}", description=f"DKK {amount}k-{amount}k")
+
+    silver = build_silver(captures(spark, *map(posting, range(3000))))
+    found = estimate_pay(silver, table(spark, "exchange_rates", []), date(2026, 6, 1)).toPandas()
+    high = found.disclosed_dkk == 800_000
+    assert found.estimated_dkk[high].min() > found.estimated_dkk[~high].max()
+
+
 def test_the_pay_model_ranks_pay_above_other_money(spark, larger_data):
     test = held_out(classifiers.pay_range_classifier(spark, larger_data), larger_data, "states_pay")
     is_pay = test.label.astype(bool)
