@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import lookup
+from hirelake.operators.similarity import similarity_edges
 from hirelake.sources.scratch import materialize
 
 
-def group_by_shared_links(rows: DataFrame, links: str) -> DataFrame:
+def group_by_shared_links(rows: DataFrame, links: str, similarity: float | None = None) -> DataFrame:
     """Replace the array ``links`` by a ``component`` number, equal for rows that chains of links connect.
 
     Null links nothing. The holders of a link are each tied to the first of them, so a link with n holders
-    makes n - 1 edges and no pairs. The numbers mean nothing outside the result.
+    makes n - 1 edges and no pairs. With a ``similarity``, rows are also linked if their sets ``elements`` have so much
+    in common, and that column goes too. The numbers mean nothing outside the result.
     """
     nodes = materialize(rows.withColumn("component", F.monotonically_increasing_id()), "nodes")
     held = nodes.select(F.col("component").alias("a"), F.explode(links).alias("link")).where("link IS NOT NULL")
     hubs = held.groupBy("link").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-    components = connected_components(lookup(held, hubs, ["link"], "inner"))
-    return materialize(_rename(nodes.drop(links), "component", components), "components")
+    edges = lookup(held, hubs, ["link"], "inner").select("a", "b")
+    if similarity is not None:
+        sets = nodes.selectExpr("component AS number", "elements").where("elements IS NOT NULL")
+        edges, nodes = edges.union(similarity_edges(sets, similarity)), nodes.drop("elements")
+    return materialize(_rename(nodes.drop(links), "component", connected_components(edges)), "components")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

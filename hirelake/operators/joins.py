@@ -10,6 +10,9 @@ from hirelake.operators.rows import spread
 # About this many rows of each side go into one tile.
 TILE_SIZE = 500
 
+# Keys are narrowed down by their hashes among so many values, which bounds that broadcast at about 200 MB.
+HASH_SLOTS = 1 << 23
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to few rows of ``table`` each. A null key finds a null key.
@@ -22,6 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.select("*", packed).join(table.select("*", packed).drop(*keys), "_keys", how).drop("_keys")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``, and a few others, picked out where they lie without a shuffle.
+
+    Only the hash slots that ``wanted`` fills are broadcast. The more it fills, the more other rows get through, so
+    whatever follows must still compare the keys.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(HASH_SLOTS))
+    return rows.join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "inner")

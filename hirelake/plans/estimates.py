@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, month_start, utc_midnight
 from hirelake.functions.origins import origin_site
-from hirelake.plans.silver import latest_captures
+from hirelake.plans.silver import winning_values
 from hirelake.sources.dataset import read_bronze, read_captures
 
 # A HyperLogLog sketch has 2 ** this many registers, for a standard error of 0.8%.
@@ -41,8 +41,8 @@ def estimate_distinct(captures: DataFrame) -> DataFrame:
 
 def estimate_capture_lag(captures: DataFrame) -> DataFrame:
     """Quantiles per origin site of the hours from a posting's day of publication to its first upload."""
-    first_uploads = captures.groupBy("external_job_id").agg(F.min("_ingested_at").alias("first_upload"))
-    postings = latest_captures(captures).where("posted_date IS NOT NULL").join(first_uploads, "external_job_id")
+    latest = winning_values(captures, F.struct("origin_site_raw", "posted_date"))
+    postings = latest.select("first_upload", "value.*").where("posted_date IS NOT NULL")
     hours = micros_between(utc_midnight(F.col("posted_date")), F.col("first_upload")) / MICROS_PER_HOUR
     quantiles = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
     estimates = F.percentile_approx(hours, list(quantiles.values()), QUANTILE_ACCURACY)

@@ -78,12 +78,14 @@ def count_open_postings(captures: DataFrame) -> DataFrame:
 def estimate_survival(captures: DataFrame, closed_before: date) -> DataFrame:
     """Per category, the Kaplan-Meier estimate of the share of postings listed for more than ``days_listed``.
 
-    Only a posting last seen before ``closed_before`` is taken to have closed. Any other may still be up, so it
-    counts as listed for as long as it was seen and then leaves the estimate without closing.
+    Only a posting last seen before ``closed_before`` is taken to have closed, so no later day counts as one on which
+    it could have. Any other posting leaves the estimate then without closing, or never enters it.
     """
+    last_watched = F.least("last", F.date_sub(F.lit(closed_before), 1))
     durations = (
         _days_seen(captures)
-        .groupBy("job_category", (F.datediff("last", "first") + 1).alias("days_listed"))
+        .where(F.col("first") < closed_before)
+        .groupBy("job_category", (F.datediff(last_watched, "first") + 1).alias("days_listed"))
         .agg(F.count("*").alias("postings"), F.count_if(F.col("last") < closed_before).alias("closed_count"))
     )
     category = Window.partitionBy("job_category")

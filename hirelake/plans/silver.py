@@ -9,16 +9,21 @@ from hirelake.functions.dates import date_in_path
 from hirelake.functions.language import guess_language
 from hirelake.functions.origins import capture_method, origin_site
 from hirelake.functions.titles import relevant_category
+from hirelake.operators.joins import narrowed
 from hirelake.operators.ranking import first_per_key
 from hirelake.operators.rows import union_all
 from hirelake.sources.dataset import read_bronze, read_captures
 from hirelake.sources.feeds import FEEDS, PORTAL, TEXT_COLUMNS, Feed
+from hirelake.sources.scratch import materialize
 
 SILVER_VIEW = "clean_postings"
 POSTING_KEY = ("external_job_id", "source_platform")
 CAPTURE_COLUMNS = (*POSTING_KEY, *TEXT_COLUMNS, "posted_date", "scraped_date", "source_file", "_ingested_at")
 SILVER_COLUMNS = (*CAPTURE_COLUMNS, "job_category", "origin_site", "capture_method", "language_guess")
 
+# What decides between captures of a posting, but for those of one file with descriptions of one length.
+RECENCY = ("_ingested_at", "description_length", "source_file")
+
 _CONTENT = (*TEXT_COLUMNS, "posted_date")
 
 
@@ -27,8 +32,7 @@ def capture_order(tie_breakers: Sequence[str] = _CONTENT) -> list[Column]:
 
     The remaining columns only make the choice the same however the rows are ordered or partitioned.
     """
-    recency = ["_ingested_at", "description_length", "source_file"]
-    return [*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, tie_breakers)]
+    return [*map(F.desc_nulls_last, RECENCY), *map(F.asc_nulls_last, tie_breakers)]
 
 
 def contenders(captures: DataFrame) -> DataFrame:
@@ -52,6 +56,26 @@ def winners(candidates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first_per_key(candidates, [*POSTING_KEY, *per], capture_order())
 
 
+def winning_values(captures: DataFrame, value: Column, per: Sequence[str] = ()) -> DataFrame:
+    """A small struct ``value`` of each of the ``winners``, and the ``first_upload`` among its contenders.
+
+    One pass shuffles only that and the recency. Text is compared just where equally recent captures differ in it.
+    """
+    keys, rows = [*POSTING_KEY, *per], contenders(captures).withColumn("value", value)
+    digest = F.xxhash64(F.to_json("value"))
+    highest = F.max(F.struct(*RECENCY, digest.alias("digest"), "value"))
+    lowest = F.max(F.struct(*RECENCY, F.bitwise_not(digest).alias("digest")))
+    is_open = (highest["digest"] != F.bitwise_not(lowest["digest"])).alias("is_open")
+    first_upload = F.min("_ingested_at").alias("first_upload")
+    best = rows.groupBy(*keys).agg(highest["value"].alias("value"), first_upload, is_open)
+    best = materialize(best, "winning-values")
+    undecided = best.where("is_open").drop("value")
+    if not undecided.isEmpty():
+        decided = undecided.join(winners(narrowed(rows, undecided, keys), per).select(*keys, "value"), keys)
+        best = best.where("NOT is_open").unionByName(materialize(decided, "winning-values"))
+    return best.drop("is_open")
+
+
 def latest_captures(captures: DataFrame) -> DataFrame:
     """The last uploaded capture of every posting, relevant or not. An old snapshot uploaded late wins."""
     return winners(contenders(captures)).select(*CAPTURE_COLUMNS)

@@ -1,9 +1,6 @@
--- uses: relevant_winners
+-- uses: linkable_postings
 WITH RECURSIVE postings AS (
-    SELECT *, source_platform || ':' || external_job_id AS name,
-        nullif(rtrim(regexp_extract(url, '^[^?#]*'), '/'), '') AS address,
-        nullif(trim(regexp_replace(lower(description), '[[:space:]]+', ' ', 'g'), ' '), '') AS folded_description
-    FROM relevant_winners
+    FROM linkable_postings
 ), links AS (
     SELECT a.name AS a, b.name AS b FROM postings a JOIN postings b USING (address)
     UNION SELECT a.name, b.name FROM postings a JOIN postings b USING (folded_title, folded_employer, folded_description)

@@ -1,24 +1,27 @@
 """The versions of each posting with their periods of validity, which the latest-only Silver discards.
 
-A promoted posting is in nearly every upload, so its uploads must not be put in order in one task. Runs of equal
-content are found within each hour of upload. The hours are then stitched together from one-row summaries, which
-tell each run its numbers and whether it only continues the hour before.
+A promoted posting is in nearly every upload, so its uploads must not be put in order in one task. Upload times are
+cut into slices that hold equally many uploads, however they are bunched, and runs of equal content are found within
+each slice, by digest. The slices are then stitched together from one-row summaries, which tell each run its numbers
+and whether it only continues the slice before. Text is joined last, once per version.
 """
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import MICROS_PER_HOUR, period_number
-from hirelake.functions.text import fingerprint
+from hirelake.functions.text import fingerprint, wide_hash
 from hirelake.plans.marts import publish
-from hirelake.plans.silver import contenders, winners
+from hirelake.plans.silver import contenders, winning_values
 from hirelake.sources.dataset import read_captures
 from hirelake.sources.scratch import scratch_path
 
 # A posting has changed if any of these has.
 CONTENT_COLUMNS = ("title", "employer", "description", "location")
 
-_POSTING_HOUR = ["external_job_id", "hour"]
+_POSTING_SLICE = ["external_job_id", "slice"]
 
 
 def content_digest() -> Column:
@@ -27,11 +30,16 @@ def content_digest() -> Column:
 
 def build_history(captures: DataFrame) -> DataFrame:
     """One row per version of a posting, from the captures of one feed."""
-    runs = _runs_within_hours(captures)
-    stitched = runs.join(_stitch(_summarize_hours(runs)), _POSTING_HOUR)
+    digest = wide_hash(*(part for name in CONTENT_COLUMNS for part in (F.isnull(name), F.col(name))))
+    uploads = winning_values(captures, digest, per=["_ingested_at"]).withColumnRenamed("value", "digest")
+    bounds = slice_bounds(uploads)
+    runs = _runs_within_slices(with_slice(uploads, bounds))
+    stitched = runs.join(_stitch(_summarize_slices(runs)), _POSTING_SLICE)
     first_upload_no = F.col("uploads_before") + F.col("start.upload_no")
     next_upload_no = F.coalesce(F.col("uploads_before") + F.col("next_run.upload_no"), "next_upload_no")
-    return stitched.where("run_no > 1 OR NOT continues").select(
+    texts = with_slice(contenders(captures), bounds).select("slice", digest.alias("digest"), *CONTENT_COLUMNS)
+    versions = stitched.where("run_no > 1 OR NOT continues")
+    return versions.join(texts.dropDuplicates(["slice", "digest"]), ["slice", "digest"]).select(
         "external_job_id",
         (F.col("version_offset") + F.col("run_no")).cast("int").alias("version_no"),
         F.col("start.uploaded_at").alias("valid_from"),
@@ -41,18 +49,29 @@ def build_history(captures: DataFrame) -> DataFrame:
     )
 
 
-def _runs_within_hours(captures: DataFrame) -> DataFrame:
-    """The first upload of each run, with its ``run_no``, its ``start`` and that of the ``next_run`` in the hour."""
+def slice_bounds(uploads: DataFrame) -> list[float]:
+    """Upload times in microseconds that divide the uploads evenly among the shuffle partitions."""
+    slices = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [number / slices for number in range(slices)]
+    cuts = uploads.select(F.unix_micros("_ingested_at").alias("at")).approxQuantile("at", shares, 0.1 / slices)
+    return [-math.inf, *sorted(set(cuts) or {0}), math.inf]
+
+
+def with_slice(rows: DataFrame, bounds: list[float]) -> DataFrame:
+    timed = rows.withColumn("at", F.unix_micros("_ingested_at"))
+    sliced = Bucketizer(splits=bounds, inputCol="at", outputCol="slice").transform(timed)
     # A join key that could be null would get a filter on one side, and the two would no longer share one scan.
-    hour = F.coalesce(period_number(F.col("_ingested_at"), MICROS_PER_HOUR), F.lit(0))
-    uploads = winners(contenders(captures), per=["_ingested_at"]).withColumn("hour", hour)
-    in_order = Window.partitionBy(*_POSTING_HOUR).orderBy("_ingested_at")
-    content = F.struct(*CONTENT_COLUMNS)
+    return sliced.withColumn("slice", F.coalesce(F.col("slice").cast("int"), F.lit(0))).drop("at")
+
+
+def _runs_within_slices(uploads: DataFrame) -> DataFrame:
+    """The first upload of each run, with its ``run_no``, its ``start`` and that of the ``next_run`` in the slice."""
+    in_order = Window.partitionBy(*_POSTING_SLICE).orderBy("_ingested_at")
     numbered = uploads.withColumns(
         {
             "upload_no": F.row_number().over(in_order),
             "uploads": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "is_unchanged": content.eqNullSafe(F.lag(content).over(in_order)),
+            "is_unchanged": F.col("digest").eqNullSafe(F.lag("digest").over(in_order)),
         }
     )
     start = F.struct(F.col("_ingested_at").alias("uploaded_at"), "upload_no")
@@ -61,27 +80,23 @@ def _runs_within_hours(captures: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_hours(runs: DataFrame) -> DataFrame:
-    return (
-        runs.withColumn("digest", content_digest())
-        .groupBy(*_POSTING_HOUR)
-        .agg(
-            F.count("*").alias("runs"),
-            F.max("uploads").alias("uploads"),
-            F.min_by("digest", "run_no").alias("first_digest"),
-            F.max_by("digest", "run_no").alias("last_digest"),
-            F.min("start").alias("first_start"),
-            F.min("next_run").alias("second_start"),
-        )
+def _summarize_slices(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_POSTING_SLICE).agg(
+        F.count("*").alias("runs"),
+        F.max("uploads").alias("uploads"),
+        F.min_by("digest", "run_no").alias("first_digest"),
+        F.max_by("digest", "run_no").alias("last_digest"),
+        F.min("start").alias("first_start"),
+        F.min("next_run").alias("second_start"),
     )
 
 
-def _stitch(hours: DataFrame) -> DataFrame:
-    """What an hour's runs need to know: the uploads and versions before it, and the first version after it."""
+def _stitch(slices: DataFrame) -> DataFrame:
+    """What a slice's runs need to know: the uploads and versions before it, and the first version after it."""
     posting = Window.partitionBy("external_job_id")
-    so_far = posting.orderBy("hour")
-    later = posting.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    linked = hours.withColumns(
+    so_far = posting.orderBy("slice")
+    later = posting.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    linked = slices.withColumns(
         {
             "continues": F.col("first_digest").eqNullSafe(F.lag("last_digest").over(so_far)),
             "uploads_before": F.sum("uploads").over(so_far) - F.col("uploads"),
@@ -91,7 +106,7 @@ def _stitch(hours: DataFrame) -> DataFrame:
     first_version = F.when(F.col("continues"), F.col("second_start")).otherwise(F.col("first_start"))
     next_upload_no = F.min(F.col("uploads_before") + first_version["upload_no"]).over(later)
     return linked.select(
-        *_POSTING_HOUR,
+        *_POSTING_SLICE,
         "continues",
         "uploads_before",
         (F.sum(new_versions).over(so_far) - F.col("runs")).alias("version_offset"),

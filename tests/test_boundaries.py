@@ -8,7 +8,7 @@ from hirelake.plans import distinct_jobs, employers, history, matching, monitori
 from hirelake.plans.dictionary import suggest_terms
 from hirelake.plans.marts import build_salaries
 from hirelake.plans.silver import build_silver
-from hirelake.plans.versions import build_history
+from hirelake.plans.versions import build_history, slice_bounds, with_slice
 from hirelake.sources.feeds import NETWORK
 from tests.comparing import rows, values
 from tests.datasets import START, capture, captures, card, table, terms
@@ -109,7 +109,7 @@ def test_a_premium_is_measured_against_peers(spark, silver):
 
 
 def test_a_posting_that_may_still_be_up_does_not_count_as_closed(spark):
-    seen = {"one day": (0, 0), "still up": (99, 100), "three days": (0, 2), "four days": (0, 3)}
+    seen = {"one day": (0, 0), "still up": (98, 140), "three days": (0, 2), "four days": (0, 3), "too new": (100, 103)}
     given = captures(spark, *(capture(key, day) for key, days in seen.items() for day in days))
     survival = history.estimate_survival(given, closed_before=START.date() + timedelta(days=100))
     assert rows(survival.drop("job_category")) == [(1, 4, 1, 0.75), (2, 3, 0, 0.75), (3, 2, 1, 0.375), (4, 1, 1, 0.0)]
@@ -122,6 +122,26 @@ def test_a_description_is_lost_if_under_half_is_left(spark):
     assert values(history.find_lost_descriptions(captures(spark, *given)), "external_job_id") == ["gone", "stub"]
 
 
+def test_uploads_that_all_fall_in_one_hour_are_still_sliced_evenly(spark):
+    uploads = captures(spark, *(capture("hot", uploaded=second / 86_400) for second in range(800)))
+    sizes = values(with_slice(uploads, slice_bounds(uploads)).groupBy("slice").count(), "count")
+    assert len(sizes) >= 8 and max(sizes) <= 130
+
+
+def test_one_text_under_two_spellings_is_one_job(silver):
+    given = silver(capture("a"), capture("b", company="Northwind A/S"))
+    assert rows(distinct_jobs.rank_by_jobs(given, date(2026, 3, 1), 10)) == [("Northwind", 1, 2)]
+
+
+def test_a_reworded_copy_is_not_exclusive(silver):
+    text = " ".join(f"word{number}" for number in range(100))
+    given = silver(
+        capture("original", source="a", description=text),
+        capture("copy", source="b", description=f"Apply now: {text}", company="Agency", date=published(1)),
+    )
+    assert rows(distinct_jobs.compare_boards(given)) == [("a", 1, 0, 0.0, 1), ("b", 1, 0, 0.0, 0)]
+
+
 def test_copies_of_a_job_count_once(silver):
     given = silver(
         capture("original", source="a", url="x"),
