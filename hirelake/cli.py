@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import jobs
 from hirelake.operators.tagging import InvalidPatternError
-from hirelake.plans import catalog, questions, saved_queries
+from hirelake.plans import answers, catalog, questions
 from hirelake.plans.data_tests import DataTestError, raise_on_failures, run_data_tests
 from hirelake.plans.dictionary import load_dictionary
 from hirelake.plans.marts import publish
 from hirelake.plans.monitoring import StaleSourceError, check_freshness, raise_on_stale_sources
+from hirelake.plans.reading import Refusal
 from hirelake.plans.refresh import read_published, refresh
-from hirelake.plans.snapshots import upload_pending
+from hirelake.plans.search import search_postings
+from hirelake.plans.staging import check_staging, upload_pending
 from hirelake.session import build_session
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.dataset import TERMS_TABLE, read_bronze, read_terms
 from hirelake.sources.dictionary import read_lines
 from hirelake.sources.feeds import FEEDS, PORTAL, Feed
 from hirelake.sources.landing import LandingZone
-from hirelake.sources.lease import AlreadyRunningError, exclusive_run
+from hirelake.sources.lease import AlreadyRunningError, LeaseLostError, exclusive_run
 from hirelake.sources.scratch import materialize
 from hirelake.sources.starter_terms import starter_terms
 from hirelake.sources.store import Table
@@ -46,12 +48,18 @@ _EXPECTED_FAILURES = (
     DataTestError,
     FileNotFoundError,
     InvalidPatternError,
+    LeaseLostError,
+    Refusal,
     StaleSourceError,
     UsageError,
-    saved_queries.UnknownQuestionError,
 )
 
 
+def _check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the staged files that are not proper snapshots of a known source, and why."""
+    return check_staging(LandingZone(spark, args.staging)).where("size(violations) > 0")
+
+
 def _upload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the staged snapshots that have not landed yet."""
     return upload_pending(LandingZone(spark, args.staging), LandingZone(spark, args.landing), args.dry_run)
@@ -84,7 +92,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the daily job: ingest, rebuild Silver and the marts, and test them."""
     landing, terms = LandingZone(spark, args.landing), read_terms(spark, args.state)
     options = {"evolve": args.evolve, "incremental": args.incremental, "database": args.database}
-    return refresh(landing, args.state, args.output, terms, feeds=_feeds(args.platforms), **options).summary()
+    options |= {"feeds": _feeds(args.platforms), "wait_seconds": args.wait}
+    return refresh(landing, args.state, args.output, terms, **options).summary()
 
 
 def _test(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -134,16 +143,22 @@ def _poll(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over Bronze, Silver and the marts."""
-    _register(spark, args)
+    catalog.register(_relations(spark, args))
     return spark.sql(args.statement)
 
 
 def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer a question in plain language with the saved query that fits it."""
-    query = saved_queries.choose_query(args.question)
-    print(f"{query.title}. {catalog.RELATION_NOTES[query.relation]}")
-    _register(spark, args)
-    return saved_queries.answer([args.question], read_terms(spark, args.state), args.now.date())[args.question]
+    """Answer a question in plain language, or say which part of it was not understood."""
+    (found,) = answers.answer([args.question], _relations(spark, args), read_terms(spark, args.state), args.now.date())
+    if found.rows is None:
+        raise Refusal(found.note, found.status)
+    print(found.note)
+    return found.rows
+
+
+def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the feed's postings whose full text best matches some words."""
+    return search_postings(read_published(spark, args.output)["evaluation_feed"], [args.words], args.top)
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
@@ -168,8 +183,8 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(spark, args.data, **values)
 
 
-def _register(spark: SparkSession, args: Arguments) -> None:
-    catalog.register({"bronze": read_bronze(spark, args.state), **read_published(spark, args.output)})
+def _relations(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
+    return {"bronze": Bronze(spark, args.state, PORTAL).read_typed(), **read_published(spark, args.output)}
 
 
 def _feeds(platforms: Sequence[str]) -> list[Feed]:
@@ -201,9 +216,11 @@ _OPTIONS = {
     "--platforms": dict(choices=_PLATFORMS, default=[PORTAL.platform], nargs="+"),
     "--dry-run": dict(action="store_true", help="only list the files"),
     "--gate": dict(action="store_true", help="quarantine captures that lack a key, title, employer or date"),
-    "--evolve": dict(action="store_true", help="add a column for each new JSON field"),
+    "--evolve": dict(action=argparse.BooleanOptionalAction, default=True, help="add a column for each new field"),
     "--incremental": dict(action="store_true", help="merge new captures instead of rereading all of Bronze"),
-    "--database": dict(help="also publish Silver and the marts as views in this database of the metastore"),
+    "--database": dict(help="also publish views in the metastore's namespaces DATABASE_bronze, _silver and _gold"),
+    "--wait": dict(type=float, default=float("inf"), metavar="SECONDS", help="the longest wait for another run"),
+    "--top": dict(type=int, default=20, metavar="K", help="how many postings to find"),
     "--csv": dict(help="a file headed canonical_term,match_pattern; without it, the starter dictionary"),
     "--now": dict(type=_instant, default=datetime.now(timezone.utc), help="the time to go by instead of the clock"),
     "--watch": dict(nargs="+", default=[], metavar="TERM", help="the technologies to be alerted to"),
@@ -228,11 +245,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(option, **_OPTIONS.get(option, {}))
 
     result = ("--to", "--show")
+    add("check", _check, "--staging", *result)
     add("upload", _upload, "--staging", "--landing", "--dry-run", *result)
     add("infer-schema", _infer_schema, "--landing", "--state", *result)
     add("ingest", _ingest, "--landing", "--state", "--platform", "--gate", "--evolve", *result)
     add("load-dictionary", _load_dictionary, "--state", "--csv", *result)
-    modes = ("--evolve", "--incremental", "--database")
+    modes = ("--evolve", "--incremental", "--database", "--wait")
     add("refresh", _refresh, "--landing", "--state", "--output", "--platforms", *modes, *result)
     add("test", _test, "--state", "--output", *result)
     add("freshness", _freshness, "--state", "--platforms", "--now", *result)
@@ -240,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     add("poll", _poll, "--output", "--cursor", "--inclusive", *result)
     add("sql", _sql, "statement", "--state", "--output", *result)
     add("ask", _ask, "question", "--state", "--output", "--now", *result)
+    add("search", _search, "words", "--output", "--top", *result)
     add("superseded", _superseded, "folder")
     add("run", _run, "job", "--data", "--set", "--now", *result)
     listing = commands.add_parser("jobs", help="List the jobs, or describe one.")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.models import classifiers, clusters, forecast, pay
 from hirelake.plans import (
+    answers,
     dictionary,
     distinct_jobs,
     employers,
@@ -21,10 +22,11 @@ from hirelake.plans import (
     refresh,
     reviews,
     salaries,
-    saved_queries,
+    search,
     seekers,
     silver,
     snapshots,
+    staging,
     technologies,
     versions,
 )
@@ -34,7 +36,9 @@ Job = Callable[..., DataFrame]
 
 JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     "Ingestion": (
+        staging.source_contract_check,
         snapshots.pending_snapshots,
+        staging.snapshot_upload,
         snapshots.snapshot_listing,
         archive.landing_schema_inference,
         archive.bronze_ingest,
@@ -45,6 +49,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     ),
     "Silver and the marts": (
         refresh.daily_refresh,
+        refresh.queued_refreshes,
+        refresh.catalog_publish,
         silver.latest_capture,
         silver.clean_postings,
         silver.union_sources,
@@ -61,7 +67,9 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         questions.postings_with_terms,
         questions.postings_since,
         questions.latest_postings,
-        saved_queries.natural_language_questions,
+        search.posting_search,
+        answers.natural_language_questions,
+        answers.question_benchmark,
     ),
     "Quality and monitoring": (
         quality.quality_gate,

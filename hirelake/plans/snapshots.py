@@ -4,7 +4,7 @@ A snapshot is known by its platform and file name. Sizes and times are not compa
 never replaced.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import date_in_path
@@ -12,21 +12,24 @@ from hirelake.operators.ranking import numbered
 from hirelake.operators.rows import union_all
 from hirelake.sources.dataset import read_captures, read_table
 from hirelake.sources.feeds import FEEDS
-from hirelake.sources.landing import LandingZone
 
 SNAPSHOT_KEY = ["source_platform", "file_name"]
+SNAPSHOT_PATH = r"\A[^/]+/[^/]*\.json\z"
 
 # The folders that the paths in a dataset's tables start with.
 STAGING_ROOT = "/staging"
 LANDING_ROOT = "/landing"
 
 
-def as_snapshots(files: DataFrame, path: str, root: str) -> DataFrame:
-    """The rows whose ``path`` is ``<root>/<platform>/<name>.json``, with those two pieces in its place."""
-    rest = F.substr(path, F.lit(len(root) + 2))
-    snapshots = files.where(F.col(path).startswith(f"{root}/") & rest.rlike(r"\A[^/]+/[^/]*\.json\z"))
-    pieces = {"source_platform": F.substring_index(rest, "/", 1), "file_name": F.substring_index(rest, "/", -1)}
-    return snapshots.withColumns(pieces).drop(path)
+def relative_to(root: str, path: str) -> Column:
+    """What follows ``root`` in the column ``path``; null if it lies elsewhere."""
+    return F.when(F.col(path).startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
+
+
+def as_snapshots(files: DataFrame, path: Column) -> DataFrame:
+    """The rows whose relative ``path`` is ``<platform>/<name>.json``, with those two pieces added."""
+    pieces = {"source_platform": F.substring_index(path, "/", 1), "file_name": F.substring_index(path, "/", -1)}
+    return files.where(path.rlike(SNAPSHOT_PATH)).withColumns(pieces)
 
 
 def find_pending(staged: DataFrame, landed: DataFrame) -> DataFrame:
@@ -35,15 +38,6 @@ def find_pending(staged: DataFrame, landed: DataFrame) -> DataFrame:
     return numbered(pending, ["source_platform"], [F.col("file_name")], "upload_order")
 
 
-def upload_pending(staging: LandingZone, landing: LandingZone, dry_run: bool = False) -> DataFrame:
-    """Copy the staged snapshots that have not landed, byte for byte and from the executors, and list them."""
-    staged = as_snapshots(staging.files(), "path", staging.root).withColumnRenamed("length", "size_bytes")
-    pending = find_pending(staged, as_snapshots(landing.files(), "path", landing.root))
-    if not dry_run:
-        landing.copy_from(staging, pending.selectExpr("source_platform AS platform", "file_name AS name"))
-    return pending
-
-
 def trace_snapshots(staged: DataFrame, landed: DataFrame, ingested: DataFrame) -> DataFrame:
     """How far each snapshot has come. ``ingested`` has the ``count`` of each one's captures."""
     sightings = union_all(
@@ -65,9 +59,9 @@ def trace_snapshots(staged: DataFrame, landed: DataFrame, ingested: DataFrame) -
 def _read_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     ingested = read_captures(spark, data_dir, FEEDS).groupBy("source_file").count()
     return (
-        as_snapshots(read_table(spark, data_dir, "staged_files"), "staged_path", STAGING_ROOT),
-        as_snapshots(read_table(spark, data_dir, "landing_files"), "source_file", LANDING_ROOT),
-        as_snapshots(ingested, "source_file", LANDING_ROOT),
+        as_snapshots(read_table(spark, data_dir, "staged_files"), relative_to(STAGING_ROOT, "staged_path")),
+        as_snapshots(read_table(spark, data_dir, "landing_files"), relative_to(LANDING_ROOT, "source_file")),
+        as_snapshots(ingested, relative_to(LANDING_ROOT, "source_file")),
     )
 
 

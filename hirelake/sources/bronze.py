@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,11 +14,11 @@ from hirelake.sources.files import Folder, file_stream
 from hirelake.sources.snapshots import UNTYPED, common_type
 from hirelake.sources.store import Table
 
-# A feed with more fields than this uses data as field names, and needs a person to look at it.
-MAX_FIELDS = 5_000
-
 _RESERVED_COLUMNS = {*LINEAGE.names, "reject_reason", "file_text"}
 
+# The SQL types of nested values that Spark describes otherwise. Mixed values are a VARIANT, and stay text.
+_NESTED_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VOID": "STRING", "VARIANT": "STRING"}
+
 
 class Bronze:
     """A platform's captures, its quarantine and its reading progress, all in the folder ``root``.
@@ -38,30 +38,34 @@ class Bronze:
         self.progress_dir = f"{root}/progress/{feed.platform}"
         # Given as a pattern, a single file is as good a source for a stream as a folder is.
         folder, pattern = Folder(spark, history_dir or root), f"{feed.bronze_name}[.]parquet"
-        self._history = f"{folder.path}/{pattern}" if folder.find(pattern) else None
+        self.history = f"{folder.path}/{pattern}" if folder.find(pattern) else None
 
     def read(self) -> DataFrame:
-        if self._history and not self.captures.exists():
+        if self.history and not self.captures.exists():
             return self._read_history()[0]
         return union_all([*self._read_history(), self.captures.read()])
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The documented columns as a stream. A run sees the captures that were ingested before this call."""
-        paths = [self._history] if self._history else []
+        paths = [self.history] if self.history else []
         if not paths or self.captures.exists():
-            paths.append(self.captures.current_glob())
+            paths.append(self.captures.glob())
         reader = file_stream(self.spark, files_per_batch).schema(self.feed.bronze_schema)
         return union_all(map(reader.parquet, paths))
 
     def read_typed(self) -> DataFrame:
-        """The captures with each undocumented field as its inferred type. Arrays and objects are variants."""
-        types = self.field_types()
-        typed = {
-            name: _as_type(F.col(name), types[field])
-            for field, name in self._columns(types).items()
-            if field not in self.feed.fields
-        }
-        return self.read().withColumns(typed)
+        """The captures with each undocumented field as its inferred type."""
+        return self.read().selectExpr(*self.typed_columns())
+
+    def typed_columns(self) -> list[str]:
+        """SQL for each column of ``read_typed``. What arrays and objects hold is inferred from all stored ones."""
+        known = self.field_types()
+        types = {name: known[field] for field, name in self._columns(known).items() if field not in self.feed.fields}
+        casts = {name: f"try_cast(`{name}` AS {kind})" for name, kind in types.items() if kind != UNTYPED}
+        if nested := [name for name, kind in types.items() if kind in ("array", "struct")]:
+            shapes = self.captures.read().agg(*(F.schema_of_variant_agg(F.try_parse_json(name)) for name in nested))
+            casts |= {name: _parsed(name, shape) for name, shape in zip(nested, shapes.first(), strict=True)}
+        return [f"{casts[name]} AS `{name}`" if name in casts else f"`{name}`" for name in self._schema(known).names]
 
     def field_types(self) -> dict[str, str]:
         """The fields that have been seen in a record, with the type of their values."""
@@ -83,10 +87,8 @@ class Bronze:
         """Take in the ``field_name`` and ``data_type`` rows of a field profile."""
         known = self.field_types()
         types = dict(known)
-        for field, data_type in sorted(profile.select("field_name", "data_type").take(MAX_FIELDS + 1)):
+        for field, data_type in sorted(profile.select("field_name", "data_type").collect()):
             types[field] = common_type(types.get(field, UNTYPED), data_type)
-        if len(types) > MAX_FIELDS:
-            raise ValueError(f"The snapshots of {self.feed.platform} have more than {MAX_FIELDS} different fields.")
         if types != known:
             self.captures.set_schema(self._schema(types))
 
@@ -97,7 +99,7 @@ class Bronze:
         return union_all(part.select("source_file") for part in parts) if parts else None
 
     def _read_history(self) -> list[DataFrame]:
-        return [self.spark.read.schema(self.feed.bronze_schema).parquet(self._history)] if self._history else []
+        return [self.spark.read.schema(self.feed.bronze_schema).parquet(self.history)] if self.history else []
 
     def _columns(self, types: Mapping[str, str]) -> dict[str, str]:
         documented = {field: field for field in self.feed.fields}
@@ -121,7 +123,11 @@ def _column_name(field: str, taken: set[str]) -> str:
     return f"_{re.sub('[^a-z0-9]+', '_', field.lower())}_{digest}"
 
 
-def _as_type(text: Column, data_type: str) -> Column:
-    if data_type in ("array", "struct"):
-        return F.try_parse_json(text)
-    return text if data_type == UNTYPED else text.try_cast(data_type)
+def _parsed(column: str, shape: str) -> str:
+    """SQL that reads a column's JSON by the description that ``schema_of_variant`` gave of it."""
+    if "<" not in shape:
+        return f"`{column}`"
+    names_and_types = rf"`[^`]*`|\w+:|\b({'|'.join(_NESTED_TYPES)})(?:\(\d+,\d+\))?"
+    data_type = re.sub(names_and_types, lambda found: _NESTED_TYPES.get(found[1], found[0]), shape)
+    literal = re.sub(r"['\\]", r"\\\g<0>", data_type)
+    return f"from_json(`{column}`, '{literal}')"

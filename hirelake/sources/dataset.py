@@ -20,6 +20,7 @@ TERMS_TABLE = "technology_terms"
 SCHEMAS = {
     "landing_files": "source_file string, source_platform string, file_modification_time timestamp, content string",
     "staged_files": "staged_path string, size_bytes bigint, modified_at timestamp",
+    "staged_contents": "staged_path string, content string",
     "posting_reviews": (
         "review_id bigint, portal_job_id string, reviewed_at timestamp, "
         "language_label string, role_label string, states_pay boolean"

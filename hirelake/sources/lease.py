@@ -1,53 +1,88 @@
-"""Letting only one run at a time write to a set of tables."""
+"""Letting runs that write to the same tables take turns."""
 
+import logging
+import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from hirelake.sources.files import Folder
+from hirelake.sources.files import Folder, Marker
+
+logger = logging.getLogger(__name__)
 
 # How long after its last sign of life a run is taken to be dead.
 LEASE_SECONDS = 60
 
+# For each lease of this process, the folders that it guards and until when it is safe to write to them.
+_held: dict[Marker, tuple[tuple[str, ...], float]] = {}
+
 
 class AlreadyRunningError(RuntimeError):
-    """Another run holds the lease."""
+    """Another run held the lease for as long as this one would wait."""
+
+
+class LeaseLostError(RuntimeError):
+    """A run could not renew its lease in time, so another may have taken over."""
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, path: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the lease of the folder ``path``, or fail if a run that is alive has it.
+def exclusive_run(
+    spark: SparkSession,
+    *paths: str,
+    lease_seconds: float = LEASE_SECONDS,
+    wait_seconds: float = float("inf"),
+    on_wait: Callable[[], object] = lambda: logger.info("Waiting for another run to end"),
+) -> Iterator[bool]:
+    """Hold the lease of some folders, which is kept in the first, and tell whether another run had to be waited for.
 
-    A run announces itself before it looks for others, so of two that start together at least one sees the
-    other. A run that was killed stops renewing its marker, and the next one waits for that to lapse. All times
-    are the file system's own, which makes the clocks of the machines irrelevant.
+    A run announces itself before it looks for others, so of two that start together at least one sees the other. One
+    that does steps back and tries again after a random pause. A run that was killed stops renewing its marker, which
+    then lapses. Markers are compared by the file system's own times, so the machines' clocks are irrelevant.
     """
-    folder = Folder(spark, f"{path}/runs")
-    marker = folder.create_marker()
-    finished = threading.Event()
+    folder, asked_at, waited = Folder(spark, f"{paths[0]}/runs"), time.monotonic(), False
+    while True:
+        announced_at, marker = time.monotonic(), folder.create_marker()
+        times = folder.find("*")
+        own_time = times.pop(marker.name)
+        if all(own_time - other >= lease_seconds for other in times.values()):
+            break
+        marker.remove()
+        if announced_at - asked_at >= wait_seconds:
+            raise AlreadyRunningError(f"Another run is active. It renews its lease in {folder.path}")
+        if not waited:
+            on_wait()
+        waited = True
+        time.sleep(random.uniform(0.1, 0.6))
+
+    guarded, finished = tuple(f"{path.rstrip('/')}/" for path in paths), threading.Event()
+    _held[marker] = guarded, announced_at + lease_seconds * 0.75
 
     def keep_alive() -> None:
-        while not finished.wait(lease_seconds / 6):
-            marker.renew()
+        while not finished.wait(lease_seconds / 8) and (began := time.monotonic()) < _held[marker][1]:
+            try:
+                marker.renew()
+            except (OSError, Py4JError) as error:
+                logger.warning("Could not renew the lease in %s: %s", folder.path, error)
+                continue
+            if time.monotonic() < _held[marker][1]:
+                _held[marker] = guarded, began + lease_seconds * 0.75
 
     heartbeat = threading.Thread(target=keep_alive, daemon=True)
     heartbeat.start()
     try:
-        _outlast_others(folder, marker.name, lease_seconds)
-        yield
+        yield waited
     finally:
         finished.set()
         heartbeat.join()
+        del _held[marker]
         marker.remove()
 
 
-def _outlast_others(folder: Folder, own: str, lease_seconds: float) -> None:
-    markers = at_first = folder.find("*")
-    while recent := [name for name in markers if name != own and markers[own] - markers[name] < lease_seconds]:
-        if any(markers[name] != at_first.get(name) for name in recent):
-            raise AlreadyRunningError(f"Another run is active. It renews its lease in {folder.path}")
-        time.sleep(1)
-        markers = folder.find("*")
+def check_lease(path: str) -> None:
+    """Fail if ``path`` lies under a lease of this process that is no longer safe. A lapsed lease never comes back."""
+    if any(path.startswith(guarded) and time.monotonic() >= until for guarded, until in list(_held.values())):
+        raise LeaseLostError(f"The lease was not renewed in time, so nothing more is written to {path}")

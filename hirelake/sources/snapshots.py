@@ -1,8 +1,9 @@
 """Reading the text of a snapshot file.
 
-A snapshot is a JSON array of objects or a single object, on any number of lines. A blank file holds no records.
-Anything else is broken as a whole: Spark's own JSON source would accept trailing garbage and lenient syntax,
-and could not tell an empty file from a broken one, so files are read as text and parsed here.
+A snapshot is a JSON array of objects or a single object, on any number of lines and perhaps after a byte order mark.
+A blank file holds no records. Anything else is broken as a whole: Spark's own JSON source would accept trailing garbage
+and lenient syntax, and could not tell an empty file from a broken one, so files are read as text and parsed here.
+All values are parsed as text, so ingestion and the profile of fields agree on which files are broken.
 """
 
 import json
@@ -11,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # The type of a field that has only ever been null.
 UNTYPED = "void"
@@ -21,26 +22,47 @@ _END_MARK = uuid4().hex
 
 # Only standard JSON is accepted, and no field's name has a special meaning.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _END_MARK}
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# Each of the two patterns finds its next value by stepping over whole tokens, so it never looks inside a string.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+_EXACT_NUMBER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+_NEXT_INEXACT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"\d-]++|{_EXACT_NUMBER})*+)({_INEXACT_NUMBER})(?=\s*+[,}}\]])'
+_NEXT_STRING_VALUE = rf'\G((?:"{_STRING_REST}|[^":]++|:(?!\s*+"))*+:\s*+")({_STRING_REST})'
+_NUMBER_MARK = f"x{_END_MARK}"
 
 
 def parse_records(content: Column, fields: Sequence[str]) -> Column:
     """A file's records as an array of structs of strings, or null if the file is broken.
 
-    A value that is not a string becomes its JSON text. The parser would respell a number such as ``1.50``, so
-    those are put in quotes first.
+    A value that is not a string becomes its JSON text. The parser would respell or round a number such as ``1.50``, so
+    those pass through it as marked strings, at any depth. ``as_written`` takes the marks off again.
     """
-    keys = "|".join(name for name in fields if name.isidentifier())
-    exact = F.regexp_replace(content, rf'("(?:{keys})"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
-    return _parse(exact, content, StructType([StructField(name, StringType()) for name in fields]), fields[0])
+    marked = F.regexp_replace(content, _NEXT_INEXACT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return _parse(marked, content, StructType([StructField(name, StringType()) for name in fields]), fields[0])
+
+
+def as_written(column: str) -> str:
+    """SQL for a column of values from ``parse_records``, with their numbers as the file had them."""
+    unmarked = f"""regexp_replace(`{column}`, '"?{_NUMBER_MARK}"?', '')"""
+    return f"if(left(`{column}`, 1) IN ('x', '[', '{{'), {unmarked}, `{column}`) AS `{column}`"
+
+
+def parse_fields(content: Column) -> Column:
+    """A file's records as maps of all their fields, or null if it is broken. Strings begin with an added ``s``."""
+    marked = F.regexp_replace(content, _NEXT_STRING_VALUE, "$1s$2")
+    return F.transform(_parse(marked, content, MapType(StringType(), StringType()), "end"), _last_of_each_key)
+
+
+def is_array(content: Column) -> Column:
+    return content.rlike(rf"\A{_BYTE_ORDER_MARK}?\s*+\[")
 
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Per ``source_platform`` and top-level ``field_name``, its ``data_type`` and non-null ``value_count``."""
-    content = F.col("content")
-    parsed = _parse(content, content, MapType(StringType(), VariantType()), "end")
-    records = files.select("source_platform", F.explode(parsed).alias("record"))
-    fields = records.select("source_platform", F.inline(_last_of_each_key(F.col("record"))))
+    records = files.select("source_platform", F.explode(parse_fields(F.col("content"))).alias("record"))
+    fields = records.select("source_platform", F.explode("record"))
     typed = fields.select("source_platform", F.col("key").alias("field_name"), _type_of(F.col("value")).alias("type"))
     least, greatest = F.min("type"), F.max("type")
     data_type = (
@@ -67,34 +89,33 @@ def _parse(text: Column, original: Column, record: DataType, any_field: str) ->
 
     Only if the mark is read as the second element was the whole file a single, complete value.
     """
-    is_array = original.rlike(r"\A\s*+\[")
-    opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, "").otherwise("]")
+    is_list = is_array(original)
+    opening, closing = F.when(is_list, "[").otherwise("[["), F.when(is_list, "").otherwise("]")
+    text = F.substr(text, original.startswith(_BYTE_ORDER_MARK).cast("int") + 1)
     wrapped = F.concat(opening, text, closing, F.lit(f",[{json.dumps({any_field: _END_MARK})}]]"))
 
     def records_if_whole(parsed: Column) -> Column:
-        records, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[any_field].try_cast("string")
+        records, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[any_field]
         all_objects = F.forall(records, lambda element: element.isNotNull())
-        return F.when((mark == _END_MARK) & all_objects & (is_array | (F.size(records) <= 1)), records)
+        return F.when((mark == _END_MARK) & all_objects & (is_list | (F.size(records) <= 1)), records)
 
     return F.transform(F.array(F.from_json(wrapped, ArrayType(ArrayType(record)), _STRICT)), records_if_whole)[0]
 
 
 def _last_of_each_key(record: Column) -> Column:
-    """A record's entries. If it repeats a key, the last value counts, as it does in ``parse_records``."""
+    """If a record repeats a key, the last value counts, as it does in ``parse_records``."""
     keys, entries = F.map_keys(record), F.map_entries(record)
     last_ones = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(F.map_from_entries(last_ones))
 
 
 def _type_of(value: Column) -> Column:
-    names = {
-        "BOOLEAN": "boolean",
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "struct",
-    }
-    kind = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), kind)
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(first == "s", "string")
+        .when(first == "[", "array")
+        .when(first == "{", "struct")
+        .when(first.isin("t", "f"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import lookup, narrowed
 from hirelake.operators.ranking import first_per_key
 from hirelake.sources.files import Folder
+from hirelake.sources.lease import check_lease
 
 logger = logging.getLogger(__name__)
 
@@ -76,9 +77,9 @@ class Table:
         reader = self.spark.read.schema(self._schema_of(commits[-1]))
         return reader.parquet(*(commit.path for commit in commits))
 
-    def current_glob(self) -> str:
-        """A path pattern for just the finished writes, so that a file stream never sees an unfinished one."""
-        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self._current())
+    def glob(self, commits: Sequence[Commit] = ()) -> str:
+        """A path pattern for some writes, or all current ones, so that a reader never sees an unfinished one."""
+        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in commits or self._current())
         return f"{self._folder.path}/{{{names}}}"
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
@@ -111,6 +112,7 @@ class Table:
         path = f"{self._folder.path}/{number:010d}-{kind}-{uuid4().hex}-{quote(label, safe='')}"
         if rows is not None:
             rows.write.parquet(path)
+        check_lease(path)
         Folder(self.spark, path).write_text(SCHEMA_FILE, schema.json())
         logger.info("Wrote %s", path)
         return Commit(number, kind == _FULL, label, path)
@@ -123,7 +125,7 @@ class KeyedTable(Table):
     """A table with one row per key, where a merge writes only the rows that change.
 
     Reading lays those changes over the last full copy. A new full copy is made once ``compact_after`` merges
-    have piled up. Null is a key like any other.
+    have piled up and hold a tenth as many rows, so its cost is in proportion to theirs. Null is a key like any other.
     """
 
     compact_after = 24
@@ -137,7 +139,8 @@ class KeyedTable(Table):
         commits = self.commits()
         if done := _with_label(commits, label):
             return done
-        if len(_since_last_full(commits)) > self.compact_after:
+        current = _since_last_full(commits)
+        if len(current) > self.compact_after and 10 * self._count(current[1:]) >= self._count(current[:1]):
             commits.append(self.replace(self.read()))
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
@@ -169,7 +172,11 @@ class KeyedTable(Table):
         return lookup(after, before.select(*self.keys, row.alias("before")), self.keys)
 
     def _select(self, commits: Sequence[Commit], wanted: DataFrame) -> DataFrame:
-        return self._latest(lookup(self.read_commits(commits), wanted, wanted.columns, "left_semi"), commits)
+        nearly = narrowed(self.read_commits(commits), wanted, wanted.columns)
+        return self._latest(lookup(nearly, wanted, wanted.columns, "left_semi"), commits)
+
+    def _count(self, commits: Sequence[Commit]) -> int:
+        return self.read_commits(commits).count()
 
     def _latest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """The last version of each key among rows of ``commits``. A full copy has no bookkeeping columns."""

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from hirelake.functions.titles import is_relevant
-from hirelake.operators.joins import tiled_join
+from hirelake.operators.joins import narrowed, tiled_join
 from hirelake.plans.marts import TAGS, with_tags
 from hirelake.plans.matching import job_key
 from hirelake.plans.silver import POSTING_KEY
 from hirelake.sources.dataset import read_terms
 from hirelake.sources.feeds import FEEDS, NETWORK, PORTAL
-from hirelake.sources.scratch import scratch_path
+from hirelake.sources.scratch import materialize, scratch_path
 from hirelake.sources.store import Table
 from hirelake.streaming.batches import drain, replay_captures
 
@@ -66,7 +66,7 @@ def pair_sources(captures: DataFrame, state_dir: str, hours: int = PAIRING_HOURS
         if earlier := [other for other in sightings.commits() if other.number < commit.number]:
             first, last = map(F.lit, fresh.agg(F.min("period") - 1, F.max("period") + 1).first())
             nearby = sightings.read_commits(earlier).where(F.col("period").between(first, last))
-            known = known.union(nearby.withColumn("is_fresh", F.lit(False)))
+            known = known.union(narrowed(nearby, fresh, ["job_key"]).withColumn("is_fresh", F.lit(False)))
         matches = _fresh_matches(known, reach)
         _append_unsent(pairs, matches, matches.columns, label)
 
@@ -107,7 +107,10 @@ def _relevant(captures: DataFrame) -> DataFrame:
 
 
 def _append_unsent(sent: Table, alerts: DataFrame, key: list[str], label: str) -> None:
-    sent.append(alerts.join(sent.read(), key, "left_anti") if sent.exists() else alerts, label)
+    if sent.exists():
+        alerts = materialize(alerts, "alerts")
+        alerts = alerts.join(narrowed(sent.read(), alerts, key), key, "left_anti")
+    sent.append(alerts, label)
 
 
 def stream_technology_alerts(

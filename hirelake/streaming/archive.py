@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc
-from hirelake.operators.rows import union_all
+from hirelake.operators.rows import literal_rows, union_all
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import NETWORK, PORTAL, Feed
 from hirelake.sources.landing import archived_landing_zone
@@ -87,17 +87,17 @@ def schema_evolution_ingest(spark: SparkSession, data_dir: str, split: datetime
         ingest(landing.restore(arrival), bronze, evolve=True)
         first_runs = dict.fromkeys(bronze.field_types(), run_no) | first_runs
 
+    columns = bronze.columns()
     fields = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            F.lit(field in PORTAL.fields).alias("is_documented"),
-            F.lit(first_runs.get(field)).cast("int").alias("first_run"),
-            F.count(column).alias("filled_rows"),
-            (F.count("*") - F.count(column)).alias("null_rows"),
-        )
-        for field, column in bronze.columns().items()
+        {"pos": number, "field_name": field, "is_documented": field in PORTAL.fields, "first_run": first_runs[field]}
+        for number, field in enumerate(columns)
+        if field in first_runs
     ]
-    return bronze.read().agg(F.array(*fields).alias("fields")).select(F.inline("fields")).where("first_run IS NOT NULL")
+    are_null = ", ".join(f"isnull(`{name}`)" for name in columns.values())
+    cells = bronze.read().selectExpr(f"posexplode(array({are_null})) AS (pos, is_null)").groupBy("pos")
+    counts = cells.agg(F.count_if(~F.col("is_null")).alias("filled_rows"), F.count_if("is_null").alias("null_rows"))
+    described = literal_rows(spark, fields, "pos int, field_name string, is_documented boolean, first_run int")
+    return described.join(counts, "pos").drop("pos")
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.rows import union_all
 from hirelake.session import temporary_setting
@@ -40,16 +40,28 @@ def drain(
     def with_label(batch: DataFrame, number: int) -> None:
         handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}")
 
-    def start() -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(with_label).trigger(availableNow=True)
-        if state_partitions is None:
-            return writer.start(checkpointLocation=progress_dir)
-        with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
-            return writer.start(outputMode="update", checkpointLocation=progress_dir)
-
     listing_tasks = spark.conf.get(_LISTING_TASKS, None) or spark.sparkContext.defaultParallelism
     with temporary_setting(spark, _LISTING_TASKS, listing_tasks):
-        start().awaitTermination()
+        if state_partitions is None:
+            writer = stream.writeStream
+        else:
+            writer = _with_shuffle_partitions(stream, state_partitions).writeStream.outputMode("update")
+        writer = writer.foreachBatch(with_label).trigger(availableNow=True)
+        writer.start(checkpointLocation=progress_dir).awaitTermination()
+
+
+def _with_shuffle_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own, so that queries on other threads never see the setting."""
+    spark, name = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"global_temp.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def stream_captures(tables: Sequence[Bronze]) -> DataFrame:

@@ -9,9 +9,9 @@ from hirelake.functions.dates import parse_posted_date
 from hirelake.operators.rows import union_all, with_column_once
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import FEEDS, LINEAGE, Feed
-from hirelake.sources.landing import FILES_PER_BATCH, LandingZone
+from hirelake.sources.landing import FILES_PER_BATCH, LandingZone, RestoredLandingZone
 from hirelake.sources.scratch import materialize
-from hirelake.sources.snapshots import UNTYPED, field_profile, parse_records
+from hirelake.sources.snapshots import UNTYPED, as_written, field_profile, parse_records
 from hirelake.sources.store import Commit
 from hirelake.streaming.batches import drain
 
@@ -36,8 +36,16 @@ def ingest(
         raise ValueError(f"A batch has from 1 to {FILES_PER_BATCH} files.")
     bronze.create()
     before = bronze.captures.commits()
-    files = landing.stream(bronze.feed.platform, files_per_batch)
-    drain(files, bronze.progress_dir, lambda batch, label: _land(landing.snapshots(batch), label, bronze, gate, evolve))
+
+    def read_new(zone: LandingZone, progress_dir: str) -> None:
+        files = zone.stream(bronze.feed.platform, files_per_batch)
+        drain(files, progress_dir, lambda batch, label: _land(zone.snapshots(batch), label, bronze, gate, evolve))
+
+    read_new(landing, bronze.progress_dir)
+    if (hidden := landing.hidden_snapshots()) is not None:
+        # A stream does not see these, so it is given copies of them under other names.
+        own, folder = hidden.where(hidden.source_platform == bronze.feed.platform), f"{bronze.progress_dir}-hidden"
+        read_new(RestoredLandingZone(own, f"{folder}/copies").restore(), f"{folder}/progress")
     return _appended_since(bronze, before)
 
 
@@ -56,7 +64,8 @@ def usable_captures(feed: Feed) -> Column:
 
 def infer_schemas(landing: LandingZone, bronze_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Profile the fields of all landed snapshots, and save each feed's as the schema of its Bronze table."""
-    profile = materialize(field_profile(landing.snapshots(landing.files())), "field-profile")
+    files = [part for part in (landing.snapshots(landing.files()), landing.hidden_snapshots()) if part is not None]
+    profile = materialize(field_profile(union_all(files)), "field-profile")
     for feed in feeds:
         Bronze(landing.spark, bronze_dir, feed).widen(profile.where(F.col("source_platform") == feed.platform))
     return profile.replace(UNTYPED, "string", "data_type")
@@ -68,10 +77,13 @@ def _land(files: DataFrame, label: str, bronze: Bronze, gate: Column | None, evo
         bronze.widen(field_profile(files))
     schema, columns = bronze.schema(), bronze.columns()
     parsed = with_column_once(files, "records", parse_records(F.col("content"), list(columns)))
-    parsed = parsed.withColumn("file_text", F.when(F.isnull("records"), F.col("content"))).drop("content").persist()
+    parsed = parsed.withColumn("file_text", F.when(F.isnull("records"), F.col("content"))).drop("content")
+    if (held := bronze.files_from_elsewhere(stream_id=label.split(".")[0])) is not None:
+        parsed = parsed.join(_repeated_paths(files, held), "source_file", "left_anti")
+    unseen = parsed.persist()
     try:
-        unseen = _without_files(parsed, bronze.files_from_elsewhere(stream_id=label.split(".")[0]))
-        captures = unseen.select(F.inline("records"), *LINEAGE.names).toDF(*columns.values(), *LINEAGE.names)
+        records = unseen.select(F.inline("records"), *LINEAGE.names).toDF(*columns.values(), *LINEAGE.names)
+        captures = records.selectExpr(*map(as_written, columns.values()), *LINEAGE.names)
         judged = captures.withColumn("reject_reason", F.lit(None).cast("string") if gate is None else gate)
         broken = unseen.where("file_text IS NOT NULL").drop("records").withColumn("reject_reason", F.lit(BROKEN_FILE))
         rejected = union_all([judged.where("reject_reason IS NOT NULL"), broken])
@@ -80,15 +92,12 @@ def _land(files: DataFrame, label: str, bronze: Bronze, gate: Column | None, evo
         bronze.quarantine.append(rejected.hint("rebalance"), label)
         bronze.captures.append(accepted.hint("rebalance"), label)
     finally:
-        parsed.unpersist()
+        unseen.unpersist()
 
 
-def _without_files(batch: DataFrame, held: DataFrame | None) -> DataFrame:
+def _repeated_paths(batch: DataFrame, held: DataFrame) -> DataFrame:
     """Both broadcasts hold at most the batch's ``files_per_batch`` paths, however long the history is."""
-    if held is None:
-        return batch
-    repeated = held.join(F.broadcast(batch.select("source_file")), "source_file", "left_semi").distinct()
-    return batch.join(F.broadcast(repeated), "source_file", "left_anti")
+    return F.broadcast(held.join(F.broadcast(batch.select("source_file")), "source_file", "left_semi").distinct())
 
 
 def _appended_since(bronze: Bronze, before: Sequence[Commit]) -> DataFrame:

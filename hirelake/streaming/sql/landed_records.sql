@@ -8,5 +8,5 @@ FROM (
         WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]')
         ELSE [content::JSON]
     END AS elements
-    FROM landing_files
+    FROM (SELECT * REPLACE (if(starts_with(content, chr(65279)), content[2:], content) AS content) FROM landing_files)
 )

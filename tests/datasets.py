@@ -202,7 +202,13 @@ def awkward_tables(seed=0):
         for currency in ("EUR", "USD", "GBP")
         for day in (date(2026, 1, 1) + timedelta(days=15 * step) for step in range(15))
     ]
+    odd_names = {
+        f"/staging/portal/{name}2026-03-09.json" for name in ("_", ".", "[a] {b} 5% +#", "a/")
+    } | {"/elsewhere"}
+    texts = ["", "\ufeff[]", "[{}]", "[][]", *(file["content"] for file in landed[3:])]
+    contents = zip(sorted(staged | odd_names), texts)
     return {
+        "staged_contents": [{"staged_path": path, "content": content} for path, content in contents],
         "portal_captures": portal + portal[:40],
         "network_captures": network + network[:10],
         "landing_files": landed,

@@ -49,6 +49,10 @@ def test_published_tables_can_be_tested_polled_and_asked(hirelake, capsys):
     assert "Next cursor: 2026-03-09" in capsys.readouterr().out
     assert hirelake("sql", "state output", "SELECT count(remote) AS n FROM bronze") == [{"n": 1}]
     assert [row["external_job_id"] for row in hirelake("ask", "state output", "Which jobs mention SQL?")] == ["b"]
+    actual = hirelake("sql", "state output", "SELECT DISTINCT typeof(remote) AS type FROM bronze")
+    assert actual == [{"type": "boolean"}]
+    assert [row["external_job_id"] for row in hirelake("search", "output", "sql")] == ["b"]
+    assert len(hirelake("check", "staging")) == 2
     assert hirelake("ask", "state output", "Will it rain?") is None
 
 

@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hirelake.plans.snapshots import upload_pending
+from hirelake.plans.staging import check_staging, upload_pending
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import NETWORK, PORTAL
 from hirelake.sources.landing import LandingZone
+from hirelake.streaming.archive import landing_schema_inference, schema_evolution_ingest
 from hirelake.streaming.ingest import infer_schemas, ingest, usable_captures
 from tests.comparing import rows, values
 from tests.datasets import START, capture, record, write_dataset, write_snapshot
@@ -132,6 +133,57 @@ def test_ingestion_uses_the_inferred_schema(tmp_path, folder, landing, bronze):
     assert rows(ingest(landing, bronze), *expected) == [("1", "1.0", "9223372036854775808", "1")]
 
 
+def test_inference_and_ingestion_agree_on_awkward_files_and_keep_every_digit(tmp_path, folder, landing, bronze):
+    numbers = '"pay-rate": 12345678901234567890.125, "note": "a\\": 1.50,", "deep": {"id": [1.50, -0]}'
+    write_snapshot(folder / "portal/1.json", f'[{{"portal_job_id": "a", "meta": {{"k": 1, "k": 2}}, {numbers}}}]')
+    write_snapshot(folder / "portal/2.json", '\ufeff[{"portal_job_id": "b", "meta": {"k": 3}}]')
+    profile = infer_schemas(landing, str(tmp_path / "state"))
+    landed = ingest(landing, bronze)
+    for field, count in rows(profile, "field_name", "value_count"):
+        assert landed.dropna(subset=[bronze.columns()[field]]).count() == count
+    assert rows(landed, "portal_job_id", bronze.columns()["pay-rate"], "note", "deep") == [
+        ("a", "12345678901234567890.125", 'a": 1.50,', '{"id":[1.50,-0]}'),
+        ("b", None, None, None),
+    ]
+    assert rows(bronze.read_typed().selectExpr("meta.k + 1", "deep.id[0]")) == [(3, 1.5), (4, None)]
+
+
+def test_a_file_of_thousands_of_fields_stops_nothing_and_loses_nothing(spark, tmp_path):
+    snapshots = {"wide": {f"field_{number}": number for number in range(5001)}, "good": {"id": "1"}}
+    files = [capture(None, source_file=f"/{name}.json", content=json.dumps(own)) for name, own in snapshots.items()]
+    data_dir, expected = write_dataset(tmp_path, landing_files=files), dict.fromkeys([*snapshots["wide"], "id"], 1)
+    assert dict(rows(landing_schema_inference(spark, data_dir), "field_name", "value_count")) == expected
+    assert dict(rows(schema_evolution_ingest(spark, data_dir), "field_name", "filled_rows")) == expected
+
+
+def test_no_snapshot_is_passed_over_for_its_name_or_size(spark, tmp_path, folder, landing, bronze):
+    for name in ("_scan", ".scan", "scan"):
+        write_snapshot(tmp_path / f"staging/portal/{name}.json", [record(name)])
+    write_snapshot(tmp_path / "staging/portal/empty.json", "")
+    assert upload_pending(LandingZone(spark, str(tmp_path / "missing")), landing).count() == 0
+    assert upload_pending(LandingZone(spark, str(tmp_path / "staging")), landing).count() == 4
+    assert (folder / "portal/empty.json").read_bytes() == b""
+    expected = [(name, str(folder / f"portal/{name}.json")) for name in (".scan", "_scan", "scan")]
+    assert rows(ingest(landing, bronze), "portal_job_id", "source_file") == expected
+    assert keys(ingest(landing, bronze)) == []
+
+
+def test_each_fault_of_a_staged_file_is_named(spark, tmp_path):
+    whole = dict.fromkeys(NETWORK.fields) | {"job_id": ""}
+    files = {
+        "network/2026-03-09.json": ([whole, whole], [], 2),
+        "network/2026-02-30.json": ("\ufeff[]", ["undated"], 0),
+        "network/a 2026-03-09.json": (whole, ["not_array"], None),
+        "network/b 2026-03-09.json": ([{"Job_id": 1}], ["extra_field", "absent_field", "missing_key"], 1),
+        "campus/latest.json": ("", ["unknown_source", "undated", "not_array"], None),
+        "notes.json": ("[]", ["bad_path"], None),
+    }
+    for path, (content, *_) in files.items():
+        write_snapshot(tmp_path / path, content)
+    actual = rows(check_staging(LandingZone(spark, str(tmp_path))))
+    assert actual == sorted((path, *own[1:]) for path, own in files.items())
+
+
 def test_uploading_copies_only_what_has_not_landed(spark, tmp_path, folder, landing):
     staging = LandingZone(spark, str(tmp_path / "staging"))
     for name in ("portal/a.json", "portal/b æ.json", "portal/c.txt", "portal/sub/d.json", "campus/a.json"):

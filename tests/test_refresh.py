@@ -1,19 +1,22 @@
+import json
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hirelake.functions.dates import utc
 from hirelake.plans.data_tests import DataTestError
-from hirelake.plans.incremental import silver_upsert, trends_merge
+from hirelake.plans.incremental import SilverTable, silver_upsert, trends_merge
 from hirelake.plans.marts import MARTS, evaluation_feed
 from hirelake.plans.quality import quality_gate
-from hirelake.plans.refresh import daily_refresh, read_published, refresh
+from hirelake.plans.refresh import catalog_publish, daily_refresh, queued_refreshes, read_published, refresh
+from hirelake.sources.feeds import FEEDS
 from hirelake.sources.landing import LandingZone
 from hirelake.sources.lease import AlreadyRunningError, exclusive_run
 from hirelake.sources.store import Table
 from tests.comparing import rows, run_sql, values
-from tests.datasets import capture, record, terms, write_dataset, write_snapshot
+from tests.datasets import capture, captures, record, terms, write_dataset, write_snapshot
 
 
 @pytest.fixture
@@ -104,15 +107,68 @@ def test_incremental_runs_give_the_tables_of_a_full_run(tmp_path, run):
 
 def test_the_views_of_a_database_follow_each_run(spark, tmp_path, run):
     for day, expected in enumerate([["a"], ["a", "b"]]):
-        write_snapshot(tmp_path / f"landing/portal/{day}.json", [record(expected[-1])])
+        write_snapshot(tmp_path / f"landing/portal/{day}.json", [record(expected[-1], **{f"day_{day}": [{"n": day}]})])
         run(database="jobs")
-        assert values(spark.newSession().table("jobs.evaluation_feed"), "external_job_id") == expected
-    assert "Category 'other'" in spark.catalog.getTable("jobs.evaluation_feed").description
+        assert values(spark.newSession().table("jobs_gold.evaluation_feed"), "external_job_id") == expected
+    assert "Category 'other'" in spark.catalog.getTable("jobs_gold.evaluation_feed").description
+    typed = spark.newSession().sql("SELECT portal_job_id, day_0[0].n AS first, day_1[0].n FROM jobs_bronze.bronze")
+    assert rows(typed) == [("a", 0, None), ("b", None, 1)]
+
+
+@pytest.fixture(scope="module")
+def two_uploads(tmp_path_factory):
+    def landed(day, *records):
+        return capture(
+            None, source_file=f"/{day}.json", file_modification_time=utc(2026, 9, day), content=json.dumps(records)
+        )
+
+    files = [
+        landed(1, record("a", rank=1, remote=True, tags=["x", "y"]), record(None)),
+        landed(
+            3, record("b", company=None, rank=2.5, remote=False, office={"floor": 2}, mixed=1), record("a", mixed="x")
+        ),
+        landed(4),
+    ]
+    return write_dataset(tmp_path_factory.mktemp("uploads"), portal_captures=[capture("old")], landing_files=files)
+
+
+def test_the_catalog_describes_typed_columns(spark, two_uploads):
+    found = {(relation, column): rest for relation, column, *rest in rows(catalog_publish(spark, two_uploads))}
+    assert {column: found["bronze", column] for column in ("rank", "remote", "tags", "office", "mixed", "company")} == {
+        "rank": ["double", 5, 3, 3.5],
+        "remote": ["boolean", 5, 3, 1],
+        "tags": ["array", 5, 4, 2],
+        "office": ["struct", 5, 4, None],
+        "mixed": ["string", 5, 3, None],
+        "company": ["string", 5, 1, None],
+    }
+    assert found["employer_trends", "posting_count"] == ["bigint", 2, 0, 3]
+    assert found["posting_technologies", "technology_mention_count"] == ["int", 0, 0, 0]
+    assert len(found) == 18 + 17 + 14 + 18 + 5 + 4
+
+
+def test_an_overlapping_request_waits_and_then_runs_in_full(spark, two_uploads):
+    assert rows(queued_refreshes(spark, two_uploads)) == [(1, False, 1, 2, 3, 2, 0), (2, True, 1, 2, 5, 3, 1)]
 
 
-def test_a_second_run_at_the_same_time_is_refused(spark, tmp_path, run):
+def test_a_source_can_be_added_to_an_incremental_refresh(tmp_path, run):
+    write_snapshot(tmp_path / "landing/portal/1.json", [record("a")])
+    write_snapshot(tmp_path / "landing/network/1.json", [{"job_id": "b", "card_text": "Data Engineer"}])
+    assert values(run(incremental=True).relations["evaluation_feed"], "external_job_id") == ["a"]
+    assert values(run(incremental=True, feeds=FEEDS).relations["evaluation_feed"], "external_job_id") == ["a", "b"]
+
+
+def test_a_late_capture_brings_neither_other_postings_nor_text_into_the_merge(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path))
+    silver.merge(captures(spark, *(capture(str(key), day=60) for key in range(500))))
+    rivals = silver.rivals(captures(spark, capture("7", day=0)))
+    assert rows(rivals, "external_job_id") == [("7",)]
+    assert "description" not in rivals.columns
+
+
+def test_a_second_run_that_will_not_wait_is_refused(spark, tmp_path, run):
     with exclusive_run(spark, str(tmp_path / "state"), lease_seconds=3), pytest.raises(AlreadyRunningError):
-        run()
+        run(wait_seconds=0)
 
 
 def test_the_strict_gate_names_the_failed_tests(spark, awkward_data):

@@ -1,6 +1,5 @@
 """Reports that SQL cannot state exactly, against brute force or their bounds of error."""
 
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -10,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hirelake.functions.dates import utc
-from hirelake.plans import estimates, saved_queries
+from hirelake.plans import estimates
 from hirelake.plans.marts import build_feed, build_technologies
 from hirelake.plans.matching import reworded_posting_pairs
 from hirelake.plans.questions import find_in_marts
@@ -122,42 +121,3 @@ def test_published_marts_answer_the_term_question_as_silver_does(spark, awkward_
     tags = build_technologies(silver, read_terms(spark, awkward_data))
     found = find_in_marts(tags, build_feed(silver), ["python", "databricks"])
     assert_equals_sql(found, "postings_with_terms", awkward_data)
-
-
-def test_questions_in_plain_language_get_the_answers_of_the_jobs(spark, data_dir):
-    answers = defaultdict(list)
-    for question, answer in rows(saved_queries.natural_language_questions(spark, data_dir), "question", "answer"):
-        answers[question].append(json.loads(answer))
-    hiring, both_terms, newest, *_, counted, ingested = (answers[each] for each in saved_queries.EXAMPLE_QUESTIONS)
-
-    def ids(postings):
-        return sorted(posting["external_job_id"] for posting in postings)
-
-    busiest = {tuple(row.values()) for row in records("top_employers_last_month", data_dir)}
-    assert {tuple(row.values()) for row in hiring} == busiest
-    assert ids(both_terms) == ids(records("postings_with_terms", data_dir))
-    assert ids(newest) == ids(records("latest_postings", data_dir))
-    (layers,) = records("layer_counts", data_dir)
-    assert sum(row["postings"] for row in counted) == layers["kept_rows"]
-    assert ingested[0]["captures"] == layers["raw_rows"]
-
-
-@pytest.mark.parametrize(
-    ("question", "title"),
-    [
-        ("Top 3 companies in July 2026", "Employers with the most postings"),
-        ("Which employers state a salary?", "Postings that disclose a money range"),
-        ("What skills do companies want?", "Most requested technologies"),
-        ("Which companies mention Kafka?", "Postings that mention all of the given technologies"),
-        ("When was the latest upload?", "What has been ingested"),
-        ("Show me the latest jobs", "Newest postings"),
-        ("How many postings does each employer have?", "Employers with the most postings"),
-    ],
-)
-def test_a_question_goes_to_the_most_specific_query_that_fits(question, title):
-    assert saved_queries.choose_query(question).title == title
-
-
-def test_a_question_that_no_saved_query_fits_is_refused():
-    with pytest.raises(saved_queries.UnknownQuestionError):
-        saved_queries.choose_query("Will it rain?")

@@ -1,11 +1,15 @@
 import time
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.sources.lease import AlreadyRunningError, exclusive_run
-from hirelake.sources.scratch import materialize, shared_folder
+from hirelake.sources.files import Marker
+from hirelake.sources.lease import AlreadyRunningError, LeaseLostError, check_lease, exclusive_run
+from hirelake.sources.scratch import materialize, materialize_only, shared_folder
 from hirelake.sources.store import IS_DELETED, KeyedTable, Table
 from tests.comparing import rows, values
 
@@ -53,12 +57,56 @@ def test_merges_insert_update_and_delete_across_full_copies(spark, tmp_path):
 
 def test_only_one_run_holds_the_lease(spark, tmp_path):
     with exclusive_run(spark, str(tmp_path), lease_seconds=3), pytest.raises(AlreadyRunningError):
-        with exclusive_run(spark, str(tmp_path)):
+        with exclusive_run(spark, str(tmp_path), wait_seconds=1):
             pass
     with exclusive_run(spark, str(tmp_path)):
         pass
 
 
+def test_runs_that_start_together_all_get_their_turn(spark, tmp_path):
+    events = []
+
+    def run(_):
+        with exclusive_run(spark, str(tmp_path)) as waited:
+            events.append("in")
+            time.sleep(0.5)
+            events.append("out")
+        return waited
+
+    with ThreadPoolExecutor(4) as pool:
+        assert sum(pool.map(run, range(4))) >= 3
+    assert events == ["in", "out"] * 4
+
+
+def test_one_failed_renewal_does_not_cost_the_lease(spark, tmp_path, monkeypatch):
+    renew, renewals = Marker.renew, count()
+
+    def fail_once(marker):
+        if next(renewals) == 1:
+            raise OSError("simulated outage")
+        renew(marker)
+
+    monkeypatch.setattr(Marker, "renew", fail_once)
+    with exclusive_run(spark, str(tmp_path), lease_seconds=4):
+        time.sleep(4.5)
+        check_lease(f"{tmp_path}/table")
+        with pytest.raises(AlreadyRunningError), exclusive_run(spark, str(tmp_path), lease_seconds=4, wait_seconds=0):
+            pass
+
+
+def test_a_run_that_cannot_renew_stops_writing_before_another_may_start(spark, tmp_path, monkeypatch):
+    def fail(_):
+        raise OSError("simulated outage")
+
+    table = Table(spark, str(tmp_path / "numbers"))
+    with exclusive_run(spark, str(tmp_path), lease_seconds=1):
+        monkeypatch.setattr(Marker, "renew", fail)
+        time.sleep(0.9)
+        with pytest.raises(LeaseLostError):
+            table.append(spark.range(1))
+    assert not table.exists()
+
+
 def test_a_restart_waits_for_the_lease_of_a_killed_run_to_lapse(spark, tmp_path):
     marker = tmp_path / "runs" / "killed"
     marker.parent.mkdir()
@@ -72,6 +120,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_result_of_a_piece_of_work_stays_in_scratch_space(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    def work():
+        steps.append(materialize(given.where("id > 0"), "step"))
+        return steps[0]
+
+    assert values(materialize_only(spark, work, "result"), "id") == [1, 2]
+    assert not any(Path(path.removeprefix("file:")).exists() for path in steps[0].inputFiles())
+    assert given.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
