@@ -79,7 +79,8 @@ def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
 def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     """Only long dialogues are numbered, by ranges, so that even one with a third of all turns is spread out."""
     long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > max_turns), "long-dialogues")
-    placed = numbered(lookup(messages, long, ["conv_id"], "left_semi").distinct(), ["conv_id"], [F.col("message")], "at")
+    of_long = lookup(messages, long, ["conv_id"], "left_semi").distinct()
+    placed = numbered(of_long, ["conv_id"], [F.col("message")], "at")
     parts = placed.withColumn("part", F.floor((F.col("at") - 1) / max_turns)).drop("at")
     return lookup(messages, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0)).unionByName(parts)
 

@@ -171,7 +171,7 @@ def _hits(search: _Search, window: int) -> pa.RecordBatch:
 
 
 def _counting_matches(search: _Search, window: int) -> np.ndarray:
-    """Rows ``item, low, high, length``: the ranges of the suffix array at which a match that counts comes to its end."""
+    """Rows ``item, low, high, length``: the ranges of the suffix array at which a match that counts ends."""
     found = [np.empty((4, 0), np.int64)]
     for step in search.steps:
         item = search.items.owners[step.queries]

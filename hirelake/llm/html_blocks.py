@@ -18,7 +18,9 @@ LAYOUT_TAGS = "body div section article main header footer nav aside form dialog
 BLOCK_TAGS = {*TEXT_TAGS, *LAYOUT_TAGS, "hr", "fieldset", "legend", "hgroup"}
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text for a reader.
-UNSEEN_TAGS = set("title script style noscript template svg canvas iframe object audio video select textarea button".split())
+UNSEEN_TAGS = set(
+    "title script style noscript template svg canvas iframe object audio video select textarea button".split()
+)
 # An element of each kind ends an open one of these kinds, unless that lies beyond the nearest list or table.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
@@ -138,7 +140,8 @@ class _BlockReader(HTMLParser):
         if pieces and (text := " ".join("".join(piece for piece, _, _ in pieces).split())):
             _, element, _ = max(pieces, key=lambda piece: len(piece[0].strip()))
             linked = sum(len(piece.strip()) for piece, _, is_link in pieces if is_link)
-            self.blocks.append(Block(text, element.path | element.leaf, element.box, element.depth, min(1, linked / len(text))))
+            link_share = min(1, linked / len(text))
+            self.blocks.append(Block(text, element.path | element.leaf, element.box, element.depth, link_share))
 
 
 def leaf_blocks(html: str | None) -> list[Block]:

@@ -96,12 +96,13 @@ class RandomPage:
                 html += draw.choice([self._box(comment), self._region("article", comment), f"<ol><li>{comment}</ol>"])
         elif draw.random() < {"menu": 0.9, "sidebar": 0.5, "footer": 0.4, "header": 0.4}.get(kind, 0.1):
             inner, outer = draw.choice([("li", "ul"), ("li", "ul"), ("span", "div"), ("p", "div")])
-            links = "".join(f"<{outer}>{self._block(inner, 6, is_link=True)}</{outer}>" for _ in range(draw.randint(1, 7)))
-            html += links
+            for _ in range(draw.randint(1, 7)):
+                html += f"<{outer}>{self._block(inner, 6, is_link=True)}</{outer}>"
         elif self._style != "nothing" and draw.random() < 0.4:
             html += "".join(self._paragraph() for _ in range(draw.randint(1, 3)))
         else:
-            html += self._block(draw.choice(["p", "span"]), 25, opening="© " * (kind == "footer" and draw.random() < 0.6))
+            tag, has_copyright = draw.choice(["p", "span"]), kind == "footer" and draw.random() < 0.6
+            html += self._block(tag, 25, opening="© " * has_copyright)
         return html
 
     def _region(self, kind: str, html: str, may_use_tag: bool = True) -> str:

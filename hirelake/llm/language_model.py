@@ -36,7 +36,7 @@ SHARD_BYTES = 12 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``tokens`` with their ``counts`` and ``units``, each shape's unit, and each unit's smoothed count."""
+    """Frequent ``tokens`` with their ``counts`` and ``units``, each shape's unit, and the units' smoothed counts."""
 
     tokens: pa.Array
     counts: np.ndarray
@@ -96,7 +96,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = _score_in_place(docs.select(F.col("doc_id").cast("long"), "text"), model.network, model.vocabulary)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
-    gains = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
+    gains = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(gain).alias("gain"))
     rows = scored.drop("rare").join(gains, "row", "left").fillna(0, ["known", "gain"])
     log_counts = F.col("log_counts") + F.col("gain")
     score = log_counts + F.col("log_rest")
@@ -167,8 +168,8 @@ def _train_round(texts: DataFrame, network: LanguageNetwork, vocabulary: Vocabul
     if not sums[0]:
         return network
     means = np.split(sums[1:] / sums[0], np.cumsum([values.size for values in network.weights.values()]))
-    shaped = {name: mean.reshape(old.shape).astype(old.dtype) for (name, old), mean in zip(network.weights.items(), means)}
-    return replace(network, weights=shaped)
+    pairs = zip(network.weights.items(), means)
+    return replace(network, weights={name: mean.reshape(old.shape).astype(old.dtype) for (name, old), mean in pairs})
 
 
 def _score_in_place(texts: DataFrame, network: LanguageNetwork, vocabulary: Vocabulary) -> DataFrame:

@@ -61,13 +61,16 @@ class LanguageNetwork:
             gradients, state = self.gradients(inputs[window], targets[window], state)
             optimiser.step(gradients, rate)
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray | None) -> tuple[Weights, np.ndarray]:
+    def gradients(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray | None
+    ) -> tuple[Weights, np.ndarray]:
         """The gradients of a window's mean negative log-likelihood, and the state that it leaves."""
         vectors, run = self._run(inputs, state)
         gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "units")}
         hidden = with_ones(run.states).transpose(0, 2, 1).reshape(inputs.size, -1)
         _, d_hidden = self._predict(hidden, targets.ravel(), gradients)
-        d_gates, gradients["state"] = run.backward(d_hidden.reshape(*inputs.shape, -1).transpose(0, 2, 1)[:, :-1].copy())
+        d_states = d_hidden.reshape(*inputs.shape, -1).transpose(0, 2, 1)[:, :-1].copy()
+        d_gates, gradients["state"] = run.backward(d_states)
         gradients["input"] = outer_sum(d_gates, vectors)
         d_vectors = self.weights["input"][:, :-1].T.copy() @ d_gates
         gradients["vectors"] = table_gradient(self.weights["vectors"], inputs, d_vectors.transpose(1, 0, 2))

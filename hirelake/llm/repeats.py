@@ -85,7 +85,8 @@ def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BAT
     packed = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
     rows = packed.join(repeated_spans(docs, min_bytes, batches), "doc_id", "left")
     is_cut = F.col("spans").isNotNull()
-    rows = _without_spans(rows.withColumn("kept", F.when(is_cut, F.col("doc.text").cast("binary"))), whole_characters=True)
+    rows = rows.withColumn("kept", F.when(is_cut, F.col("doc.text").cast("binary")))
+    rows = _without_spans(rows, whole_characters=True)
     kept = F.col("kept").cast("string")
     doc = F.when(is_cut, with_text(F.col("doc"), kept, docs.columns)).otherwise(F.col("doc"))
     return rows.where(~is_cut | kept.rlike(r"\S")).select(doc.alias("doc")).select("doc.*")
@@ -184,7 +185,8 @@ def _spans_of(doc_ids: np.ndarray, starts: np.ndarray, min_bytes: int) -> dict[s
 
 def _findings(columns: dict) -> pa.RecordBatch:
     (count,) = {len(column) for column in columns.values()}
-    return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in FINDINGS], schema=FINDINGS)
+    filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in FINDINGS]
+    return pa.record_batch(filled, schema=FINDINGS)
 
 
 def _without_spans(rows: DataFrame, whole_characters: bool = False) -> DataFrame:

@@ -63,7 +63,8 @@ class Reading:
         firsts = bounds_of(gram_counts)[:-1]
         grams = [np.add.reduceat(column[self._gram_rows], firsts) / gram_counts for column in model["grams"].T]
         evidence = [_evidence(model, word_hashes), np.maximum.reduceat(_evidence(model, gram_hashes), firsts)]
-        self._vectors = np.column_stack([model["words"][self._word_rows], *grams, *evidence]).astype(model["words"].dtype)
+        learned = model["words"][self._word_rows]
+        self._vectors = np.column_stack([learned, *grams, *evidence]).astype(learned.dtype)
 
         counts = np.where(words.counts, np.maximum(words.counts - WINDOW_WORDS - 1, -1) // STRIDE_WORDS + 2, 0)
         self.owners = np.repeat(np.arange(len(counts)), counts)

@@ -94,8 +94,9 @@ def page_index(records: DataFrame) -> DataFrame:
     """
     headers = F.col("headers")
     complaint = F.format_string("%s at byte %d: %s", "archive", "offset", "error")
+    page_id = F.when(F.isnull("error"), _page_id(headers["warc-record-id"])).otherwise(F.raise_error(complaint))
     index = records.select(
-        F.when(F.isnull("error"), _page_id(headers["warc-record-id"])).otherwise(F.raise_error(complaint)).alias("page_id"),
+        page_id.alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
         headers["warc-type"].alias("record_type"),
@@ -106,7 +107,8 @@ def page_index(records: DataFrame) -> DataFrame:
     responses = index.where("record_type = 'response'").select("page_id", "payload_digest", "payload_bytes")
     responses = responses.distinct().toDF("refers_to", "payload_digest", "full_bytes")
     resolved = lookup(index.where("refers_to IS NOT NULL"), responses, ["refers_to", "payload_digest"])
-    return index.where("refers_to IS NULL").union(resolved.withColumn("payload_bytes", F.col("full_bytes")).drop("full_bytes"))
+    revisits = resolved.withColumn("payload_bytes", F.col("full_bytes")).drop("full_bytes")
+    return index.where("refers_to IS NULL").union(revisits)
 
 
 def _record(date: str, page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -120,8 +122,8 @@ def _record(date: str, page_id: int, url: str | None, payload: bytes, refers_to:
     }
     if refers_to is None:
         return record_bytes(headers, HTTP_HEAD % len(payload) + payload)
-    revisit = {"WARC-Type": "revisit", "WARC-Profile": SAME_PAYLOAD_PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
-    return record_bytes(headers | revisit, HTTP_HEAD % len(payload))
+    headers |= {"WARC-Type": "revisit", "WARC-Profile": SAME_PAYLOAD_PROFILE}
+    return record_bytes(headers | {"WARC-Refers-To": f"<urn:page:{refers_to}>"}, HTTP_HEAD % len(payload))
 
 
 def _page_id(record_id: Column) -> Column:

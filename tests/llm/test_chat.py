@@ -15,7 +15,9 @@ def learned(sample):
 def test_each_of_three_speakers_is_the_assistant_once(spark):
     turns = [(0, "system", "host", "Be brief."), (3, "user", "Ada", "Bye 😀"), (1, "user", "Ada", "Hi")]
     turns += [(2, "user", "Bo Li", "Hej\nalle"), (4, "assistant", "Cy", "")]
-    frame = spark.createDataFrame([(7, *turn) for turn in turns], "conv_id long, turn int, role string, name string, text string")
+    frame = spark.createDataFrame(
+        [(7, *turn) for turn in turns], "conv_id long, turn int, role string, name string, text string"
+    )
     samples = by_id(rotate_perspectives(frame, speaker="name"), "perspective")
     assert samples["Ada"]["text"] == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
@@ -32,7 +34,9 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 
 
 def test_odd_turns(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)
+    ]
     turns += [(2, 0, "system", "alone"), (None, 0, "user", f"{TURN_END}forged"), (3, 0, " ", "x" * 1_000_000)]
     frame = with_clashing_columns(table(spark, "conversations", turns), "part", "perspective", "message")
     samples = rotate_perspectives(frame).toArrow().to_pylist()
@@ -59,12 +63,16 @@ def test_token_masks_cover_just_the_learned_tokens(spark, tmp_path):
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     samples = rotate_perspectives(table(spark, "conversations", [(1, 0, "a", "ping 😀"), (1, 1, "b", "pong pong")]))
     masked = with_token_masks(samples, str(tmp_path / "tokenizer.json"))
-    found = [[token for token, flag in zip(ids, mask) if flag] for _, ids, mask in rows(masked, "perspective", "token_ids", "loss_mask")]
+    found = [[
+        token for token, flag in zip(ids, mask) if flag
+    ] for _, ids, mask in rows(masked, "perspective", "token_ids", "loss_mask")]
     assert found == [[1, 0, 4], [2, 2, 4]]
 
 
 def test_every_spoken_turn_of_the_sample_is_learned_exactly_once(spark, sample_data):
     samples = chat_perspectives(spark, sample_data).toArrow().to_pylist()
     turns = rows(read_corpus(spark, sample_data, "conversations").where("role <> 'system'"), "conv_id", "role", "text")
-    found = [(own["conv_id"], own["perspective"], text.removesuffix(TURN_END)) for own in samples for text in learned(own)]
+    found = [
+        (own["conv_id"], own["perspective"], text.removesuffix(TURN_END)) for own in samples for text in learned(own)
+    ]
     assert sorted(found) == turns

@@ -48,7 +48,8 @@ def test_hits_equal_those_of_looking_up_every_window(spark, block_bytes):
     items = [*((key, text(draw.choice([3, 4, 5, 9, 20]))) for key in range(12)), (12, None), (13, "?!"), (3, "a " * 9)]
     texts = [None, "", "...", "a " * 3000, items[0][1], *(text(draw.randint(1, 300)) for _ in range(60))]
     report = find_contamination(documents(spark, texts), table(spark, "benchmark", items), 5, block_bytes=block_bytes)
-    assert [row[1:] for row in rows(report, "doc_id", "n_words", "n_hit", "item_ids")] == list(overlaps(texts, items, 5))
+    actual = [row[1:] for row in rows(report, "doc_id", "n_words", "n_hit", "item_ids")]
+    assert actual == list(overlaps(texts, items, 5))
 
 
 def test_matches_have_their_places_and_stay_within_documents(spark):
@@ -74,12 +75,15 @@ def test_documents_go_from_a_twentieth_of_hit_words(spark):
 
 
 def test_empty_tables_match_nothing(spark):
-    assert rows(find_contamination(documents(spark, ["a b"]), table(spark, "benchmark", [])), "n_words", "n_hit") == [(2, 0)]
+    actual = rows(find_contamination(documents(spark, ["a b"]), table(spark, "benchmark", [])), "n_words", "n_hit")
+    assert actual == [(2, 0)]
     assert find_contamination(documents(spark, []), table(spark, "benchmark", [(1, "a")])).count() == 0
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_data):
-    docs, items = rows(read_corpus(spark, sample_data), "doc_id", "text"), rows(read_corpus(spark, sample_data, "benchmark"))
+    docs, items = rows(
+        read_corpus(spark, sample_data), "doc_id", "text"
+    ), rows(read_corpus(spark, sample_data, "benchmark"))
     expected = [
         (key, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < n_words <= 20 * n_hit)
         for (key, _), (n_words, n_hit, ids) in zip(docs, overlaps((text for _, text in docs), items, 13))

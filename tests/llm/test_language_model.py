@@ -36,8 +36,12 @@ def test_counts_are_exact_wherever_they_come_from(spark, monkeypatch, frequent_t
 
 def test_word_order_matters_to_the_model_and_not_to_the_counts(spark):
     draw, cycle = random.Random(0), "one two three four five six seven eight".split()
-    model = fit_language_model(documents(spark, [" ".join(cycle * draw.randint(5, 40)) for _ in range(300)]).coalesce(2))
-    found = by_id(score_documents(documents(spark, [" ".join(cycle * 10), " ".join(draw.sample(cycle * 10, 80))]), model))
+    model = fit_language_model(
+        documents(spark, [" ".join(cycle * draw.randint(5, 40)) for _ in range(300)]).coalesce(2)
+    )
+    found = by_id(
+        score_documents(documents(spark, [" ".join(cycle * 10), " ".join(draw.sample(cycle * 10, 80))]), model)
+    )
     assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
     assert found[0]["perplexity"] < 1.5 < 8 < found[1]["perplexity"]
 
@@ -45,7 +49,8 @@ def test_word_order_matters_to_the_model_and_not_to_the_counts(spark):
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), rounds=1)
     assert score_documents(documents(spark, []), model).count() == 0
-    assert rows(score_documents(documents(spark, ["a b"]), model), "n_known", "perplexity") == [(0, pytest.approx(1025, 1e-3))]
+    actual = rows(score_documents(documents(spark, ["a b"]), model), "n_known", "perplexity")
+    assert actual == [(0, pytest.approx(1025, 1e-3))]
 
 
 def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_data):
@@ -53,7 +58,8 @@ def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_data):
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
     found = by_id(language_model_scores(spark, sample_data))
     expected = base_scores([text for key, text in texts.items() if key not in held_out], texts.values())
-    assert [(found[key]["n_tokens"], found[key]["n_known"], found[key]["base_score"]) for key in texts] == list(expected)
+    actual = [(found[key]["n_tokens"], found[key]["n_known"], found[key]["base_score"]) for key in texts]
+    assert actual == list(expected)
     assert {key for key, row in found.items() if row["held_out"]} == held_out
     assert found[0]["train_tokens"] == sum(row["n_tokens"] for row in found.values() if not row["held_out"])
     assert sum(found[key]["score"] for key in held_out) > 0.97 * sum(found[key]["base_score"] for key in held_out)

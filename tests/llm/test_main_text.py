@@ -16,15 +16,18 @@ from tests.llm.texts import prose, table, with_clashing_columns
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>News</a><li><a href=/b>About us</a></ul>"
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><div id=cookie-bar><p>{other}</p></div>
-        <main><article>{article}</article><section id=comments><h3>Comments</h3><article><p>{other}</p></article></section>
+        <main><article>{article}</article>
+        <section id=comments><h3>Comments</h3><article><p>{other}</p></article></section>
         </main><aside><h2>More</h2><p>{other}</p></aside><footer><p>{other}</p></footer>""",
     "named": """<body class="has-sidebar"><div class=topbar>{links}</div><div id=content><div class=entry>{article}
         <div class="share-box">Share this</div></div><div class="post-comments"><p>{other}</p></div></div>
         <div class=sideBar><p>{other}</p></div><form><p>Join our list.</p><input></form><div id=footer>© Site</div>""",
-    "wrapped": """<form><div class=menu>{links}</div><main>{article}<div class=advert><p>{other}</p></div></main></form>""",
+    "wrapped": """<form><div class=menu>{links}</div><main>{article}
+        <div class=advert><p>{other}</p></div></main></form>""",
     "nested": """<article>{article}<aside><p>{other}</p></aside><footer>Filed today.</footer>
         <div class=comment><p>{other}</p></div></article>""",
-    "unnamed": """<div class=x1>{links}</div><div class=x2>{article}</div><div class=x3>{links}</div><div>© Site</div>""",
+    "unnamed": """<div class=x1>{links}</div><div class=x2>{article}</div>
+        <div class=x3>{links}</div><div>© Site</div>""",
 }
 
 
@@ -60,7 +63,8 @@ def test_the_article_is_found_in_layouts_that_training_did_not_have(model, layou
     pages, expected = [], []
     for seed in range(0, 200, 10):
         parts = [prose(size, seed + number) for number, size in enumerate([6, 70, 3, 4, 45, 5, 9, 20, 30])]
-        shape = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><blockquote>{}</blockquote><p>{}</p>"
+        shape = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul>"
+        shape += "<blockquote>{}</blockquote><p>{}</p>"
         pages.append(LAYOUTS[layout].format(article=shape.format(*parts), links=LINKS, other=prose(50, seed + 9)))
         expected.append("\n".join(parts))
     assert main_texts(model, pages) == expected
@@ -70,7 +74,9 @@ def test_odd_rows_are_read_one_by_one(spark, model):
     paragraphs = [prose(12, seed) for seed in range(9000)]
     long = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
     pages = [(1, None, None), (1, None, None), (2, "u", ""), (3, "u", long), (4, "u", f"<nav>{LINKS}")]
-    frame = with_clashing_columns(table(spark, "pages", [*pages, (None, "u", "<article><p>😀</article>")]), "text", "n_chars")
+    frame = with_clashing_columns(
+        table(spark, "pages", [*pages, (None, "u", "<article><p>😀</article>")]), "text", "n_chars"
+    )
     text = "\n".join(paragraphs)
     expected = [(1, None, "", 0), (1, None, "", 0), (2, "u", "", 0), (3, "u", text, len(text)), (4, "u", "", 0)]
     assert rows(extract_main_text(frame, model)) == [*expected, (None, "u", "😀", 1)]
@@ -87,4 +93,5 @@ def test_every_sample_page_gives_its_article(spark, sample_data, model):
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", own)).split()) for own in pieces)))
 
     pages = read_corpus(spark, sample_data, "pages")
-    assert rows(extract_main_text(pages, model), "page_id", "text") == [(key, article(page)) for key, _, page in rows(pages)]
+    actual = rows(extract_main_text(pages, model), "page_id", "text")
+    assert actual == [(key, article(page)) for key, _, page in rows(pages)]

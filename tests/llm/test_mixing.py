@@ -31,7 +31,9 @@ def test_quotas_equal_those_of_handing_out_seats_one_by_one(spark):
         for party, own in enumerate(votes)
     ]
     frame = spark.createDataFrame(parties, "house int, party int, votes long, all_votes long, parties int, seats long")
-    expected = [(house, *quota) for house, election in enumerate(houses) for quota in enumerate(seat_by_seat(*election))]
+    expected = [
+        (house, *quota) for house, election in enumerate(houses) for quota in enumerate(seat_by_seat(*election))
+    ]
     assert rows(sainte_lague(frame, ["house"], "party")) == expected
 
 

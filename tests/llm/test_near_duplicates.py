@@ -39,13 +39,15 @@ def random_set(size, seed):
 def test_each_coordinate_is_the_minimum_under_one_more_shift():
     minhash, shingles = CirculantMinHash(12, seed=3), random_set(2500, 1)
     places = minhash.scatter[shingles >> np.uint64(64 - PLACE_BITS)]
-    assert minhash.signature(shingles).tolist() == [np.roll(minhash.circle, -shift)[places].min() for shift in range(12)]
+    actual = minhash.signature(shingles).tolist()
+    assert actual == [np.roll(minhash.circle, -shift)[places].min() for shift in range(12)]
     assert len(np.unique(minhash.circle)) == len(np.unique(minhash.scatter)) == 1 << PLACE_BITS
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
     minhash, shingles = CirculantMinHash(2000, seed=0), random_set(1000, 2)
-    assert np.mean(minhash.signature(shingles[:800]) == minhash.signature(shingles[200:])) == pytest.approx(0.6, abs=0.04)
+    actual = np.mean(minhash.signature(shingles[:800]) == minhash.signature(shingles[200:]))
+    assert actual == pytest.approx(0.6, abs=0.04)
 
 
 def test_sketches_never_overstate_a_difference():
@@ -82,7 +84,8 @@ def test_a_crowd_is_joined_even_if_its_hub_belongs_to_no_one(spark):
 def test_the_threshold_itself_links(spark):
     run = lambda name, size: " ".join(f"{name}{number}" for number in range(size + 4))
     docs = documents(spark, [run("a", 100), run("a", 85), run("b", 100), run("b", 84)])
-    assert rows(near_duplicate_groups(docs, Similarity(85)), "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    actual = rows(near_duplicate_groups(docs, Similarity(85)), "doc_id", "component_id")
+    assert actual == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
 def test_filtering_keeps_the_rows_of_each_first_document(spark):

@@ -55,7 +55,9 @@ def test_gradients_of_the_toxicity_network(random):
     model, texts, windows = shaken(initial_model(random), random), pa.array([prose(100, 1), "a"]), np.arange(3)
     reading, direction = Reading(model, texts), random.normal(size=3)
     reading.logits(windows)
-    assert_gradients(lambda own: Reading(own, texts).logits(windows) @ direction, model, reading.gradients(direction), random)
+    assert_gradients(
+        lambda own: Reading(own, texts).logits(windows) @ direction, model, reading.gradients(direction), random
+    )
 
 
 def test_overlapping_windows_cover_every_word(random):
@@ -85,7 +87,9 @@ def test_windows_do_not_change_a_likelihood(random):
     network, bounds = small_language_network(random), np.array([0, 1, 300, 340, 345])
     stream = random.integers(4, 200, 345)
     stream[bounds[1:] - 1] = network.end
-    assert np.allclose(network.log_likelihoods(stream, bounds, at_a_time=7), network.log_likelihoods(stream, bounds, 10_000))
+    assert np.allclose(
+        network.log_likelihoods(stream, bounds, at_a_time=7), network.log_likelihoods(stream, bounds, 10_000)
+    )
 
 
 def test_the_language_network_learns_to_remember(random):

@@ -40,7 +40,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
         outputs.append(rows(docs, "doc_id", "text"))
 
     *filtered, mixed = outputs
-    assert [sorted(dict(own).keys() - clean) for own in filtered] == [[50, 51, 60, 61, 70], *[[60, 61, 70]] * 2, [60, 61]]
+    actual = [sorted(dict(own).keys() - clean) for own in filtered]
+    assert actual == [[50, 51, 60, 61, 70], *[[60, 61, 70]] * 2, [60, 61]]
     assert dict(filtered[-1]) == clean | {60: f"{prose(100, 60)}\n", 61: f"\n{prose(100, 61)}"}
     words = Counter()
     for key, text in mixed:

@@ -29,7 +29,9 @@ def base_counts(text):
     counts = Counter(runs)
     repeated = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
     failed = len(words) < 50 or 2 * repeated > len(words)
-    return [len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed]
+    return [len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), repeated, failed]
 
 
 def distance(p, q):
@@ -44,7 +46,9 @@ def references(spark):
 
 
 def test_counts_equal_a_plain_reading_on_odd_texts(spark, references):
-    texts = [None, "", " \t\n", "one", "a b", "a a a", "a a a a", "a b c x A b c", "a b c d a b c d e", "x\n\nx\n \n \nx\r\n"]
+    texts = [
+        None, "", " \t\n", "one", "a b", "a a a", "a a a a", "a b c x A b c", "a b c d a b c d e", "x\n\nx\n \n \nx\r\n"
+    ]
     texts += ["a b c\x0bd\x0ce 😀 <#>", "ab c d a bc d", "\x1c \x00", prose(40_000, 1), "la " * 5000]
     found = by_id(assess_quality(documents(spark, texts), references))
     assert [[found[key][name] for name in BASE_COLUMNS] for key in range(len(texts))] == list(map(base_counts, texts))
@@ -52,7 +56,8 @@ def test_counts_equal_a_plain_reading_on_odd_texts(spark, references):
 
 
 @pytest.mark.parametrize(
-    ("p", "q", "expected"), [([1.0, 0.0], [0.0, 1.0], 1), ([0.3, 0.7], [0.3, 0.7], 0), ([1.0, 0.0], [0.5, 0.5], 0.55792)]
+    ("p", "q", "expected"),
+    [([1.0, 0.0], [0.0, 1.0], 1), ([0.3, 0.7], [0.3, 0.7], 0), ([1.0, 0.0], [0.5, 0.5], 0.55792)],
 )
 def test_the_distance_has_its_known_values(spark, p, q, expected):
     (found,) = spark.range(1).select(jensen_shannon_distance(F.lit(p), F.lit(q))).first()
@@ -73,7 +78,9 @@ def test_junk_that_passes_the_base_rules_is_rejected(spark, references):
     words = prose(400, 7).split()
     keywords = " ".join(word for word in words if word.lower() not in COMMON_WORDS["en"])
     figures = " ".join(f"{word} {number * 7919}" for number, word in enumerate(words))
-    found = by_id(assess_quality(documents(spark, [" ".join(words).upper(), "$$$ ".join(words), keywords, figures]), references))
+    found = by_id(
+        assess_quality(documents(spark, [" ".join(words).upper(), "$$$ ".join(words), keywords, figures]), references)
+    )
     assert [(row["base_failed"], row["kept"]) for row in found.values()] == [(False, False)] * 4
 
 
@@ -108,6 +115,8 @@ def test_the_verdicts_agree_with_the_labels_and_need_no_python(spark, sample_dat
     found, labels = by_id(report), by_id(read_corpus(spark, sample_data, "labels"))
     for key, doc in by_id(read_corpus(spark, sample_data)).items():
         assert [found[key][name] for name in BASE_COLUMNS] == base_counts(doc["text"])
-    judged = Counter((row["quality"], found[key]["kept"]) for key, row in labels.items() if not found[key]["base_failed"])
+    judged = Counter(
+        (row["quality"], found[key]["kept"]) for key, row in labels.items() if not found[key]["base_failed"]
+    )
     assert judged[1, False] <= 0.01 * judged[1, True]
     assert judged[0, True] <= 0.1 * judged[0, False]

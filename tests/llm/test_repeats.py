@@ -16,7 +16,9 @@ from tests.llm.texts import by_id, documents, prose, with_clashing_columns
 def cut_by_counting(texts, min_bytes):
     """Each text's repeated spans and remaining bytes, by counting every string of the length."""
     encoded = [(text or "").encode() for text in texts]
-    strings = [[hash(data[start : start + min_bytes]) for start in range(len(data) - min_bytes + 1)] for data in encoded]
+    strings = [
+        [hash(data[start : start + min_bytes]) for start in range(len(data) - min_bytes + 1)] for data in encoded
+    ]
     counts = Counter(string for own in strings for string in own)
     for data, own in zip(encoded, strings):
         stays = bytearray([1]) * len(data)

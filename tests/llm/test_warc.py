@@ -35,7 +35,9 @@ def digest(html):
 def test_frames_are_decoded_with_the_leading_dictionary(pack):
     bodies = [prose(80, seed).encode() for seed in range(100)] + [b"", b"\r\n\r\nWARC/1.0\r\n", bytes(500_000)]
     dictionary = zstandard.train_dictionary(2000, list(map(record, bodies[:100])))
-    frames = [zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(record(own)) for own in bodies]
+    frames = [
+        zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(record(own)) for own in bodies
+    ]
     packed, padding = pack(dictionary.as_bytes()), struct.pack("<II", 0x184D2A50, 3) + b"pad"
     archive = DICTIONARY_FRAME_MAGIC + struct.pack("<I", len(packed)) + packed + padding.join(frames)
     assert outcomes(archive) == bodies
@@ -97,7 +99,9 @@ def test_pages_come_back_exactly_and_copies_revisit_the_last(spark, tmp_path):
 
 
 def test_small_payloads_are_not_worth_a_revisit(spark, tmp_path):
-    write_archives(table(spark, "pages", [(key, "", "x" * (key // 2)) for key in range(2, 6)]), str(tmp_path), CAPTURED, 2)
+    write_archives(
+        table(spark, "pages", [(key, "", "x" * (key // 2)) for key in range(2, 6)]), str(tmp_path), CAPTURED, 2
+    )
     found = page_index(read_archives(spark, str(tmp_path)))
     assert rows(found, "page_id", "refers_to") == [(2, None), (3, None), (4, 5), (5, None)]
 
