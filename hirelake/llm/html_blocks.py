@@ -41,7 +41,7 @@ HINTS = {
     "content": "main content post entry story prose",
 }
 
-HASHED_NAME_BITS, WORD_BUCKETS, MEASURES = 32, 32, 10
+HASHED_NAME_BITS, WORD_BUCKETS, MEASURES = 32, 32, 13
 _FLAGS = [*HINTS, *(f"{place} {tag}" for place in ("in", "leaf") for tag in TEXT_TAGS + LAYOUT_TAGS)]
 BIT = {flag: 1 << number for number, flag in enumerate(_FLAGS)}
 PATH_BITS = len(BIT) + HASHED_NAME_BITS
@@ -49,16 +49,21 @@ VECTOR_SIZE = MEASURES + PATH_BITS + WORD_BUCKETS
 FURNITURE_BITS = sum(BIT[kind] for kind in FURNITURE)
 _HINT_BITS = {word: BIT[kind] for kind, words in HINTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
-_DESCRIBES_LAYOUT = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
+_DESCRIBES_LAYOUT = re.compile(r"\b(has|with|no|layout|tag|category)[-_]\S+")
+_LETTER = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """``path`` has a bit for each tag, hint and hashed name above the text. ``box`` numbers its layout element."""
+    """``path`` has a bit for each tag, hint and hashed name above the text.
+
+    ``box`` numbers the nearest layout element or table cell around it, and ``outer_box`` the next one.
+    """
 
     text: str
     path: int
     box: int
+    outer_box: int
     depth: int
     link_share: float
 
@@ -67,7 +72,7 @@ class _Element(NamedTuple):
     tag: str
     path: int = 0
     leaf: int = 0
-    box: int = 0
+    boxes: tuple[int, int] = (0, 0)
     depth: int = 0
     is_unseen: bool = False
 
@@ -115,10 +120,10 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, path, leaf, box, depth, is_unseen = self._open[-1]
-        if tag in LAYOUT_TAGS:
+        _, path, leaf, boxes, depth, is_unseen = self._open[-1]
+        if tag in LAYOUT_TAGS or tag == "td":
             self._boxes += 1
-            box, depth = self._boxes, depth + 1
+            boxes, depth = (self._boxes, boxes[0]), depth + 1
             # What holds the main element is a wrapper whatever it is called, and some sites wrap all in a form.
             path &= ~{"main": FURNITURE_BITS | BIT["header"], "article": BIT["form"] | BIT["in form"]}.get(tag, 0)
         path |= BIT.get(f"in {tag}", 0) | _HINT_BITS.get(tag, 0)
@@ -127,7 +132,7 @@ class _BlockReader(HTMLParser):
             for word in map(str.lower, _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", names))):
                 path |= _HINT_BITS.get(word) or 1 << len(BIT) + zlib.crc32(word.encode()) % HASHED_NAME_BITS
             is_unseen |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-        return _Element(tag, path, BIT.get(f"leaf {tag}", leaf), box, depth, is_unseen or tag in UNSEEN_TAGS)
+        return _Element(tag, path, BIT.get(f"leaf {tag}", leaf), boxes, depth, is_unseen or tag in UNSEEN_TAGS)
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, if there is one, and all inside it."""
@@ -140,8 +145,10 @@ class _BlockReader(HTMLParser):
         if pieces and (text := " ".join("".join(piece for piece, _, _ in pieces).split())):
             _, element, _ = max(pieces, key=lambda piece: len(piece[0].strip()))
             linked = sum(len(piece.strip()) for piece, _, is_link in pieces if is_link)
-            link_share = min(1, linked / len(text))
-            self.blocks.append(Block(text, element.path | element.leaf, element.box, element.depth, link_share))
+            # The bars and dots between the links of a menu do not count as plain text.
+            plain = sum(len(piece) for piece, _, is_link in pieces if not is_link and _LETTER.search(piece))
+            link_share = linked / max(1, linked + plain)
+            self.blocks.append(Block(text, element.path | element.leaf, *element.boxes, element.depth, link_share))
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
@@ -169,11 +176,13 @@ def block_vectors(pages: list[list[Block]]) -> list[np.ndarray]:
 
 
 def _measures(page: list[Block]) -> list[tuple[float, ...]]:
-    """How long and how linked each block is, how much plain text its box holds, and how it follows on the last."""
-    plain, members = Counter(), Counter(block.box for block in page)
+    """How long and how linked each block is, how much plain text its boxes hold, and how it follows on the last."""
+    plain, outer_plain, members = Counter(), Counter(), Counter(block.box for block in page)
     for block in page:
         plain[block.box] += len(block.text) * (1 - block.link_share)
-    most, titled = max(plain.values()) + 1, {block.box for block in page if block.path & BIT["in h1"]}
+        outer_plain[block.outer_box] += len(block.text) * (1 - block.link_share)
+    most, outer_most = max(plain.values()) + 1, max(outer_plain.values()) + 1
+    titled = {block.box for block in page if block.path & BIT["in h1"]}
     return [
         (
             min(len(block.text).bit_length(), 10) / 3 - 2,
@@ -182,7 +191,10 @@ def _measures(page: list[Block]) -> list[tuple[float, ...]]:
             "©" in block.text,
             2 * plain[block.box] / most,
             min(members[block.box], 6) / 3,
+            2 * outer_plain[block.outer_box] / outer_most,
             block.box in titled,
+            block.outer_box in titled,
+            block.path == before.path,
             block.box == before.box,
             block.depth > before.depth,
             block.depth < before.depth,

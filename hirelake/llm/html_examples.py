@@ -43,6 +43,8 @@ class RandomPage:
     def __init__(self, words: Sequence[str], draw: random.Random):
         self._words, self._draw = words, draw
         self._style = draw.choice(["tags", "tags", "names", "names", "nothing"])
+        self._is_table = draw.random() < 0.12
+        self._paragraph_tags = draw.choices([["p"], ["div"], ["div", "p"], ["section", "p"]], [14, 3, 1, 2])[0]
         self.labels: list[bool] = []
         before = self._furniture(["notice", "header", "menu", "advert", "form", "sidebar"], 0.45)
         middle = self._furniture(["menu", "advert"], 0.15) + self._region("article", self._article())
@@ -74,9 +76,7 @@ class RandomPage:
             + [("table tr", "th", 2), ("dl", "dt", 1), ("dl", "dd", 2), ("figure", "figcaption", 1)]
         )
         html = "".join(self._block(inner, self._draw.choice([6, 25]), is_main=True) for _ in range(count))
-        for tag in reversed(outer.split()):
-            html = f"<{tag}>{html}</{tag}>"
-        return html
+        return _within(outer.split(), html)
 
     def _furniture(self, kinds: Sequence[str], chance: float) -> str:
         chosen = [kind for kind in kinds if self._draw.random() < chance]
@@ -109,19 +109,21 @@ class RandomPage:
         if self._style == "tags" and may_use_tag and kind in REGION_TAGS and self._draw.random() < 0.85:
             return f"<{REGION_TAGS[kind]}>{html}</{REGION_TAGS[kind]}>"
         if self._style == "nothing":
-            return self._box(html)
+            return html if kind in ("menu", "article") and self._draw.random() < 0.25 else self._box(html)
         kinds = [self._draw.choice([kind, "content"]) if kind == "article" else kind]
         kinds += self._draw.choices([[], ["article"], ["content"]], [8, 1, 1])[0]
         return self._box(html, "-".join(HINTS[own].split()[0] for own in kinds))
 
     def _box(self, html: str, name: str = "") -> str:
-        tag = self._draw.choice(["div", "div", "div", "section"])
+        tag = "td" if self._is_table else self._draw.choice(["div", "div", "div", "section"])
         noise = ("".join(self._draw.choices("bcdfgkqxz", k=3)) for _ in range(self._draw.randint(0, 2)))
-        return f'<{tag} class="{" ".join([name, *noise])}">{html}</{tag}>'
+        return _within(["table", "tr"] * self._is_table, f'<{tag} class="{" ".join([name, *noise])}">{html}</{tag}>')
 
     def _paragraph(self, is_main: bool = False) -> str:
         link = f"<a>{self._run(2)}</a> {self._run(8)} " if self._draw.random() < 0.15 else ""
-        return self._block("p", self._draw.choice([8, 60, 60, 150] if is_main else [20, 60]), is_main, opening=link)
+        *outer, inner = self._paragraph_tags
+        max_words = self._draw.choice([8, 60, 60, 150] if is_main else [20, 60])
+        return _within(outer, self._block(inner, max_words, is_main, opening=link))
 
     def _block(self, tag: str, max_words: int, is_main: bool = False, is_link: bool = False, opening: str = "") -> str:
         """One block. Blocks must be made in the order in which they stand on the page."""
@@ -133,3 +135,7 @@ class RandomPage:
         first, count = self._draw.randrange(len(self._words)), self._draw.randint(1, max_words)
         text = " ".join(self._words[(first + step) % len(self._words)] for step in range(count))
         return escape(text + "." * (self._draw.random() < (0.8 if max_words > 12 else 0.3)))
+
+
+def _within(tags: Sequence[str], html: str) -> str:
+    return "".join([*(f"<{tag}>" for tag in tags), html, *(f"</{tag}>" for tag in reversed(tags))])

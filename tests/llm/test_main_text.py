@@ -26,6 +26,7 @@ LAYOUTS = {
         <div class=advert><p>{other}</p></div></main></form>""",
     "nested": """<article>{article}<aside><p>{other}</p></aside><footer>Filed today.</footer>
         <div class=comment><p>{other}</p></div></article>""",
+    "table": """<table><tr><td>{links}<td>{article}<td class=ads>{other}<tr><td>© Site</table>""",
     "unnamed": """<div class=x1>{links}</div><div class=x2>{article}</div>
         <div class=x3>{links}</div><div>© Site</div>""",
 }
