@@ -7,14 +7,15 @@ small words of sentences, in the second. All of it is built-in Spark functions,
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import string
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.corpus import WORD, on_all_cores, read_corpus, words_of
-from hirelake.operators.rows import with_column_once
+from hirelake.operators.rows import string_array, with_column_once
 
 # The commonest words of each language.
 COMMON_WORDS = {
@@ -26,7 +27,9 @@ COMMON_WORDS = {
 
 # Capitals, digits and the punctuation of sentences. Histograms also count white space, other letters, and the rest.
 MARK_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\-–—‘’“”„«»""")
-PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+OTHER_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Java looks listed characters up in a table, which is several times faster than testing ranges and categories.
+ASCII_PLAIN = f"[{string.ascii_lowercase}{string.whitespace}]+"
 SYMBOLS = "#*$%&|<>"
 
 
@@ -62,9 +65,9 @@ def fit_references(docs: DataFrame, common_words: Mapping[str, Sequence[str]] =
     character shares are averaged by their square roots, so a class that only junk has stays near zero.
     """
     texts = docs.where(F.col("lang").isin(*common_words)).select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    counted = _with_counts(texts, {word for words in common_words.values() for word in words})
-    own_words = F.create_map(*(F.lit(part) for entry in common_words.items() for part in entry))[F.col("lang")]
-    profile = F.struct("characters", _word_histogram(own_words).alias("words"), F.size("words").alias("n_words"))
+    counted = _with_counts(texts, common_words)
+    own_words = F.coalesce(*(F.when(F.col("lang") == code, F.col("histograms")[code]) for code in common_words))
+    profile = F.struct("characters", own_words.alias("words"), "n_words")
     profiles = with_column_once(counted, "profile", profile).select("lang", "profile.*")
     profiles = profiles.where(F.element_at("words", -1) < F.col("n_words")).distinct()
     bins = F.concat(F.transform(_shares(F.col("characters")), lambda share: F.sqrt(share)), _shares(F.col("words")))
@@ -114,10 +117,8 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 def _assessed(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
     texts = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = _with_repeats(_with_counts(texts, {word for reference in references for word in reference.words}))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    n_words = F.size("words").cast("long")
-    rows = rows.withColumns({"lines": lines, "nearest": _nearest(references), "n_words": n_words})
+    rows = _with_repeats(_with_counts(texts, {reference.language: reference.words for reference in references}))
+    rows = rows.withColumn("nearest", _nearest(references))
 
     n_words, nearest = F.col("n_words"), F.col("nearest")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
@@ -129,7 +130,7 @@ def _assessed(docs: DataFrame, references: Sequence[Reference], limits: Limits)
         "n_words",
         F.col("word_chars").cast("long").alias("word_chars"),
         _count_of(SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & ~diverges.eqNullSafe(True)).alias("kept"),
@@ -143,57 +144,91 @@ def _exceeds(distance: Column, limit: float, bins: Column, items: Column) -> Col
     return distance**2 > limit**2 + F.try_divide(bins - 1, 8 * math.log(2) * items)
 
 
-def _with_counts(texts: DataFrame, common_words: set[str]) -> DataFrame:
-    """Add ``words``, the ``common`` ones among them, and the histogram of ``characters``.
+def _with_counts(texts: DataFrame, common_words: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``words``, plain counts, the histogram of ``characters``, and the word ``histograms`` of each language.
 
     Lower-case letters and spaces are most of a text, so the other classes are counted in the ``marks`` that remain.
+    The common words of a text are sorted together with one more of each, which makes their counts distances.
     """
-    marks = F.regexp_replace("text", PLAIN, "")
+    listed = sorted({word for words in common_words.values() for word in words})
+    spellings = sorted({spelling for word in listed for spelling in (word, word.capitalize(), word.upper())})
+    marks = F.regexp_replace(F.regexp_replace("text", ASCII_PLAIN, ""), OTHER_LETTERS, "")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = texts.withColumns({"words": words_of(F.col("text")), "marks": marks, "length": F.length("text")})
-    spellings = sorted({spelling for word in common_words for spelling in (word, word.capitalize(), word.upper())})
     common = F.transform(F.filter("words", lambda word: word.isin(spellings)), lambda word: F.lower(word))
-    # Spark would copy an expression that is used once into the loop that uses it.
-    rows = with_column_once(rows, "common", common).withColumn("word_chars", F.length(F.concat_ws("", "words")))
-    rows = rows.withColumn("classes", F.array(*map(_count_of, MARK_CLASSES)))
+    rows = rows.withColumn("lines", lines).withColumns(
+        {
+            "n_words": F.size("words").cast("long"),
+            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+            "word_chars": F.length(F.concat_ws("", "words")),
+            "classes": F.array(*map(_count_of, MARK_CLASSES)),
+            "common": F.sort_array(F.concat(common, string_array(listed))),
+        }
+    )
+    goes_on = F.zip_with("common", F.array_prepend("common", ""), lambda word, previous: word.eqNullSafe(previous))
+    rows = rows.withColumn("firsts", F.array_compact(F.transform(goes_on, lambda same, at: F.when(~same, at))))
+    counts = F.zip_with("firsts", F.slice("firsts", 2, len(listed)), lambda first, following: following - first - 1)
+
+    def histogram(words: Sequence[str]) -> Column:
+        own = [f"counts[{listed.index(word)}]" for word in words]
+        return F.expr(f"array({', '.join(own)}, n_words - {' - '.join(own)})")
+
     spaces, letters = F.col("length") - F.col("word_chars"), F.col("word_chars") - F.length("marks")
     rest = F.length("marks") - _total(F.col("classes"))
-    return rows.withColumn("characters", F.concat(F.array(spaces, letters), "classes", F.array(rest)))
+    return with_column_once(rows, "counts", counts).withColumns(
+        {
+            "characters": F.concat(F.array(spaces, letters), "classes", F.array(rest)),
+            "histograms": F.struct(*(histogram(words).alias(code) for code, words in common_words.items())),
+        }
+    )
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Sorting a text's runs of three by their 64-bit hashes puts equal ones side by side."""
-    words, runs, starts = F.col("words"), F.col("runs"), F.col("starts")
+    """Add ``n_repeat_words``, by sorting a text's runs of three so that equal ones are side by side.
 
-    def run_at(third: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(words[at], words[at + 1], third).alias("hash"), at.alias("start"))
+    Numbers sort much faster than words. So each run is first a hash with its start in the lower half, and only the
+    runs that share a hash are sorted by their words.
+    """
 
-    def has_twin(run: Column, at: Column) -> Column:
-        return (run["hash"] == F.get(runs, at - 1)["hash"]) | (run["hash"] == F.get(runs, at + 1)["hash"])
+    def key(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.col("words")[at], F.col("words")[at + 1], third), 32).bitwiseOR(at)
 
-    rows = rows.withColumn("runs", F.sort_array(F.transform(F.slice(words, 3, F.size(words)), run_at)))
-    rows = rows.withColumn("starts", F.sort_array(F.filter(runs, has_twin)["start"]))
-    new_words = F.transform(starts, lambda start, at: F.least(F.lit(3), start - F.get(starts, at - 1)))
+    def both_if_alike(key: Column, following: Column) -> Column:
+        return F.when(F.shiftright(key, 32) == F.shiftright(following, 32), F.array(key, following))
+
+    def run_of(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        run = F.concat_ws(" ", *(F.col("words")[start + step] for step in range(3)))
+        return F.struct(run.alias("run"), start.alias("at"))
+
+    def starts_if_equal(own: Column, following: Column) -> Column:
+        return F.when(own["run"] == following["run"], F.array(own["at"], following["at"]))
+
+    def from_neighbours(column: str, pick: Callable[[Column, Column], Column]) -> Column:
+        picked = F.zip_with(column, F.slice(column, 2, F.size(column)), pick)
+        return F.array_distinct(F.flatten(F.array_compact(picked)))
+
+    rows = rows.withColumn("keys", F.sort_array(F.transform(F.slice("words", 3, F.size("words")), key)))
+    rows = rows.withColumn("runs", F.sort_array(F.transform(from_neighbours("keys", both_if_alike), run_of)))
+    rows = rows.withColumn("starts", F.sort_array(from_neighbours("runs", starts_if_equal)))
+    following = F.slice("starts", 2, F.size("starts"))
+    new_words = F.zip_with("starts", following, lambda start, later: F.least(F.lit(3), later - start))
     return rows.withColumn("n_repeat_words", _total(new_words).cast("long"))
 
 
 def _nearest(references: Sequence[Reference]) -> Column:
     def distances(reference: Reference) -> Column:
-        words, characters = _shares(_word_histogram(F.lit(list(reference.words))), F.size("words")), F.col("characters")
+        words = _shares(F.col("histograms")[reference.language], F.col("n_words"))
+        characters = _shares(F.col("characters"), F.col("length"))
         return F.struct(
             jensen_shannon_distance(words, F.lit(list(reference.word_shares))),
             F.lit(reference.language),
-            jensen_shannon_distance(_shares(characters), F.lit(list(reference.character_shares))),
+            jensen_shannon_distance(characters, F.lit(list(reference.character_shares))),
             F.lit(len(reference.word_shares)),
         )
 
     shape = "array<struct<word_distance: double, language: string, character_distance: double, word_bins: int>>"
-    return F.when(F.size("words") > 0, F.array_min(F.array(*map(distances, references)).cast(shape)))
-
-
-def _word_histogram(words: Column) -> Column:
-    """How often the text has each of ``words``, and then how many other words it has."""
-    counts = F.transform(words, lambda word: F.size("common") - F.size(F.array_remove("common", word)))
-    return F.transform(F.array(counts), lambda own: F.concat(own, F.array(F.size("words") - _total(own))))[0]
+    return F.when(F.col("n_words") > 0, F.array_min(F.array(*map(distances, references)).cast(shape)))
 
 
 def _count_of(characters: str) -> Column:
