@@ -101,8 +101,11 @@ def test_a_question_is_refused_unless_all_of_it_is_understood(question, status,
 @pytest.mark.parametrize("dataset", ["awkward_data", "sample_data", "empty_data"])
 def test_the_examples_get_the_answers_of_the_jobs(spark, request, dataset):
     data_dir, given = request.getfixturevalue(dataset), defaultdict(list)
-    for question, answer in rows(answers.natural_language_questions(spark, data_dir), "question", "answer"):
-        given[question].append(json.loads(answer))
+    found = rows(answers.natural_language_questions(spark, data_dir), "question", "status", "answer")
+    for question, _, answer in found:
+        given[question] += [json.loads(answer)] if answer else []
+    # An empty dictionary knows neither of the two technologies that one question names.
+    assert [status for _, status, answer in found if not answer] == [UNKNOWN_TERM] * (dataset == "empty_data")
     hiring, both_terms, newest, *_, counted, ingested = (given[each] for each in answers.EXAMPLE_QUESTIONS)
 
     def records(name):
