@@ -5,8 +5,8 @@ each of the commonest tokens is one, and every other word belongs to the unit of
 begins and ends. Within a shape a word has its share of the corpus's smoothed counts. So the model has a probability
 for every word of the corpus, however many there are, and one for an unseen word of each shape.
 
-Training reads every document once. It goes in rounds: each task runs truncated backpropagation over its part of the
-round's documents, and the tasks' weights are averaged in a tree.
+Training reads every document once. It goes in phases: each task runs truncated backpropagation over its part of the
+phase's documents, and the tasks' weights are averaged in a tree.
 """
 
 import math
@@ -63,7 +63,7 @@ class LanguageModel:
     n_distinct: int
 
 
-def fit_language_model(docs: DataFrame, rounds: int = 3, rate: float = 0.02, seed: int = 0) -> LanguageModel:
+def fit_language_model(docs: DataFrame, phases: int = 3, rate: float = 0.02, seed: int = 0) -> LanguageModel:
     """Count all tokens of ``docs`` and train on all of them. Null is an empty text and a repeated row counts again.
 
     Without documents the model gives all shapes and the end the same probability.
@@ -79,9 +79,9 @@ def fit_language_model(docs: DataFrame, rounds: int = 3, rate: float = 0.02, see
     vocabulary = _vocabulary(frequent, shape_counts + SMOOTHING * (shape_tokens + 1))
 
     network = LanguageNetwork.initial(vocabulary.masses, vocabulary.end, seed)
-    for number in range(rounds):
-        part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(rounds)) == number)
-        network = _train_round(part, network, vocabulary, rate * (rounds - number) / rounds)
+    for number in range(phases):
+        part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(phases)) == number)
+        network = _train_phase(part, network, vocabulary, rate * (phases - number) / phases)
     return LanguageModel(network, vocabulary, counts, n_tokens, int(shape_tokens.sum()))
 
 
@@ -152,7 +152,7 @@ def _vocabulary(frequent: pa.Table, shape_masses: np.ndarray) -> Vocabulary:
     return Vocabulary(tokens, counts, units, shape_units, -np.sort(-masses), int(units[0]))
 
 
-def _train_round(texts: DataFrame, network: LanguageNetwork, vocabulary: Vocabulary, rate: float) -> LanguageNetwork:
+def _train_phase(texts: DataFrame, network: LanguageNetwork, vocabulary: Vocabulary, rate: float) -> LanguageNetwork:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(network, weights={name: values.copy() for name, values in network.weights.items()})
         optimiser, n_tokens = Adam(own.weights, epsilon=1e-5), 0

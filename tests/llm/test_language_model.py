@@ -27,7 +27,7 @@ def test_counts_are_exact_wherever_they_come_from(spark, monkeypatch, frequent_t
     training = [None, "", "É é A a", "x" * 500, prose(500, 1), prose(500, 1), prose(3000, 2)]
     docs = [(0, None), (1, " \t"), (2, "É\x0bA unseen"), (3, "x" * 500), (4, prose(20_000, 3)), (5, "the"), (5, "the")]
     docs.append((None, prose(50, 1)))
-    model = fit_language_model(documents(spark, training), rounds=1)
+    model = fit_language_model(documents(spark, training), phases=1)
     scored = score_documents(with_clashing_columns(documents(spark, docs), "score", "row", "token"), model)
     found = rows(scored, "doc_id", "n_tokens", "n_known", "base_score", "score")
     assert [row[1:4] for row in found] == list(base_scores(training, (text for _, text in docs)))
@@ -47,7 +47,7 @@ def test_word_order_matters_to_the_model_and_not_to_the_counts(spark):
 
 
 def test_empty_tables(spark):
-    model = fit_language_model(documents(spark, []), rounds=1)
+    model = fit_language_model(documents(spark, []), phases=1)
     assert score_documents(documents(spark, []), model).count() == 0
     actual = rows(score_documents(documents(spark, ["a b"]), model), "n_known", "perplexity")
     assert actual == [(0, pytest.approx(1025, 1e-3))]
