@@ -27,9 +27,9 @@ def fit_toxicity(
 ) -> Weights:
     """Fit the classifier on a sample of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    The sample has at most ``max_toxic`` and ``max_clean`` texts of at most ``max_text_bytes`` each, and copies count
-    once. The model's odds are then set back to those of all labels. Null labels, null texts and labels without a
-    document are passed over. Without texts of both kinds, the model goes by those odds alone.
+    The sample has at most ``max_toxic`` and ``max_clean`` texts of at most ``max_text_bytes`` each, and near copies
+    count once. The model's odds are then set back to those of all labels. Null labels, null texts and labels
+    without a document are passed over. Without texts of both kinds, the model goes by those odds alone.
     """
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
     n_toxic, n_labels = labels.agg(F.count_if("toxic"), F.count("*")).first()

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 from hirelake.llm.arrays import AT_PUNCTUATION, Words, bounds_of, flat_bytes, ranges, run_starts, shards, split_words
 from hirelake.llm.fingerprints import RollingHash
+from hirelake.llm.minhash import shingle_sets
 from hirelake.llm.networks import GRU, Adam, Bidirectional, Weights, random_matrix, sigmoid, table_gradient
 
 WINDOW_WORDS, STRIDE_WORDS = 64, 48
@@ -130,6 +131,7 @@ def train(toxic: pa.Array, clean: pa.Array, seed: int) -> Weights:
     """Fit on as many toxic as clean texts per step. Unless there are words of both kinds, nothing is learned."""
     random = np.random.default_rng(seed)
     model = initial_model(random)
+    toxic, clean = _without_near_copies(toxic), _without_near_copies(clean)
     features, in_toxic, in_clean = _frequencies(toxic, clean)
     if not (in_toxic.any() and in_clean.any()):
         return model
@@ -158,6 +160,17 @@ def train(toxic: pa.Array, clean: pa.Array, seed: int) -> Weights:
     return model | markers(in_toxic, in_clean)
 
 
+def _without_near_copies(texts: pa.Array) -> pa.Array:
+    """Many versions of one toxic text would make markers of all its words. Their least shingles give them away."""
+    seen, kept = set(), []
+    for shard in shards([pa.record_batch({"text": texts})], "text"):
+        for shingles in shingle_sets(shard["text"], 3):
+            least = shingles[:32].tolist()
+            kept.append(2 * len(seen.intersection(least)) <= len(least))
+            seen.update(least)
+    return texts.filter(pa.array(kept, pa.bool_()))
+
+
 def _frequencies(toxic: pa.Array, clean: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words and n-grams, and how often the toxic and the clean texts have each in a distinct word."""
     parts = [(np.empty(0, np.uint64), np.empty(0), np.empty(0))]

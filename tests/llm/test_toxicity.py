@@ -38,6 +38,14 @@ def test_one_passage_at_the_end_of_a_long_text_is_found(spark, model):
     assert found[1]["window_start"] > 59_900
 
 
+def test_many_versions_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    texts = [insulting(120, key) if key % 4 == 0 else prose(120, key) for key in range(200)]
+    texts += [f"{insulting(120, 0)} version{number}" for number in range(100)]
+    labels = table(spark, "labels", [(key, None, int(key % 4 == 0 or key >= 200)) for key in range(300)])
+    harmless = documents(spark, [prose(120, 0)])
+    assert score_toxicity(harmless, fit_toxicity(documents(spark, texts), labels)).first().score < THRESHOLD
+
+
 def test_odd_rows_are_scored_one_by_one(spark, model):
     docs = with_clashing_columns(documents(spark, [(1, None), (1, None), (2, ""), (None, "?!")]), "score")
     assert rows(score_toxicity(docs, model)) == [(1, 0, None), (1, 0, None), (2, 0, None), (None, 0, None)]
