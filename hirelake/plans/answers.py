@@ -61,7 +61,8 @@ def answer(
 ) -> Iterator[Answer]:
     """An answer to each question, from ``bronze``, Silver and the marts by name."""
     asked = terms.withColumn("question", F.explode(string_array(questions)))
-    pieces = F.explode(F.regexp_extract_all(F.lower("question"), F.col("match_pattern"), 0))
+    by_pattern_or_name = F.concat("match_pattern", F.lit(r"|\b\Q"), F.lower("canonical_term"), F.lit(r"\E\b"))
+    pieces = F.explode(F.regexp_extract_all(F.lower("question"), by_pattern_or_name, 0))
     mentions = sorted(asked.select("question", pieces, "canonical_term").collect())
     for question in questions:
         spellings = {piece.strip(): term for own, piece, term in mentions if own == question and piece.strip()}

@@ -37,6 +37,7 @@ _ROLES = {
     "data_scientist": "data scien(?:tists?|ce)",
     "business_intelligence": "business intelligence|bi",
     "data_analyst": "data analysts?",
+    OTHER: "category other|other category",
 }
 _GROUPS = {
     "employer": "employers?|company|companies|who",

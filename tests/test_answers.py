@@ -26,6 +26,8 @@ ANSWERS = {
     "How many Python jobs are there?": [(3,)],
     "HOW MANY JOBS": [(6,)],
     "How many jobs are there, excluding category 'other'?": [(5,)],
+    "How many jobs are in category 'other'?": [(1,)],
+    "How many c_plus_plus jobs are there?": [(1,)],
     "How many employers posted jobs between May and July?": [(2,)],
     "How many Danish jobs per month in 2026?": [(date(2026, month, 1), 1) for month in (4, 5, 8)],
     "Which jobs do not mention Python?": "346",
