@@ -2,7 +2,8 @@
 
 A new batch of documents gets its suffix arrays and is merge-scanned against the levels that are there. Then levels
 of equally many batches merge, like carries in a binary counter. After n batches there are at most log2(n) + 1 levels,
-and no suffix has been rewritten more than log2(n) times.
+and no suffix has been moved more than so many times: all levels are bucketed alike by prefix, so a scan reads them
+where they lie.
 
 A full suffix array is several times its text, so these are sparse. Every string of ``min_bytes`` chooses one place in
 itself by its content, and only the suffixes at chosen places are indexed, about two per ``min_bytes`` of text. Equal
@@ -13,6 +14,7 @@ that chose it. In periodic text one row stands for its equal successors, and ``r
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,64 +23,98 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import flat_bytes, run_starts, shards
 from hirelake.llm.corpus import identified_texts, release_shuffles
 from hirelake.llm.fingerprints import RollingHash, minimizers
 from hirelake.operators.rows import union_all
+from hirelake.sources.files import Folder
 from hirelake.sources.scratch import materialize, scratch_path
 
 PREFIX_BYTES = 32
 SUFFIXES = "prefix binary, doc_id long, start long, length long, run_end long"
+SCANNED_SUFFIXES = f"{SUFFIXES}, is_first boolean, matches boolean"
 # Ties are broken by place, so that ranges of this order can split a prefix that a third of the documents share.
 SUFFIX_ORDER = ("prefix", "doc_id", "start")
 # Strings whose choices are worked out together. The arrays for so many stay in the processor's cache.
 STRINGS_AT_A_TIME = 1 << 15
 
+_BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+
 
 class Level(NamedTuple):
-    """A folder of Parquet files, each a sorted run of suffixes, and the number of batches in it."""
+    """A folder of Parquet files with the suffixes of so many ``batches``, sorted within each of its ``buckets``."""
 
     path: str
     batches: int
+    buckets: int
 
 
 class SuffixIndex:
     """The levels of an index. To go on in a later run, name a lasting ``folder`` and pass the ``levels`` again.
 
-    Levels are only ever written to new subfolders, so a failed ``add`` leaves the index as it was.
+    A new index has a bucket for each shuffle partition of the session, and keeps that number. Levels are only ever
+    written to new subfolders, so a failed ``add`` leaves the index as it was.
     """
 
     def __init__(self, spark: SparkSession, min_bytes: int, folder: str | None = None, levels: Sequence[Level] = ()):
         self.spark, self.min_bytes = spark, min_bytes
-        self.folder = folder or scratch_path(spark, "suffix-index")
+        self.folder = Folder(spark, folder or scratch_path(spark, "suffix-index")).uri
         self.levels = list(levels)
+        self.buckets = levels[0].buckets if levels else min(int(spark.conf.get(key)) for key in _BUCKET_SETTINGS)
 
     def add(self, batch: DataFrame, is_last: bool = False) -> DataFrame:
         """Index a batch, and return the suffixes, its own and earlier ones, at which it may have a long match.
 
-        Merging levels only serves later batches, so it is left out after one that ``is_last``.
+        Suffixes that match within a task are returned now, and only the first of them enters the index. So the
+        results of all calls together hold every matching suffix, and no passage can crowd a bucket. Merging levels
+        only serves later batches, so it is left out after one that ``is_last``.
         """
-        fresh = self._write(sparse_suffix_arrays(identified_texts(batch), self.min_bytes), 1)
-        levels = [*self.levels, fresh]
-        runs = union_all(self._read(level).withColumn("is_new", F.lit(level == fresh)) for level in levels)
-        matches = materialize(in_suffix_order(runs).mapInArrow(_scan_neighbours, SUFFIXES), "matching-suffixes")
+        arrays = sparse_suffix_arrays(identified_texts(batch), self.min_bytes)
+        arrays = materialize(arrays.mapInArrow(_scan_neighbours, SCANNED_SUFFIXES), "suffix-arrays")
+        fresh = self._write(arrays.where("is_first").drop("is_first", "matches"), 1)
+        within_tasks = arrays.where("matches").drop("is_first", "matches")
+        matches = materialize(within_tasks.union(self.merge_scan(fresh, self.levels).distinct()), "matching-suffixes")
 
+        levels = [*self.levels, fresh]
         while not is_last and len(levels) > 1 and levels[-2].batches == levels[-1].batches:
-            levels[-2:] = [self._write(in_suffix_order(self._read(*levels[-2:])), 2 * levels[-1].batches)]
+            levels[-2:] = [self._write(union_all(map(self._read, levels[-2:])), 2 * levels[-1].batches)]
         self.levels = levels
         release_shuffles(self.spark)
         return matches
 
-    def _read(self, *levels: Level) -> DataFrame:
-        return union_all(self.spark.read.schema(SUFFIXES).parquet(level.path) for level in levels)
+    def merge_scan(self, fresh: Level, levels: Sequence[Level]) -> DataFrame:
+        """The suffixes that share a prefix within ``fresh``, or between it and one of ``levels``.
+
+        Each task merges a bucket of ``fresh`` with the same bucket of a level, so nothing is shuffled.
+        """
+        new = self._read(fresh)
+        sides = [(new, new.groupBy("prefix").count().where("count > 1"))]
+        for old in map(self._read, levels):
+            sides += [(new, old), (old, new)]
+        return union_all(own.join(other.hint("merge"), "prefix", "left_semi") for own, other in sides)
+
+    def _read(self, level: Level) -> DataFrame:
+        with self._as_table(level) as name:
+            return self.spark.table(name)
 
     def _write(self, suffixes: DataFrame, batches: int) -> Level:
-        level = Level(f"{self.folder}/level-{batches}-{uuid4().hex}", batches)
-        suffixes.write.parquet(level.path)
+        level = Level(f"{self.folder}/level-{batches}-{uuid4().hex}", batches, self.buckets)
+        with self._as_table(level) as name:
+            suffixes.repartition(level.buckets, "prefix").write.insertInto(name)
         return level
 
+    @contextmanager
+    def _as_table(self, level: Level) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog. The table is external, so dropping it leaves the files."""
+        name, location = f"suffix_level_{uuid4().hex}", level.path.replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY (prefix) SORTED BY ({', '.join(SUFFIX_ORDER)}) INTO {level.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {name} ({SUFFIXES}) USING parquet {layout} LOCATION '{location}'")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
 
 def in_suffix_order(suffixes: DataFrame) -> DataFrame:
     return suffixes.repartitionByRange(*SUFFIX_ORDER).sortWithinPartitions(*SUFFIX_ORDER)
@@ -132,13 +168,11 @@ def _chosen_places(
 
 
 def _scan_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the sorted suffixes that have the prefix of a neighbour, unless both were compared in an earlier scan.
-
-    The first and last of a batch cannot see one neighbour, so they are kept to be safe.
-    """
+    """Say of each sorted suffix whether it ``is_first`` with its prefix, and ``matches`` a neighbour or itself."""
     for batch in batches:
-        prefixes, is_new = batch["prefix"], batch["is_new"].to_numpy(zero_copy_only=False)
-        pairs = pc.equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False) & (is_new[1:] | is_new[:-1])
-        is_periodic = is_new & batch["run_end"].is_valid().to_numpy(zero_copy_only=False)
-        matches = np.append(True, pairs) | np.append(pairs, True) | is_periodic
-        yield batch.drop_columns("is_new").filter(pa.array(matches))
+        prefixes = batch["prefix"]
+        pairs = pc.equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False)
+        is_periodic = batch["run_end"].is_valid().to_numpy(zero_copy_only=False)
+        follows, leads = np.append(False, pairs), np.append(pairs, False)
+        scanned = batch.append_column("is_first", pa.array(~follows))
+        yield scanned.append_column("matches", pa.array(follows | leads | is_periodic))

@@ -4,12 +4,13 @@ import re
 from collections import Counter
 from itertools import compress
 
+import pyarrow.parquet as pq
 import pytest
 
 from hirelake.llm.corpus import identified_texts, read_corpus
 from hirelake.llm.repeats import cut_repeats, drop_repeats, extend_matches, repeated_passages
 from hirelake.llm.suffix_index import SuffixIndex, sparse_suffix_arrays
-from tests.comparing import rows
+from tests.comparing import rows, values
 from tests.llm.texts import by_id, documents, prose, with_clashing_columns
 
 
@@ -67,13 +68,27 @@ def test_levels_merge_like_a_binary_counter_and_can_be_taken_up_again(spark, tmp
         levels = index.levels
         sizes.append([level.batches for level in levels])
     assert sizes == [[1], [2], [2, 1], [4]]
-    prefixes = spark.read.parquet(levels[0].path).toArrow()["prefix"].to_pylist()
-    assert prefixes == sorted(prefixes)
+    buckets = [pq.read_table(file)["prefix"].to_pylist() for file in tmp_path.glob("level-4-*/*.parquet")]
+    assert buckets == list(map(sorted, buckets))
+    assert sum(map(len, buckets)) == sparse_suffix_arrays(identified_texts(docs), 100).count()
     spans = by_id(extend_matches(identified_texts(docs), matches, 100))
     assert spans.keys() == {0, 3}
     assert spans[0]["spans"] == [{"start": 0, "end": len(texts[0].encode())}]
 
 
+def test_a_scan_shuffles_no_level_and_copies_crowd_no_bucket(spark, tmp_path):
+    index, passage, tables = SuffixIndex(spark, 100, str(tmp_path / "it's")), prose(100, 0), spark.catalog.listTables()
+    per_copy = sparse_suffix_arrays(identified_texts(documents(spark, [passage])), 100).count()
+    assert index.add(documents(spark, [passage] * 30).coalesce(1)).count() == 30 * per_copy
+    index.add(documents(spark, [(30, passage), (31, prose(100, 1))]), is_last=True)
+    old, new = index.levels
+    assert spark.read.parquet(old.path).count() == per_copy
+    scan = index.merge_scan(new, [old])
+    assert Counter(values(scan, "doc_id")) == {0: per_copy, 30: per_copy}
+    assert "Exchange" not in scan._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == tables
+
+
 def test_the_index_stays_sparse_on_periodic_text(spark):
     assert sparse_suffix_arrays(identified_texts(documents(spark, ["a" * 100_000])), 400).count() < 10
 
