@@ -109,6 +109,13 @@ def test_filtering_leaves_valid_text_and_drops_what_is_empty(spark):
     assert drop_repeats(documents(spark, []), batches=2).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage, clean = prose(60, 1), prose(90, 2)
+    docs = documents(spark, [(1, f"<{passage}>"), (1, clean), (1, None), (1, f"so [{passage}]")])
+    found = cut_repeats(docs, 100, batches=1)
+    assert rows(found, "doc_id", "kept") == sorted((1, text.encode()) for text in ["<>", clean, "", "so []"])
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_data):
     docs = rows(read_corpus(spark, sample_data), "doc_id", "text")
     expected = [
