@@ -8,10 +8,10 @@ block on, going round again if its source is repeated. That is a uniform sample
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import WORD, on_all_cores, read_corpus, with_text, words_of
+from hirelake.llm.corpus import WORD, covered, on_all_cores, read_corpus, with_text, words_of
 from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import numbered, running_total
 from hirelake.sources.scratch import materialize
@@ -36,22 +36,22 @@ def plan_mix(
 
     Sources share the mix by their row in ``weights``. A ``target`` stops at ``max_repeats`` times the
     ``source_size`` and the others share the excess. The result has ``doc_id, size, source_size, target, taken,
-    source, pieces``. ``pieces`` has one range of words for each time that the mix uses the document, and ``taken``
-    is their total. The same rows and seed give the same plan in any order and partitioning.
+    source, row_key, pieces``. ``pieces`` has one range of words for each time that the mix uses the document, and
+    ``taken`` is their total. The same rows and seed give the same plan in any order and partitioning.
 
     A null source is a source, and one without a weight gets nothing. A null or empty text has size 0 and is not
     taken. A long text spans many blocks. Repeated rows and rows without an id count like any other. Equal quotients
     go to the first source by name. No rows give no plan, and other columns are ignored.
     """
     size = F.size(words_of(F.col("text"))).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sizes = materialize(docs.select("doc_id", "source", size.alias("size"), _row_key()), "sizes")
     n_shards = F.ceil(F.count("*") / shard_documents).alias("n_shards")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), n_shards)
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(lookup(sources, weights, ["source"]).fillna({"weight": 0}), "sources")
     sources = _with_source_quotas(_with_targets(sources, share, max_repeats), block_words)
 
-    placed = lookup(sizes, sources, ["source"], "inner").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    placed = lookup(sizes, sources, ["source"], "inner").withColumn("draw", F.xxhash64(F.lit(seed), "row_key"))
     placed = placed.withColumn("shard", F.pmod("draw", F.col("n_shards")))
     shards = placed.groupBy("source", "shard").agg(
         F.sum("size").alias("votes"),
@@ -61,19 +61,18 @@ def plan_mix(
     )
     quotas = materialize(sainte_lague(shards, ["source"], "shard"), "quotas")
     selected = _with_pieces(lookup(placed, quotas, ["source", "shard"]), block_words, max_repeats, seed)
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["end"] - piece["start"])
-    return selected.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "pieces")
+    taken = covered(F.col("pieces")).alias("taken")
+    return selected.select("doc_id", "size", "source_size", "target", taken, "source", "row_key", "pieces")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: a row of ``docs`` for each of its pieces, with the text cut where a piece is not all of it.
 
-    Pieces find their text by ``doc_id``. Of rows that share an id one stands for all, and a null id finds none.
+    Pieces find their text by ``row_key``, also where ids are null or shared. Of rows that agree in id, source and
+    text, one lends its other columns to all.
     """
-    packed = docs.select("doc_id", F.struct("*").alias("doc"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc.text")) == 1
-    texts = packed.withColumn("first", first).where("first")
-    pieces = texts.join(plan.select("doc_id", "size", F.inline("pieces")), "doc_id")
+    texts = docs.select(_row_key(), F.struct("*").alias("doc")).dropDuplicates(["row_key"])
+    pieces = texts.join(plan.select("row_key", "size", F.inline("pieces")), "row_key")
     start, length, text = F.col("start"), F.col("end") - F.col("start"), F.col("doc.text")
     spaced_words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
     cut = F.when(length == F.col("size"), text).otherwise(F.concat_ws("", F.slice(spaced_words, start + 1, length)))
@@ -100,6 +99,11 @@ def sainte_lague(parties: DataFrame, keys: Sequence[str], party: str) -> DataFra
     return ranked.groupBy(*keys, party).agg(F.sum(won).alias("quota"))
 
 
+def _row_key() -> Column:
+    """What tells a row from others, whether or not its id does."""
+    return F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("row_key")
+
+
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take up all that is left."""
     ceiling, weight = F.col("source_size") * max_repeats, F.col("weight")
@@ -140,4 +144,4 @@ def _with_pieces(placed: DataFrame, block_words: int, max_repeats: int, seed: in
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of every document, with sources weighing 1, 2, 3 in turn."""
     docs = read_corpus(spark, data_dir)
-    return plan_mix(on_all_cores(docs), cycling_weights(docs)).drop("pieces")
+    return plan_mix(on_all_cores(docs), cycling_weights(docs)).drop("row_key", "pieces")
