@@ -14,12 +14,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm.arrays import SHARD_BYTES, shards
 from hirelake.llm.corpus import read_corpus
-from hirelake.llm.warc_format import archive_frames, read_records, record_bytes, sha1_digest
+from hirelake.llm.warc_format import archive_frames, read_part, read_records, record_bytes, sha1_digest, split_archive
 from hirelake.operators.joins import lookup
+from hirelake.operators.rows import spread
 from hirelake.sources.files import Folder
 from hirelake.sources.scratch import materialize, scratch_path
 
 ARCHIVE_BYTES = 16 << 20
+PART_BYTES = 64 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = pa.schema(
@@ -34,23 +36,39 @@ RECORDS = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row for each record of the archives in a folder: ``archive, offset, length, headers, payload, error``.
 
     Header names are in lower case, and the payload of an HTTP record is its body. A frame or record that fails a check
     of its form, length, checksum or digests has only its place and an ``error``; the records after it are still read.
-    An empty file or folder gives no rows. A task holds one compressed archive at a time, which must be under 2 GB.
+    An empty file or folder gives no rows.
+
+    A task holds about ``part_bytes`` at a time. A longer archive, of any size, is cut between frames into parts that
+    many tasks decode. Spark reads binary files only whole, so such archives must lie where PyArrow can open them.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = ({"archive": name, **record} for record in read_records(content.as_py()))
-                for run in _runs(((record, 500 + len(record.get("payload", ""))) for record in records), SHARD_BYTES):
-                    yield pa.RecordBatch.from_pylist(run, RECORDS)
+    def decode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, content in _rows(batches):
+            yield from _record_batches(name, read_records(content))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, length in _rows(batches):
+            with _opened(name) as file:
+                begins, ends = zip(*split_archive(file.read_at, length, part_bytes))
+            yield pa.record_batch({"path": [name] * len(begins), "begin": begins, "end": ends})
+
+    def decode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, begin, end in _rows(batches):
+            with _opened(name) as file:
+                yield from _record_batches(name, read_part(file.read_at, begin, end))
 
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc.zst")
-    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(RECORDS))
+    files, schema = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc.zst"), from_arrow_schema(RECORDS)
+    records = files.where(F.col("length") <= part_bytes).select("path", "content").mapInArrow(decode_whole, schema)
+    large = files.where(F.col("length") > part_bytes).select("path", "length")
+    if large.isEmpty():
+        return records
+    parts = spread(large.mapInArrow(split, "path string, begin long, end long"), ["path", "begin"])
+    return records.union(parts.mapInArrow(decode_parts, schema))
 
 
 def write_archives(
@@ -68,7 +86,7 @@ def write_archives(
     uri, run, date = target.uri, uuid4().hex, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(quote(uri, safe=":/@"))
+        files, root = _file_system(uri)
         records = (_record(date, **page) for shard in shards(batches, "payload") for page in shard.to_pylist())
         for number, own in enumerate(_runs(((record, len(record)) for record in records), archive_bytes)):
             draft = f"{root}/_draft-{uuid4().hex}"
@@ -111,6 +129,24 @@ def page_index(records: DataFrame) -> DataFrame:
     return index.where("refers_to IS NULL").union(revisits)
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def _opened(uri: str) -> pa.NativeFile:
+    files, path = _file_system(uri)
+    return files.open_input_file(path)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _record_batches(archive: str, records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    sized = (({"archive": archive, **record}, 500 + len(record.get("payload", ""))) for record in records)
+    return (pa.RecordBatch.from_pylist(run, RECORDS) for run in _runs(sized, SHARD_BYTES))
+
+
 def _record(date: str, page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     headers = {
         "WARC-Type": "response",

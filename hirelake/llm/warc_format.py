@@ -7,7 +7,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 
 import zstandard
@@ -25,11 +25,18 @@ MANDATORY_FIELDS = {
 }
 BLANK_LINE = b"\r\n\r\n"
 
+# Gives so many bytes of an archive from an offset.
+ReadAt = Callable[[int, int], bytes]
+
 
 class Damage(Exception):
     """A part of an archive that is not what the formats demand."""
 
 
+class CutShort(Damage):
+    """A frame that goes on beyond the bytes at hand."""
+
+
 def read_records(archive: bytes) -> Iterator[dict]:
     """Each frame's ``offset`` and ``length`` with its record's ``headers`` and ``payload``, or else an ``error``.
 
@@ -52,6 +59,26 @@ def read_records(archive: bytes) -> Iterator[dict]:
         offset = end
 
 
+def split_archive(read_at: ReadAt, length: int, part_bytes: int) -> Iterator[tuple[int, int]]:
+    """Where the parts of an archive begin and end: whole frames within ``part_bytes``, or more for a longer frame."""
+    begin, reach = 0, part_bytes
+    while begin + reach < length:
+        if cut := _last_frame_start(read_at(reach, begin)):
+            yield begin, begin + cut
+        begin, reach = begin + cut, part_bytes if cut else 2 * reach
+    yield begin, length
+
+
+def read_part(read_at: ReadAt, begin: int, end: int) -> Iterator[dict]:
+    """The records of one part of ``split_archive``, decoded with the dictionary from the head of the archive."""
+    opening, head = read_at(8, 0), b""
+    if begin and opening.startswith(DICTIONARY_FRAME_MAGIC):
+        head = read_at(8 + int.from_bytes(opening[4:], "little"), 0)
+    for record in read_records(head + read_at(end - begin, begin)):
+        if record["offset"] >= len(head):
+            yield record | {"offset": begin + record["offset"] - len(head)}
+
+
 def record_bytes(headers: Mapping[str, str], block: bytes) -> bytes:
     lines = [VERSIONS[-1], *(f"{name}: {value}" for name, value in headers.items()), f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
@@ -88,10 +115,24 @@ def _frame_end(archive: bytes, offset: int) -> int:
     else:
         raise Damage("not a Zstandard frame")
     if end > len(archive):
-        raise Damage("frame is cut short")
+        raise CutShort("frame is cut short")
     return end
 
 
+def _last_frame_start(data: bytes) -> int:
+    """Go from frame to frame by their headers, without decoding, and say where the last one found begins."""
+    offset = last = 0
+    while 0 <= offset < len(data):
+        last = offset if data.startswith(FRAME_MAGIC, offset) else last
+        try:
+            offset = _frame_end(data, offset)
+        except CutShort:
+            break
+        except (Damage, zstandard.ZstdError):
+            offset = data.find(FRAME_MAGIC, offset + 1)
+    return last
+
+
 def _decoded(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
     return decoder.decompressobj().decompress(frame)
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 from datetime import UTC, datetime
 
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from hirelake.llm.corpus import read_corpus
 from hirelake.llm.warc import archived_pages, page_index, read_archives, write_archives
-from hirelake.llm.warc_format import DICTIONARY_FRAME_MAGIC, archive_frames, read_records
+from hirelake.llm.warc_format import DICTIONARY_FRAME_MAGIC, archive_frames, read_part, read_records, split_archive
 from tests.comparing import rows
 from tests.llm.texts import prose, table, with_clashing_columns
 
@@ -76,6 +77,32 @@ def test_reading_goes_on_after_damaged_frames():
         assert isinstance(outcomes(first + second[:cut])[-1], str)
 
 
+@pytest.mark.parametrize("part_bytes", [1, 700, 5000])
+def test_the_parts_of_an_archive_hold_each_record_once(part_bytes):
+    draw, bodies = random.Random(1), [prose(80, seed).encode() for seed in range(150)]
+    # Random bytes are stored uncompressed, so the archived file between them looks like a frame of the archive.
+    bodies[40] = draw.randbytes(9000) + zstandard.compress(draw.randbytes(200)) + draw.randbytes(9000)
+    frames = list(archive_frames(list(map(record, bodies)), dictionary_bytes=2000))
+    archive = b"".join([*frames[:90], b"junk" * 300, *frames[90:], frames[1][:-5]])
+
+    def read_at(size, offset):
+        return archive[offset : offset + size]
+
+    parts = list(split_archive(read_at, len(archive), part_bytes))
+    assert archive.startswith(DICTIONARY_FRAME_MAGIC) and len(parts) > 5
+    assert [found for part in parts for found in read_part(read_at, *part)] == list(read_records(archive))
+
+
+def test_a_large_archive_is_decoded_by_many_tasks_beside_a_small_one(spark, tmp_path):
+    records = [record(prose(80, seed).encode()) for seed in range(300)]
+    (tmp_path / "large 100%.warc.zst").write_bytes(b"".join(archive_frames(records)))
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(record()))
+    in_parts, columns = read_archives(spark, str(tmp_path), part_bytes=4000), ["archive", "offset", "length", "payload"]
+    found = rows(in_parts.selectExpr(*columns, "spark_partition_id()"))
+    assert [row[:-1] for row in found] == rows(read_archives(spark, str(tmp_path)), *columns)
+    assert len(found) == 301 and len({row[-1] for row in found}) > 4
+
+
 def test_folded_and_repeated_fields_are_joined():
     (found,) = read_records(zstandard.compress(record(extra=b"Note: a\r\n\tb\r\nNOTE: c\r\n")))
     assert found["headers"]["note"] == "a b, c"
