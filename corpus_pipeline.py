@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the dataset
 folder, which holds ``documents`` and ``benchmark``. Every stage returns rows with the columns of ``documents``.
+
+Further columns pass through whatever their names, long texts are worked through whole, no rows give no rows, and a
+null ``lang``, ``source`` or ``n_chars`` costs no row its place. Each stage says what it makes of other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +22,43 @@ PASSAGE_BYTES = 250
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or look like none of the corpus's languages."""
+    """Drop documents that are too short, repeat themselves, or look like none of the corpus's languages.
+
+    Null and empty texts are too short. Rows are judged one by one, also if they are repeated or have no id.
+    """
     docs = on_all_cores(docs)
     return drop_low_quality(docs, fit_references(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    Null and empty texts stay. Rows that share an id stay or go together, and rows without one go.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs more than once, and drop documents of which nothing is left."""
+    """Cut out every passage that occurs more than once, and drop documents of which nothing is left.
+
+    Null and empty texts stay. A repeated row is a copy like any other, and rows without an id go.
+    """
     return drop_repeats(docs, PASSAGE_BYTES)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Rows that share an id stay or go together, and rows without one go.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to weights of 1, 2 and 3 in turn. A document has a row for each time that it is used."""
+    """Resample the sources to weights of 1, 2 and 3 in turn. A document has a row for each time that it is used.
+
+    Null and empty texts have no words to take. Repeated rows and rows without an id count like any other.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
 

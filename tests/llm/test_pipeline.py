@@ -49,6 +49,31 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     assert [words[source] for source in range(3)] == pytest.approx([6200 * weight / 6 for weight in (1, 2, 3)], abs=16)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_rules", {3, 4, 5, None}),
+        ("near_duplicates", {1, 2, 3, 4, 5}),
+        ("repeated_passages", {1, 2, 3, 5}),
+        ("decontamination", {1, 2, 3, 4, 5}),
+        ("source_mix", {3, 4, 5, None}),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, stage, kept):
+    texts = [(1, None), (2, ""), (3, prose(30_000, 3)), *[(4, prose(208, 4))] * 2]
+    texts += [(5, prose(208, 5)), (5, prose(208, 6)), (None, prose(208, 7))]
+    docs = table(spark, "documents", [(key, text, None, None, None) for key, text in texts])
+    docs = with_clashing_columns(docs, "doc", "count", "row_key", "report", "digest", "pieces")
+    data_dir = write_corpus(spark, tmp_path, docs, [(None, None), (1, "")])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, read_corpus(spark, data_dir), data_dir)
+    assert result.dtypes == docs.dtypes
+
+    def words(pairs):
+        return Counter((key, word) for key, text in pairs for word in (text.split() if text else [text]))
+
+    assert words(rows(result, "doc_id", "text")) == words(pair for pair in texts if pair[0] in kept)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, table(spark, "documents", []), []))
     assert (mix.count(), mix.columns) == (0, ["doc_id", "text", "lang", "source", "n_chars"])
