@@ -3,7 +3,8 @@
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every suffix of every
 benchmark item is then binary-searched in every shard, which gives its longest verbatim matches and their places.
 The corpus is read where it lies and only matches are shuffled. The benchmark travels to the tasks in blocks of at
-most ``block_bytes`` plus one item; a larger benchmark takes a pass over the corpus for each block.
+most ``block_bytes`` plus one item; a larger benchmark takes a pass over the corpus for each block, and the matches of
+one block are stored before the next is fetched.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A null or empty text has
 none and matches nothing, and a long one is a shard by itself. Rows that share a ``doc_id`` are reported as one
@@ -74,8 +75,8 @@ def find_contamination(
     ``spans`` (ranges of hit words) and ``contaminated``, which says that hits are ``max_hit_percent`` or more.
     """
     schema = "doc_id long, n_words long, longest_match long, item_ids array<string>, edges array<long>"
-    found = _search_shards(docs, benchmark, block_bytes, lambda search: _hits(search, window), schema)
-    found = materialize(found, "benchmark-hits")
+    passes = _search_shards(docs, benchmark, block_bytes, lambda search: _hits(search, window), schema)
+    found = union_all(materialize(own, "benchmark-hits") for own in passes)
     totals = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -104,13 +105,17 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     Starts count words from 0. Of equally long matches one is given. An item that shares no word has no row.
     """
     schema = "item_id string, item_start long, length long, doc_id long, start long"
-    found = _search_shards(docs, benchmark, block_bytes, _longest, schema)
-    return first_per_key(found, ["item_id"], [F.desc("length"), F.col("item_start"), F.col("doc_id"), F.col("start")])
+    order = [F.desc("length"), F.col("item_start"), F.col("doc_id"), F.col("start")]
+    passes = _search_shards(docs, benchmark, block_bytes, _longest, schema)
+    found = union_all(materialize(first_per_key(own, ["item_id"], order), "longest-matches") for own in passes)
+    return first_per_key(found, ["item_id"], order)
 
 
 def _search_shards(
     docs: DataFrame, benchmark: DataFrame, block_bytes: int, report: Callable[[_Search], pa.RecordBatch], schema: str
-) -> DataFrame:
+) -> Iterator[DataFrame]:
+    """For each block of the benchmark in turn, the reports of searching for it in all shards."""
+
     def search_for(block: pa.Table) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             item_words = split_words(block["text"].combine_chunks(), AT_PUNCTUATION)
@@ -127,7 +132,7 @@ def _search_shards(
 
         return identified_texts(docs).mapInArrow(search, schema)
 
-    return union_all(map(search_for, _blocks(benchmark, block_bytes)))
+    return map(search_for, _blocks(benchmark, block_bytes))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
