@@ -26,6 +26,9 @@ class Folder:
         """The path with its scheme and authority, which means the same folder in every process."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 
