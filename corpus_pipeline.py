@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 folder, which holds ``documents`` and ``benchmark``. Every stage returns rows with the columns of ``documents``.
 
 Further columns pass through whatever their names, long texts are worked through whole, no rows give no rows, and a
-null ``lang``, ``source`` or ``n_chars`` costs no row its place. Each stage says what it makes of other odd rows.
+null outside ``text`` costs no row its place. Different texts under one id are different documents. Each stage says
+what it makes of other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more.
 
-    Null and empty texts stay. Rows that share an id stay or go together, and rows without one go.
+    Null and empty texts are linked to nothing. Of a repeated row one copy stays, and null ids come last in a group.
     """
     return drop_near_duplicates(docs)
 
@@ -41,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs more than once, and drop documents of which nothing is left.
 
-    Null and empty texts stay. A repeated row is a copy like any other, and rows without an id go.
+    Null and empty texts stay. A repeated row is a copy like any other.
     """
     return drop_repeats(docs, PASSAGE_BYTES)
 
@@ -49,7 +50,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text.
 
-    Null and empty texts stay. Rows that share an id stay or go together, and rows without one go.
+    Null and empty texts stay. Rows are judged one by one, also if they are repeated.
     """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 

@@ -31,14 +31,14 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores, table[0]) if int(size) < cores * SMALL_BYTES_PER_CORE else table
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id. All other columns are left behind."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``. All other columns are left behind."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with their columns as they are, that have an id and are not among the ``dropped``."""
-    return docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(docs["*"])
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have an id."""
+    return texts_of(docs).where("doc_id IS NOT NULL")
 
 
 def with_text(doc: Column, text: Column, columns: list[str]) -> Column:
@@ -57,14 +57,14 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """From rows ``doc_id, start, end``, each document's ``spans``: its maximal covered runs, in order."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+def merge_spans(spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """From rows of ``key, start, end``, each document's ``spans``: its maximal covered runs, in order."""
+    in_order = Window.partitionBy(key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = runs.withColumn("run", F.count_if("opens").over(in_order))
-    merged = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    merged = runs.groupBy(key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def spans_or_none_found() -> Column:

@@ -7,9 +7,9 @@ most ``block_bytes`` plus one item; a larger benchmark takes a pass over the cor
 one block are stored before the next is fetched.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A null or empty text has
-none and matches nothing, and a long one is a shard by itself. Rows that share a ``doc_id`` are reported as one
-document, items that share an ``item_id`` as one item, and a null ``item_id`` as the empty string. Documents without
-an id are left out. An empty benchmark matches nothing. Other columns are ignored.
+none and matches nothing, and a long one is a shard by itself. Every row is judged by its own text, also if its id is
+null or shared, and a repeated row is reported once. Items that share an ``item_id`` are reported as one item, and a
+null ``item_id`` as the empty string. An empty benchmark matches nothing. Other columns are ignored.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,15 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import AT_PUNCTUATION, Words, bounds_of, ranges, run_starts, shards, split_words
-from hirelake.llm.corpus import (
-    covered,
-    identified_texts,
-    merge_spans,
-    on_all_cores,
-    read_corpus,
-    spans_or_none_found,
-    without_documents,
-)
+from hirelake.llm.corpus import covered, merge_spans, on_all_cores, read_corpus, spans_or_none_found, texts_of
+from hirelake.llm.identity import row_key
 from hirelake.llm.suffix_arrays import Narrowing, search_suffixes, suffix_array
 from hirelake.operators.ranking import first_per_key, running_total
 from hirelake.operators.rows import union_all
@@ -74,29 +67,22 @@ def find_contamination(
     ``n_words``, ``n_hit`` (words inside matches), ``item_ids`` (sorted as strings), ``longest_match`` (in words),
     ``spans`` (ranges of hit words) and ``contaminated``, which says that hits are ``max_hit_percent`` or more.
     """
-    schema = "doc_id long, n_words long, longest_match long, item_ids array<string>, edges array<long>"
-    passes = _search_shards(docs, benchmark, block_bytes, lambda search: _hits(search, window), schema)
-    found = union_all(materialize(own, "benchmark-hits") for own in passes)
-    totals = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        F.max("longest_match").alias("longest_match"),
-    )
-    edges = F.col("edges")
-    pairs = F.sequence(F.lit(0), F.size(edges) - 1, F.lit(2))
-    spans = F.transform(pairs, lambda at: F.struct(edges[at].alias("start"), edges[at + 1].alias("end")))
-    merged = merge_spans(found.where("longest_match > 0").select("doc_id", F.inline(spans)))
-    report = totals.join(merged, "doc_id", "left").withColumn("spans", spans_or_none_found())
-    report = report.withColumn("n_hit", covered(F.col("spans")))
-    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
-    columns = ["doc_id", "n_words", "n_hit", "item_ids", "longest_match", "spans"]
-    return report.select(*columns, contaminated.alias("contaminated"))
+    report = _overlap(texts_of(docs), benchmark, window, max_hit_percent, block_bytes)
+    return report.select("row_key.doc_id", *report.drop("row_key").columns)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_hit_percent: int = MAX_HIT_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` does not call contaminated."""
-    affected = find_contamination(docs, benchmark, **rule).where("contaminated").select("doc_id")
-    return without_documents(docs, materialize(affected, "contaminated"))
+    report = _overlap(docs, benchmark, window, max_hit_percent, block_bytes)
+    affected = materialize(report.where("contaminated").select("row_key"), "contaminated")
+    rows = docs.select(row_key("text"), F.struct("*").alias("doc"))
+    return rows.join(affected, "row_key", "left_anti").select("doc.*")
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -105,16 +91,42 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     Starts count words from 0. Of equally long matches one is given. An item that shares no word has no row.
     """
     schema = "item_id string, item_start long, length long, doc_id long, start long"
-    order = [F.desc("length"), F.col("item_start"), F.col("doc_id"), F.col("start")]
-    passes = _search_shards(docs, benchmark, block_bytes, _longest, schema)
+    order = [F.desc("length"), F.col("item_start"), F.asc_nulls_last("doc_id"), F.col("start")]
+    passes = _search_shards(texts_of(docs), benchmark, block_bytes, _longest, schema)
     found = union_all(materialize(first_per_key(own, ["item_id"], order), "longest-matches") for own in passes)
     return first_per_key(found, ["item_id"], order)
 
 
+def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, max_hit_percent: int, block_bytes: int) -> DataFrame:
+    """The report of ``find_contamination`` by ``row_key``."""
+    texts = docs.select(row_key("text"), "text")
+    key_type = texts.schema["row_key"].dataType.simpleString()
+    schema = f"row_key {key_type}, n_words long, longest_match long, item_ids array<string>, edges array<long>"
+    passes = _search_shards(texts, benchmark, block_bytes, lambda search: _hits(search, window), schema)
+    found = union_all(materialize(own, "benchmark-hits") for own in passes)
+    totals = found.groupBy("row_key").agg(
+        F.max("n_words").alias("n_words"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.max("longest_match").alias("longest_match"),
+    )
+    edges = F.col("edges")
+    pairs = F.sequence(F.lit(0), F.size(edges) - 1, F.lit(2))
+    spans = F.transform(pairs, lambda at: F.struct(edges[at].alias("start"), edges[at + 1].alias("end")))
+    merged = merge_spans(found.where("longest_match > 0").select("row_key", F.inline(spans)).distinct(), "row_key")
+    report = totals.join(merged, "row_key", "left").withColumn("spans", spans_or_none_found())
+    report = report.withColumn("n_hit", covered(F.col("spans")))
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
+    columns = ["row_key", "n_words", "n_hit", "item_ids", "longest_match", "spans"]
+    return report.select(*columns, contaminated.alias("contaminated"))
+
+
 def _search_shards(
-    docs: DataFrame, benchmark: DataFrame, block_bytes: int, report: Callable[[_Search], pa.RecordBatch], schema: str
+    texts: DataFrame, benchmark: DataFrame, block_bytes: int, report: Callable[[_Search], pa.RecordBatch], schema: str
 ) -> Iterator[DataFrame]:
-    """For each block of the benchmark in turn, the reports of searching for it in all shards."""
+    """For each block of the benchmark in turn, the reports of searching for it in all shards.
+
+    ``texts`` has two columns: what names a document, and its ``text``.
+    """
 
     def search_for(block: pa.Table) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +140,9 @@ def _search_shards(
                 wanted = np.insert(in_shard[item_words.ids], item_words.bounds[1:], -1)
                 order = suffix_array(symbols)
                 steps = search_suffixes(symbols, order, wanted)
-                yield report(_Search(_Layout.of(shard["doc_id"], words), items, order, steps))
+                yield report(_Search(_Layout.of(shard.column(0), words), items, order, steps))
 
-        return identified_texts(docs).mapInArrow(search, schema)
+        return texts.mapInArrow(search, schema)
 
     return map(search_for, _blocks(benchmark, block_bytes))
 
@@ -166,7 +178,7 @@ def _hits(search: _Search, window: int) -> pa.RecordBatch:
     item_bounds = np.searchsorted(pairs >> 32, np.arange(len(docs.ids) + 1))
     return pa.record_batch(
         {
-            "doc_id": docs.ids,
+            "row_key": docs.ids,
             "n_words": docs.n_words,
             "longest_match": longest,
             "item_ids": pa.ListArray.from_arrays(item_bounds, items.ids.take(pairs & 0xFFFFFFFF)),

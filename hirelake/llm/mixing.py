@@ -8,10 +8,11 @@ block on, going round again if its source is repeated. That is a uniform sample
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.corpus import WORD, covered, on_all_cores, read_corpus, with_text, words_of
+from hirelake.llm.identity import row_key
 from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import numbered, running_total
 from hirelake.sources.scratch import materialize
@@ -44,7 +45,7 @@ def plan_mix(
     go to the first source by name. No rows give no plan, and other columns are ignored.
     """
     size = F.size(words_of(F.col("text"))).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size"), _row_key()), "sizes")
+    sizes = materialize(docs.select("doc_id", "source", size.alias("size"), row_key("source", "text")), "sizes")
     n_shards = F.ceil(F.count("*") / shard_documents).alias("n_shards")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), n_shards)
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
@@ -71,7 +72,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Pieces find their text by ``row_key``, also where ids are null or shared. Of rows that agree in id, source and
     text, one lends its other columns to all.
     """
-    texts = docs.select(_row_key(), F.struct("*").alias("doc")).dropDuplicates(["row_key"])
+    texts = docs.select(row_key("source", "text"), F.struct("*").alias("doc")).dropDuplicates(["row_key"])
     pieces = texts.join(plan.select("row_key", "size", F.inline("pieces")), "row_key")
     start, length, text = F.col("start"), F.col("end") - F.col("start"), F.col("doc.text")
     spaced_words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
@@ -99,11 +100,6 @@ def sainte_lague(parties: DataFrame, keys: Sequence[str], party: str) -> DataFra
     return ranked.groupBy(*keys, party).agg(F.sum(won).alias("quota"))
 
 
-def _row_key() -> Column:
-    """What tells a row from others, whether or not its id does."""
-    return F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("row_key")
-
-
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take up all that is left."""
     ceiling, weight = F.col("source_size") * max_repeats, F.col("weight")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import bounds_of, shards
-from hirelake.llm.corpus import identified_texts, on_all_cores, read_corpus, release_shuffles, without_documents
+from hirelake.llm.corpus import on_all_cores, read_corpus, release_shuffles, texts_of
+from hirelake.llm.identity import collapsed, renumbered
 from hirelake.llm.minhash import (
     CirculantMinHash,
     Similarity,
@@ -47,18 +48,38 @@ def near_duplicate_groups(
 
     ``component_id`` is the least id that chains of links reach, and that document is ``kept``. Words lie between
     ASCII white space, with A-Z lower-cased. A null or empty text has no shingles and is linked to nothing; a long
-    one is compared whole. Rows that share an id are one document, which has the links of all of them. Rows without
-    an id are left out, no rows give no groups, and other columns are ignored.
+    one is compared whole. No rows give no groups, and other columns are ignored.
+
+    A repeated row counts once, and different texts under one id are different documents. Null ids come after all
+    others. Just one document of a group is kept even if several have its least id, the same in every run.
     """
-    texts = identified_texts(docs)
+    groups = _groups(collapsed(renumbered(texts_of(docs))), similarity, tile_side)
+    return groups.select(F.col("given_id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group: the one that ``near_duplicate_groups`` keeps."""
+    rows = collapsed(renumbered(docs))
+
+    def duplicates() -> DataFrame:
+        return _groups(rows, similarity, TILE_SIDE).where("NOT kept").select("doc_id")
+
+    dropped = materialize_only(docs.sparkSession, duplicates, "duplicates")
+    return rows.join(dropped, "doc_id", "left_anti").select("doc.*")
+
+
+def _groups(rows: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """The groups of rows that each have a ``doc_id`` of their own, named by the ``given_id`` of their ``doc``."""
+    texts = rows.select("doc_id", F.col("doc.doc_id").cast("long").alias("given_id"), "doc.text")
     signed = materialize(_signatures(texts, similarity), "signatures")
     firsts = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = lookup(signed.select("doc_id", "n_shingles", "digest"), firsts, ["digest"]).drop("digest")
+    copies = lookup(signed.drop("buckets"), firsts, ["digest"]).drop("digest")
     copies = materialize(copies.withColumn("first", F.coalesce("first", "doc_id")), "copies")
     members = _bucket_members(signed.join(copies.where("doc_id = first"), "doc_id", "left_semi"))
     candidates = materialize(members.select("doc_id").distinct(), "candidates")
-    sets = materialize(_full_sets(texts.join(candidates, "doc_id", "left_semi"), similarity), "shingle-sets")
-    release_shuffles(docs.sparkSession)
+    compared = texts.drop("given_id").join(candidates, "doc_id", "left_semi")
+    sets = materialize(_full_sets(compared, similarity), "shingle-sets")
+    release_shuffles(rows.sparkSession)
 
     checked = members.where("doc_id <> hub").select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))
     checked = checked.toDF("a", "b").distinct()
@@ -74,21 +95,18 @@ def near_duplicate_groups(
             groups = _merged(groups, _verified(fresh, sets, similarity))
             checked = checked.union(proposed.select("a", "b"))
         allowance = allowance * FIRST_ALLOWANCE if has_more else 0
+    return _with_leaders(copies.drop("first"), groups)
 
-    least = groups.groupBy("component").agg(F.min("node").alias("least"))
-    named = lookup(groups, least, ["component"]).select(F.col("node").alias("doc_id"), "least")
-    rows = copies.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(named, "doc_id", "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
-    return rows.withColumn("kept", F.col("doc_id") == F.col("component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the least of its group."""
-
-    def duplicates() -> DataFrame:
-        return near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
 
-    return without_documents(docs, materialize_only(docs.sparkSession, duplicates, "duplicates"))
+def _with_leaders(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the given id of each group's first document as ``component_id``, and whether a document is that one."""
+    rank = F.struct(F.isnull("given_id").alias("has_no_id"), "given_id", "doc_id")
+    linked = groups.withColumnRenamed("node", "doc_id")
+    leaders = docs.join(linked, "doc_id").groupBy("component").agg(F.min(rank).alias("leader"))
+    rows = docs.join(lookup(linked, leaders, ["component"]), "doc_id", "left")
+    leader = F.coalesce("leader", rank)
+    kept = leader["doc_id"] == F.col("doc_id")
+    return rows.select(*docs.columns, leader["given_id"].alias("component_id"), kept.alias("kept"))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,13 +122,14 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": shard["doc_id"],
+                    "given_id": shard["given_id"],
                     "n_shingles": sizes,
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "buckets": pa.ListArray.from_arrays(bounds_of(sizes > 0) * similarity.bands, keys.ravel()),
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return texts.mapInArrow(sign, "doc_id long, given_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ third of the corpus, so the distinct strings of those prefixes meet once more, s
 
 Texts are UTF-8 bytes, and matches never cross documents. A null text is empty, a text shorter than ``min_bytes``
 loses nothing, and a long one is handled whole. A repeated row is a copy like any other, so both rows lose their text.
-Rows that share an id are each cut by their own text, and rows without one are left out. No rows give no rows.
+Every row is cut by its own text, also if its id is null or shared. No rows give no rows.
 """
 
 import math
@@ -30,11 +30,12 @@ from hirelake.llm.corpus import (
     read_corpus,
     release_shuffles,
     spans_or_none_found,
+    texts_of,
     with_text,
 )
 from hirelake.llm.fingerprints import BASES, RollingHash
+from hirelake.llm.identity import collapsed, renumbered
 from hirelake.llm.suffix_index import SuffixIndex, in_suffix_order
-from hirelake.operators.joins import lookup
 from hirelake.operators.rows import union_all
 from hirelake.sources.scratch import materialize, materialize_only
 
@@ -56,7 +57,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = B
 
     A span is a maximal range of bytes covered by strings of ``min_bytes`` that also start at another place, be it
     in the same document and overlapping. Every occurrence counts, the first too. ``batches`` changes no result.
-    An id with several texts has the spans of them all.
+    This goes by ids alone: one with several texts has the spans of them all, and rows without one are left out.
     """
     spark, texts = docs.sparkSession, identified_texts(docs)
 
@@ -73,7 +74,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = B
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
     """Per row ``doc_id``, ``n_bytes``, its repeated ``spans`` and the ``kept`` bytes. Other columns are ignored."""
-    rows = _with_spans(identified_texts(docs), min_bytes, batches).select("doc.*", "spans")
+    rows = _with_spans(texts_of(docs), min_bytes, batches).select("doc.*", "spans")
     data = F.coalesce("text", F.lit("")).cast("binary")
     n_bytes = F.length(data).cast("long").alias("n_bytes")
     return _without_spans(rows.select("doc_id", n_bytes, spans_or_none_found().alias("spans"), data.alias("kept")))
@@ -123,16 +124,13 @@ def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> Data
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, batches: int) -> DataFrame:
-    """Each row that has an id, packed as ``doc``, with the ``spans`` of its own text or null.
+    """Each row, packed as ``doc``, with the ``spans`` of its own text or null.
 
-    Rows that share an id are indexed under a hash of id and text, which keeps them apart and spreads them out.
+    Two copies of a row have the same repeats as any more of them, so only two are indexed and all get their spans.
     """
-    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
-    shared = materialize(rows.groupBy("doc_id").count().where("count > 1"), "shared-ids")
-    if not shared.isEmpty():
-        own_id = F.when(F.isnull("count"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "doc.text"))
-        rows = lookup(rows, shared, ["doc_id"]).select(own_id.alias("doc_id"), "doc")
-    return rows.join(repeated_spans(rows.select("doc_id", "doc.text"), min_bytes, batches), "doc_id", "left")
+    rows = renumbered(docs)
+    texts = collapsed(rows, copies=2).select("doc_id", "doc.text")
+    return rows.select("doc_id", "doc").join(repeated_spans(texts, min_bytes, batches), "doc_id", "left")
 
 
 def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:

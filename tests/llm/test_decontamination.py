@@ -71,7 +71,21 @@ def test_documents_go_from_a_twentieth_of_hit_words(spark):
     texts = [(1, f"{prose(247, 1)} {item}"), (2, f"{prose(248, 1)} {item}"), (3, None), (3, None), (None, "no id")]
     docs = with_clashing_columns(documents(spark, texts + texts[:1]), "contaminated", "n_words")
     kept = drop_contaminated(docs, table(spark, "benchmark", [(0, item), (0, item)]))
-    assert rows(kept) == rows(docs.where("doc_id > 1"))
+    assert rows(kept) == rows(docs.where("doc_id > 1 OR doc_id IS NULL"))
+
+
+def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
+    item, clean = " ".join(f"w{number}" for number in range(13)), prose(400, 1)
+    docs = documents(spark, [(1, item), (1, item), (1, clean), (None, f"so {item}"), (None, clean), (None, None)])
+    benchmark = table(spark, "benchmark", [(0, item)])
+    assert rows(find_contamination(docs, benchmark), "doc_id", "n_words", "n_hit", "contaminated") == [
+        (1, 13, 13, True),
+        (1, 400, 0, False),
+        (None, 0, 0, False),
+        (None, 14, 13, True),
+        (None, 400, 0, False),
+    ]
+    assert rows(drop_contaminated(docs, benchmark), "doc_id", "text") == [(1, clean), (None, clean), (None, None)]
 
 
 def test_empty_tables_match_nothing(spark):

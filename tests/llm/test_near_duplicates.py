@@ -88,14 +88,31 @@ def test_the_threshold_itself_links(spark):
     assert actual == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_filtering_keeps_the_rows_of_each_first_document(spark):
+def test_filtering_keeps_one_row_of_each_group(spark):
     text = prose(100, 1)
     docs = documents(spark, [(-4, text), (-4, text), (2, text), (3, f"{text} more"), (5, None), (None, text)])
     docs = with_clashing_columns(docs, "kept", "component_id", "bucket")
-    assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id IN (-4, 5)"))
+    assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id IN (-4, 5)").distinct())
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_shared_id_links_nothing_and_a_null_id_loses_nothing(spark):
+    a, b, c, d = (prose(size, size) for size in (104, 114, 124, 134))
+    texts = [(1, a), (2, a), (2, b), (3, b), (7, c), (7, f"{c} more"), (42, None), (None, a), (None, d), (None, None)]
+    found = rows(near_duplicate_groups(documents(spark, texts + texts[:2] * 20)))
+    assert [row for row in found if row[0] != 7] == [
+        (1, 100, 1, True),
+        (2, 100, 1, False),
+        (2, 110, 2, True),
+        (3, 110, 2, False),
+        (42, 0, 42, True),
+        (None, 0, None, True),
+        (None, 100, 1, False),
+        (None, 130, None, True),
+    ]
+    assert sorted(row[2:] for row in found if row[0] == 7) == [(7, False), (7, True)]
+
+
 def test_the_groups_of_the_sample_corpus(spark, sample_data):
     docs = rows(read_corpus(spark, sample_data), "doc_id", "text")
     assert rows(near_copies(spark, sample_data)) == groups_by_all_pairs(docs, 85)

@@ -50,16 +50,16 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"),
+    ("stage", "dropped_rows"),
     [
-        ("quality_rules", {3, 4, 5, None}),
-        ("near_duplicates", {1, 2, 3, 4, 5}),
-        ("repeated_passages", {1, 2, 3, 5}),
-        ("decontamination", {1, 2, 3, 4, 5}),
-        ("source_mix", {3, 4, 5, None}),
+        ("quality_rules", {0, 1}),
+        ("near_duplicates", {4}),
+        ("repeated_passages", {3, 4}),
+        ("decontamination", set()),
+        ("source_mix", {0, 1}),
     ],
 )
-def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, stage, kept):
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, stage, dropped_rows):
     texts = [(1, None), (2, ""), (3, prose(30_000, 3)), *[(4, prose(208, 4))] * 2]
     texts += [(5, prose(208, 5)), (5, prose(208, 6)), (None, prose(208, 7))]
     docs = table(spark, "documents", [(key, text, None, None, None) for key, text in texts])
@@ -71,7 +71,8 @@ def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, stage, kept)
     def words(pairs):
         return Counter((key, word) for key, text in pairs for word in (text.split() if text else [text]))
 
-    assert words(rows(result, "doc_id", "text")) == words(pair for pair in texts if pair[0] in kept)
+    kept = [pair for number, pair in enumerate(texts) if number not in dropped_rows]
+    assert words(rows(result, "doc_id", "text")) == words(kept)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):

@@ -105,15 +105,17 @@ def test_filtering_leaves_valid_text_and_drops_what_is_empty(spark):
         (2, "two>2", 5, "mine"),
         (3, None, 0, "mine"),
         (4, "", 0, "mine"),
+        (None, "x", 1, "mine"),
     ]
     assert drop_repeats(documents(spark, []), batches=2).count() == 0
 
 
-def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+def test_rows_with_a_null_or_shared_id_lose_only_their_own_repeats(spark):
     passage, clean = prose(60, 1), prose(90, 2)
-    docs = documents(spark, [(1, f"<{passage}>"), (1, clean), (1, None), (1, f"so [{passage}]")])
-    found = cut_repeats(docs, 100, batches=1)
-    assert rows(found, "doc_id", "kept") == sorted((1, text.encode()) for text in ["<>", clean, "", "so []"])
+    texts = [(1, f"<{passage}>"), (1, clean), (1, None), (1, f"so [{passage}]"), (None, f"({passage})")]
+    found = cut_repeats(documents(spark, texts + [(2, prose(60, 3))] * 50), 100, batches=1)
+    under_one_id = sorted((1, text.encode()) for text in ["<>", clean, "", "so []"])
+    assert rows(found, "doc_id", "kept") == [*under_one_id, *[(2, b"")] * 50, (None, b"()")]
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_data):
