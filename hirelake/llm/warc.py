@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -78,8 +78,8 @@ def write_archives(
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id is the response and
     the others revisit it. Null html is an empty payload and a null url is ``about:blank``. A repeated row is written
-    again, a row without an id is left out, and other columns are ignored. An archive ends with the record that takes
-    it past ``archive_bytes``, however long that is. A task that runs again replaces its own files, each at a stroke.
+    again, a row without an id is always a response, and other columns are ignored. An archive ends with the record
+    that takes it past ``archive_bytes``, however long. A task that runs again replaces its own files, each at a stroke.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
@@ -96,8 +96,7 @@ def write_archives(
             yield pa.record_batch({"records": [len(own)]})
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    rows = pages.select("page_id", "url", payload).where("page_id IS NOT NULL")
-    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    rows = pages.select("page_id", "url", payload).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     digests = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"), "digests")
     responses = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
     revisits = materialize(lookup(digests, responses, ["digest"]).where("page_id < refers_to").distinct(), "revisits")
@@ -105,6 +104,20 @@ def write_archives(
     return planned.drop("digest").mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
+def response_pages(records: DataFrame) -> DataFrame:
+    """The responses among the ``records`` of any archives as ``page_id, url, html``, ready for extraction.
+
+    Payloads are read as UTF-8, with U+FFFD for bytes that are not. A record that names no page is numbered by a hash
+    of its id. Revisits and damaged records have no payload of their own, and give no page.
+    """
+    headers = F.col("headers")
+    return records.where(headers["warc-type"] == "response").select(
+        F.coalesce(_page_id(headers["warc-record-id"]), F.xxhash64(headers["warc-record-id"])).alias("page_id"),
+        headers["warc-target-uri"].alias("url"),
+        F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+    )
+
+
 def page_index(records: DataFrame) -> DataFrame:
     """From the records of ``write_archives``: ``page_id, payload_bytes, payload_digest, record_type, refers_to, url``.
 
@@ -147,13 +160,15 @@ def _record_batches(archive: str, records: Iterable[dict]) -> Iterator[pa.Record
     return (pa.RecordBatch.from_pylist(run, RECORDS) for run in _runs(sized, SHARD_BYTES))
 
 
-def _record(date: str, page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(date: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    digest = sha1_digest(payload)
+    name = uuid5(NAMESPACE_URL, f"{url} {digest}").urn if page_id is None else f"urn:page:{page_id}"
     headers = {
         "WARC-Type": "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]"),
-        "WARC-Payload-Digest": sha1_digest(payload),
+        "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is None:

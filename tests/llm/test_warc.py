@@ -112,13 +112,15 @@ def test_pages_come_back_exactly_and_copies_revisit_the_last(spark, tmp_path):
     long = prose(200_000, 1)
     pages = [(key, f"https://example.org/{key}", prose(100, key)) for key in range(100)]
     pages += [(200, None, None), (201, "x\r\nWARC-Type: forged", ""), (202, "ø", long), (203, "", long), (-1, "", long)]
-    frame = with_clashing_columns(table(spark, "pages", [*pages, pages[0], (None, "", "x")]), "payload", "refers_to")
+    frame = with_clashing_columns(table(spark, "pages", [*pages, pages[0], (None, "", long)]), "payload", "refers_to")
     folder = tmp_path / "with space"
-    assert write_archives(frame.coalesce(2), str(folder), CAPTURED, archive_bytes=40_000) == len(pages) + 1
+    assert write_archives(frame.coalesce(2), str(folder), CAPTURED, archive_bytes=40_000) == len(pages) + 2
     assert sum(path.read_bytes().startswith(DICTIONARY_FRAME_MAGIC) for path in folder.iterdir()) >= 2
 
     records, revisits = read_archives(spark, str(folder)), {200: 201, 202: 203, -1: 203}
-    assert rows(page_index(records).drop("url")) == sorted(
+    *numbered, without_id = rows(page_index(records).drop("url"))
+    assert without_id == (None, len(long.encode()), digest(long), "response", None)
+    assert numbered == sorted(
         (key, len((html or "").encode()), digest(html), "revisit" if key in revisits else "response", revisits.get(key))
         for key, _, html in [*pages, pages[0]]
     )
