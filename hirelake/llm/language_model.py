@@ -69,7 +69,16 @@ def fit_language_model(docs: DataFrame, phases: int = 3, rate: float = 0.02, see
     Without documents the model gives all shapes and the end the same probability.
     """
     texts = docs.select("text")
-    counts = materialize(_count_tokens(texts), "token-counts")
+    model = model_of_counts(materialize(_count_tokens(texts), "token-counts"), seed)
+    network = model.network
+    for number in range(phases):
+        part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(phases)) == number)
+        network = _train_phase(part, network, model.vocabulary, rate * (phases - number) / phases)
+    return replace(model, network=network)
+
+
+def model_of_counts(counts: DataFrame, seed: int = 0) -> LanguageModel:
+    """The model before training, which goes by the counts alone. The same counts always give the same units."""
     shape_counts, shape_tokens = np.zeros((2, 1 << SHAPE_BITS), np.int64)
     for shape, count, tokens in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
         shape_counts[shape], shape_tokens[shape] = count, tokens
@@ -77,11 +86,7 @@ def fit_language_model(docs: DataFrame, phases: int = 3, rate: float = 0.02, see
     is_frequent = (F.col("count") > n_tokens / MAX_FREQUENT_TOKENS) & (F.octet_length("token") <= MAX_FREQUENT_BYTES)
     frequent = counts.where(is_frequent | (F.col("token") == END)).toArrow()
     vocabulary = _vocabulary(frequent, shape_counts + SMOOTHING * (shape_tokens + 1))
-
     network = LanguageNetwork.initial(vocabulary.masses, vocabulary.end, seed)
-    for number in range(phases):
-        part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(phases)) == number)
-        network = _train_phase(part, network, vocabulary, rate * (phases - number) / phases)
     return LanguageModel(network, vocabulary, counts, n_tokens, int(shape_tokens.sum()))
 
 

@@ -8,6 +8,7 @@ import pytest
 from hirelake.llm import language_model
 from hirelake.llm.corpus import read_corpus
 from hirelake.llm.language_model import fit_language_model, language_model_scores, score_documents
+from hirelake.llm.saved_models import load_language_model, save_language_model
 from tests.comparing import rows
 from tests.llm.texts import by_id, documents, lower_words, prose, with_clashing_columns
 
@@ -46,6 +47,13 @@ def test_word_order_matters_to_the_model_and_not_to_the_counts(spark):
     assert found[0]["perplexity"] < 1.5 < 8 < found[1]["perplexity"]
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    docs = documents(spark, [prose(2000, seed) for seed in range(6)]).coalesce(2)
+    model = fit_language_model(docs.where("doc_id < 4"), phases=1)
+    save_language_model(spark, model, str(tmp_path))
+    assert rows(score_documents(docs, load_language_model(spark, str(tmp_path)))) == rows(score_documents(docs, model))
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), phases=1)
     assert score_documents(documents(spark, []), model).count() == 0

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from hirelake.llm.corpus import read_corpus
+from hirelake.llm.saved_models import load_weights, save_weights
 from hirelake.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity, toxicity_scores
 from tests.comparing import rows, values
 from tests.llm.texts import by_id, documents, prose, table, with_clashing_columns
@@ -25,6 +26,12 @@ def model(spark):
     return fit_toxicity(with_clashing_columns(documents(spark, texts), "toxic"), table(spark, "labels", labels))
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    docs, path = documents(spark, [insulting(150, 900), prose(150, 901)]), str(tmp_path / "model")
+    save_weights(spark, model, path)
+    assert rows(score_toxicity(docs, load_weights(spark, path))) == rows(score_toxicity(docs, model))
+
+
 def test_unseen_documents_and_spellings_are_told_apart(spark, model):
     toxic = [*(insulting(150, seed) for seed in range(900, 920)), insulting(30, 1, ["GRUMBLEWORTS!"])]
     found = by_id(score_toxicity(documents(spark, toxic + [prose(150, seed) for seed in range(900, 920)]), model))
