@@ -30,7 +30,7 @@ from hirelake.sources.scratch import materialize
 from hirelake.sources.starter_terms import starter_terms
 from hirelake.sources.store import Table
 from hirelake.streaming import activity, alerts, tables
-from hirelake.streaming.batches import stream_captures
+from hirelake.streaming.batches import stream_captures, streams_by_feed
 from hirelake.streaming.ingest import infer_schemas, ingest, usable_captures
 
 logger = logging.getLogger("hirelake")
@@ -115,23 +115,27 @@ def _freshness(spark: SparkSession, args: Arguments) -> DataFrame:
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a streamed table up to date with what has been ingested since its last run."""
 
-    def send_alerts(captures: DataFrame, folder: str) -> Table:
-        return alerts.send_technology_alerts(captures, read_terms(spark, args.state), args.watch, folder)
+    def send_alerts(captures: DataFrame, folder: str, progress: str) -> Table:
+        return alerts.send_technology_alerts(captures, read_terms(spark, args.state), args.watch, folder, progress)
 
-    update = {
+    updates = {
         "silver": tables.maintain_silver,
         "trends": tables.maintain_trends,
         "alerts": send_alerts,
-        "pairs": alerts.pair_sources,
         "monitor": activity.monitor_ingestion,
         "spells": activity.follow_spells,
-    }[args.table]
+    }
     if args.table == "alerts" and not args.watch:
         raise UsageError("Name the terms to be alerted to with --watch.")
     feeds = FEEDS if args.table == "pairs" else _feeds(args.platforms)
     folder = f"{args.output}/streams/{args.table}"
+    sources = [Bronze(spark, args.state, feed) for feed in feeds]
     with exclusive_run(spark, folder):
-        return update(stream_captures([Bronze(spark, args.state, feed) for feed in feeds]), folder).read()
+        if args.table == "pairs":
+            return alerts.pair_sources(stream_captures(sources), folder).read()
+        for progress, captures in streams_by_feed(sources, folder).items():
+            table = updates[args.table](captures, folder, progress=progress)
+        return table.read()
 
 
 def _poll(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -17,7 +17,7 @@ MONITOR_STATE_PARTITIONS = 2
 
 
 def monitor_ingestion(
-    captures: DataFrame, state_dir: str, length: str = "24 hours", slide: str = "6 hours"
+    captures: DataFrame, state_dir: str, length: str = "24 hours", slide: str = "6 hours", progress: str = "progress"
 ) -> KeyedTable:
     """Keep volume and fault counts per platform in sliding windows of upload time.
 
@@ -36,11 +36,13 @@ def monitor_ingestion(
     )
     # Spark saves its state only if a batch is read, so a replayed batch is merged again instead of skipped.
     # Its rows are totals, which makes that harmless.
-    drain(windows, f"{state_dir}/progress", lambda batch, _label: metrics.merge(batch), MONITOR_STATE_PARTITIONS)
+    drain(windows, f"{state_dir}/{progress}", lambda batch, _label: metrics.merge(batch), MONITOR_STATE_PARTITIONS)
     return metrics
 
 
-def follow_spells(captures: DataFrame, state_dir: str, gap_days: int = SPELL_GAP_DAYS) -> KeyedTable:
+def follow_spells(
+    captures: DataFrame, state_dir: str, gap_days: int = SPELL_GAP_DAYS, progress: str = "progress"
+) -> KeyedTable:
     """Keep the spells in which each posting stays listed. A late snapshot can extend a spell or join two."""
     spells = KeyedTable(captures.sparkSession, f"{state_dir}/spells", [*POSTING_KEY, "spell_start"])
 
@@ -55,7 +57,7 @@ def follow_spells(captures: DataFrame, state_dir: str, gap_days: int = SPELL_GAP
             pieces = pieces.unionByName(touched.withColumn("is_stored", F.lit(True)))
         spells.merge(_joined_spells(pieces, gap_days), label)
 
-    drain(captures.select(*POSTING_KEY, "scraped_date").dropna(), f"{state_dir}/progress", update)
+    drain(captures.select(*POSTING_KEY, "scraped_date").dropna(), f"{state_dir}/{progress}", update)
     return spells
 
 

@@ -25,7 +25,9 @@ from hirelake.streaming.batches import drain, replay_captures
 PAIRING_HOURS = 72
 
 
-def send_technology_alerts(captures: DataFrame, terms: DataFrame, watched: Sequence[str], state_dir: str) -> Table:
+def send_technology_alerts(
+    captures: DataFrame, terms: DataFrame, watched: Sequence[str], state_dir: str, progress: str = "progress"
+) -> Table:
     """Append an alert for each posting and watched term, in the batch whose captures first mention it."""
     alerts = Table(captures.sparkSession, f"{state_dir}/alerts")
     tagged = with_tags(_relevant(captures), terms.where(F.col("canonical_term").isin(*watched)))
@@ -35,7 +37,7 @@ def send_technology_alerts(captures: DataFrame, terms: DataFrame, watched: Seque
         key = [*POSTING_KEY, "canonical_term"]
         _append_unsent(alerts, batch.groupBy(*key).agg(F.min("source_file").alias("source_file")), key, label)
 
-    drain(mentions, f"{state_dir}/progress", send)
+    drain(mentions, f"{state_dir}/{progress}", send)
     return alerts
 
 

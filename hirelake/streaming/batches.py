@@ -10,6 +10,7 @@ from hirelake.operators.rows import union_all
 from hirelake.session import temporary_setting
 from hirelake.sources.bronze import Bronze
 from hirelake.sources.feeds import PORTAL, Feed
+from hirelake.sources.files import Folder
 from hirelake.sources.scratch import scratch_path
 
 # Bronze is followed in batches of at most this many Parquet files, and replayed in about this many batches.
@@ -75,6 +76,16 @@ def stream_captures(tables: Sequence[Bronze]) -> DataFrame:
     return union_all(bronze.feed.canonical(bronze.stream(BRONZE_FILES_PER_BATCH)) for bronze in tables)
 
 
+def streams_by_feed(tables: Sequence[Bronze], state_dir: str) -> dict[str, DataFrame]:
+    """A stream for each Bronze table, by the name of its progress folder, so that feeds can be added or left out.
+
+    A ``state_dir`` that was begun with one stream of all its feeds keeps to that, or it would count captures twice.
+    """
+    if Folder(tables[0].spark, state_dir).holds("progress"):
+        return {"progress": stream_captures(tables)}
+    return {f"progress-{bronze.feed.platform}": stream_captures([bronze]) for bronze in tables}
+
+
 def replay_captures(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = (PORTAL,), batches: int = REPLAY_BATCHES
 ) -> DataFrame:

@@ -71,6 +71,15 @@ def test_streams_follow_what_is_ingested(hirelake, home):
     assert len(hirelake("follow", "state output", "alerts", "--watch", "python")) == 2
 
 
+def test_a_platform_can_join_and_leave_a_followed_table(hirelake):
+    def captures(*platforms):
+        spells = hirelake("follow", "state output", "spells", "--platforms", *platforms)
+        return sum(spell["capture_count"] for spell in spells)
+
+    of_portal = captures("portal")
+    assert captures("portal", "network") == captures("network") == of_portal + 1
+
+
 def test_jobs_run_on_the_state_folder_with_parameters(hirelake, home):
     def run(*settings):
         return hirelake("run", "", "employer_momentum", f"--data={home / 'state'}", *(f"--set={s}" for s in settings))
