@@ -25,7 +25,7 @@ def group_by_shared_links(rows: DataFrame, links: str, similarity: float | None
     edges = lookup(held, hubs, ["link"], "inner").select("a", "b")
     if similarity is not None:
         sets = nodes.selectExpr("component AS number", "elements").where("elements IS NOT NULL")
-        edges, nodes = edges.union(similarity_edges(sets, similarity)), nodes.drop("elements")
+        edges, nodes = edges.union(similarity_edges(sets, similarity, connected_components)), nodes.drop("elements")
     return materialize(_rename(nodes.drop(links), "component", connected_components(edges)), "components")
 
 

@@ -89,6 +89,38 @@ def test_similar_sets_are_found_with_their_exact_similarity(spark, crowded_bucke
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
 
 
+def similar_groups(spark, sets):
+    schema = "name string, links array<string>, elements array<long>"
+    given = spark.createDataFrame([(name, [], held) for name, held in sets.items()], schema)
+    found = group_by_shared_links(given, "links", similarity=0.8)
+    return {frozenset(names) for _, names in found.groupBy("component").agg(F.collect_list("name")).collect()}
+
+
+def test_reworded_copies_are_grouped_among_many_jobs_on_one_template(spark):
+    pick = random.Random(6)
+
+    def elements(count):
+        return [pick.getrandbits(64) - 2**63 for _ in range(count)]
+
+    # Different jobs have a similarity of 0.73, and two copies of one job exactly 0.8.
+    template, sets, expected = elements(76), {}, set()
+    for job, n_copies in enumerate([120, *[2] * 100, *[1] * 400]):
+        shared = template + elements(4)
+        copies = {f"{job}-{copy}": shared + elements(10) for copy in range(n_copies)}
+        sets |= copies
+        expected.add(frozenset(copies))
+    assert similar_groups(spark, sets) == expected
+
+
+def test_copies_that_share_no_band_are_grouped(spark):
+    pick, sets = random.Random(7), {}
+    for job in range(3000):
+        whole = [pick.getrandbits(64) - 2**63 for _ in range(30)]
+        sets |= {f"{job}-whole": whole, f"{job}-equal": whole, f"{job}-cut": whole[:24]}
+    expected = {frozenset(f"{job}-{kind}" for kind in ("whole", "equal", "cut")) for job in range(3000)}
+    assert similar_groups(spark, sets) == expected
+
+
 def test_each_kind_of_check_counts_its_failures(spark):
     given = [("a", "1"), ("a", "2"), ("a", "2"), ("z", "1"), ("", "1"), (None, "1"), (None, "1")]
     checks = [NotNull("v"), NotNull("w"), Unique("v"), Unique("v,w"), Unique("w", ("v",)), AcceptedValues("v", ("a",))]
