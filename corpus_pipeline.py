@@ -18,8 +18,9 @@ from hirelake.llm.quality import drop_low_quality, fit_references
 from hirelake.llm.repeats import drop_repeats
 from hirelake.sources.scratch import materialize
 
-# Fifty words of four letters and a space. Shorter repeats are mostly stock phrases, which belong to the language.
+# A passage reaches either length. Shorter repeats are mostly stock phrases, which belong to the language.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay. A repeated row is a copy like any other.
     """
-    return drop_repeats(docs, PASSAGE_BYTES)
+    return drop_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

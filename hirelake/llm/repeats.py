@@ -12,16 +12,17 @@ Every row is cut by its own text, also if its id is null or shared. No rows give
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.arrays import flat_bytes, ranges, run_starts, shards
+from hirelake.llm.arrays import AT_WHITE_SPACE, flat_bytes, ranges, run_starts, shards
 from hirelake.llm.corpus import (
     covered,
     identified_texts,
@@ -36,6 +37,7 @@ from hirelake.llm.corpus import (
 from hirelake.llm.fingerprints import BASES, RollingHash
 from hirelake.llm.identity import collapsed, renumbered
 from hirelake.llm.suffix_index import SuffixIndex, in_suffix_order
+from hirelake.operators.joins import lookup
 from hirelake.operators.rows import union_all
 from hirelake.sources.scratch import materialize, materialize_only
 
@@ -44,6 +46,7 @@ BATCHES = 4
 STRETCH_BYTES = 1 << 20
 # At most about so many strings meet in a task for the second comparison.
 STRINGS_PER_BUCKET = 4_000_000
+RUNS_AT_A_TIME = 1 << 16
 
 # A string on its way to the second comparison. Its start is negative if it is already known to be repeated.
 STRING = np.dtype([("high", np.uint64), ("low", np.uint64), ("doc_id", np.int64), ("start", np.int32)])
@@ -52,11 +55,14 @@ FINDINGS = pa.schema(
 )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES, min_words: int | None = None
+) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that have repeats.
 
     A span is a maximal range of bytes covered by strings of ``min_bytes`` that also start at another place, be it
     in the same document and overlapping. Every occurrence counts, the first too. ``batches`` changes no result.
+    With ``min_words``, a repeated run of so many whole words counts as well, however few bytes it has.
     This goes by ids alone: one with several texts has the spans of them all, and rows without one are left out.
     """
     spark, texts = docs.sparkSession, identified_texts(docs)
@@ -66,7 +72,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = B
         return union_all(index.add(texts.where(batch_number == own), own == batches - 1) for own in range(batches))
 
     def find_spans() -> DataFrame:
-        return extend_matches(texts, materialize_only(spark, scan_batches, "matching-suffixes"), min_bytes)
+        matches = materialize_only(spark, scan_batches, "matching-suffixes")
+        short_runs = [_repeated_short_runs(texts, min_words, min_bytes)] if min_words else []
+        return extend_matches(texts, matches, min_bytes, short_runs)
 
     # Spans grow with the corpus and take far more memory than their files, by which Spark would judge a broadcast.
     return materialize_only(spark, find_spans, "spans").hint("merge")
@@ -80,12 +88,14 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     return _without_spans(rows.select("doc_id", n_bytes, spans_or_none_found().alias("spans"), data.alias("kept")))
 
 
-def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES, min_words: int | None = None
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, without their repeated passages.
 
     A character that a span cuts through goes with it, and so does a document of which only white space is left.
     """
-    rows, is_cut = _with_spans(docs, min_bytes, batches), F.col("spans").isNotNull()
+    rows, is_cut = _with_spans(docs, min_bytes, batches, min_words), F.col("spans").isNotNull()
     rows = rows.withColumn("kept", F.when(is_cut, F.col("doc.text").cast("binary")))
     rows = _without_spans(rows, whole_characters=True)
     kept = F.col("kept").cast("string")
@@ -93,8 +103,11 @@ def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BAT
     return rows.where(~is_cut | kept.rlike(r"\S")).select(doc.alias("doc")).select("doc.*")
 
 
-def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> DataFrame:
-    """From the suffixes that ``SuffixIndex.add`` returned, the exact ``spans`` of each document that has any."""
+def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int, known: Sequence[DataFrame] = ()) -> DataFrame:
+    """From the suffixes that ``SuffixIndex.add`` returned, the exact ``spans`` of each document that has any.
+
+    Spans that are already ``known``, as rows of ``doc_id, start, end``, are merged with them.
+    """
     spark = texts.sparkSession
     n_buckets = math.ceil(matches.count() * min_bytes / STRINGS_PER_BUCKET)
     n_buckets = max(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -120,17 +133,49 @@ def extend_matches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> Data
         buckets.applyInArrow(compare_bucket, "doc_id long, start long, end long"),
         matches.where("run_end IS NOT NULL").select("doc_id", "start", F.col("run_end").alias("end")),
     ]
-    return merge_spans(union_all(spans))
+    return merge_spans(union_all([*spans, *known]))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, batches: int) -> DataFrame:
+def _with_spans(docs: DataFrame, min_bytes: int, batches: int, min_words: int | None = None) -> DataFrame:
     """Each row, packed as ``doc``, with the ``spans`` of its own text or null.
 
     Two copies of a row have the same repeats as any more of them, so only two are indexed and all get their spans.
     """
     rows = renumbered(docs)
     texts = collapsed(rows, copies=2).select("doc_id", "doc.text")
-    return rows.select("doc_id", "doc").join(repeated_spans(texts, min_bytes, batches), "doc_id", "left")
+    return rows.select("doc_id", "doc").join(repeated_spans(texts, min_bytes, batches, min_words), "doc_id", "left")
+
+
+def _repeated_short_runs(texts: DataFrame, n_words: int, min_bytes: int) -> DataFrame:
+    """``doc_id, start, end`` of each repeated run of ``n_words`` that is too short for the index of ``min_bytes``.
+
+    Few runs of prose are that short, so all of them are compared, by 128-bit digests.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, "text"):
+            data, bounds = flat_bytes(shard["text"])
+            # Spaces between the texts keep their words apart.
+            spaced, firsts = np.insert(data, bounds, ord(" ")).tobytes(), bounds + np.arange(len(bounds)) + 1
+            is_space = np.frombuffer(spaced.translate(AT_WHITE_SPACE), np.uint8) == ord(" ")
+            edges = np.flatnonzero(np.diff(is_space)) + 1
+            ends = edges[2 * n_words - 1 :: 2]
+            starts = edges[::2][: len(ends)]
+            short = np.flatnonzero(ends - starts < min_bytes)
+            for runs in np.split(short, range(RUNS_AT_A_TIME, len(short), RUNS_AT_A_TIME)):
+                rows = np.searchsorted(firsts, starts[runs], "right") - 1
+                places = zip(starts[runs].tolist(), ends[runs].tolist())
+                found = {
+                    "digest": pa.array([xxhash.xxh3_128_digest(spaced[a:b]) for a, b in places], pa.binary()),
+                    "doc_id": shard["doc_id"].take(rows),
+                    "start": starts[runs] - firsts[rows],
+                    "end": ends[runs] - firsts[rows],
+                }
+                yield pa.record_batch(found).filter(pa.array(ends[runs] < firsts[rows + 1]))
+
+    runs = materialize(texts.mapInArrow(digest, "digest binary, doc_id long, start long, end long"), "short-runs")
+    repeated = runs.groupBy("digest").count().where("count > 1")
+    return lookup(runs, repeated, ["digest"], "left_semi").select("doc_id", "start", "end")
 
 
 def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:

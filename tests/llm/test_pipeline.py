@@ -1,6 +1,7 @@
 """The five stages on a corpus with one planted case for each."""
 
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 
@@ -8,7 +9,7 @@ import corpus_pipeline
 from hirelake.llm.corpus import read_corpus
 from hirelake.sources.scratch import materialize
 from tests.comparing import rows
-from tests.llm.texts import prose, table, with_clashing_columns
+from tests.llm.texts import documents, prose, table, with_clashing_columns
 
 
 def write_corpus(spark, folder, docs, items):
@@ -75,6 +76,20 @@ def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, stage, dropp
     assert words(rows(result, "doc_id", "text")) == words(kept)
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark, tmp_path):
+    shortest, fifty = " ".join(ascii_letters[:51]), " ".join(f"w{number}" for number in range(50))
+    accented, once = " ".join(f"é{letter}" for letter in ascii_letters), " ".join(map(str, range(80)))
+    cut = {
+        f"Before {shortest}": "Before ",
+        f"{shortest}\nafter": "\nafter",
+        f"{accented} between {accented}": " between ",
+    }
+    whole = [f"one {fifty}", "same start", f"two {fifty}", "same again", once, "", None]
+    docs = documents(spark, [*cut, *whole, shortest])
+    found = corpus_pipeline.repeated_passages(spark, docs, str(tmp_path))
+    assert dict(rows(found, "doc_id", "text")) == dict(enumerate([*cut.values(), *whole]))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, table(spark, "documents", []), []))
     assert (mix.count(), mix.columns) == (0, ["doc_id", "text", "lang", "source", "n_chars"])
