@@ -31,6 +31,8 @@ OTHER_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Java looks listed characters up in a table, which is several times faster than testing ranges and categories.
 ASCII_PLAIN = f"[{string.ascii_lowercase}{string.whitespace}]+"
 SYMBOLS = "#*$%&|<>"
+# Values of ``lang`` that name no language.
+UNDETERMINED = ("", "und", "unknown")
 
 
 @dataclass(frozen=True)
@@ -92,13 +94,17 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
     * ``n_repeat_words``: words inside any run of three that the text has more than once.
     * ``base_failed``: too few words, or too many of them repeated.
     * ``language``, ``word_distance``, ``character_distance``: of the reference with the nearest words, the first by
-      name on a tie. ``lang`` is not read, so a missing or wrong label does no harm.
+      name on a tie, whatever ``lang`` says.
+
+    Good prose of a language without a reference is far from all of them. So if ``lang`` names such a language, only
+    the base rules decide. Case and region, as in ``EN-gb``, do not matter. A row without a language is judged in full.
 
     A null or empty text has no words, null distances, and fails. Without references only the base rules decide.
     Rows are judged one by one and whole, whatever their length, so repeated rows and null ids are like any other.
     Other columns are ignored.
     """
-    return _assessed(docs.select("doc_id", "text"), references, limits).select("doc.doc_id", "report.*")
+    needed = docs.select("doc_id", "text", _label(docs).alias("lang"))
+    return _assessed(needed, references, limits).select("doc.doc_id", "report.*")
 
 
 def drop_low_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
@@ -116,7 +122,9 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 
 def _assessed(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    texts = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    languages = [_language_of(F.lit(reference.language)) for reference in references]
+    comparable = _language_of(_label(docs)).isin(*UNDETERMINED, *languages).alias("comparable")
+    texts = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), comparable)
     rows = _with_repeats(_with_counts(texts, {reference.language: reference.words for reference in references}))
     rows = rows.withColumn("nearest", _nearest(references))
 
@@ -133,12 +141,20 @@ def _assessed(docs: DataFrame, references: Sequence[Reference], limits: Limits)
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & ~diverges.eqNullSafe(True)).alias("kept"),
+        (~base_failed & ~(diverges & F.col("comparable")).eqNullSafe(True)).alias("kept"),
         *(nearest[name].alias(name) for name in ("language", "character_distance", "word_distance")),
     )
     return with_column_once(rows, "report", report)
 
 
+def _label(docs: DataFrame) -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+
+
+def _language_of(label: Column) -> Column:
+    return F.lower(F.regexp_extract(label, r"[^\s_-]+", 0))
+
+
 def _exceeds(distance: Column, limit: float, bins: Column, items: Column) -> Column:
     """A sample of the reference itself has an expected divergence of ``(bins - 1) / (8 ln 2 items)``."""
     return distance**2 > limit**2 + F.try_divide(bins - 1, 8 * math.log(2) * items)

@@ -102,6 +102,18 @@ def test_without_references_the_base_rules_decide(spark):
     assert assess_quality(documents(spark, []), []).count() == 0
 
 
+def test_a_language_without_a_reference_is_judged_by_the_base_rules(spark, references):
+    # Prose of a further language, made up for this test: it has none of the listed words.
+    listed = {word for words in COMMON_WORDS.values() for word in words}
+    text = " ".join(word for word in prose(400, 8).split() if word.lower().strip(",.") not in listed)
+    labels = ["fi", "fr", "en", "EN-gb", None, " ", "und"]
+    given = [(key, text, label) for key, label in enumerate(labels)] + [(7, "too short", "fi"), (8, "la " * 99, "fi")]
+    docs = spark.createDataFrame(given, "doc_id long, text string, lang string")
+    assert rows(assess_quality(docs, references).where("kept"), "doc_id") == [(0,), (1,)]
+    assert rows(drop_low_quality(docs, references)) == given[:2]
+    assert rows(drop_low_quality(docs.drop("lang"), references)) == []
+
+
 def test_filtering_keeps_rows_as_they_are(spark, references):
     good = prose(200, 3)
     docs = documents(spark, [(1, good), (1, good), (None, good), (2, None)])
