@@ -40,7 +40,7 @@ def fit_toxicity(
 
     def fit(table: pa.Table) -> Weights:
         texts, is_toxic = table["text"].combine_chunks(), table["toxic"].to_numpy()
-        return train(texts.filter(is_toxic), texts.filter(~is_toxic), seed)
+        return train(texts.filter(is_toxic), texts.filter(~is_toxic), seed, max_text_bytes)
 
     model = fit_on_executor(sample, fit)
     # Ten imagined labels, one of them toxic, keep the odds finite.

@@ -67,11 +67,13 @@ class Reading:
         learned = model["words"][self._word_rows]
         self._vectors = np.column_stack([learned, *grams, *evidence]).astype(learned.dtype)
 
-        counts = np.where(words.counts, np.maximum(words.counts - WINDOW_WORDS - 1, -1) // STRIDE_WORDS + 2, 0)
+        counts = _window_counts(words.counts)
         self.owners = np.repeat(np.arange(len(counts)), counts)
         self.starts = ranges(np.zeros_like(counts), counts) * STRIDE_WORDS
         # Among many windows some look bad by chance, so their odds are divided by the root of their number.
-        self._handicaps = np.log(counts[self.owners], dtype=np.float32) / 2
+        # Beyond the length that training admits, the network cannot have learned to outweigh that, so it stops there.
+        counted = np.minimum(counts, model.get("most_windows", counts))
+        self._handicaps = np.log(counted[self.owners], dtype=np.float32) / 2
 
     def blur(self, random: np.random.Generator) -> None:
         learned = self._vectors[:, : 2 * VECTOR_SIZE]
@@ -127,8 +129,11 @@ def initial_model(random: np.random.Generator) -> Weights:
     }
 
 
-def train(toxic: pa.Array, clean: pa.Array, seed: int) -> Weights:
-    """Fit on as many toxic as clean texts per step. Unless there are words of both kinds, nothing is learned."""
+def train(toxic: pa.Array, clean: pa.Array, seed: int, max_text_bytes: int) -> Weights:
+    """Fit on as many toxic as clean texts per step. Unless there are words of both kinds, nothing is learned.
+
+    The model keeps as ``most_windows`` how many windows a text of ``max_text_bytes`` has, with words like these.
+    """
     random = np.random.default_rng(seed)
     model = initial_model(random)
     toxic, clean = _without_near_copies(toxic), _without_near_copies(clean)
@@ -157,7 +162,18 @@ def train(toxic: pa.Array, clean: pa.Array, seed: int) -> Weights:
         optimiser.step(gradients, LEARNING_RATE * min(1, 2 - 2 * step / STEPS))
         model["words"] *= VECTOR_DECAY
         model["grams"] *= VECTOR_DECAY
-    return model | markers(in_toxic, in_clean)
+    longest = max_text_bytes * _words_per_byte(pa.concat_arrays([toxic, clean]))
+    return model | markers(in_toxic, in_clean) | {"most_windows": _window_counts(np.ceil([longest]).astype(np.int64))}
+
+
+def _window_counts(n_words: np.ndarray) -> np.ndarray:
+    return np.where(n_words, np.maximum(n_words - WINDOW_WORDS - 1, -1) // STRIDE_WORDS + 2, 0)
+
+
+def _words_per_byte(texts: pa.Array) -> float:
+    parts = shards([pa.record_batch({"text": texts})], "text")
+    n_words = sum(len(split_words(shard["text"], AT_PUNCTUATION).ids) for shard in parts)
+    return n_words / pc.sum(pc.binary_length(texts)).as_py()
 
 
 def _without_near_copies(texts: pa.Array) -> pa.Array:

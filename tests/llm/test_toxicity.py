@@ -45,6 +45,13 @@ def test_one_passage_at_the_end_of_a_long_text_is_found(spark, model):
     assert found[1]["window_start"] > 59_900
 
 
+def test_a_passage_does_not_fade_in_texts_longer_than_any_fitted(spark, model):
+    opening = f"{insulting(40, 1002)} {prose(8000, 1003)}"
+    found = by_id(score_toxicity(documents(spark, [opening, f"{opening} {prose(100_000, 1004)}"]), model))
+    assert found[0]["score"] > THRESHOLD
+    assert found[1]["score"] == pytest.approx(found[0]["score"], abs=1e-5)
+
+
 def test_many_versions_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
     texts = [insulting(120, key) if key % 4 == 0 else prose(120, key) for key in range(200)]
     texts += [f"{insulting(120, 0)} version{number}" for number in range(100)]
