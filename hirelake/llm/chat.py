@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,6 +20,8 @@ from hirelake.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
+# So many turns from the end of a part are shown again at the head of the next.
+CONTEXT_TURNS = 8
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = 1024) -> DataFrame:
@@ -29,6 +31,10 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     ``loss_spans`` are ranges of code points from 0. A dialogue of more than ``max_turns`` is cut into parts of so
     many, numbered from 0, each with a sample for everyone who speaks in it. No turn and no text is left out.
 
+    A later part begins with context, which is not learned and does not count in ``n_turns``: the system turns that
+    open the first part, the latest unbroken run of system turns in an earlier part, and the last ``CONTEXT_TURNS`` of
+    the part before it.
+
     A null text is empty, a null or blank speaker is ``unknown``, and null ids are one dialogue. Null turn numbers come
     last, and ties go by speaker and text with system turns first. A repeated row counts once. ``<|`` in a name or text
     becomes ``< |``, so nobody can forge a turn. A dialogue of system turns alone gives no sample, like an empty table.
@@ -39,14 +45,18 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     text = _harmless(F.coalesce("text", F.lit("")))
     message = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", name.alias("speaker"), text.alias("text"))
     parts = _with_parts(turns.select("conv_id", message.alias("message")), max_turns)
-    dialogues = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    dialogues = parts.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_set("message")).alias("messages"),
+        F.sort_array(F.collect_set("context")).alias("context"),
+    )
     views = dialogues.withColumn("perspective", F.explode(F.array_distinct(F.array_compact("messages.speaker"))))
-    views = views.withColumn("rendered", F.transform("messages", _rendered))
+    context = F.transform("context", lambda earlier: _rendered(earlier).withField("learned", F.lit(0)))
+    views = views.withColumn("rendered", F.concat(context, F.transform("messages", _rendered)))
     return views.select(
         "conv_id",
         "part",
         "perspective",
-        F.size("rendered").alias("n_turns"),
+        F.size("messages").alias("n_turns"),
         F.concat_ws("", "rendered.text").alias("text"),
         _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
@@ -81,8 +91,28 @@ def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > max_turns), "long-dialogues")
     of_long = lookup(messages, long, ["conv_id"], "left_semi").distinct()
     placed = numbered(of_long, ["conv_id"], [F.col("message")], "at")
-    parts = placed.withColumn("part", F.floor((F.col("at") - 1) / max_turns)).drop("at")
-    return lookup(messages, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0)).unionByName(parts)
+    placed = materialize(placed.withColumn("part", F.floor((F.col("at") - 1) / max_turns)), "parts")
+    short = lookup(messages, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    return short.unionByName(placed.drop("at")).unionByName(_contexts(placed, max_turns), allowMissingColumns=True)
+
+
+def _contexts(placed: DataFrame, max_turns: int) -> DataFrame:
+    """Rows ``conv_id, part, context`` of the turns that each part hands on. Only one row per part meets in a task."""
+    turn, system = F.struct("at", "message"), F.col("system")
+    is_closing = F.col("at") > (F.col("part") + 1) * max_turns - CONTEXT_TURNS
+    parts = placed.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.when(F.isnull("message.speaker"), turn))).alias("system")
+    )
+    last_at = F.try_element_at(system, F.lit(-1))["at"]
+    opening = F.filter(system, lambda own, index: own["at"] == index + 1)
+    latest = F.filter(system, lambda own, index: last_at - own["at"] == F.size(system) - 1 - index)
+    parts = parts.select("conv_id", "part", opening.alias("opening"), F.when(last_at > 0, latest).alias("latest"))
+    so_far = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = F.concat(F.first("opening").over(so_far), F.last("latest", ignorenulls=True).over(so_far))
+    prompts = parts.withColumn("prompts", in_force)
+    handed_on = prompts.select("conv_id", "part", F.explode("prompts.message").alias("context"))
+    handed_on = handed_on.union(placed.where(is_closing).select("conv_id", "part", "message"))
+    return handed_on.withColumn("part", F.col("part") + 1)
 
 
 def _rendered(message: Column) -> Column:

@@ -1,5 +1,7 @@
 """The chat turns here are made up."""
 
+import re
+
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hirelake.llm.chat import TURN_END, chat_perspectives, rotate_perspectives, with_token_masks
@@ -57,6 +59,22 @@ def test_a_long_dialogue_is_cut_into_parts_and_loses_no_turn(spark):
     assert found == [*((f"{turn:03}{TURN_END}", turn // 10) for turn in range(95)), (f"short{TURN_END}", 0)]
 
 
+def test_later_parts_begin_with_the_system_prompts_and_the_turns_before(spark):
+    system = {0, 1, 12, 14, 15}
+    turns = [(key, at, "system" if at in system else "ab"[at % 2], str(at)) for key in (1, None) for at in range(40)]
+    turns += [(2, at, "ab"[at % 2], str(at)) for at in range(11)]
+    samples = rotate_perspectives(table(spark, "conversations", turns), max_turns=10).toArrow().to_pylist()
+    shown = [[*range(10)], [*range(20)], [0, 1, *range(12, 30)], [0, 1, 14, 15, *range(22, 40)]]
+    expected = {(key, part, name): shown[part] for key in (1, None) for part in range(4) for name in "ab"}
+    expected |= {(2, 0, "a"): shown[0], (2, 0, "b"): shown[0], (2, 1, "a"): [*range(2, 11)]}
+    assert {
+        (own["conv_id"], own["part"], own["perspective"]): list(map(int, re.findall(r"\d+", own["text"])))
+        for own in samples
+    } == expected
+    found = [int(text.removesuffix(TURN_END)) for own in samples if own["conv_id"] == 1 for text in learned(own)]
+    assert sorted(found) == [at for at in range(40) if at not in system]
+
+
 def test_token_masks_cover_just_the_learned_tokens(spark, tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "ping": 1, "pong": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
