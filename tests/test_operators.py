@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators.checks import AcceptedValues, NotNull, Unique, run_checks
-from hirelake.operators.components import group_by_shared_links
+from hirelake.operators.components import connected_components, group_by_shared_links
 from hirelake.operators.joins import lookup, tiled_join
 from hirelake.operators.ranking import exact_quantiles, numbered
-from hirelake.operators.similarity import similar_pairs
+from hirelake.operators.similarity import similar_pairs, similarity_edges
+from hirelake.sources.scratch import materialize
 from tests.comparing import rows
 
 
@@ -121,6 +122,51 @@ def test_copies_that_share_no_band_are_grouped(spark):
     assert similar_groups(spark, sets) == expected
 
 
+@pytest.fixture
+def candidate_counts(monkeypatch):
+    """How many pairs had their whole sets fetched, in each step of a search."""
+    counts = []
+
+    def counting(pairs, purpose):
+        stored = materialize(pairs, purpose)
+        if purpose == "candidates":
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("hirelake.operators.similarity.materialize", counting)
+    return counts
+
+
+def stock_texts(count, n_sentences):
+    """Different sets that each hold six sentences of a small stock. No two have a similarity above 5/7."""
+    pick = random.Random(8)
+    stock = [[pick.getrandbits(64) - 2**63 for _ in range(12)] for _ in range(n_sentences)]
+    chosen = pick.sample(list(combinations(stock, 6)), count)
+    return {str(number): [held for sentence in own for held in sentence] for number, own in enumerate(chosen)}
+
+
+def test_texts_without_a_rare_phrase_are_grouped_without_fetching_their_pairs(spark, candidate_counts):
+    sets = stock_texts(1500, 26)
+    assert similar_groups(spark, sets) == {frozenset([name]) for name in sets}
+    assert sum(candidate_counts) < 10 * len(sets)
+
+
+@pytest.mark.parametrize(("threshold", "crowded_part"), [(0.8, 500), (0.6, 2)])
+def test_edges_hold_every_pair_at_the_threshold_whatever_the_sizes(spark, threshold, crowded_part):
+    pick, sets = random.Random(9), []
+    for size in [*range(1, 60), *range(60, 700, 15)]:
+        whole = [pick.getrandbits(64) - 2**63 for _ in range(size)]
+        lost = size - round(size * threshold)
+        relatives = whole, whole[lost:], whole[lost // 2 :], whole[: size - lost + lost // 2], whole[: size - lost - 1]
+        sets += {frozenset(held) for held in relatives if held}
+    pairs = combinations(enumerate(sets), 2)
+    expected = {(a, b) for (a, left), (b, right) in pairs if len(left & right) / len(left | right) >= threshold}
+
+    given = spark.createDataFrame(list(enumerate(map(list, sets))), "number long, elements array<long>")
+    found = similarity_edges(given, threshold, lambda edges: connected_components(edges.limit(0)), crowded_part)
+    assert {tuple(sorted(edge)) for edge in rows(found)} == expected
+
+
 def test_each_kind_of_check_counts_its_failures(spark):
     given = [("a", "1"), ("a", "2"), ("a", "2"), ("z", "1"), ("", "1"), (None, "1"), (None, "1")]
     checks = [NotNull("v"), NotNull("w"), Unique("v"), Unique("v,w"), Unique("w", ("v",)), AcceptedValues("v", ("a",))]
