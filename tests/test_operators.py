@@ -151,6 +151,15 @@ def test_texts_without_a_rare_phrase_are_grouped_without_fetching_their_pairs(sp
     assert sum(candidate_counts) < 10 * len(sets)
 
 
+@pytest.mark.parametrize("crowded_bucket", [50, 2])
+def test_sets_that_share_a_band_by_chance_are_not_fetched(spark, candidate_counts, crowded_bucket):
+    sets = stock_texts(1500, 18)
+    sets["cut"] = sets["0"][:-1]
+    given = spark.createDataFrame(list(sets.items()), ["name", "elements"])
+    assert rows(similar_pairs(given, 0.8, crowded_bucket)) == [("0", "cut", 71 / 72)]
+    assert sum(candidate_counts) < len(sets)
+
+
 @pytest.mark.parametrize(("threshold", "crowded_part"), [(0.8, 500), (0.6, 2)])
 def test_edges_hold_every_pair_at_the_threshold_whatever_the_sizes(spark, threshold, crowded_part):
     pick, sets = random.Random(9), []
