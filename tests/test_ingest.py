@@ -70,6 +70,22 @@ def test_each_run_adds_only_unseen_files_whatever_their_age(folder, landing, bro
     assert keys(bronze.read()) == ["a", "old"]
 
 
+def test_small_snapshots_share_their_tasks(spark, folder, bronze, settings):
+    settings({"spark.sql.files.minPartitionNum": 2})
+    tasks = []
+
+    class Watched(LandingZone):
+        def snapshots(self, files):
+            tasks.append(files.rdd.getNumPartitions())
+            return super().snapshots(files)
+
+    for number in range(400):
+        write_snapshot(folder / f"portal/{number}.json", [record(str(number))])
+    assert keys(ingest(Watched(spark, str(folder)), bronze)) == sorted(map(str, range(400)))
+    assert max(tasks) <= 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_many_small_snapshots_become_one_file(folder, landing, bronze):
     for number in range(70):
         write_snapshot(folder / f"portal/{number}.json", [record(str(number))])
