@@ -7,7 +7,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed.
 3. A bucket whose members are still in several groups is cut into tiles of bounded size, leaving out the pairs within
    its largest group. In a tile, sketches rule out the pairs that cannot be linked, and each document proposes its
    few most promising partners in other groups.
-4. While some document has partners left, step 3 is repeated on the merged groups with a larger allowance.
+4. While some document has partners left, step 3 is repeated on the merged groups with a larger allowance, but only for
+   those documents and partners. The rest of their bucket is settled, however large it is.
 
 So two documents that share a bucket and are similar enough always end in one group, and no others are linked.
 """
@@ -20,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm.arrays import bounds_of, shards
 from hirelake.llm.corpus import on_all_cores, read_corpus, release_shuffles, texts_of
@@ -85,16 +87,15 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_side: int) -> DataFram
     checked = checked.toDF("a", "b").distinct()
     same_sets = copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = materialize(connected_components(same_sets.union(_verified(checked, sets, similarity))), "groups")
-    allowance = FIRST_ALLOWANCE
-    while allowance:
-        tiles = _tiles(_with_group(members.where("doc_id <> hub AND size > 2"), groups, "doc_id"), sets, tile_side)
-        proposed = materialize(_proposals(tiles, similarity, allowance), "proposals")
-        (has_more,) = proposed.agg(F.max("has_more")).first()
-        if has_more is not None:
-            fresh = proposed.select("a", "b").join(checked, ["a", "b"], "left_anti")
-            groups = _merged(groups, _verified(fresh, sets, similarity))
-            checked = checked.union(proposed.select("a", "b"))
-        allowance = allowance * FIRST_ALLOWANCE if has_more else 0
+    waiting, allowance = members.where("doc_id <> hub AND size > 2").select("bucket", "doc_id"), FIRST_ALLOWANCE
+    while not waiting.isEmpty():
+        tiles = _tiles(_with_group(waiting, groups, "doc_id"), sets, tile_side)
+        found = materialize(_proposals(tiles, similarity, allowance), "proposals")
+        proposed, waiting = found.select("a", "b").dropna(), found.select("bucket", "doc_id").dropna()
+        if not proposed.isEmpty():
+            groups = _merged(groups, _verified(proposed.join(checked, ["a", "b"], "left_anti"), sets, similarity))
+            checked = checked.union(proposed)
+        allowance *= FIRST_ALLOWANCE
     return _with_leaders(copies.drop("first"), groups)
 
 
@@ -195,23 +196,32 @@ def _tiles(members: DataFrame, sets: DataFrame, side: int) -> DataFrame:
 
 
 def _proposals(tiles: DataFrame, similarity: Similarity, allowance: int) -> DataFrame:
-    """Pairs ``a, b`` worth verifying. ``has_more`` says that a document had partners beyond its allowance."""
+    """Rows of either a pair ``a, b`` worth verifying, or the ``bucket, doc_id`` of a member that has to wait.
+
+    Those are the documents with partners beyond their allowance, and these partners.
+    """
+    schema = pa.schema(dict.fromkeys(["a", "b", "bucket", "doc_id"], pa.int64()))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
-            for low, high, members in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), batch["members"]):
-                pairs.update(_promising_pairs(members.values, low, high, similarity, allowance))
-            if pairs:
-                yield pa.record_batch([pa.array(column) for column in zip(*pairs)], ["a", "b", "has_more"])
-
-    pairs = tiles.mapInArrow(propose, "a long, b long, has_more boolean")
-    return pairs.groupBy("a", "b").agg(F.max("has_more").alias("has_more"))
-
-
-def _promising_pairs(
-    members: pa.StructArray, low: int, high: int, similarity: Similarity, allowance: int
-) -> Iterator[tuple[int, int, bool]]:
+            found, places = set(), (batch[name].to_pylist() for name in ("bucket", "low", "high"))
+            for bucket, low, high, members in zip(*places, batch["members"]):
+                waiting = set()
+                for own, partners in _promising_partners(members.values, low, high, similarity):
+                    found.update((min(own, other), max(own, other), None, None) for other in partners[:allowance])
+                    if len(partners) > allowance:
+                        waiting.update([own], partners[allowance:])
+                found.update((None, None, bucket, doc_id) for doc_id in waiting)
+            if found:
+                yield pa.record_batch(list(zip(*found)), schema)
+
+    return tiles.mapInArrow(propose, from_arrow_schema(schema)).distinct()
+
+
+def _promising_partners(
+    members: pa.StructArray, low: int, high: int, similarity: Similarity
+) -> Iterator[tuple[int, list[int]]]:
+    """Each document of a tile with those of other groups that their sketches do not rule out, the nearest first."""
     ids, groups, blocks, sizes, sketches = (column.to_numpy(zero_copy_only=False) for column in members.flatten())
     sketches = [np.frombuffer(sketch, np.uint64) for sketch in sketches]
     widths = np.array([len(sketch) for sketch in sketches])
@@ -230,8 +240,7 @@ def _promising_pairs(
         differing = np.bitwise_count(bits[partners] ^ bits[own]).sum(axis=1, dtype=np.int64)
         possible = similarity.allows(sizes[partners] + sizes[own], differing)
         ranked = ids[partners[possible][np.lexsort((ids[partners[possible]], differing[possible]))]]
-        for partner in ranked[:allowance]:
-            yield min(ids[own], partner), max(ids[own], partner), len(ranked) > allowance
+        yield int(ids[own]), ranked.tolist()
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:

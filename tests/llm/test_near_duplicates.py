@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hirelake.llm import near_duplicates
 from hirelake.llm.corpus import read_corpus
 from hirelake.llm.minhash import PLACE_BITS, CirculantMinHash, Similarity, count_differing, folded, parity_sketch
 from hirelake.llm.near_duplicates import drop_near_duplicates, near_copies, near_duplicate_groups
@@ -81,6 +82,24 @@ def test_a_crowd_is_joined_even_if_its_hub_belongs_to_no_one(spark):
     assert rows(found) == groups_by_all_pairs(enumerate(texts), 85)
 
 
+def test_only_documents_with_partners_left_are_tiled_again(spark, monkeypatch):
+    text, copies = prose(300, 1), range(100, 130)
+    texts = [*(prose(50, seed) for seed in range(2, 102)), *(f"{text} end{number}" for number in copies)]
+    tiled, tiles = [], near_duplicates._tiles
+
+    def recording(members, *rest):
+        tiled.append({key for (key,) in members.select("doc_id").distinct().collect()})
+        return tiles(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", recording)
+    # All documents share one bucket, whose hub is none of the copies.
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda signatures, _: np.zeros((len(signatures), 1), np.int64))
+    found = near_duplicate_groups(documents(spark, texts), Similarity(85, band_rows=1, miss_chance=0.5))
+    assert rows(found) == groups_by_all_pairs(enumerate(texts), 85)
+    assert len(tiled) > 1
+    assert all(later <= set(copies) for later in tiled[1:])
+
+
 def test_the_threshold_itself_links(spark):
     run = lambda name, size: " ".join(f"{name}{number}" for number in range(size + 4))
     docs = documents(spark, [run("a", 100), run("a", 85), run("b", 100), run("b", 84)])
