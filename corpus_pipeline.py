@@ -15,13 +15,9 @@ from hirelake.llm.decontamination import drop_contaminated
 from hirelake.llm.mixing import apply_mix, cycling_weights, plan_mix
 from hirelake.llm.near_duplicates import drop_near_duplicates
 from hirelake.llm.quality import drop_low_quality, fit_references
-from hirelake.llm.repeats import drop_repeats
+from hirelake.llm.repeats import PASSAGE_BYTES, PASSAGE_WORDS, drop_repeats
 from hirelake.sources.scratch import materialize
 
-# A passage reaches either length. Shorter repeats are mostly stock phrases, which belong to the language.
-PASSAGE_BYTES = 250
-PASSAGE_WORDS = 51
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or look like none of the corpus's languages.

@@ -42,6 +42,9 @@ from hirelake.operators.rows import union_all
 from hirelake.sources.scratch import materialize, materialize_only
 
 MIN_BYTES = 400
+# A passage reaches either length. Shorter repeats are mostly stock phrases, which belong to the language.
+PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 BATCHES = 4
 STRETCH_BYTES = 1 << 20
 # At most about so many strings meet in a task for the second comparison.
@@ -80,12 +83,21 @@ def repeated_spans(
     return materialize_only(spark, find_spans, "spans").hint("merge")
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
-    """Per row ``doc_id``, ``n_bytes``, its repeated ``spans`` and the ``kept`` bytes. Other columns are ignored."""
-    rows = _with_spans(texts_of(docs), min_bytes, batches).select("doc.*", "spans")
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES, passage_words: int | None = None
+) -> DataFrame:
+    """Per row ``doc_id``, ``n_bytes``, its repeated ``spans`` and the ``kept`` bytes. Other columns are ignored.
+
+    With ``passage_words`` the row's ``passages`` follow: the ranges covered by repeats of so many whole words or of
+    ``PASSAGE_BYTES``. They take in the ``spans`` and also show what is too short to be cut.
+    """
+    if passage_words:
+        rows, marks = _with_passages(texts_of(docs), min_bytes, batches, passage_words), ["passages"]
+    else:
+        rows, marks = _with_spans(texts_of(docs), min_bytes, batches).select("doc.*", "spans"), []
     data = F.coalesce("text", F.lit("")).cast("binary")
-    n_bytes = F.length(data).cast("long").alias("n_bytes")
-    return _without_spans(rows.select("doc_id", n_bytes, spans_or_none_found().alias("spans"), data.alias("kept")))
+    n_bytes, spans = F.length(data).cast("long").alias("n_bytes"), spans_or_none_found().alias("spans")
+    return _without_spans(rows.select("doc_id", n_bytes, spans, data.alias("kept"), *marks))
 
 
 def drop_repeats(
@@ -146,6 +158,20 @@ def _with_spans(docs: DataFrame, min_bytes: int, batches: int, min_words: int |
     return rows.select("doc_id", "doc").join(repeated_spans(texts, min_bytes, batches, min_words), "doc_id", "left")
 
 
+def _with_passages(texts: DataFrame, min_bytes: int, batches: int, min_words: int) -> DataFrame:
+    """Each row with its ``passages``, and with the ``spans`` of ``min_bytes`` within them or null.
+
+    Every occurrence of a repeated string of ``min_bytes`` lies in a passage at least as long. So the search of the
+    whole corpus is for passages, and a second one among the texts that have so long a passage finds all spans.
+    """
+    rows = _with_spans(texts, min(min_bytes, PASSAGE_BYTES), batches, min_words)
+    release_shuffles(texts.sparkSession)
+    rows = materialize(rows.select("doc.*", spans_or_none_found().alias("passages")), "passages")
+    may_lose_text = F.exists("passages", lambda passage: passage["end"] - passage["start"] >= min_bytes)
+    searched = _with_spans(rows.where(may_lose_text), min_bytes, batches=1).select("doc.*", "spans")
+    return searched.unionByName(rows.where(~may_lose_text), allowMissingColumns=True)
+
+
 def _repeated_short_runs(texts: DataFrame, n_words: int, min_bytes: int) -> DataFrame:
     """``doc_id, start, end`` of each repeated run of ``n_words`` that is too short for the index of ``min_bytes``.
 
@@ -264,11 +290,16 @@ def _without_spans(rows: DataFrame, whole_characters: bool = False) -> DataFrame
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of every document lie in repeated strings of 400 bytes, and a digest of those that are left."""
-    return cut_repeats(on_all_cores(read_corpus(spark, data_dir))).select(
+    """How many bytes of every document lie in repeated strings of 400 bytes, and a digest of those that are left.
+
+    The last two columns count all repeated passages of over 50 words or at least 250 bytes, whether cut or not.
+    """
+    return cut_repeats(on_all_cores(read_corpus(spark, data_dir)), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         covered(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered(F.col("passages")).alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )

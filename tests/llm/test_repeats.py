@@ -29,6 +29,19 @@ def cut_by_counting(texts, min_bytes):
         yield [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(data, stays))
 
 
+def passages_by_counting(texts):
+    """Each text's bytes in passages and its number of them, by counting every 250 bytes and every 51 words."""
+    encoded = [(text or "").encode() for text in texts]
+    words = [[word.span() for word in re.finditer(rb"\S+", data)] for data in encoded]
+    runs = [[(first[0], last[1]) for first, last in zip(own, own[50:])] for own in words]
+    counts = Counter(data[start:end] for data, own in zip(encoded, runs) for start, end in own)
+    for data, own, (spans, _) in zip(encoded, runs, cut_by_counting(texts, 250)):
+        stays = bytearray([1]) * len(data)
+        for start, end in spans + [(start, end) for start, end in own if counts[data[start:end]] > 1]:
+            stays[start:end] = bytes(end - start)
+        yield stays.count(0), len(re.findall(b"\0+", stays))
+
+
 def assert_cuts_like_counting(spark, texts, min_bytes, batches):
     found = by_id(cut_repeats(documents(spark, texts), min_bytes, batches))
     for key, (spans, kept) in enumerate(cut_by_counting(texts, min_bytes)):
@@ -118,10 +131,32 @@ def test_rows_with_a_null_or_shared_id_lose_only_their_own_repeats(spark):
     assert rows(found, "doc_id", "kept") == [*under_one_id, *[(2, b"")] * 50, (None, b"()")]
 
 
+def test_the_report_shows_passages_that_are_too_short_to_be_cut(spark, tmp_path):
+    draw = random.Random(7)
+    words = lambda count, letters: " ".join("".join(draw.choices("abcdefgh", k=letters)) for _ in range(count))
+    usual, terse, few, long = words(55, 5), words(51, 2), words(50, 2), words(80, 5)
+    texts = [(1, f"A {usual} A"), (2, f"B {usual} B{long}B"), (3, f"C{long}C"), (4, f"D {terse} D"), (4, f"E {few} E")]
+    texts += [(5, f"F {few} F"), (6, None), *[(7, words(60, 4))] * 3, (None, f"G {terse} G")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_passages(spark, str(tmp_path))
+    assert rows(report, "doc_id", "n_removed", "n_spans", "n_passage_bytes", "n_passages") == [
+        (1, 0, 0, len(usual) + 2, 1),
+        (2, len(long), 1, len(usual) + 2 + len(long), 2),
+        (3, len(long), 1, len(long), 1),
+        (4, 0, 0, 0, 0),
+        (4, 0, 0, len(terse), 1),
+        (5, 0, 0, 0, 0),
+        (6, 0, 0, 0, 0),
+        *[(7, 0, 0, 299, 1)] * 3,
+        (None, 0, 0, len(terse), 1),
+    ]
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_data):
     docs = rows(read_corpus(spark, sample_data), "doc_id", "text")
     expected = [
         (key, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (key, text), (spans, kept) in zip(docs, cut_by_counting([text for _, text in docs], 400))
     ]
+    expected = [cut + passages for cut, passages in zip(expected, passages_by_counting([text for _, text in docs]))]
     assert rows(repeated_passages(spark, sample_data)) == expected
